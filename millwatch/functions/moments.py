@@ -3,126 +3,121 @@
 ``m2`` is the sum of squared deviations from the mean. Summaries are only ever merged, never
 subtracted (Chan, Golub and LeVeque, 1979), so an outlier leaves no rounding error behind and equal
 values have exactly their own mean and no spread. The summary of no values is null.
+
+The formulas are SQL templates, so arguments are column names or other SQL expressions.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 TYPE = "STRUCT<count: BIGINT, mean: DOUBLE, m2: DOUBLE, min: DOUBLE, max: DOUBLE>"
 
-
-def pack(count: Column, mean: Column, m2: Column, low: Column, high: Column) -> Column:
-    """A summary from its five numbers."""
-    return F.struct(
-        count.cast("long").alias("count"),
-        mean.alias("mean"),
-        m2.alias("m2"),
-        low.alias("min"),
-        high.alias("max"),
-    )
-
-
-def of_value(value: Column) -> Column:
+# A rounded sum of equal values can put their mean outside the extremes, so it is clamped.
+_SUMMARY = """IF({count} > 0, struct(
+    {count} AS count,
+    least(greatest({sum} / {count}, {min}), {max}) AS mean,
+    {m2} AS m2,
+    {min} AS min,
+    {max} AS max
+), NULL)"""
+
+_MERGED = """CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} ELSE struct(
+    {a}.count + {b}.count AS count,
+    {a}.mean + ({b}.mean - {a}.mean) * ({b}.count / ({a}.count + {b}.count)) AS mean,
+    {a}.m2 + {b}.m2 + ({b}.mean - {a}.mean) * ({b}.mean - {a}.mean)
+        * {a}.count * ({b}.count / ({a}.count + {b}.count)) AS m2,
+    least({a}.min, {b}.min) AS min,
+    greatest({a}.max, {b}.max) AS max
+) END"""
+
+
+@dataclass(frozen=True)
+class _Aggregation:
+    """Built-in aggregates of an input ``x``, and how m2 follows from them."""
+
+    terms: dict[str, str]
+    m2: str
+
+    def per_group(self, x: str) -> Column:
+        return self._summary({name: term.format(x=x) for name, term in self.terms.items()})
+
+    def per_frame(self, rows: DataFrame, name: str, x: str, frame: WindowSpec) -> DataFrame:
+        framed = {f"{name}_{n}": F.expr(term.format(x=x)).over(frame) for n, term in self.terms.items()}
+        summary = self._summary(dict(zip(self.terms, framed)))
+        return rows.withColumns(framed).withColumn(name, summary).drop(*framed)
+
+    def _summary(self, terms: dict[str, str]) -> Column:
+        return F.expr(_SUMMARY.format(m2=self.m2.format(**terms), **terms))
+
+
+_OF_VALUES = _Aggregation(
+    {
+        "count": "count({x})",
+        "sum": "sum({x})",
+        "variance": "var_pop({x})",
+        "min": "min({x})",
+        "max": "max({x})",
+    },
+    m2="{variance} * {count}",
+)
+
+# Spark has no weighted variance, but its covariance is numerically stable, and over k parts
+# sum(w * (x - mean)^2) = k * (cov(w * x, x) - mean * cov(w, x)).
+_OF_PARTS = _Aggregation(
+    {
+        "parts": "count({x}.mean)",
+        "count": "sum({x}.count)",
+        "sum": "sum({x}.count * {x}.mean)",
+        "within": "sum({x}.m2)",
+        "cov_total": "covar_pop({x}.count * {x}.mean, {x}.mean)",
+        "cov_weight": "covar_pop({x}.count, {x}.mean)",
+        "min": "min({x}.min)",
+        "max": "max({x}.max)",
+    },
+    m2="{within} + greatest({parts} * ({cov_total} - {sum} / {count} * {cov_weight}), 0D)",
+)
+
+
+def of_value(value: str) -> Column:
     """The summary of one value."""
-    return pack(F.lit(1), value, F.lit(0.0), value, value)
+    return F.expr(f"struct(1L AS count, {value} AS mean, 0D AS m2, {value} AS min, {value} AS max)")
 
 
-def summarize(value: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate values into a summary, per group or ``over`` a window frame."""
-    return _from_value_terms(_framed(_value_terms(value), over))
+def summarize(value: str) -> Column:
+    """Aggregate a group's values into a summary. Nulls are skipped."""
+    return _OF_VALUES.per_group(value)
 
 
-def pool(part: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate summaries into one, per group or ``over`` a window frame. Nulls are skipped."""
-    return _from_part_terms(_framed(_part_terms(part), over))
+def pool(part: str) -> Column:
+    """Aggregate a group's summaries into one. Nulls are skipped."""
+    return _OF_PARTS.per_group(part)
 
 
-def with_summarized(rows: DataFrame, name: str, value: Column, over: WindowSpec) -> DataFrame:
-    """Add `summarize` over a frame in two steps, so that Spark keeps each aggregate only once."""
-    terms = _as_struct(_framed(_value_terms(value), over))
-    return rows.withColumn(name, terms).withColumn(name, _from_value_terms(F.col(name)))
+def with_summarized(rows: DataFrame, name: str, value: str, frame: WindowSpec) -> DataFrame:
+    """Add a column with `summarize` over a window frame."""
+    return _OF_VALUES.per_frame(rows, name, value, frame)
 
 
-def with_pooled(rows: DataFrame, name: str, part: Column, over: WindowSpec) -> DataFrame:
-    """Add `pool` over a frame, in the manner of `with_summarized`."""
-    terms = _as_struct(_framed(_part_terms(part), over))
-    return rows.withColumn(name, terms).withColumn(name, _from_part_terms(F.col(name)))
+def with_pooled(rows: DataFrame, name: str, part: str, frame: WindowSpec) -> DataFrame:
+    """Add a column with `pool` over a window frame."""
+    return _OF_PARTS.per_frame(rows, name, part, frame)
 
 
-def merge(left: Column, right: Column) -> Column:
+def merge(left: str, right: str) -> Column:
     """The summary of two summaries, either of which may be null."""
-    count = left["count"] + right["count"]
-    shift = right["mean"] - left["mean"]
-    share = right["count"] / count
-    both = pack(
-        count,
-        left["mean"] + shift * share,
-        left["m2"] + right["m2"] + shift * shift * left["count"] * share,
-        F.least(left["min"], right["min"]),
-        F.greatest(left["max"], right["max"]),
-    )
-    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(both)
-
-
-def std_dev(summary: Column) -> Column:
+    return F.expr(_MERGED.format(a=left, b=right))
+
+
+def std_dev(summary: str) -> Column:
     """The population standard deviation."""
-    return F.sqrt(summary["m2"] / summary["count"])
+    return F.expr(f"sqrt({summary}.m2 / {summary}.count)")
 
 
-def statistics(summary: Column) -> dict[str, Column]:
+def statistics(summary: str) -> dict[str, Column]:
     """The columns count, mean, min, max and std_dev of a summary."""
-    stored = {name: summary[name] for name in ("count", "mean", "min", "max")}
+    stored = {name: F.expr(f"{summary}.{name}") for name in ("count", "mean", "min", "max")}
     return {**stored, "std_dev": std_dev(summary)}
-
-
-def _value_terms(value: Column) -> dict[str, Column]:
-    return {
-        "count": F.count(value),
-        "sum": F.sum(value),
-        "variance": F.var_pop(value),
-        "min": F.min(value),
-        "max": F.max(value),
-    }
-
-
-def _from_value_terms(terms: dict[str, Column] | Column) -> Column:
-    return _settled(terms, terms["variance"] * terms["count"])
-
-
-def _part_terms(part: Column) -> dict[str, Column]:
-    weight, level = part["count"], part["mean"]
-    return {
-        "parts": F.count(level),
-        "count": F.sum(weight),
-        "sum": F.sum(weight * level),
-        "m2": F.sum(part["m2"]),
-        "cov_total": F.covar_pop(weight * level, level),
-        "cov_weight": F.covar_pop(weight, level),
-        "min": F.min(part["min"]),
-        "max": F.max(part["max"]),
-    }
-
-
-def _from_part_terms(terms: dict[str, Column] | Column) -> Column:
-    # Spark has no weighted variance, but its covariance is numerically stable, and over k parts
-    # sum(w * (x - mean)^2) = k * (cov(w * x, x) - mean * cov(w, x)).
-    mean = terms["sum"] / terms["count"]
-    between = terms["parts"] * (terms["cov_total"] - mean * terms["cov_weight"])
-    return _settled(terms, terms["m2"] + F.greatest(between, F.lit(0.0)))
-
-
-def _settled(terms: dict[str, Column] | Column, m2: Column) -> Column:
-    """Keep the mean within the extremes, which a rounded sum of equal values can leave."""
-    count, low, high = terms["count"], terms["min"], terms["max"]
-    mean = F.least(F.greatest(terms["sum"] / count, low), high)
-    return F.when(count > 0, pack(count, mean, m2, low, high))
-
-
-def _framed(terms: dict[str, Column], over: WindowSpec | None) -> dict[str, Column]:
-    return terms if over is None else {name: term.over(over) for name, term in terms.items()}
-
-
-def _as_struct(terms: dict[str, Column]) -> Column:
-    return F.struct(*(term.alias(name) for name, term in terms.items()))

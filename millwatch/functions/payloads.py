@@ -2,11 +2,12 @@
 
 Devices send fields of any JSON type, so `from_json` has to read them all as text. By itself it
 would then confuse ``true`` with ``"true"`` and ``{}`` with ``"{}"``, and it ignores whatever
-follows the first value. Two small rewrites close those gaps without leaving the JVM:
+follows the first value. (Variants tell types apart, but refuse repeated fields and lose the sign of
+-0.0.) Two small rewrites close those gaps without leaving the JVM:
 
-* every string in the payload, field names included, gets a mark after its opening quote;
-* the payload is followed by an unmarked sentinel, which it therefore cannot forge, and is valid
-  only if exactly one value comes before that.
+* every string in the payload, field names included, is marked with a leading space;
+* an unmarked sentinel, which the payload therefore cannot forge, is put at its very end. Only a
+  parser that has accepted all of the payload gets to see it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.text import is_blank
 
-_MARK = "s"
+_MARK = " "
+_JSON_WHITESPACE = " \t\n\r"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _NUMBER = r"\A\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*+\z"
 _STRICT = {
@@ -28,34 +30,36 @@ _STRICT = {
 }
 
 
-def utf8_text(payload: Column) -> Column:
-    """The bytes as UTF-8, with bad sequences replaced."""
-    return F.make_valid_utf8(payload.cast("string"))
+def marked_text(payload: Column) -> Column:
+    """The payload as UTF-8, with bad bytes replaced and strings marked."""
+    text = F.make_valid_utf8(payload.cast("string"))
+    # Without escapes every quote can take the mark: after a closing one it is just white space.
+    marked = F.when(
+        payload.cast("string").contains("\\"), F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    ).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
+    return F.trim(marked, F.lit(_JSON_WHITESPACE))
 
 
-def parse(text: Column, names: Sequence[str]) -> Column:
-    """Parse ``text`` for `is_well_formed` and for `field` with any of ``names``."""
-    is_object = text.startswith("{") | text.rlike(r"\A\s++\{")
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    document = F.concat(
-        F.when(is_object, '{"object":[').otherwise('{"other":['),
-        F.when(is_blank(text), "null").otherwise(marked),
-        F.when(is_object, ',{"sentinel":"end"}]}').otherwise(',"end"]}'),
-    )
-    fields = "".join(f"{_MARK}{name}: STRING, " for name in names) + "sentinel: STRING"
-    schema = f"object ARRAY<STRUCT<{fields}>>, other ARRAY<STRING>, corrupt STRING"
-    return F.from_json(document, schema, _STRICT)
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """Parse `marked_text` for `is_well_formed` and for `field` with any of ``names``."""
+    members = F.when(text.startswith("{") & text.endswith("}"), F.left(text, F.length(text) - 1))
+    schema = "".join(f"`{_MARK}{name}` STRING, " for name in names) + "end BOOLEAN, corrupt STRING"
+    return F.from_json(F.concat(members, F.lit(',"end":true}')), schema, _STRICT)
 
 
-def is_well_formed(parsed: Column) -> Column:
-    """Whether the payload was one strict JSON value, or blank."""
-    second = F.coalesce(F.get(parsed["object"], 1)["sentinel"], F.get(parsed["other"], 1))
-    return parsed["corrupt"].isNull() & second.eqNullSafe("end")
+def is_well_formed(text: Column, parsed: Column) -> Column:
+    """Whether `marked_text` is blank or one strict JSON value, given its `parse_object`."""
+    has_fields = parsed["corrupt"].isNull() & parsed["end"].isNotNull()
+    # The few other payloads are parsed again, as the first of exactly two items.
+    listed = F.concat(F.lit('{"items":['), text, F.lit(',"end"]}'))
+    other = F.from_json(listed, "items ARRAY<STRING>, corrupt STRING", _STRICT)
+    is_one_value = other["corrupt"].isNull() & F.get(other["items"], 1).eqNullSafe("end")
+    return F.when(has_fields, True).otherwise(is_blank(text) | is_one_value)
 
 
 def field(parsed: Column, name: str) -> Column:
     """The last top-level field of that name, for the ``as_`` functions; null if absent or null."""
-    return F.get(parsed["object"], 0)[f"{_MARK}{name}"]
+    return parsed[f"{_MARK}{name}"]
 
 
 def as_text(value: Column) -> Column:
@@ -72,7 +76,13 @@ def as_text(value: Column) -> Column:
 def as_numeral(value: Column) -> Column:
     """The digits of a number or numeric string; "1" for true and "0" for anything else."""
     text = as_text(value)
-    return F.when(value == "true", "1").when(text.rlike(_NUMBER), text).otherwise("0")
+    starts_with_digit = value.between("0", ":")
+    return (
+        F.when(starts_with_digit, value)
+        .when(value == "true", "1")
+        .when(text.rlike(_NUMBER), text)
+        .otherwise("0")
+    )
 
 
 def whole_part(numeral: Column) -> Column:

@@ -1,0 +1,15 @@
+"""Hints to the optimizer."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """`withColumn` for an expression that must be evaluated only once per row.
+
+    Filter pushdown pastes a column's definition into every place where a later filter uses it,
+    but it does not go through a generator, so the column is passed through one.
+    """
+    return rows.withColumn(name, costly).withColumn(name, F.explode_outer(F.array(name)))

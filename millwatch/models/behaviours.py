@@ -22,14 +22,14 @@ def minute_traits(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     That scale makes minutes of different sensors comparable. Constant series have none.
     """
     minute, overall = F.col("moments"), F.col("overall")
-    scale = moments.std_dev(overall)
+    scale = moments.std_dev("overall")
     minutes = moments.with_pooled(
-        minute_summaries(readings), "overall", minute, Window.partitionBy(*SERIES)
+        minute_summaries(readings), "overall", "moments", Window.partitionBy(*SERIES)
     )
     return minutes.where((scale > NEGLIGIBLE) & (minute["count"] >= min_readings)).select(
         *_MINUTE,
         ((minute["mean"] - overall["mean"]) / scale).alias("level"),
-        (moments.std_dev(minute) / scale).alias("spread"),
+        (moments.std_dev("moments") / scale).alias("spread"),
         ((F.col("last.value") - F.col("first.value")) / scale).alias("trend"),
     )
 

@@ -87,7 +87,7 @@ def _profiled_buckets(readings: DataFrame) -> DataFrame:
     }
     return (
         readings.groupBy(*SERIES, bucket)
-        .agg(moments.summarize(F.col("value")).alias("summary"))
+        .agg(moments.summarize("value").alias("summary"))
         .select(*SERIES, "ts", "summary.*")
         .withColumns(changes)
         .withColumns(usual)

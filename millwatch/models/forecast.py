@@ -31,7 +31,7 @@ def examples(readings: DataFrame) -> DataFrame:
         readings.where(F.col("metric") == TEMPERATURE)
         .groupBy("device_id", floor_to(F.col("ts"), BUCKET_MILLIS).alias("bucket_ts"))
         .agg(
-            moments.summarize(F.col("value")).alias("summary"),
+            moments.summarize("value").alias("summary"),
             F.max_by("value", F.struct("ts", "seq")).alias("last"),
         )
         .withColumn("actual", summary["mean"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import moments
-from millwatch.functions.numbers import NEGLIGIBLE
+from millwatch.functions.numbers import NEGLIGIBLE, is_finite
 from millwatch.functions.times import MINUTE, SECOND, floor_to
 from millwatch.operators.series import by_event_time
 from millwatch.operators.signals import SAMPLE_COLUMNS, bucket_means
@@ -31,7 +31,7 @@ def far_from_peers(readings: DataFrame, min_peers: int = 5, min_score: float = 4
     means = materialize(
         readings.withColumn("minute_ts", floor_to(F.col("ts"), MINUTE))
         .groupBy(*group, "device_id")
-        .agg(moments.summarize(F.col("value"))["mean"].alias("mean"))
+        .agg(moments.summarize("value")["mean"].alias("mean"))
     )
     return (
         with_median_and_mad(means, Census.of(means, group), "mean", unique="device_id")
@@ -82,13 +82,18 @@ def drifts(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -> Data
         up, down = up + z - slack, down - z - slack
         return (up if up > 0 else 0.0, down if down > 0 else 0.0)
 
-    overall, up, down = F.col("overall"), F.col("state.up"), F.col("state.down")
-    spread = moments.std_dev(overall)
-    z = F.when(spread > NEGLIGIBLE, (F.col("value") - overall["mean"]) / spread).otherwise(0.0)
+    up, down, size = F.col("state.up"), F.col("state.down"), F.col("size")
+    deviation = F.col("value") - F.col("total") / size
+    # The second pass also measures the rounding error of the first, so a constant series has none.
+    bias = F.col("deviations") / size
+    spread = F.sqrt(F.greatest(F.col("squares") / size - bias * bias, F.lit(0.0)))
+    varies = (spread > NEGLIGIBLE) & is_finite(spread)
+    z = F.when(varies, (deviation - bias) / spread).otherwise(0.0)
     series = (
         by_event_time(readings.select(*SAMPLE_COLUMNS))
-        .scan(overall=scans.group_moments(F.col("value")))
-        .transform(lambda rows: rows.withColumn("z", z).drop("overall"))
+        .scan(size=scans.group_size(), total=scans.group_sum(F.col("value")))
+        .scan(deviations=scans.group_sum(deviation), squares=scans.group_sum(deviation * deviation))
+        .transform(lambda rows: rows.withColumn("z", z).drop("size", "total", "deviations", "squares"))
     )
     return (
         with_state(series, Recurrence(("z",), "up: DOUBLE, down: DOUBLE", step))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import payloads, topics
 from millwatch.functions.numbers import is_finite
+from millwatch.functions.planning import with_computed
 from millwatch.functions.text import is_blank
 from millwatch.operators.cleaning import repairs
 from millwatch.schemas import READING_COLUMNS
@@ -29,7 +30,7 @@ def decode(messages: DataFrame, topic_filter: str = DEFAULT_TOPIC_FILTER) -> Dat
     strings count as numbers; other mistyped or missing fields are no reason to reject. The reasons
     are 'topic' (outside the filter), 'malformed' (not strict JSON) and 'non_finite' (the value).
     """
-    parsed, levels = F.col("parsed"), topics.levels(F.col("topic"))
+    text, parsed, levels = F.col("text"), F.col("parsed"), F.col("levels")
     names = {
         column: F.coalesce(payloads.as_text(payloads.field(parsed, name)), F.get(levels, level))
         for column, (name, level) in _NAME_SOURCES.items()
@@ -38,12 +39,13 @@ def decode(messages: DataFrame, topic_filter: str = DEFAULT_TOPIC_FILTER) -> Dat
     numbers = {"value": F.col("value").try_cast("double"), "ts": payloads.whole_part(F.col("ts"))}
     reason = (
         F.when(~topics.matches(F.col("topic"), topic_filter).eqNullSafe(True), "topic")
-        .when(~payloads.is_well_formed(parsed), "malformed")
+        .when(~payloads.is_well_formed(text, parsed), "malformed")
         .when(~is_finite(F.col("value")), "non_finite")
     )
     return (
-        messages.withColumn("text", payloads.utf8_text(F.col("payload")))
-        .withColumn("parsed", _evaluated_once(payloads.parse(F.col("text"), _PAYLOAD_FIELDS)))
+        with_computed(messages, "text", payloads.marked_text(F.col("payload")))
+        .transform(with_computed, "parsed", payloads.parse_object(text, _PAYLOAD_FIELDS))
+        .withColumn("levels", topics.levels(F.col("topic")))
         .withColumns({**names, **numerals})
         .withColumns(numbers)
         .withColumns({**repairs(), "reason": reason})
@@ -87,8 +89,3 @@ def topic_conflicts(decoded: DataFrame) -> DataFrame:
             F.max("seq").alias("last_seq"),
         )
     )
-
-
-def _evaluated_once(costly: Column) -> Column:
-    """Put a generator around an expression, so that filter pushdown cannot copy it."""
-    return F.explode_outer(F.array(costly))

@@ -26,7 +26,7 @@ def is_stale(now: Instant, settings: DetectorSettings) -> Column:
 
 def as_stats(windows: DataFrame, now: Instant, settings: DetectorSettings, *ids: str) -> DataFrame:
     """Present readings that have a ``window`` as statistics, after the columns ``ids``."""
-    statistics = moments.statistics(F.col("window"))
+    statistics = moments.statistics("window")
     served = {name: round_half_up(column) for name, column in statistics.items()}
     served["count"] = statistics["count"].cast("int")
     served["window_millis"] = F.lit(settings.window_millis).cast("long")
@@ -57,7 +57,7 @@ def current_stats(
         .agg(
             F.max("seq").alias("seq"),
             F.max_by("ts", "seq").alias("ts"),
-            moments.summarize(F.col("value")).alias("part"),
+            moments.summarize("value").alias("part"),
         )
     )
     return as_stats(pool_windows(per_site), now, settings)
@@ -68,7 +68,7 @@ def pool_windows(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*SERIES).agg(
         F.max_by("site", "seq").alias("site"),
         F.max_by("ts", "seq").alias("ts"),
-        moments.pool(F.col("part")).alias("window"),
+        moments.pool("part").alias("window"),
     )
 
 

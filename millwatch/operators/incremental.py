@@ -100,14 +100,14 @@ def advance_windows(readings: DataFrame, windows: DataFrame, window_millis: int)
     Both ``windows`` and the result are ticks with the seq, site and ts of their last reading.
     """
     new = readings.drop("arrival_ts").withColumns(
-        {"own_ts": F.col("ts"), "part": moments.of_value(F.col("value"))}
+        {"own_ts": F.col("ts"), "part": moments.of_value("value")}
     )
     saved = windows.withColumnRenamed("ts", "own_ts").withColumnRenamed("clock", "ts")
     return (
         open_windows(new.drop("value").unionByName(saved), window_millis)
         .groupBy(*SERIES, "clock")
         .agg(
-            moments.pool(F.col("part")).alias("part"),
+            moments.pool("part").alias("part"),
             F.max("seq").alias("seq"),
             F.max_by("site", "seq").alias("site"),
             F.max_by("own_ts", "seq").alias("ts"),
@@ -146,13 +146,13 @@ def _changed_series(scored: DataFrame, saved: DataFrame, settings: DetectorSetti
 
 def _open_ticks(scored: DataFrame, saved: DataFrame, window_millis: int) -> DataFrame:
     # The last reading is saved with its series; here it only marks where the window ends.
-    part = F.when(~_is_last(), moments.of_value(F.col("value")))
+    part = F.when(~_is_last(), moments.of_value("value"))
     horizon = F.max("clock").over(Window.partitionBy(*SERIES)) - window_millis
     return (
         scored.select(*SERIES, "clock", part.alias("part"))
         .unionByName(saved)
         .groupBy(*SERIES, "clock")
-        .agg(moments.pool(F.col("part")).alias("part"))
+        .agg(moments.pool("part").alias("part"))
         .withColumn("horizon", horizon)
         .where((F.col("clock") >= F.col("horizon")) & F.col("part").isNotNull())
         .drop("horizon")

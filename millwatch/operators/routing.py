@@ -19,14 +19,17 @@ def route(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     Filters come in few *shapes*, such as ``x/+/x/#``, however many subscribers there are. For each
     shape a topic spells the one filter that would match it, which makes routing an equi-join.
     """
-    valid = subscriptions.where(topics.is_valid_filter(F.col("topic_filter")))
-    shape = F.regexp_replace("topic_filter", "(?<![^/])[^/+#]*+(?![^/])", "x")
-    shapes = sorted(valid.agg(F.collect_set(shape)).first()[0])
-    spellings = F.array(*(_spell(F.col("levels"), shape) for shape in shapes))
+    valid = subscriptions.where(topics.is_valid_filter(F.col("topic_filter"))).withColumn(
+        "shape", F.regexp_replace("topic_filter", "(?<![^/])[^/+#]*+(?![^/])", "x")
+    )
+    # There are at most 2^depth shapes.
+    shapes = sorted(valid.agg(F.collect_set("shape")).first()[0])
+    spellings = F.array(*(_spell(F.col("levels"), shape) for shape in shapes)).cast("ARRAY<STRING>")
+    shape_number = F.array_position(F.lit(shapes).cast("ARRAY<STRING>"), F.col("shape")) - 1
     return (
-        messages.select("seq", "topic", topics.levels(F.col("topic")).alias("levels"))
-        .withColumn("topic_filter", F.explode_outer(spellings.cast("ARRAY<STRING>")))
-        .join(valid, "topic_filter")
+        messages.withColumn("levels", topics.levels(F.col("topic")))
+        .select("seq", "topic", F.posexplode_outer(spellings).alias("shape", "topic_filter"))
+        .join(valid.withColumn("shape", shape_number), ["shape", "topic_filter"])
         .select("subscription_id", "seq", "topic")
     )
 

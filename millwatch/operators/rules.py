@@ -18,12 +18,12 @@ READING_PATTERNS = (OVERHEAT, FLATLINE, SPIKE)
 SPIKE_MIN_READINGS = 5
 
 
-def spike_score(window: Column) -> Column:
-    """Standard deviations by which ``value`` exceeds its window's mean; null if unknowable.
+def spike_score() -> Column:
+    """Standard deviations by which ``value`` exceeds the mean of ``window``; null if unknowable.
 
     The window holds the reading itself, so the score is at most sqrt(count - 1).
     """
-    spread = moments.std_dev(window)
+    window, spread = F.col("window"), moments.std_dev("window")
     telling = (window["count"] >= SPIKE_MIN_READINGS) & (spread > NEGLIGIBLE) & is_finite(spread)
     return F.when(telling, (F.col("value") - window["mean"]) / spread)
 
@@ -41,7 +41,7 @@ def firing_conditions(settings: DetectorSettings) -> dict[str, Column]:
     return {
         OVERHEAT: F.col("breach_run") == settings.overheat_consecutive,
         FLATLINE: F.col("repeat_run") == settings.flatline_consecutive,
-        SPIKE: reaches(spike_score(F.col("window")), settings.spike_std_devs),
+        SPIKE: reaches(spike_score(), settings.spike_std_devs),
     }
 
 
@@ -62,7 +62,7 @@ def reading_alerts(
     threshold = (
         F.when(pattern == OVERHEAT, float(settings.overheat_threshold))
         .when(pattern == FLATLINE, F.col("value"))
-        .otherwise(window["mean"] + settings.spike_std_devs * moments.std_dev(window))
+        .otherwise(window["mean"] + settings.spike_std_devs * moments.std_dev("window"))
     )
     consecutive_count = (
         F.when(pattern == OVERHEAT, settings.overheat_consecutive)

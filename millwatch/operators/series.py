@@ -81,7 +81,7 @@ def score(series: Slices, settings: DetectorSettings, **more: scans.Scan) -> Dat
 def rolling_windows(readings: DataFrame, window_millis: int = DEFAULTS.window_millis) -> DataFrame:
     """Every reading with its ``clock`` and the count, mean, min, max and std_dev of its window."""
     windowed = with_trailing_window(with_clock(by_arrival(readings)), window_millis)
-    statistics = moments.statistics(F.col("window"))
+    statistics = moments.statistics("window")
     return windowed.withColumns(statistics).select(*readings.columns, "clock", *statistics)
 
 

@@ -30,19 +30,18 @@ MINUTE_SUMMARIES = (
 def bucket_means(readings: DataFrame) -> DataFrame:
     """The ``mean`` of each series in each ten-second bucket."""
     bucket = floor_to(F.col("ts"), BUCKET_MILLIS).alias("bucket_ts")
-    mean = moments.summarize(F.col("value"))["mean"]
+    mean = moments.summarize("value")["mean"]
     return readings.groupBy(*SERIES, bucket).agg(mean.alias("mean"))
 
 
 def joint_bucket_means(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The buckets in which a machine reported all ``metrics``, with a column for each mean."""
     metric = F.col("metric")
-    means = (
-        moments.summarize(F.when(metric == name, F.col("value")))["mean"].alias(name)
-        for name in metrics
-    )
+    values = {f"value_{at}": F.when(metric == name, F.col("value")) for at, name in enumerate(metrics)}
+    means = (moments.summarize(value)["mean"].alias(name) for value, name in zip(values, metrics))
     return (
         readings.where(metric.isin(*metrics))
+        .withColumns(values)
         .groupBy("device_id", floor_to(F.col("ts"), BUCKET_MILLIS).alias("bucket_ts"))
         .agg(*means)
         .dropna()
@@ -53,7 +52,7 @@ def minute_summaries(readings: DataFrame) -> DataFrame:
     """A mergeable summary of each series and minute: its moments, first and last reading."""
     edge = F.struct("ts", "seq", "value")
     return readings.groupBy(*SERIES, floor_to(F.col("ts"), MINUTE).alias("minute_ts")).agg(
-        moments.summarize(F.col("value")).alias("moments"),
+        moments.summarize("value").alias("moments"),
         F.min(edge).alias("first"),
         F.max(edge).alias("last"),
     )
@@ -62,7 +61,7 @@ def minute_summaries(readings: DataFrame) -> DataFrame:
 def merge_minute_summaries(summaries: DataFrame) -> DataFrame:
     """Merge `minute_summaries` of different readings that concern the same minutes."""
     return summaries.groupBy(*SERIES, "minute_ts").agg(
-        moments.pool(F.col("moments")).alias("moments"),
+        moments.pool("moments").alias("moments"),
         F.min("first").alias("first"),
         F.max("last").alias("last"),
     )
@@ -70,7 +69,7 @@ def merge_minute_summaries(summaries: DataFrame) -> DataFrame:
 
 def minute_statistics(summaries: DataFrame) -> DataFrame:
     """Present `minute_summaries` as plain columns."""
-    statistics = moments.statistics(F.col("moments"))
+    statistics = moments.statistics("moments")
     edges = {f"{edge}_value": F.col(edge)["value"] for edge in ("first", "last")}
     return summaries.withColumns({**statistics, **edges}).drop("moments", "first", "last")
 

@@ -100,7 +100,7 @@ def _spike_tallies(series: Slices, candidates: Candidates) -> DataFrame:
         (config_id, SPIKE): F.count_if(rules.reaches(F.col("score"), settings.spike_std_devs))
         for config_id, settings in candidates.items()
     }
-    return _per_series(windows.withColumn("score", rules.spike_score(F.col("window"))), fired)
+    return _per_series(windows.withColumn("score", rules.spike_score()), fired)
 
 
 def _dropout_tallies(readings: DataFrame, now: Instant, candidates: Candidates) -> DataFrame:

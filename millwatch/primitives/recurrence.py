@@ -43,7 +43,7 @@ def with_state(
     ``entries`` gives the ``entry`` state of each slice of the cut groups, for callers that have a
     more direct way to find it than `_settle_entries`.
     """
-    rows = slices.rows
+    rows = slices.distributed_rows()
     if slices.cuts:
         entries = _settle_entries(slices, recurrence) if entries is None else entries
         rows = slices.attach(rows, entries)

@@ -11,8 +11,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwatch.functions import moments
-
 _UP_TO = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -102,16 +100,6 @@ def group_max(value: Column) -> Scan:
     return _whole(F.max, value)
 
 
-def group_moments(value: Column) -> Scan:
-    """The `millwatch.functions.moments` of ``value`` over the whole group."""
-    return Scan(
-        within=lambda rows: moments.summarize(value, rows.rowsBetween(*_WHOLE)),
-        summary=lambda order: moments.summarize(value),
-        across=lambda summary, slices: moments.pool(summary, slices.rowsBetween(*_WHOLE)),
-        combine=F.coalesce,
-    )
-
-
 def _running(aggregate: Callable, value: Column, combine: Callable) -> Scan:
     return Scan(
         within=lambda rows: aggregate(value).over(rows.rowsBetween(*_UP_TO)),

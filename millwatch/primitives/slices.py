@@ -39,16 +39,22 @@ _SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows grouped by ``keys`` and sorted by ``order``, with the hot groups cut at ``cuts``.
-
-    If there are cuts, the rows have a ``slice`` column. The slices of a group have consecutive
-    numbers, and rows that tie in ``order`` share a slice.
+    """Rows grouped by ``keys`` and sorted by ``order``, with the hot groups cut into slices.
+
+    Attributes:
+        cuts: where hot groups are cut. With any, the rows have a ``slice`` column. The slices of
+            a group have consecutive numbers, and rows that tie in ``order`` share a slice.
+        tasks: the number of tasks to spread the slices over, unless that is left to the session.
+        is_distributed: whether the rows have been spread over those tasks yet.
+        summaries: for each scanned column, the table of per-slice summaries behind it.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: SortedLookup | None = None
+    tasks: int | None = None
+    is_distributed: bool = False
     summaries: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
@@ -82,20 +88,25 @@ class Slices:
             return rows
         return self.cuts.with_rank(rows, SLICE, [F.col(name) for name in self.cuts.by])
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Send ``rows`` to the tasks of their slices."""
+        return rows.repartition(self.tasks, *self.partition) if self.tasks and self.partition else rows
+
+    def distributed_rows(self) -> DataFrame:
+        """The rows, in the tasks of their slices."""
+        return self.rows if self.is_distributed else self.distribute(self.rows)
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Slices:
         """The same slices after a row-wise ``change`` that keeps keys, order and slice."""
         return replace(self, rows=change(self.rows))
 
     def scan(self, **scans: Scan) -> Slices:
-        """Add a column for each of the `millwatch.primitives.scans`, taken over whole groups.
-
-        The per-slice summaries behind a column stay available under its name in ``summaries``.
-        """
-        rows = self.rows.withColumns(
+        """Add a column for each of the `millwatch.primitives.scans`, taken over whole groups."""
+        rows = self.distributed_rows().withColumns(
             {name: scan.within(self.window(scan.backwards)) for name, scan in scans.items()}
         )
         if not self.cuts:
-            return replace(self, rows=rows)
+            return replace(self, rows=rows, is_distributed=True)
         summaries = materialize(
             self.rows.where(self.is_cut)
             .groupBy(*self.partition)
@@ -112,6 +123,7 @@ class Slices:
         return replace(
             self,
             rows=rows.withColumns(combined).drop("inherited"),
+            is_distributed=True,
             summaries={**self.summaries, **dict.fromkeys(scans, summaries)},
         )
 
@@ -132,6 +144,7 @@ class Census:
     group_rows: float
     slice_rows: float
     has_hot_group: bool
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Census:
@@ -143,15 +156,16 @@ class Census:
         counted = sizes.agg(F.sum("count"), F.max("count")).first()
         total, largest = ((count or 0) / rate for count in counted)
 
-        fair_share = _CORES_PER_GROUP * total / spark.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
+        fair_share = _CORES_PER_GROUP * total / cores
         group_rows = min(max(fair_share, _MIN_GROUP_ROWS), most)
         slice_rows = max(group_rows / _SLICES_PER_GROUP, total / _MAX_SLICES, 1)
         group_rows = max(group_rows, 2 * slice_rows)
-        return cls(tuple(keys), group_rows, slice_rows, largest > group_rows)
+        return cls(tuple(keys), group_rows, slice_rows, largest > group_rows, _tasks(total, cores))
 
     def cut(self, rows: DataFrame, order: Sequence[str]) -> Slices:
         """Slice ``rows``, which should be cheap to evaluate: hot groups are read a few times."""
-        slices = Slices(rows, self.keys, tuple(order))
+        slices = Slices(rows, self.keys, tuple(order), tasks=self.tasks)
         if not self.has_hot_group:
             return slices
         cuts = SortedLookup.of(self._cut_points(rows, order), [*self.keys, *order])
@@ -162,7 +176,9 @@ class Census:
 
     def cut_derived(self, rows: DataFrame, order: Sequence[str]) -> Slices:
         """Slice rows that are costly to evaluate; they are computed only once."""
-        return self.cut(materialize(rows) if self.has_hot_group else rows, order)
+        if self.has_hot_group:
+            return self.cut(materialize(rows), order)
+        return Slices(rows, self.keys, tuple(order))
 
     def join(self, rows: DataFrame, per_group: DataFrame, unique: str) -> DataFrame:
         """Join ``rows`` with one row per group, which is repeated for each slice of a hot group."""
@@ -190,6 +206,11 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sli
     return Census.of(rows, keys).cut(rows, order)
 
 
+def _tasks(rows: float, cores: int) -> int:
+    """One task per core for a modest input, then a few to even out skew, then as many as fit."""
+    return int(max(min(rows / 10_000, cores), min(rows / 150_000, 4 * cores), rows / 8_000_000, 1))
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 

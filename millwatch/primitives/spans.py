@@ -39,17 +39,17 @@ def summarize_spans(
         points.select(*keys, "ts", "value", floor_div(F.col("ts"), length).alias("block"))
         .join(probes.select(*half).distinct(), [*keys, "block"])
         .groupBy(*half, "ts")
-        .agg(moments.summarize(F.col("value")).alias("part"), F.lit(False).alias("is_probe"))
+        .agg(moments.summarize("value").alias("part"), F.lit(False).alias("is_probe"))
     )
     progress = F.when(F.col("forwards"), F.col("ts")).otherwise(F.bitwise_not("ts"))
     so_far = Window.partitionBy(*half).orderBy(progress, "is_probe")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timeline = ticks.unionByName(probes, allowMissingColumns=True)
     return (
-        moments.with_pooled(timeline, "part", F.col("part"), so_far)
+        moments.with_pooled(timeline, "part", "part", so_far)
         .where("is_probe")
         .groupBy(*spans.columns)
-        .agg(moments.pool(F.col("part")).alias("summary"))
+        .agg(moments.pool("part").alias("summary"))
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import moments
 from millwatch.functions.numbers import floor_div
+from millwatch.functions.planning import with_computed
 from millwatch.primitives.lookup import SortedLookup
 from millwatch.primitives.slices import SLICE, Slices
 from millwatch.workspace import materialize
@@ -34,9 +35,9 @@ def with_trailing_window(
     """
     block = Window.partitionBy(*series.partition, "block")
     block = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    value, lent = F.col("value"), F.col("lent")
+    lent = F.col("lent")
     rows = series.rows.withColumn("block", floor_div(F.col("clock"), window_millis))
-    rows = moments.with_summarized(rows, "window", value, block.orderBy(*series.order))
+    rows = moments.with_summarized(rows, "window", "value", block.orderBy(*series.order))
 
     # Every row is also lent to the next block. Going backwards through that block, each of its
     # own rows has then passed exactly the lent rows that are still in its window.
@@ -47,15 +48,14 @@ def with_trailing_window(
         }
     )
     backwards = block.orderBy(F.desc("offset"), F.desc("lent"))
-    older = ["lent_moments"]
-    if (ticks := _ticks_before_slices(series, window_millis, earlier)) is not None:
+    ticks = _ticks_before_slices(series, window_millis, earlier)
+    if ticks is not None:
         rows = rows.unionByName(_lend_ticks(series, ticks, window_millis), allowMissingColumns=True)
         rows = rows.withColumn("tick_moments", F.last("tick_moments", True).over(backwards))
-        older.append("tick_moments")
-    rows = moments.with_summarized(rows, "lent_moments", F.when(lent, value), backwards)
-    rows = rows.where(~lent)
-    for part in older:
-        rows = rows.withColumn("window", moments.merge(F.col(part), F.col("window")))
+    rows = moments.with_summarized(rows, "older", "IF(lent, value, NULL)", backwards).where(~lent)
+    if ticks is not None:
+        rows = rows.withColumn("older", moments.merge("tick_moments", "older"))
+    rows = with_computed(rows, "window", moments.merge("older", "window"))
     return rows.select(*series.rows.columns, "window").drop(SLICE)
 
 
@@ -63,7 +63,7 @@ def _lend_ticks(series: Slices, ticks: DataFrame, window_millis: int) -> DataFra
     """Ticks as lent rows. Each holds itself and all later ticks, so the last one passed counts."""
     newest_first = Window.partitionBy(*series.partition).orderBy(F.desc("clock"))
     block, offset = floor_div(F.col("clock"), window_millis), F.pmod("clock", F.lit(window_millis))
-    ticks = moments.with_pooled(ticks, "tick_moments", F.col("part"), newest_first)
+    ticks = moments.with_pooled(series.distribute(ticks), "tick_moments", "part", newest_first)
     ticks = ticks.withColumn("opens_block", ~F.lead(block).over(newest_first).eqNullSafe(block))
     # All rows of a block see all its ticks, so its first tick is also lent to that block itself.
     to_next = F.col("to_next")
@@ -90,7 +90,7 @@ def _ticks_before_slices(
     ticks = (
         series.rows.where(series.is_cut)
         .groupBy(*series.partition, "clock")
-        .agg(moments.summarize(F.col("value")).alias("part"))
+        .agg(moments.summarize("value").alias("part"))
     )
     if earlier is None:
         return _hand_on(series, ticks, window_millis)
@@ -123,6 +123,6 @@ def _hand_on(series: Slices, ticks: DataFrame, window_millis: int) -> DataFrame:
         .withColumn("kept_until", F.when(same_group, last_to_keep[SLICE]))
         .withColumn("alone", F.explode(F.when(kept_until >= source, F.array("clock", F.lit(None)))))
         .groupBy(*series.partition, "kept_until", "alone")
-        .agg(F.max("clock").alias("clock"), moments.pool(F.col("part")).alias("part"))
+        .agg(F.max("clock").alias("clock"), moments.pool("part").alias("part"))
         .select(*keys, F.explode(targets).alias(SLICE), "clock", "part")
     )

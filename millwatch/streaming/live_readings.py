@@ -80,7 +80,7 @@ def start_site_windows(
     if slide_millis <= 0 or length_millis <= 0 or length_millis % slide_millis:
         raise ValueError("the window length must be a positive multiple of the slide")
     published = site_windows_table(spark, table)
-    summary = moments.summarize(F.col("value"))
+    summary = moments.summarize("value")
     windows = (
         cleaning.normalize(feed.read(spark, READINGS))
         .withColumn("lag", F.explode(F.lit(list(range(0, length_millis, slide_millis)))))
