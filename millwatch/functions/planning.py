@@ -13,3 +13,11 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     but it does not go through a generator, so the column is passed through one.
     """
     return rows.withColumn(name, costly).withColumn(name, F.explode_outer(F.array(name)))
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table that is too small to give each core a task, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)

@@ -42,7 +42,7 @@ def examples(
         sustained - window["mean"],
         window["max"] - value,
         window["max"] - limit,
-        moments.std_dev(window),
+        moments.std_dev("window"),
     ]
     overheats = (F.col("next_alert") - F.col("arrival_ts") <= horizon_millis).eqNullSafe(True)
     return (

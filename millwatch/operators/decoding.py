@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import payloads, topics
 from millwatch.functions.numbers import is_finite
-from millwatch.functions.planning import with_computed
+from millwatch.functions.planning import over_all_cores, with_computed
 from millwatch.functions.text import is_blank
 from millwatch.operators.cleaning import repairs
 from millwatch.schemas import READING_COLUMNS
@@ -43,7 +43,8 @@ def decode(messages: DataFrame, topic_filter: str = DEFAULT_TOPIC_FILTER) -> Dat
         .when(~is_finite(F.col("value")), "non_finite")
     )
     return (
-        with_computed(messages, "text", payloads.marked_text(F.col("payload")))
+        over_all_cores(messages)
+        .transform(with_computed, "text", payloads.marked_text(F.col("payload")))
         .transform(with_computed, "parsed", payloads.parse_object(text, _PAYLOAD_FIELDS))
         .withColumn("levels", topics.levels(F.col("topic")))
         .withColumns({**names, **numerals})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.numbers import floor_div
+from millwatch.functions.planning import over_all_cores
 from millwatch.sources.folders import Folder
 from millwatch.streaming.feed import Feed
 from millwatch.workspace import work_folder
@@ -65,7 +66,7 @@ class Replay:
         """
         spark = self.recording.sparkSession
         work = Folder(spark, work_folder(spark, "replay"))
-        numbered = self.recording.withColumn("instalment", self.instalment)
+        numbered = over_all_cores(self.recording).withColumn("instalment", self.instalment)
         numbered.write.parquet(work / "staged", partitionBy="instalment")
         staged = (name.partition("=") for name in Folder(spark, work / "staged").names())
         feed = Feed(work / "landed", ends_at=self.ends_at)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -105,12 +106,15 @@ _FILTERS = [
 ]
 
 
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    types = {column.split()[0]: _ARROW_TYPES[column.split()[1]] for column in schema.split(",")}
+    return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+
+
 def write_folder(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Write every table, empty unless ``rows`` has some."""
     for name, schema in TABLES.items():
-        fields = [(c.split()[0], _ARROW_TYPES[c.split()[1]]) for c in schema.split(",")]
-        records = [dict(zip(dict(fields), row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(fields)), table_path(folder, name))
+        pq.write_table(arrow_table(rows.get(name, []), schema), table_path(folder, name))
     return str(folder)
 
 

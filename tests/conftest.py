@@ -64,8 +64,8 @@ def any_slicing(request, spark) -> Iterator[None]:
 @pytest.fixture(params=["recorded", "awkward"])
 def data_dir(request, spark, data_root, awkward_dir) -> Iterator[str]:
     """A recorded data folder, then a hostile one whose larger groups are all cut into slices."""
-    if request.param == "recorded":
-        yield str(data_root / "sf0.01")
-    else:
+    if request.param == "awkward":
         with groups_cut_above(spark, awkward.HOT_ROWS):
             yield awkward_dir
+    else:
+        yield str(data_root / {"recorded": "sf0.01", "small": "sf0.001"}[request.param])
