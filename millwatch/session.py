@@ -16,6 +16,8 @@ def build_session(
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of every column expression dominates planning time.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A micro-batch generates more classes than the default 100, and would recompile them all.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(config or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +50,9 @@ class AlertHistory:
 
         Only the dates that ``alerts`` span are read. They are evaluated more than once.
         """
-        day, stored_day = utc_date(F.col("ts")), F.col("alert_date")
+        day, stored_day = F.unix_date(utc_date(F.col("ts"))), F.unix_date("alert_date")
         first, last = alerts.agg(F.min(day), F.max(day)).first()
-        same_days = stored_day.isNull() | stored_day.between(first or date.max, last or date.min)
+        same_days = stored_day.isNull() | stored_day.between(F.lit(first), F.lit(last))
         self.append(alerts.exceptAll(self.read().where(same_days).select(*alerts.columns)))
 
     def read(self) -> DataFrame:

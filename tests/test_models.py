@@ -28,7 +28,6 @@ def run_twice(query, spark, data_dir) -> pd.DataFrame:
 
 def test_faults_are_named_like_technicians_do(spark, recorded):
     rows = run_twice(learning.classify_faults, spark, recorded).dropna()
-    print("accuracy", (rows["predicted"] == rows["verdict"]).mean())
     assert (rows["predicted"] == rows["verdict"]).mean() >= 0.8
 
 
@@ -36,14 +35,12 @@ def test_overheats_are_ranked_above_calm_readings(spark, recorded):
     rows = run_twice(learning.predict_overheat, spark, recorded)
     hits, misses = rows["overheats"].sum(), (~rows["overheats"]).sum()
     area_under_roc = (rows["risk"].rank()[rows["overheats"]].mean() - (hits + 1) / 2) / misses
-    print("auc", area_under_roc)
     assert area_under_roc >= 0.85
 
 
 def test_forecast_beats_repeating_the_last_mean(spark, recorded):
     rows = run_twice(learning.forecast_temperature, spark, recorded)
     ours, naive = ((rows[c] - rows["actual"]).abs().clip(upper=20).mean() for c in ("forecast", "previous"))
-    print("ratio", ours / naive)
     assert ours <= 0.9 * naive
 
 
@@ -53,7 +50,6 @@ def test_clusters_are_tight_and_settled(spark, recorded):
     centres = points.groupby(rows["cluster"]).mean()
     squares = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == list(range(6))
-    print("kmeans", (squares.argmin(axis=1) == rows["cluster"]).mean(), squares.min(axis=1).mean() / points.var(ddof=0).sum())
     assert (squares.argmin(axis=1) == rows["cluster"]).mean() >= 0.97
     assert squares[np.arange(len(rows)), rows["cluster"]].mean() <= 0.5 * points.var(ddof=0).sum()
 
