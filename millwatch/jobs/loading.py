@@ -10,7 +10,7 @@ from millwatch.operators import cleaning, decoding
 from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
 from millwatch.schemas import MESSAGES, READINGS
 from millwatch.sources.tables import read_table, write_table
-from millwatch.workspace import work_folder
+from millwatch.workspace import as_work_table
 
 
 def load_readings(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
@@ -38,4 +38,4 @@ def decode_once(spark: SparkSession, source: str, topic_filter: str) -> DataFram
     check_filter(topic_filter)
     decoded = decoding.decode(read_table(spark, source, MESSAGES), topic_filter)
     if_rejected = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("topic", "payload")}
-    return write_table(decoded.withColumns(if_rejected), work_folder(spark, "decoded"))
+    return as_work_table(decoded.withColumns(if_rejected))

@@ -11,12 +11,12 @@ from millwatch.functions import moments
 from millwatch.functions.numbers import NEGLIGIBLE
 from millwatch.primitives.slices import SLICE, in_slices
 from millwatch.schemas import SERIES
-from millwatch.workspace import materialize
+from millwatch.workspace import as_work_table, materialize
 
 _BASELINE = (*SERIES, "readings", "kept", "rounds", "mean", "std_dev")
 _PROGRESS = (
     "device_id STRING, metric STRING, readings BIGINT, kept BIGINT, rounds BIGINT, mean DOUBLE, "
-    "std_dev DOUBLE, low DOUBLE, high DOUBLE, low_slice BIGINT, high_slice BIGINT, done BOOLEAN"
+    "std_dev DOUBLE, low DOUBLE, high DOUBLE, low_slice INT, high_slice INT, done BOOLEAN"
 )
 
 
@@ -62,7 +62,7 @@ def _clip_sliced(values: DataFrame, std_devs: float) -> DataFrame:
             .agg(moments.summarize("value").alias("part"))
             .select(*SERIES, "readings", "rounds", SLICE, "part.*")
         )
-        progress = materialize(_clip(parts, std_devs))
+        progress = as_work_table(_clip(parts, std_devs))
         done = progress.where("done").select(*_BASELINE)
         finished = done if finished is None else finished.unionByName(done)
         pending = progress.where(~F.col("done"))
@@ -77,7 +77,7 @@ def _clip(rows: DataFrame, std_devs: float) -> DataFrame:
         parts = {name: series[name].to_numpy() for name in series.column_names if name not in SERIES}
         if "value" in parts:
             level, count = np.unique(parts["value"], return_counts=True)
-            nothing = np.zeros_like(count)
+            nothing = np.zeros(len(count), np.int32)
             parts = dict(count=count, mean=level, m2=nothing, min=level, max=level, slice=nothing)
             readings, rounds = len(series), 0
         else:
@@ -98,10 +98,12 @@ def _clip_parts(parts: dict[str, np.ndarray], rounds: int, std_devs: float) -> d
         reach = (std_devs + NEGLIGIBLE) * std_dev if std_dev > NEGLIGIBLE else np.inf
         outside = (parts["min"] - mean > reach) | (mean - parts["max"] > reach)
         touched = (parts["max"] - mean > reach) | (mean - parts["min"] > reach)
-        split = parts[SLICE][touched & ~outside].tolist()
-        if split or not outside.any():
+        must_split = (touched & ~outside).any()
+        if must_split or not outside.any() or outside.all():
             numbers = dict(kept=kept, rounds=rounds, mean=mean, std_dev=std_dev, low=low, high=high)
-            to_open = dict(low_slice=min(split, default=0), high_slice=max(split, default=0))
-            return {**numbers, **to_open, "done": not split}
+            # Both limits fall in the outermost slices that survive, so opening those makes progress.
+            surviving = parts[SLICE][~outside] if must_split else parts[SLICE]
+            to_open = dict(low_slice=surviving.min(), high_slice=surviving.max())
+            return {**numbers, **to_open, "done": not must_split}
         parts = {name: column[~outside] for name, column in parts.items()}
         rounds += 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import floor_div
@@ -15,7 +15,7 @@ from millwatch.primitives.sessions import to_cells, with_session
 from millwatch.primitives.slices import Census
 from millwatch.schemas import DROPOUT
 from millwatch.settings import DEFAULTS, DetectorSettings
-from millwatch.workspace import materialize
+from millwatch.workspace import as_work_table, materialize
 
 # Events whose sizes lie within this factor of each other are matched together.
 _TIER_RATIO = 8.0
@@ -28,13 +28,14 @@ def failing_together(alerts: DataFrame, settings: DetectorSettings = DEFAULTS) -
     events at two or more instants, and a group is connected by links. Returns each linked device
     with its ``group_id`` (the least member), ``group_size`` and number of direct ``links``.
     """
-    members = materialize(_cohort_members(_shared_events(alerts, outage_gap(settings))))
-    cohorts = members.groupBy("tier", "events").agg(
-        F.min("device_id").alias("leader"), F.count("*").alias("devices")
+    events = as_work_table(_shared_events(alerts, outage_gap(settings)))
+    members = _cohort_members(events)
+    cohorts = members.groupBy("tier", "fingerprint").agg(
+        F.min("device_id").alias("leader"), F.count("*").alias("devices"), F.max("events").alias("events")
     )
-    bonds = materialize(_bonds(cohorts))
-    partners = bonds.groupBy("tier", "events", "leader").agg(F.sum("partners").alias("links"))
-    linked = materialize(members.join(partners, ["tier", "events"]).drop("events"))
+    bonds = as_work_table(_bonds(as_work_table(cohorts), events))
+    partners = bonds.groupBy("tier", "fingerprint", "leader").agg(F.sum("partners").alias("links"))
+    linked = as_work_table(members.join(partners, ["tier", "fingerprint"]))
     edges = linked.select("device_id", "leader").union(bonds.select("leader", "other_leader"))
     groups = connected_components(edges.toDF("a", "b")).toDF("device_id", "group_id")
     return (
@@ -53,44 +54,62 @@ def _shared_events(alerts: DataFrame, gap: int) -> DataFrame:
         .select("device_id", "site", F.col("start_ts").alias("ts"))
     )
     sizes = onsets.groupBy("site", "ts").count().where(F.col("count") > 1)
-    return onsets.join(sizes.withColumn("tier", F.floor(F.log(_TIER_RATIO, "count"))), ["site", "ts"])
+    tiers = sizes.select("site", "ts", F.floor(F.log(_TIER_RATIO, "count")).alias("tier"))
+    return onsets.join(tiers, ["site", "ts"])
 
 
 def _cohort_members(events: DataFrame) -> DataFrame:
-    """Per device and tier that it has events in, its ``events`` of that tier and above.
+    """Per device and tier, the number and 128-bit ``fingerprint`` of its events from there up.
 
-    Devices that agree in these form a *cohort*. All devices that two site-wide blackouts hit are
-    thus one cohort in the top tier, whatever smaller events tell them apart, and are never paired.
+    Devices that agree in these events form a *cohort*. All devices that two site-wide blackouts hit
+    are thus one cohort in the top tier, whatever smaller events tell them apart, and are never
+    paired with each other.
     """
+    halves = {f"half{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "site", "ts")) for seed in (0, 1)}
+    from_the_top = Window.partitionBy("device_id").orderBy(F.desc("tier"))
+    fingerprint = F.struct(*(F.bit_xor(half).over(from_the_top).alias(half) for half in halves))
     return (
-        events.groupBy("device_id")
-        .agg(F.sort_array(F.collect_list(F.struct("tier", "site", "ts"))).alias("events"))
-        .withColumn("tier", F.explode(F.array_distinct("events.tier")))
-        .withColumn("events", F.filter("events", lambda event: event["tier"] >= F.col("tier")))
+        events.groupBy("device_id", "tier")
+        .agg(F.count("*").alias("events"), *(half.alias(name) for name, half in halves.items()))
+        .withColumns({"events": F.sum("events").over(from_the_top), "fingerprint": fingerprint})
+        .drop(*halves)
     )
 
 
-def _bonds(cohorts: DataFrame) -> DataFrame:
-    """Pairs of cohorts whose members are linked, and the ``partners`` that gives each member.
+def _bonds(cohorts: DataFrame, events: DataFrame) -> DataFrame:
+    """For each cohort, those that its members are linked with and the ``partners`` in them.
 
     Two devices count in just one tier: the highest from which their shared events suffice.
     """
-    tier, shared = F.col("tier"), F.col("shared")
-
-    def instants(events: Column) -> Column:
-        return F.size(F.array_distinct(events["ts"]))
-
-    ours = cohorts.withColumn("event", F.explode(F.filter("events", lambda e: e["tier"] == tier)))
-    theirs = ours.select("event", *(F.col(c).alias(f"other_{c}") for c in ("events", "leader", "devices")))
-    itself = (F.col("leader") == F.col("other_leader")).cast("int")
+    cohort = F.struct("events", "leader", "devices", "fingerprint")
+    led = events.withColumnRenamed("device_id", "leader").join(cohorts, ["leader", "tier"])
+    one, other = (led.select("tier", "site", "ts", cohort.alias(side)) for side in ("one", "other"))
+    pair = ["tier", "one", "other"]
+    met = (
+        one.join(other, ["tier", "site", "ts"])
+        .where(F.col("one") <= F.col("other"))
+        .groupBy(*pair)
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    )
+    # The cohort with fewer events comes first, and only its events are looked up for the other.
+    own = events.select(F.col("device_id").alias("owner"), F.col("tier").alias("above"), "site", "ts")
+    met_above = (
+        met.join(own, (F.col("one.leader") == F.col("owner")) & (F.col("above") > F.col("tier")))
+        .withColumn("device_id", F.col("other.leader"))
+        .join(events.drop("tier"), ["device_id", "site", "ts"], "semi")
+        .groupBy(*pair)
+        .agg(F.min("ts").alias("first_above"), F.max("ts").alias("last_above"))
+    )
+    both_ways = F.array(F.struct("one", "other"), F.expr("struct(other AS one, one AS other)"))
+    partners = F.col("other.devices") - (F.col("one") == F.col("other")).cast("int")
     return (
-        ours.join(theirs, "event")
-        .withColumn("shared", F.array_intersect("events", "other_events"))
-        .where(F.col("event") == F.array_min(shared))
-        .where((instants(shared) >= 2) & (instants(F.filter(shared, lambda e: e["tier"] > tier)) < 2))
-        .withColumn("partners", F.col("other_devices") - itself)
+        met.join(met_above, pair, "left")
+        .where(F.least("first_ts", "first_above") < F.greatest("last_ts", "last_above"))
+        .where(F.col("first_above").eqNullSafe(F.col("last_above")))
+        .select("tier", F.inline(F.array_distinct(both_ways)))
+        .withColumns({"other_leader": F.col("other.leader"), "partners": partners})
         .where(F.col("partners") > 0)
-        .select("tier", "events", "leader", "other_leader", "partners")
+        .select("tier", "one.fingerprint", "one.leader", "other_leader", "partners")
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.workspace import materialize
+from millwatch.workspace import as_work_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops are ignored.
     """
-    links = materialize(
+    links = as_work_table(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .distinct()
     )
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = as_work_table(_small_star(_large_star(links)))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from millwatch.primitives.slices import Slices
-from millwatch.workspace import materialize
+from millwatch.workspace import as_work_table, materialize
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def _settle_entries(slices: Slices, recurrence: Recurrence) -> DataFrame:
         walked = _walk(slices, of_rows, recurrence).groupBy(*slices.partition)
         return walked.agg(F.max_by("state", slices.sort_key).alias("exit"))
 
-    known = materialize(endings(rows).withColumn("entry", F.when(F.lit(False), F.col("exit"))))
+    known = as_work_table(endings(rows).withColumn("entry", F.when(F.lit(False), F.col("exit"))))
     while True:
         linked = known.withColumn("due", F.lag("exit").over(slices.across()))
         is_settled = F.col("due").eqNullSafe(F.col("entry"))
@@ -71,7 +71,7 @@ def _settle_entries(slices: Slices, recurrence: Recurrence) -> DataFrame:
         if retry.isEmpty():
             return known.drop("exit")
         redone = slices.attach(endings(slices.attach(rows, retry, "inner")), retry)
-        known = materialize(linked.where(is_settled).drop("due").unionByName(redone))
+        known = as_work_table(linked.where(is_settled).drop("due").unionByName(redone))
 
 
 def _walk(slices: Slices, rows: DataFrame, recurrence: Recurrence) -> DataFrame:

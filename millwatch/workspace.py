@@ -33,3 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint, for reuse or to cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_work_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: scans can prune it and Spark knows its true size.
+
+    Loops need this form. A checkpoint inherits its size estimate, which every join multiplies.
+    """
+    path = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,11 +11,13 @@ import numpy as np
 import pytest
 
 from millwatch.operators import causes
+from millwatch.operators.baselines import sigma_clip
 from millwatch.plans import analysis, fleet, history, learning
 from millwatch.primitives.neighbours import nearest_neighbours
 from tests import frames
 from tests.brute_force import clean_readings, grouped, records, series_in_event_time
 from tests.checking import assert_same_rows, stated, tuples
+from tests.conftest import groups_cut_above
 
 
 def sample(reading):
@@ -71,20 +73,31 @@ def test_cooldown(spark, data_dir):
     assert_same_rows(history.alert_cooldown(spark, data_dir), expected)
 
 
+def clipped(values):
+    kept, rounds = values, 0
+    while (spread := statistics.pstdev(kept)) > 1e-9:
+        mean = statistics.fmean(kept)
+        inside = [value for value in kept if abs(value - mean) / spread <= 3 + 1e-9]
+        if len(inside) == len(kept):
+            break
+        kept, rounds = inside, rounds + 1
+    return len(values), len(kept), rounds, statistics.fmean(kept), spread
+
+
 def test_clipping(spark, data_dir):
-    expected = []
-    for key, series in series_in_event_time(data_dir).items():
-        kept, rounds = [r.value for r in series], 0
-        while (spread := statistics.pstdev(kept)) > 1e-9:
-            mean = statistics.fmean(kept)
-            inside = [value for value in kept if abs(value - mean) / spread <= 3 + 1e-9]
-            if len(inside) == len(kept):
-                break
-            kept, rounds = inside, rounds + 1
-        expected.append((*key, len(series), len(kept), rounds, statistics.fmean(kept), spread))
+    everything = series_in_event_time(data_dir).items()
+    expected = [(*key, *clipped([r.value for r in series])) for key, series in everything]
     assert_same_rows(analysis.clipped_baselines(spark, data_dir), expected)
 
 
+def test_clipping_that_eats_through_slices_from_both_ends(spark):
+    dice = random.Random(8)
+    values = [dice.choice([-1, 1]) * dice.lognormvariate(0, 1.6) for _ in range(600)]
+    with groups_cut_above(spark, 400):
+        baseline = sigma_clip(frames.readings(spark, wild=values))
+    assert_same_rows(baseline, [("wild", "temperature_c", *clipped(values))])
+
+
 def test_change_points(spark, data_dir):
     def error(points):
         return np.var([point[3] for point in points]) * len(points)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
@@ -66,8 +67,8 @@ def test_scans_see_whole_groups(spark, any_slicing):
 def test_a_recurrence_that_never_forgets_is_still_exact(spark):
     total = Recurrence(("id",), "total: BIGINT", lambda state, n: (n + (state[0] if state else 0),))
     with groups_cut_above(spark, 2):
-        summed = with_state(in_slices(spark.range(1, 6), [], ["id"]), total)
-    assert_same_rows(summed.select("id", "state.total"), [(1, 1), (2, 3), (3, 6), (4, 10), (5, 15)])
+        summed = with_state(in_slices(spark.range(30), [], ["id"]), total)
+    assert_same_rows(summed.select("id", "state.total"), enumerate(accumulate(range(30))))
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
