@@ -46,7 +46,10 @@ class _Aggregation:
         return self._summary({name: term.format(x=x) for name, term in self.terms.items()})
 
     def per_frame(self, rows: DataFrame, name: str, x: str, frame: WindowSpec) -> DataFrame:
-        framed = {f"{name}_{n}": F.expr(term.format(x=x)).over(frame) for n, term in self.terms.items()}
+        framed = {
+            f"{name}_{key}": F.expr(term.format(x=x)).over(frame)
+            for key, term in self.terms.items()
+        }
         summary = self._summary(dict(zip(self.terms, framed)))
         return rows.withColumns(framed).withColumn(name, summary).drop(*framed)
 

@@ -33,10 +33,11 @@ _STRICT = {
 def marked_text(payload: Column) -> Column:
     """The payload as UTF-8, with bad bytes replaced and strings marked."""
     text = F.make_valid_utf8(payload.cast("string"))
+    has_escapes = payload.cast("string").contains("\\")
+    at_opening_quotes = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
     # Without escapes every quote can take the mark: after a closing one it is just white space.
-    marked = F.when(
-        payload.cast("string").contains("\\"), F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    ).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
+    at_all_quotes = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
+    marked = F.when(has_escapes, at_opening_quotes).otherwise(at_all_quotes)
     return F.trim(marked, F.lit(_JSON_WHITESPACE))
 
 

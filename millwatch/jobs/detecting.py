@@ -29,7 +29,8 @@ def detect_table(
     """Write the alerts of all four patterns that a table of raw readings raises."""
     raw = read_table(spark, source, READINGS)
     write_table(cleaning.unusable(raw), quarantine)
-    return write_table(detect(cleaning.normalize(raw), cleaning.last_arrival(raw), settings), output)
+    alerts = detect(cleaning.normalize(raw), cleaning.last_arrival(raw), settings)
+    return write_table(alerts, output)
 
 
 def backfill(
@@ -68,7 +69,8 @@ def detect_new(
     saved = DetectorState(spark, state)
     load, last_seq = unseen_rows(read_table(spark, source, READINGS), saved.mark(), through_seq)
     if last_seq is not None:
-        step = incremental.advance(cleaning.normalize(load), saved.series(), saved.ticks(), settings)
+        readings = cleaning.normalize(load)
+        step = incremental.advance(readings, saved.series(), saved.ticks(), settings)
         history = AlertHistory(spark, store, writer="scheduled")
         stored = history.last_commit()
         if stored is None:

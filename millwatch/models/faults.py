@@ -12,6 +12,7 @@ from millwatch.functions import moments
 from millwatch.functions.numbers import NEGLIGIBLE
 from millwatch.functions.times import SECOND, floor_to
 from millwatch.models.training import SEED, feature_vector, training_set
+from millwatch.primitives.joins import join_back
 from millwatch.primitives.spans import join_within
 from millwatch.schemas import SERIES, TEMPERATURE
 
@@ -23,33 +24,16 @@ _JUMP = 8.0
 
 def examples(readings: DataFrame, inspections: DataFrame) -> DataFrame:
     """The inspections with ``features`` of their stretch, measured against its whole series."""
-    stretches = inspections.select(*_STRETCH).distinct()
-    level, step, noise = F.col("mean"), F.col("step"), F.col("noise")
-    length = F.col("end_ts").cast("double") - F.col("start_ts")
-    features = [
-        F.sum("usual_gap") / length,
-        F.greatest(F.min("ts") - F.col("start_ts").cast("double"), F.col("end_ts") - F.max("ts")) / length,
-        F.avg(((F.col("min") == F.col("max")) & (step == 0)).cast("int")),
-        F.median((level - F.col("usual_level")) / noise),
-        F.median(level - F.col("usual_level")),
-        F.median(step / noise),
-        F.max(step / noise),
-        F.count_if(step / noise > _JUMP),
-        F.max((F.col("max") - F.col("min")) / noise),
-        (F.max("max") - F.median(level)) / F.max(noise),
-        F.abs(F.max_by(level, "ts") - F.min_by(level, "ts")) / F.max(noise),
-        (F.percentile(level, 0.75) - F.percentile(level, 0.25)) / F.max(noise),
-        F.col("metric") == TEMPERATURE,
-    ]
+    measures = _measures()
     measured = (
-        join_within(_profiled_buckets(readings), stretches, SERIES)
+        join_within(_profiled_buckets(readings), inspections.select(*_STRETCH).distinct(), SERIES)
         .groupBy(*_STRETCH)
-        .agg(F.array(*(feature.cast("double") for feature in features)).alias("measures"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     # A stretch without readings has no measures, which the vector turns into zeros.
-    vector = feature_vector(F.get("measures", at) for at in range(len(features)))
-    joined = inspections.join(measured, _STRETCH, "left")
-    return joined.select(*inspections.columns, vector.alias("features"))
+    features = feature_vector([*map(F.col, measures), F.col("metric") == TEMPERATURE])
+    joined = join_back(inspections, measured, _STRETCH, "left")
+    return joined.select(*inspections.columns, features.alias("features"))
 
 
 def fit(training: DataFrame) -> PipelineModel | None:
@@ -71,8 +55,30 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return blind.withColumnRenamed("withheld", "verdict").select(*rows.columns, "predicted")
 
 
+def _measures() -> dict[str, Column]:
+    """Aggregates of a stretch's `_profiled_buckets`, mostly in units of the series' own noise."""
+    level, step, noise = F.col("mean"), F.col("step"), F.max("noise")
+    start, end = F.col("start_ts").cast("double"), F.col("end_ts").cast("double")
+    is_frozen = (F.col("min") == F.col("max")) & (step == 0)
+    offset = F.median(level) - F.max("usual_level")
+    return {
+        "coverage": F.sum("usual_gap") / (end - start),
+        "silent_edge": F.greatest(F.min("ts") - start, end - F.max("ts")) / (end - start),
+        "frozen_share": F.avg(is_frozen.cast("int")),
+        "offset": offset,
+        "relative_offset": offset / noise,
+        "typical_step": F.median(step) / noise,
+        "largest_step": F.max(step) / noise,
+        "jumps": F.count_if(step > _JUMP * F.col("noise")),
+        "widest_bucket": F.max(F.col("max") - F.col("min")) / noise,
+        "peak": (F.max("max") - F.median(level)) / noise,
+        "net_change": F.abs(F.max_by(level, "ts") - F.min_by(level, "ts")) / noise,
+        "quartile_range": (F.percentile(level, 0.75) - F.percentile(level, 0.25)) / noise,
+    }
+
+
 def _profiled_buckets(readings: DataFrame) -> DataFrame:
-    """Five-second summaries, each with its ``step`` from the last and what is usual for its series."""
+    """Five-second summaries, with the ``step`` from the last and what is usual for the series."""
     bucket = floor_to(F.col("ts"), _BUCKET_MILLIS).alias("ts")
     series = Window.partitionBy(*SERIES)
     in_time = series.orderBy("ts")
@@ -80,10 +86,11 @@ def _profiled_buckets(readings: DataFrame) -> DataFrame:
         "step": F.abs(F.col("mean") - F.lag("mean").over(in_time)),
         "gap": F.col("ts") - F.lag("ts").over(in_time),
     }
+    real_step = F.when(F.col("step") > NEGLIGIBLE, F.col("step"))
     usual = {
         "usual_level": F.median("mean").over(series),
         "usual_gap": F.median("gap").over(series),
-        "noise": F.coalesce(F.median(F.when(F.col("step") > NEGLIGIBLE, F.col("step"))).over(series), F.lit(1.0)),
+        "noise": F.coalesce(F.median(real_step).over(series), F.lit(1.0)),
     }
     return (
         readings.groupBy(*SERIES, bucket)

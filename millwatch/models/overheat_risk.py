@@ -7,47 +7,54 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions import moments
 from millwatch.functions.times import SECOND
-from millwatch.models.training import SEED, feature_vector, rounded, training_set
-from millwatch.operators.series import by_arrival, with_history, with_run_lengths
+from millwatch.models.training import SEED, clamp, feature_vector, rounded, training_set
+from millwatch.operators.series import by_arrival, with_run_lengths
 from millwatch.primitives import scans
-from millwatch.primitives.trailing import with_trailing_window
 from millwatch.schemas import TEMPERATURE
 from millwatch.settings import DEFAULTS, DetectorSettings
 
+# Readings further than this from the limit are error codes, and count as this far for the level.
+_PLAUSIBLE_MARGIN = 100.0
+
 
 def examples(
     readings: DataFrame, settings: DetectorSettings = DEFAULTS, horizon_millis: int = 30 * SECOND
 ) -> DataFrame:
     """Each temperature reading within the limit, with ``features`` and whether it ``overheats``.
 
-    The features look only backwards: at the reading, the one before and the trailing window. The
-    label says whether a reading that arrives within the horizon raises the alert.
+    The features look only backwards: at the last three readings, the machine's usual level so far
+    and its last breach. The label says whether a reading arriving within the horizon raises the
+    alert.
     """
-    value, previous, window = F.col("value"), F.col("previous_value"), F.col("window")
-    limit = settings.overheat_threshold
-    history = with_history(by_arrival(readings.where(F.col("metric") == TEMPERATURE)))
-    alert_arrival = F.when(F.col("breach_run") == settings.overheat_consecutive, F.col("arrival_ts"))
+    value, arrival, limit = F.col("value"), F.col("arrival_ts"), settings.overheat_threshold
+    raises_alert = F.col("breach_run") == settings.overheat_consecutive
+    history = by_arrival(readings.where(F.col("metric") == TEMPERATURE)).scan(
+        position=scans.row_number(),
+        before=scans.previous(F.struct(value, arrival)),
+        last_breach=scans.running_max(F.when(value > limit, arrival)),
+        margins=scans.running_sum(clamp(value - limit, _PLAUSIBLE_MARGIN)),
+    )
     labelled = with_run_lengths(history, breach_run=value > limit).scan(
-        next_alert=scans.remaining_min(alert_arrival)
+        earlier=scans.previous(F.coalesce("before", F.struct(value, arrival))),
+        next_alert=scans.remaining_min(F.when(raises_alert, arrival)),
     )
-    # The lower of two readings in a row tells a climb from a lone spike.
-    sustained = F.least(value, previous)
+    # The lowest of several readings in a row tells a climb from a lone spike.
+    sustained = F.least(value, "before.value", "earlier.value")
+    usual = limit + F.col("margins") / F.col("position")
+    elapsed = F.greatest(arrival - F.col("earlier.arrival_ts"), F.lit(SECOND)) / SECOND
     features = [
         value - limit,
         sustained - limit,
-        value - previous,
-        value - window["mean"],
-        sustained - window["mean"],
-        window["max"] - value,
-        window["max"] - limit,
-        moments.std_dev("window"),
+        value - usual,
+        sustained - usual,
+        (value - F.col("earlier.value")) / elapsed,
+        elapsed,
+        F.exp((F.col("last_breach") - arrival) / horizon_millis),
     ]
-    overheats = (F.col("next_alert") - F.col("arrival_ts") <= horizon_millis).eqNullSafe(True)
+    overheats = (F.col("next_alert") - arrival <= horizon_millis).eqNullSafe(True)
     return (
-        with_trailing_window(labelled, settings.window_millis)
-        .where(value <= limit)
+        labelled.rows.where(value <= limit)
         .withColumns({"overheats": overheats, "features": feature_vector(features)})
         .select("seq", "device_id", "arrival_ts", "overheats", "features")
     )
@@ -57,7 +64,9 @@ def fit(training: DataFrame) -> RandomForestClassificationModel | None:
     """A small random forest over `examples`; None if there are none."""
     label = F.col("overheats").cast("double").alias("label")
     labelled = training_set(training.select("seq", "features", label), ["seq"])
-    forest = RandomForestClassifier(numTrees=10, maxDepth=5, maxBins=64, minInstancesPerNode=20, seed=SEED)
+    forest = RandomForestClassifier(
+        numTrees=10, maxDepth=5, maxBins=64, minInstancesPerNode=20, seed=SEED
+    )
     return labelled and forest.fit(labelled)
 
 

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-from itertools import product
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import NEGLIGIBLE
@@ -23,7 +21,7 @@ _RARE_DISTANCE = 11.34
 
 
 def fit_limits(training: DataFrame, std_devs: float = 4.0, min_readings: int = 30) -> DataFrame:
-    """An upper ``threshold`` per series, from its median and MAD so that past faults don't count."""
+    """An upper ``threshold`` per series, from median and MAD, which past faults cannot move."""
     values = training.select(*SERIES, "value", "seq")
     return (
         with_median_and_mad(values, Census.of(values, SERIES), "value", unique="seq")
@@ -88,7 +86,10 @@ def evaluate_virtual_probes(probes: DataFrame, testing: DataFrame) -> DataFrame:
 
 
 def broken_relations(
-    readings: DataFrame, min_score: float = _RARE_DISTANCE, min_points: int = 20, ridge: float = 1e-4
+    readings: DataFrame,
+    min_score: float = _RARE_DISTANCE,
+    min_points: int = 20,
+    ridge: float = 1e-4,
 ) -> DataFrame:
     """The buckets in which a machine's temperature, current and vibration do not fit together.
 
@@ -96,24 +97,28 @@ def broken_relations(
     covariance invertible when a sensor is stuck. A machine has one point per ten seconds, however
     densely it reports.
     """
-    metrics = [TEMPERATURE, CURRENT, VIBRATION]
-    points, machine = joint_bucket_means(readings, metrics), Window.partitionBy("device_id")
-    fitted = {f"d{i}": F.col(name) - F.avg(name).over(machine) for i, name in enumerate(metrics)}
-    for i, j in product(range(3), repeat=2):
-        if i <= j:
-            fitted[f"c{i}{j}"] = F.covar_pop(metrics[i], metrics[j]).over(machine) + ridge * (i == j)
-
-    def covariance(i: int, j: int) -> Column:
-        return F.col("c{}{}".format(*sorted((i % 3, j % 3))))
-
-    def cofactor(i: int, j: int) -> Column:
-        falling = covariance(i + 1, j + 1) * covariance(i + 2, j + 2)
-        return falling - covariance(i + 1, j + 2) * covariance(i + 2, j + 1)
-
-    determinant = reduce(operator.add, (covariance(0, j) * cofactor(0, j) for j in range(3)))
-    terms = (F.col(f"d{i}") * F.col(f"d{j}") * cofactor(i, j) for i, j in product(range(3), repeat=2))
+    axes = {"x": TEMPERATURE, "y": CURRENT, "z": VIBRATION}
+    points = joint_bucket_means(readings, list(axes.values()))
+    machine = Window.partitionBy("device_id")
+    fitted = {axis: F.col(metric) - F.avg(metric).over(machine) for axis, metric in axes.items()}
+    for one, other in combinations_with_replacement(axes, 2):
+        covariance = F.covar_pop(axes[one], axes[other]).over(machine)
+        fitted[one + other] = covariance + (ridge if one == other else 0.0)
+    rows = points.withColumns({**fitted, "points": F.count("*").over(machine)})
+    # Take out of each later axis what the earlier ones explain; the rest are independent.
+    for residuals in (
+        {
+            "y": "y - xy / xx * x",
+            "z": "z - xz / xx * x",
+            "yy": f"greatest(yy - xy / xx * xy, {ridge}D)",
+            "yz": "yz - xy / xx * xz",
+            "zz": "zz - xz / xx * xz",
+        },
+        {"z": "z - yz / yy * y", "zz": f"greatest(zz - yz / yy * yz, {ridge}D)"},
+    ):
+        rows = rows.withColumns({name: F.expr(formula) for name, formula in residuals.items()})
     return (
-        points.withColumns(fitted)
-        .select(*points.columns, F.try_divide(reduce(operator.add, terms), determinant).alias("score"))
+        rows.where(F.col("points") >= min_points)
+        .select(*points.columns, F.expr("x * x / xx + y * y / yy + z * z / zz AS score"))
         .where((F.col("score") > min_score) & ~F.isnan("score"))
     )

@@ -24,8 +24,8 @@ def clamp(value: Column, limit: float) -> Column:
 
 def feature_vector(features: Iterable[Column]) -> Column:
     """The features as a vector of finite, rounded numbers."""
-    numbers = F.array(*(feature.cast("double") for feature in features))
-    return array_to_vector(F.transform(numbers, lambda number: rounded(clamp(number, 1e9))))
+    numbers = (rounded(clamp(feature.cast("double"), 1e9)) for feature in features)
+    return array_to_vector(F.array(*numbers))
 
 
 def rounded(number: Column) -> Column:

@@ -46,7 +46,8 @@ def newest(alerts: DataFrame, count: int, per: Sequence[str] = ()) -> DataFrame:
     if not per:
         alerts = alerts.orderBy(*newest_first()).limit(count)
     position = F.row_number().over(Window.partitionBy(*per).orderBy(*newest_first()))
-    return alerts.select(position.alias("position"), *ALERT_COLUMNS).where(F.col("position") <= count)
+    numbered = alerts.select(position.alias("position"), *ALERT_COLUMNS)
+    return numbered.where(F.col("position") <= count)
 
 
 def recent(
@@ -67,7 +68,7 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     feed, where a running count tells the rank at which their page starts, and each then fetches
     just its own ranks. No request is compared with alerts that it does not return.
     """
-    limit = F.least(F.greatest(F.coalesce("max_rows", F.lit(DEFAULT_LIMIT)), F.lit(1)), F.lit(MAX_LIMIT))
+    limit = F.expr(f"least(greatest(coalesce(max_rows, {DEFAULT_LIMIT}), 1), {MAX_LIMIT})")
     asked = requests.select(
         "request_id",
         F.col("request_ts").alias("ts"),

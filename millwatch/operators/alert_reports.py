@@ -11,6 +11,7 @@ from millwatch.functions.numbers import floor_div
 from millwatch.functions.text import ascii_upper
 from millwatch.functions.times import MINUTE, utc_date
 from millwatch.operators.rules import alert_id, severity_of
+from millwatch.primitives.joins import join_back
 from millwatch.schemas import ALERT_COLUMNS, CRITICAL, OVERHEAT, PATTERNS, SPIKE
 
 
@@ -85,21 +86,23 @@ def escalations(alerts: DataFrame, horizon_millis: int = 10 * MINUTE) -> DataFra
     blocks_ahead = floor_div(ts, horizon_millis) - F.col("block")
     ahead = Window.partitionBy("device_id", "block").orderBy("countdown")
     ahead = ahead.rangeBetween(Window.unboundedPreceding, -1)
+    waits = {name: F.min(F.when(pattern == name, ts)).over(ahead) - ts for name in PATTERNS}
     leads = (
         instants.unionByName(borrowed)
         .withColumn("countdown", blocks_ahead * -horizon_millis - F.pmod(ts, F.lit(horizon_millis)))
-        .withColumns({name: F.min(F.when(pattern == name, ts)).over(ahead) - ts for name in PATTERNS})
+        .withColumns(waits)
     )
 
     def pair(first: str, second: str) -> Column:
         weight = F.when(pattern == first, F.col("alerts"))
         followed = F.when(F.col(second) <= horizon_millis, weight)
+        mean_lead = F.try_divide(F.sum(followed * F.col(second)), F.sum(followed))
         return F.struct(
             F.lit(first).alias("from_pattern"),
             F.lit(second).alias("to_pattern"),
             F.zeroifnull(F.sum(weight)).alias("alerts"),
             F.zeroifnull(F.sum(followed)).alias("followed"),
-            F.try_divide(F.sum(followed * F.col(second)), F.sum(followed)).alias("mean_lead_millis"),
+            mean_lead.alias("mean_lead_millis"),
         )
 
     pairs = F.array(*(pair(first, second) for first, second in permutations(PATTERNS, 2)))
@@ -107,12 +110,13 @@ def escalations(alerts: DataFrame, horizon_millis: int = 10 * MINUTE) -> DataFra
 
 
 def _audit_rules() -> dict[str, Column]:
-    pattern, trigger, threshold = F.col("pattern"), F.col("trigger_value"), F.col("threshold")
+    pattern, threshold = F.col("pattern"), F.col("threshold")
+    is_below = (F.col("trigger_value") < threshold) & ~threshold.isNaN()
     return {
         "unknown_pattern": ~pattern.isin(*PATTERNS),
         "wrong_severity": F.col("severity") != severity_of(pattern),
         "wrong_id": F.col("alert_id") != alert_id(pattern),
-        "below_threshold": pattern.isin(OVERHEAT, SPIKE) & (trigger < threshold) & ~threshold.isNaN(),
+        "below_threshold": pattern.isin(OVERHEAT, SPIKE) & is_below,
         "repeated_row": F.col("copies") > 1,
         "shared_id": F.col("rows_with_id") > 1,
     }
@@ -124,7 +128,7 @@ def violations(alerts: DataFrame) -> DataFrame:
     ids = distinct.groupBy("alert_id").agg(F.count("copies").alias("rows_with_id"))
     broken = F.array(*(F.when(fails, rule) for rule, fails in _audit_rules().items()))
     return (
-        distinct.join(ids.where(F.col("rows_with_id") > 1), "alert_id", "left")
+        join_back(distinct, ids.where(F.col("rows_with_id") > 1), ["alert_id"], "left")
         .select(F.explode(broken).alias("rule"), *ALERT_COLUMNS, "copies")
         .where(F.col("rule").isNotNull())
     )

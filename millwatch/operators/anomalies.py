@@ -20,6 +20,10 @@ from millwatch.schemas import SERIES, TEMPERATURE
 from millwatch.settings import DEFAULTS
 from millwatch.workspace import materialize
 
+_SEGMENTS = (
+    "device_id STRING, metric STRING, start_ts BIGINT, end_ts BIGINT, points BIGINT, mean DOUBLE"
+)
+
 
 def far_from_peers(readings: DataFrame, min_peers: int = 5, min_score: float = 4.0) -> DataFrame:
     """Machines whose mean in a minute is far from that of the same sensors at their site.
@@ -51,7 +55,7 @@ def approaching_limit(
 ) -> DataFrame:
     """The minutes whose temperature trend would reach ``limit`` within ``horizon_seconds``.
 
-    ``slope`` is the least-squares rise per second and ``level`` the line's value as the minute ends.
+    ``slope`` is the least-squares rise per second and ``level`` the line at the minute's end.
     """
     seconds_to_end = (F.pmod("ts", F.lit(MINUTE)) - MINUTE) / SECOND
     return (
@@ -93,7 +97,8 @@ def drifts(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -> Data
         by_event_time(readings.select(*SAMPLE_COLUMNS))
         .scan(size=scans.group_size(), total=scans.group_sum(F.col("value")))
         .scan(deviations=scans.group_sum(deviation), squares=scans.group_sum(deviation * deviation))
-        .transform(lambda rows: rows.withColumn("z", z).drop("size", "total", "deviations", "squares"))
+        .transform(lambda rows: rows.withColumn("z", z))
+        .transform(lambda rows: rows.drop("size", "total", "deviations", "squares"))
     )
     return (
         with_state(series, Recurrence(("z",), "up: DOUBLE, down: DOUBLE", step))
@@ -127,10 +132,7 @@ def steady_segments(readings: DataFrame, min_points: int = 3) -> DataFrame:
             }
         )
 
-    schema = (
-        "device_id STRING, metric STRING, start_ts BIGINT, end_ts BIGINT, points BIGINT, mean DOUBLE"
-    )
-    return bucket_means(readings).groupBy(*SERIES).applyInArrow(segment, schema)
+    return bucket_means(readings).groupBy(*SERIES).applyInArrow(segment, _SEGMENTS)
 
 
 def _segment_starts(levels: np.ndarray, min_points: int) -> np.ndarray:

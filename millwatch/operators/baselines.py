@@ -74,7 +74,8 @@ def _clip(rows: DataFrame, std_devs: float) -> DataFrame:
     """One pass over each series, given as values or as the parts of `_clip_sliced`."""
 
     def clip_series(series: pa.Table) -> pa.Table:
-        parts = {name: series[name].to_numpy() for name in series.column_names if name not in SERIES}
+        numbers = series.drop_columns(list(SERIES))
+        parts = {name: numbers[name].to_numpy() for name in numbers.column_names}
         if "value" in parts:
             level, count = np.unique(parts["value"], return_counts=True)
             nothing = np.zeros(len(count), np.int32)
@@ -101,7 +102,7 @@ def _clip_parts(parts: dict[str, np.ndarray], rounds: int, std_devs: float) -> d
         must_split = (touched & ~outside).any()
         if must_split or not outside.any() or outside.all():
             numbers = dict(kept=kept, rounds=rounds, mean=mean, std_dev=std_dev, low=low, high=high)
-            # Both limits fall in the outermost slices that survive, so opening those makes progress.
+            # Both limits fall in the outermost slices that survive, so those are opened next.
             surviving = parts[SLICE][~outside] if must_split else parts[SLICE]
             to_open = dict(low_slice=surviving.min(), high_slice=surviving.max())
             return {**numbers, **to_open, "done": not must_split}

@@ -10,6 +10,7 @@ from millwatch.operators.alert_reports import canonical
 from millwatch.operators.incidents import INCIDENT_GAP_MILLIS, outage_gap
 from millwatch.primitives import scans
 from millwatch.primitives.components import connected_components
+from millwatch.primitives.joins import join_back
 from millwatch.primitives.recurrence import Recurrence, with_state
 from millwatch.primitives.sessions import to_cells, with_session
 from millwatch.primitives.slices import Census
@@ -31,15 +32,18 @@ def failing_together(alerts: DataFrame, settings: DetectorSettings = DEFAULTS) -
     events = as_work_table(_shared_events(alerts, outage_gap(settings)))
     members = _cohort_members(events)
     cohorts = members.groupBy("tier", "fingerprint").agg(
-        F.min("device_id").alias("leader"), F.count("*").alias("devices"), F.max("events").alias("events")
+        F.min("device_id").alias("leader"),
+        F.count("*").alias("devices"),
+        F.max("events").alias("events"),
     )
     bonds = as_work_table(_bonds(as_work_table(cohorts), events))
     partners = bonds.groupBy("tier", "fingerprint", "leader").agg(F.sum("partners").alias("links"))
-    linked = as_work_table(members.join(partners, ["tier", "fingerprint"]))
+    linked = as_work_table(join_back(members, partners, ["tier", "fingerprint"]))
     edges = linked.select("device_id", "leader").union(bonds.select("leader", "other_leader"))
     groups = connected_components(edges.toDF("a", "b")).toDF("device_id", "group_id")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
-        groups.join(groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+        join_back(groups, sizes, ["group_id"])
         .join(linked.groupBy("device_id").agg(F.sum("links").alias("links")), "device_id")
         .select("device_id", "group_id", "group_size", "links")
     )
@@ -55,7 +59,7 @@ def _shared_events(alerts: DataFrame, gap: int) -> DataFrame:
     )
     sizes = onsets.groupBy("site", "ts").count().where(F.col("count") > 1)
     tiers = sizes.select("site", "ts", F.floor(F.log(_TIER_RATIO, "count")).alias("tier"))
-    return onsets.join(tiers, ["site", "ts"])
+    return join_back(onsets, tiers, ["site", "ts"])
 
 
 def _cohort_members(events: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def _bonds(cohorts: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
     # The cohort with fewer events comes first, and only its events are looked up for the other.
-    own = events.select(F.col("device_id").alias("owner"), F.col("tier").alias("above"), "site", "ts")
+    own = events.withColumnsRenamed({"device_id": "owner", "tier": "above"})
     met_above = (
         met.join(own, (F.col("one.leader") == F.col("owner")) & (F.col("above") > F.col("tier")))
         .withColumn("device_id", F.col("other.leader"))
@@ -163,9 +167,10 @@ def rank_root_causes(
         .select(*burst, "onset_ts", "burst_devices", per_alert.alias("per_alert"))
     )
     blame = F.col("per_alert") * F.col("alerts")
-    blamed = onsets.join(rates, [*burst, "onset_ts"]).withColumns({"blame": blame, "innocence": -blame})
-    return (
-        census.cut_derived(blamed, ["innocence", "onset_ts", "device_id"])
-        .scan(position=scans.row_number())
-        .rows.select(*burst, "burst_devices", "position", "device_id", "onset_ts", "alerts", "blame")
+    blamed = onsets.join(rates, [*burst, "onset_ts"]).withColumn("blame", blame)
+    ranked = census.cut_derived(
+        blamed.withColumn("innocence", -blame), ["innocence", "onset_ts", "device_id"]
+    ).scan(position=scans.row_number())
+    return ranked.rows.select(
+        *burst, "burst_devices", "position", "device_id", "onset_ts", "alerts", "blame"
     )

@@ -38,6 +38,15 @@ def normalize(raw: DataFrame) -> DataFrame:
     return raw.where(is_usable()).withColumns(repairs()).select(*READING_COLUMNS)
 
 
+def normalize_series(raw: DataFrame, device_id: str, metric: str) -> DataFrame:
+    """`normalize` for one series, with a filter that reaches the files."""
+    for column, name in zip(SERIES, (device_id, metric)):
+        # Only a default name can stand for anything but itself.
+        if name != DEFAULT_NAMES[column]:
+            raw = raw.where(F.col(column) == name)
+    return normalize(raw).where((F.col("device_id") == device_id) & (F.col("metric") == metric))
+
+
 def unusable(raw: DataFrame) -> DataFrame:
     """The readings that `normalize` leaves out, untouched and with a ``reason``."""
     return raw.where(~is_usable()).withColumn("reason", F.lit("non_finite"))
@@ -67,6 +76,7 @@ def last_arrival(raw: DataFrame) -> Column:
     return raw.agg(F.max("arrival_ts")).scalar()
 
 
-def halfway(raw: DataFrame) -> Column:
-    """The middle of a recording, which parts training from testing, as a scalar subquery."""
-    return raw.agg(F.min("arrival_ts") / 2 + F.max("arrival_ts") / 2).scalar()
+def halfway(raw: DataFrame) -> int:
+    """The first instant of a recording's second half, which parts training from testing."""
+    first, last = raw.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+    return 0 if first is None else (first + last + 1) // 2

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import payloads, topics
 from millwatch.functions.numbers import is_finite
-from millwatch.functions.planning import over_all_cores, with_computed
 from millwatch.functions.text import is_blank
 from millwatch.operators.cleaning import repairs
-from millwatch.schemas import READING_COLUMNS
+from millwatch.primitives.planning import over_all_cores, with_computed
+from millwatch.schemas import READING_COLUMNS, column_names
 
 DEFAULT_TOPIC_FILTER = "telemetry/+/+/+"
 
@@ -61,9 +61,8 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The other rows of `decode`, with their reason and untouched payload."""
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "seq", "topic", "arrival_ts", F.length("payload").alias("payload_bytes"), "reason", "payload"
-    )
+    sized = decoded.withColumn("payload_bytes", F.length("payload"))
+    return sized.where(F.col("reason").isNotNull()).select(*column_names(REJECTS))
 
 
 def topic_conflicts(decoded: DataFrame) -> DataFrame:

@@ -9,14 +9,16 @@ from millwatch.functions import moments
 from millwatch.functions.numbers import round_half_up
 from millwatch.functions.text import is_blank_argument
 from millwatch.functions.times import Instant, instant, is_older_than
+from millwatch.operators.cleaning import normalize_series
 from millwatch.operators.dropouts import last_readings
 from millwatch.operators.series import ARRIVAL_ORDER, by_arrival, with_clock
 from millwatch.primitives import scans
+from millwatch.primitives.joins import prefilter
 from millwatch.primitives.slices import Census, in_slices
 from millwatch.primitives.trailing import with_trailing_window
 from millwatch.schemas import DEVICE_STATS_COLUMNS, SERIES, TEMPERATURE
 from millwatch.settings import DEFAULTS, DetectorSettings
-from millwatch.workspace import materialize
+from millwatch.workspace import as_work_table, materialize
 
 
 def is_stale(now: Instant, settings: DetectorSettings) -> Column:
@@ -28,7 +30,7 @@ def as_stats(windows: DataFrame, now: Instant, settings: DetectorSettings, *ids:
     """Present readings that have a ``window`` as statistics, after the columns ``ids``."""
     statistics = moments.statistics("window")
     served = {name: round_half_up(column) for name, column in statistics.items()}
-    served["count"] = statistics["count"].cast("int")
+    served["count"] = statistics["count"].try_cast("int")
     served["window_millis"] = F.lit(settings.window_millis).cast("long")
     return (
         windows.withColumns({**served, "last_seen_ts": F.col("ts")})
@@ -73,15 +75,14 @@ def pool_windows(parts: DataFrame) -> DataFrame:
 
 
 def stats_of_series(
-    readings: DataFrame,
+    raw: DataFrame,
     now: Instant,
     device_id: str,
     metric: str = TEMPERATURE,
     settings: DetectorSettings = DEFAULTS,
 ) -> DataFrame:
-    """`current_stats` of one series: one row, or none if it never reported."""
-    asked = (F.col("device_id") == device_id) & (F.col("metric") == metric)
-    return current_stats(readings.where(asked), now, settings)
+    """`current_stats` of one series of raw readings: one row, or none if it never reported."""
+    return current_stats(normalize_series(raw, device_id, metric), now, settings)
 
 
 def device_list(stats: DataFrame, site: str | None = None) -> DataFrame:
@@ -104,18 +105,18 @@ def answer_stats_requests(
     gets no row.
     """
     requests = requests.withColumn("metric", F.coalesce("metric", F.lit(TEMPERATURE)))
-    readings = readings.join(requests, list(SERIES), "semi")
+    readings = prefilter(readings, requests, SERIES)
 
     timeline = readings.select(*SERIES, "arrival_ts", "seq").unionByName(
         requests.withColumnRenamed("request_ts", "arrival_ts"), allowMissingColumns=True
     )
     census = Census.of(timeline, SERIES)
     # Readings have no request_id, so they sort before a request of the same instant.
-    answered_at = (
+    answered_at = as_work_table(
         census.cut(timeline, ["arrival_ts", "request_id", "seq"])
         .scan(seq_then=scans.running_max(F.col("seq")))
         .rows.where(F.col("request_id").isNotNull())
-        .select("request_id", F.col("arrival_ts").alias("request_ts"), F.col("seq_then").alias("seq"))
+        .selectExpr("request_id", "arrival_ts AS request_ts", "seq_then AS seq")
     )
     series = with_clock(census.cut(readings, ARRIVAL_ORDER))
     windows = with_trailing_window(series, settings.window_millis).join(answered_at, "seq")

@@ -82,9 +82,10 @@ def sweep_history(
 def sweep_alerts(stretches: DataFrame, settings: DetectorSettings) -> DataFrame:
     """Unroll `silent_stretches` into one alert per sweep."""
     page, last = F.col("page"), F.col("last_sweep")
+    pages = F.sequence("first_sweep", last, F.lit(_SWEEPS_PER_PAGE))
     sweeps_of_page = F.sequence(page, F.least(page + (_SWEEPS_PER_PAGE - 1), last))
     sweeps = (
-        stretches.withColumn("page", F.explode(F.sequence("first_sweep", last, F.lit(_SWEEPS_PER_PAGE))))
+        stretches.withColumn("page", F.explode(pages))
         .withColumn("sweep", F.explode(sweeps_of_page))
         .withColumn("ts", F.col("sweep") * settings.dropout_sweep_millis)
     )

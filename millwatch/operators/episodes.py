@@ -38,7 +38,9 @@ def overheats(readings: DataFrame, settings: DetectorSettings = DEFAULTS) -> Dat
             F.bool_or(position == F.col("series_length")).alias("ongoing"),
         )
         .where(F.col("readings") >= settings.overheat_consecutive)
-        .select("first_seq", *SERIES, "start_ts", "alert_ts", "end_ts", "readings", "peak", "ongoing")
+        .select(
+            "first_seq", *SERIES, "start_ts", "alert_ts", "end_ts", "readings", "peak", "ongoing"
+        )
     )
 
 
@@ -156,6 +158,7 @@ def availability(
     """The share of time since its first reading in which each series did not count as silent."""
     overdue = F.col("silent_millis") - settings.dropout_millis
     observed = F.max(F.col("start_ts") + F.col("silent_millis")) - F.min("first_ts")
+    down_share = F.zeroifnull(F.try_divide("down_millis", "observed_millis"))
     return (
         _silences(readings, now, settings.dropout_millis)
         .groupBy(*SERIES)
@@ -164,7 +167,7 @@ def availability(
             F.count_if(overdue > 0).alias("outages"),
             F.sum(F.greatest(overdue, F.lit(0))).alias("down_millis"),
         )
-        .withColumn("availability", 1 - F.zeroifnull(F.try_divide("down_millis", "observed_millis")))
+        .withColumn("availability", 1 - down_share)
     )
 
 

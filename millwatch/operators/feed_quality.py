@@ -80,7 +80,8 @@ def delivery_delays(raw: DataFrame, settings: DetectorSettings = DEFAULTS) -> Da
     """
     delay, size = F.col("delay"), F.col("group_size")
     delays = raw.where(F.col("ts") > 0).select(
-        repairs()["device_id"].alias("device_id"), (F.col("arrival_ts") - F.col("ts")).alias("delay")
+        repairs()["device_id"].alias("device_id"),
+        (F.col("arrival_ts") - F.col("ts")).alias("delay"),
     )
     return (
         cumulative_histogram(delays, Census.of(delays, ["device_id"]), "delay")

@@ -14,7 +14,9 @@ from millwatch.settings import DEFAULTS, DetectorSettings
 # A device's alerts belong to one incident while each follows the one before within this time.
 INCIDENT_GAP_MILLIS = 5 * MINUTE
 
-INCIDENTS = "device_id STRING, start_ts BIGINT, end_ts BIGINT, alerts BIGINT, critical_alerts BIGINT"
+INCIDENTS = (
+    "device_id STRING, start_ts BIGINT, end_ts BIGINT, alerts BIGINT, critical_alerts BIGINT"
+)
 
 
 def incidents(alerts: DataFrame, gap_millis: int = INCIDENT_GAP_MILLIS) -> DataFrame:

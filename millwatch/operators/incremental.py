@@ -87,7 +87,7 @@ def sweep_between(
     ``series`` is the state from before ``readings``; ``after`` is None if there has been none.
     """
     if after is not None:
-        saved = series.select(*SERIES, "site", "last_seq", "last_ts").toDF(*SERIES, "site", "seq", "ts")
+        saved = series.selectExpr(*SERIES, "site", "last_seq AS seq", "last_ts AS ts")
         readings = readings.unionByName(saved, allowMissingColumns=True).withColumn(
             "arrival_ts", F.greatest("arrival_ts", F.lit(after + 1))
         )

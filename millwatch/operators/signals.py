@@ -37,7 +37,9 @@ def bucket_means(readings: DataFrame) -> DataFrame:
 def joint_bucket_means(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The buckets in which a machine reported all ``metrics``, with a column for each mean."""
     metric = F.col("metric")
-    values = {f"value_{at}": F.when(metric == name, F.col("value")) for at, name in enumerate(metrics)}
+    values = {
+        f"value_{at}": F.when(metric == name, F.col("value")) for at, name in enumerate(metrics)
+    }
     means = (moments.summarize(value)["mean"].alias(name) for value, name in zip(values, metrics))
     return (
         readings.where(metric.isin(*metrics))
@@ -75,7 +77,9 @@ def minute_statistics(summaries: DataFrame) -> DataFrame:
 
 
 def resample(
-    readings: DataFrame, step_millis: int = 5 * SECOND, max_age_millis: int = DEFAULTS.dropout_millis
+    readings: DataFrame,
+    step_millis: int = 5 * SECOND,
+    max_age_millis: int = DEFAULTS.dropout_millis,
 ) -> DataFrame:
     """Carry each series' last value to the multiples of ``step_millis``.
 

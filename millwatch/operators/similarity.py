@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millwatch.functions.numbers import floor_div, is_finite
 from millwatch.functions.times import MINUTE, floor_to
 from millwatch.operators.signals import BUCKET_MILLIS, bucket_means
+from millwatch.primitives.joins import prefilter
 from millwatch.primitives.neighbours import nearest_neighbours
 from millwatch.primitives.spans import summarize_spans
 from millwatch.schemas import SERIES
@@ -38,13 +39,13 @@ def lookalikes(
     )
     probed = summarize_spans(readings, spans, SERIES, BUCKET_MILLIS)
     probes = materialize(_shapes(probed.withColumn("mean", F.col("summary.mean")), "inspection_id"))
-    buckets = bucket_means(readings).withColumns(
+    buckets = bucket_means(prefilter(readings, inspected, ["metric"])).withColumns(
         {
             "minute_ts": floor_to(F.col("bucket_ts"), MINUTE),
             "step": F.pmod(floor_div(F.col("bucket_ts"), BUCKET_MILLIS), F.lit(_STEPS)),
         }
     )
-    candidates = _shapes(buckets, "minute_ts").join(probes.select("kind").distinct(), "kind")
+    candidates = _shapes(buckets, "minute_ts")
     return nearest_neighbours(probes, candidates, count).toDF(
         "inspection_id", "position", "device_id", "minute_ts", "distance"
     )

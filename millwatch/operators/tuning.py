@@ -78,7 +78,8 @@ def _alike(candidates: Candidates, *names: str) -> list[Candidates]:
     """The candidates in groups that agree in the named settings."""
     groups: dict[tuple, dict] = {}
     for config_id, settings in candidates.items():
-        groups.setdefault(tuple(getattr(settings, name) for name in names), {})[config_id] = settings
+        shared = tuple(getattr(settings, name) for name in names)
+        groups.setdefault(shared, {})[config_id] = settings
     return list(groups.values())
 
 
@@ -86,11 +87,11 @@ def _run_tallies(series: Slices, candidates: Candidates) -> DataFrame:
     limits = sorted({settings.overheat_threshold for settings in candidates.values()})
     breaches = {f"above_{at}": F.col("value") > limit for at, limit in enumerate(limits)}
     runs = with_run_lengths(series, repeat_run=repeats_previous(), **breaches).rows
-    fired = {}
+    repeat_run, fired = F.col("repeat_run"), {}
     for config_id, settings in candidates.items():
         breach_run = F.col(f"above_{limits.index(settings.overheat_threshold)}")
         fired[config_id, OVERHEAT] = F.count_if(breach_run == settings.overheat_consecutive)
-        fired[config_id, FLATLINE] = F.count_if(F.col("repeat_run") == settings.flatline_consecutive)
+        fired[config_id, FLATLINE] = F.count_if(repeat_run == settings.flatline_consecutive)
     return _per_series(runs, fired)
 
 

@@ -50,6 +50,6 @@ class Recording:
         return cleaning.last_arrival(self.raw)
 
     @cached_property
-    def halfway(self) -> Column:
+    def halfway(self) -> int:
         """The instant before which models learn, and from which they are tested."""
         return cleaning.halfway(self.raw)

@@ -9,6 +9,7 @@ from millwatch.jobs import upkeep
 from millwatch.operators import devices, episodes, sketches, status
 from millwatch.operators.detection import detect
 from millwatch.plans.dataset import Recording, table, table_path
+from millwatch.schemas import TEMPERATURE
 from millwatch.sources.committed import SnapshotTable
 from millwatch.sources.history import AlertHistory
 from millwatch.sources.tables import write_table
@@ -26,7 +27,9 @@ def list_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.device_list(device_stats(spark, data_dir))
 
 
-def devices_by_site(spark: SparkSession, data_dir: str, site: str | None = "foundry-0") -> DataFrame:
+def devices_by_site(
+    spark: SparkSession, data_dir: str, site: str | None = "foundry-0"
+) -> DataFrame:
     """The ordered device list of one site."""
     return devices.device_list(device_stats(spark, data_dir), site)
 
@@ -36,6 +39,14 @@ def stale_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_stats(spark, data_dir).where("stale")
 
 
+def series_stats(
+    spark: SparkSession, data_dir: str, device_id: str = "turbine-0", metric: str = TEMPERATURE
+) -> DataFrame:
+    """The current window statistics of one series."""
+    recording = Recording(spark, data_dir)
+    return devices.stats_of_series(recording.raw, recording.now, device_id, metric)
+
+
 def stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each statistics request, as of the moment it was asked."""
     requests = table(spark, data_dir, "stats_requests")

@@ -22,9 +22,9 @@ def learn_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def virtual_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per machine, a stand-in for its temperature probe from the first half, tried on the second."""
+    """A stand-in for each temperature probe from the first half, tried on the second."""
     recording = Recording(spark, data_dir)
-    points = per_machine.load_points(recording.clean)
+    points = materialize(per_machine.load_points(recording.clean))
     is_early = F.col("bucket_ts") < recording.halfway
     probes = per_machine.fit_virtual_probes(points.where(is_early))
     stored = write_table(probes, work_folder(spark, "virtual-probes"))

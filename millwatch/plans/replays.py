@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -108,17 +110,19 @@ def live_dropout_watch(spark: SparkSession, data_dir: str, sweep_millis: int = 5
     table(spark, data_dir, "readings").write.parquet(f"{work}/landed")
     feed = Feed(f"{work}/landed", every=f"{sweep_millis} milliseconds")
     settings = DetectorSettings(dropout_sweep_millis=sweep_millis)
-    watch = silence.start_wall_clock_watch(spark, feed, f"{work}/store", f"{work}/checkpoint", settings)
+    store = f"{work}/store"
+    watch = silence.start_wall_clock_watch(spark, feed, store, f"{work}/checkpoint", settings)
     try:
-        _await_idle_batches(watch, 2)
+        _await_batch_after(watch, timedelta(milliseconds=sweep_millis))
     finally:
         watch.stop()
     first = F.min_by(F.struct(*ALERT_COLUMNS), "ts").alias("first")
-    return silence.read_dropouts(spark, f"{work}/store").groupBy(*SERIES).agg(first).select("first.*")
+    return silence.read_dropouts(spark, store).groupBy(*SERIES).agg(first).select("first.*")
 
 
-def _await_idle_batches(query: StreamingQuery, count: int) -> None:
-    """Wait until ``count`` micro-batches have run after the one that read the feed."""
-    while not query.awaitTermination(0.05):
-        if query.lastProgress and query.lastProgress.batchId >= count:
+def _await_batch_after(query: StreamingQuery, delay: timedelta) -> None:
+    """Wait for a micro-batch that started more than ``delay`` after the first to complete."""
+    while not query.awaitTermination(0.1):
+        starts = [datetime.fromisoformat(batch.timestamp) for batch in query.recentProgress]
+        if starts and starts[-1] - starts[0] > delay:
             return

@@ -7,7 +7,9 @@ WITH heard AS (
     FROM normalize_readings
 ), minutes AS (
     SELECT
-        minute_ts, count(*) AS reporting_keys, count(*) FILTER (first_heard >= minute_ts) AS new_keys
+        minute_ts,
+        count(*) AS reporting_keys,
+        count(*) FILTER (first_heard >= minute_ts) AS new_keys
     FROM heard
     GROUP BY minute_ts
 )

@@ -6,7 +6,8 @@ WITH pairs AS (
     SELECT from_pattern, to_pattern, ts, (
         SELECT min(later.ts)
         FROM canonical_alerts AS later
-        WHERE later.device_id = alert.device_id AND later.pattern = to_pattern AND later.ts > alert.ts
+        WHERE later.device_id = alert.device_id AND later.pattern = to_pattern
+            AND later.ts > alert.ts
     )::HUGEINT - ts AS lead
     FROM pairs LEFT JOIN canonical_alerts AS alert ON pattern = from_pattern
 )

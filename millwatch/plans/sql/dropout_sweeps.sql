@@ -1,6 +1,7 @@
 -- uses: normalize_readings
 WITH sweeps AS (
-    SELECT unnest(generate_series(min(arrival_ts) // 10000 * 10000, max(arrival_ts), 10000)) AS sweep
+    SELECT unnest(generate_series(min(arrival_ts) // 10000 * 10000, max(arrival_ts), 10000))
+        AS sweep
     FROM readings
 ), seen AS (
     SELECT device_id, metric, sweep, arg_max(site, seq) AS site, arg_max(ts, seq) AS last_ts

@@ -5,7 +5,8 @@ WITH means AS (
     GROUP BY ALL
 ), norms AS (
     SELECT
-        site, metric, minute_ts, count(*) AS peers, median(mean) AS peer_median, mad(mean) AS peer_mad
+        site, metric, minute_ts,
+        count(*) AS peers, median(mean) AS peer_median, mad(mean) AS peer_mad
     FROM means
     GROUP BY ALL
 )

@@ -9,7 +9,8 @@ WITH moves AS (
     FROM moves
 ), stays AS (
     SELECT
-        device_id, metric, version, site, count(*) AS readings, arg_min(arrival_ts, seq) AS valid_from
+        device_id, metric, version, site,
+        count(*) AS readings, arg_min(arrival_ts, seq) AS valid_from
     FROM versioned
     GROUP BY ALL
 )

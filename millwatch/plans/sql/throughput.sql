@@ -11,5 +11,6 @@ WITH intervals AS (
     FROM intervals
 )
 SELECT
-    * EXCLUDE (elapsed), floor(10 * (processed / (elapsed / 1000)) + 0.5) / 10 AS readings_per_second
+    * EXCLUDE (elapsed),
+    floor(10 * (processed / (elapsed / 1000)) + 0.5) / 10 AS readings_per_second
 FROM totals

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.primitives.joins import join_back
 from millwatch.workspace import as_work_table
 
 
@@ -35,14 +36,14 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the children of each node to its least parent."""
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(grandparents, "parent", "left")
+    moved = join_back(links, grandparents, ["parent"], "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its other parents to its least parent."""
     other = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    moved = links.join(_least_parents(links), "node")
+    moved = join_back(links, _least_parents(links), ["node"])
     return moved.select(other.alias("node"), F.col("least").alias("parent")).distinct()
 
 

@@ -131,10 +131,11 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, count: int) -> DataF
             squares = sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in pairs)
             squares[np.equal.outer(owners.get_indexer(some["owner"]), owner_codes)] = np.inf
             for _ in range(count):
-                best = np.arange(len(some)), squares.argmin(axis=1)
-                match = held.iloc[best[1]][["cell", "owner", "id"]]
-                found.append(match.assign(probe_id=some["id"].values, distance=squares[best] ** 0.5))
-                squares[best] = np.inf
+                each, best = np.arange(len(some)), squares.argmin(axis=1)
+                match = held.iloc[best][["cell", "owner", "id"]]
+                distance = np.sqrt(squares[each, best])
+                found.append(match.assign(probe_id=some["id"].to_numpy(), distance=distance))
+                squares[each, best] = np.inf
         matches = pd.concat(found)
         return matches[np.isfinite(matches["distance"])]
 

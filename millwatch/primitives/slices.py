@@ -90,7 +90,9 @@ class Slices:
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Send ``rows`` to the tasks of their slices."""
-        return rows.repartition(self.tasks, *self.partition) if self.tasks and self.partition else rows
+        if self.tasks is None or not self.partition:
+            return rows
+        return rows.repartition(self.tasks, *self.partition)
 
     def distributed_rows(self) -> DataFrame:
         """The rows, in the tasks of their slices."""
@@ -112,10 +114,12 @@ class Slices:
             .groupBy(*self.partition)
             .agg(*(scan.summary(self.sort_key).alias(name) for name, scan in scans.items()))
         )
-        inherited = F.struct(
-            [scan.across(F.col(n), self.across(scan.backwards)).alias(n) for n, scan in scans.items()]
-        )
-        rows = self.attach(rows, summaries.select(*self.partition, inherited.alias("inherited")))
+        inherited = [
+            scan.across(F.col(name), self.across(scan.backwards)).alias(name)
+            for name, scan in scans.items()
+        ]
+        per_slice = summaries.select(*self.partition, F.struct(*inherited).alias("inherited"))
+        rows = self.attach(rows, per_slice)
         combined = {
             name: scan.combine(F.col("inherited")[name], F.col(name))
             for name, scan in scans.items()
@@ -181,11 +185,14 @@ class Census:
         return Slices(rows, self.keys, tuple(order))
 
     def join(self, rows: DataFrame, per_group: DataFrame, unique: str) -> DataFrame:
-        """Join ``rows`` with one row per group, which is repeated for each slice of a hot group."""
+        """Join ``rows`` with one row per group. Hot groups are salted by a ``unique`` column."""
         slices = self.cut(rows, [unique])
-        if slices.cuts:
-            per_group = per_group.join(slices.rows.select(*slices.partition).distinct(), [*self.keys])
-        return slices.rows.join(per_group, slices.partition).drop(SLICE)
+        if not slices.cuts:
+            return rows.join(per_group, list(self.keys))
+        salts = F.when(slices.is_cut, self.tasks).otherwise(1)
+        salted = rows.withColumn("salt", F.pmod(F.hash(unique), salts))
+        repeated = per_group.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, [*self.keys, "salt"]).drop("salt")
 
     def _cut_points(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         rate = _sampling_rate(self.slice_rows)

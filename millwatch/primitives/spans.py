@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import moments
 from millwatch.functions.numbers import floor_div
+from millwatch.primitives.joins import prefilter
 
 
 def summarize_spans(
@@ -35,11 +36,12 @@ def summarize_spans(
     )
     probes = spans.select("*", F.inline(halves), F.lit(True).alias("is_probe"))
     half = [*keys, "block", "forwards"]
+    points = points.withColumn("block", floor_div(F.col("ts"), length))
     ticks = (
-        points.select(*keys, "ts", "value", floor_div(F.col("ts"), length).alias("block"))
-        .join(probes.select(*half).distinct(), [*keys, "block"])
-        .groupBy(*half, "ts")
+        prefilter(points, probes, [*keys, "block"])
+        .groupBy(*keys, "block", "ts")
         .agg(moments.summarize("value").alias("part"), F.lit(False).alias("is_probe"))
+        .join(probes.select(*half).distinct(), [*keys, "block"])
     )
     progress = F.when(F.col("forwards"), F.col("ts")).otherwise(F.bitwise_not("ts"))
     so_far = Window.partitionBy(*half).orderBy(progress, "is_probe")

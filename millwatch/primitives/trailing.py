@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import moments
 from millwatch.functions.numbers import floor_div
-from millwatch.functions.planning import with_computed
 from millwatch.primitives.lookup import SortedLookup
+from millwatch.primitives.planning import with_computed
 from millwatch.primitives.slices import SLICE, Slices
 from millwatch.workspace import materialize
 

@@ -148,7 +148,8 @@ class UpsertTable:
         elif len(changes) < self._max_changes:
             self._changes.append(rows, number, note)
         else:
-            versions = self._versions(base, changes).unionByName(rows.withColumn(COMMIT, F.lit(number)))
+            newest = rows.withColumn(COMMIT, F.lit(number))
+            versions = self._versions(base, changes).unionByName(newest)
             self._base.replace(self._newest(versions), number, note)
 
     def read(self) -> DataFrame:

@@ -38,8 +38,9 @@ class AlertHistory:
 
     def append(self, alerts: DataFrame, number: int | None = None) -> None:
         """Add ``alerts`` all at once. A write under a ``number`` already taken is skipped."""
+        alert_date = utc_date(F.col("ts")).alias("alert_date")
         layout = ["alert_date", "device_id", F.desc("ts")]
-        dated = alerts.select(*column_names(self._schema), utc_date(F.col("ts")).alias("alert_date"))
+        dated = alerts.select(*column_names(self._schema), alert_date)
         # Ranges rather than hashes, so that a noisy device spreads over several files.
         arranged = dated.repartitionByRange(*layout).sortWithinPartitions(*layout)
         table = self._part(self._own)
@@ -57,8 +58,9 @@ class AlertHistory:
 
     def read(self) -> DataFrame:
         """The alerts of all writers, with their ``alert_date``."""
-        writers = {self._own, *(name for name in self._folder.names() if name.startswith("writer="))}
-        return reduce(DataFrame.unionByName, (self._part(name).read() for name in sorted(writers)))
+        writers = {name for name in self._folder.names() if name.startswith("writer=")}
+        parts = (self._part(name).read() for name in sorted(writers | {self._own}))
+        return reduce(DataFrame.unionByName, parts)
 
     def _part(self, name: str) -> AppendTable:
         schema = f"{self._schema}, alert_date DATE"

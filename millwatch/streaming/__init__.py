@@ -1,5 +1,6 @@
-"""Structured Streaming jobs over a folder in which the feed lands as Parquet files.
+"""Structured Streaming jobs over a folder in which the feed lands as files.
 
 Every job returns its started query, can be stopped at any point and resumes from its checkpoint
 without losing or doubling a row. None drops a reading because the device's timestamp is old.
+An output belongs to one checkpoint, whose micro-batch numbers name its commits.
 """

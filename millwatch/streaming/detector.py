@@ -22,7 +22,7 @@ from millwatch.settings import DEFAULTS, DetectorSettings
 from millwatch.sources.committed import SnapshotTable
 from millwatch.sources.detector_state import DetectorState
 from millwatch.sources.history import AlertHistory
-from millwatch.streaming.feed import Feed
+from millwatch.streaming.feed import Feed, computed_once
 from millwatch.streaming.ingest import quarantine_table
 
 READING_ALERTS = f"{ALERTS}, seq BIGINT"
@@ -57,7 +57,9 @@ class LiveDetector:
         step = incremental.advance(readings, series, self.state.ticks(), self._settings)
         alerts = step.alerts
         if sweep_through is not None and (swept is None or sweep_through > swept):
-            silent = incremental.sweep_between(readings, series, swept, sweep_through, self._settings)
+            silent = incremental.sweep_between(
+                readings, series, swept, sweep_through, self._settings
+            )
             alerts, swept = alerts.unionByName(silent, allowMissingColumns=True), sweep_through
         publish(alerts, number)
         self.state.save(step, number, {"swept_through": swept})
@@ -85,7 +87,7 @@ def start_service(
         detector.step(decoding.accepted(decoded), number, history.append, _feed_time(feed, decoded))
 
     decoded = decoding.decode(feed.read(spark, MESSAGES), topic_filter)
-    return feed.for_each_batch(decoded, checkpoint, handle)
+    return feed.for_each_batch(decoded, checkpoint, computed_once(handle))
 
 
 def start_pattern_detection(
@@ -119,12 +121,14 @@ def start_counters(
 
     def handle(raw: DataFrame, number: int) -> None:
         readings, usable = cleaning.normalize(raw), cleaning.is_usable()
-        new_series = readings.select(*SERIES).distinct().join(detector.state.series(), [*SERIES], "anti")
+        intake = F.count_if(usable).alias("processed"), F.count_if(~usable).alias("rejected")
+        heard = readings.select(*SERIES).distinct()
+        new_series = heard.join(detector.state.series(), list(SERIES), "anti")
 
         def publish(alerts: DataFrame, number: int) -> None:
             fired = (F.count_if(F.col("pattern") == p).alias(name) for p, name in counters.items())
             increments = [
-                raw.agg(F.count_if(usable).alias("processed"), F.count_if(~usable).alias("rejected")),
+                raw.agg(*intake),
                 new_series.agg(F.count("*").alias("active_keys")),
                 alerts.agg(*fired, F.count("*").alias("alerts_fired")),
             ]

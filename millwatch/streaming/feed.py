@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -16,24 +18,26 @@ class Feed:
     The detectors expect files to land in arrival order; within a micro-batch, order is free.
 
     Attributes:
-        folder: holds the Parquet files, at any depth.
+        folder: holds the files, at any depth.
         every: the time between micro-batches, such as "10 seconds". Without it, a job takes in
             what has landed and stops.
         max_files: the most files in one micro-batch.
         ends_at: the last arrival time of a feed that is known to be complete.
+        format: any of Spark's file formats, such as "json", where payloads are Base64.
     """
 
     folder: str
     every: str | None = None
     max_files: int | None = None
     ends_at: int | None = None
+    format: str = "parquet"
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The feed as a stream with the declared schema."""
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.max_files is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.folder)
+        return reader.format(self.format).load(self.folder)
 
     def complete_through(self, latest_arrival: int) -> int:
         """The last instant at which nothing more can arrive: the latest may still be going on."""
@@ -46,22 +50,25 @@ class Feed:
         return writer.option("checkpointLocation", f"{checkpoint}/query").trigger(**pace).start()
 
     def for_each_batch(
-        self,
-        rows: DataFrame,
-        checkpoint: str,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "append",
+        self, rows: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append"
     ) -> StreamingQuery:
-        """Start a query that hands each micro-batch, cached, to ``handle`` with its number."""
-
-        def handle_cached(batch: DataFrame, number: int) -> None:
-            batch.persist()
-            try:
-                # Stateful operators save their state only if they run, even for a batch that
-                # `handle` skips because it has had it before.
-                batch.count()
-                handle(batch, number)
-            finally:
-                batch.unpersist()
-
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_cached), checkpoint)
+        """Start a query that hands each micro-batch to ``handle``, with its number."""
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
+
+
+def computed_once(handle: BatchHandler) -> BatchHandler:
+    """``handle`` on a cached batch, for streams that are costly or stateful.
+
+    A stateful operator must run exactly once per batch, even for one that ``handle`` skips because
+    it has had it before.
+    """
+
+    def handle_cached(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            batch.count()
+            handle(batch, number)
+        finally:
+            batch.unpersist()
+
+    return handle_cached

@@ -12,7 +12,7 @@ from millwatch.operators import decoding
 from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
 from millwatch.schemas import MESSAGES, READINGS
 from millwatch.sources.committed import AppendTable
-from millwatch.streaming.feed import Feed
+from millwatch.streaming.feed import Feed, computed_once
 
 
 def readings_table(spark: SparkSession, path: str) -> AppendTable:
@@ -43,4 +43,4 @@ def start_ingest(
         rejects.append(decoding.rejected(decoded), number)
 
     decoded = decoding.decode(feed.read(spark, MESSAGES), topic_filter)
-    return feed.for_each_batch(decoded, checkpoint, handle)
+    return feed.for_each_batch(decoded, checkpoint, computed_once(handle))

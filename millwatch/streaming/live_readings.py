@@ -13,7 +13,7 @@ from millwatch.operators import cleaning, devices, incremental
 from millwatch.schemas import DEVICE_STATS, READINGS, SERIES, TEMPERATURE, VIBRATION, column_names
 from millwatch.settings import DEFAULTS, DetectorSettings
 from millwatch.sources.committed import AppendTable, SnapshotTable, UpsertTable
-from millwatch.streaming.feed import Feed
+from millwatch.streaming.feed import Feed, computed_once
 
 SITE_WINDOWS = (
     "site STRING, metric STRING, window_start BIGINT, count BIGINT, mean DOUBLE, min DOUBLE, "
@@ -39,7 +39,8 @@ def start_device_stats(
     published = UpsertTable(spark, table, DEVICE_STATS, SERIES)
 
     def handle(raw: DataFrame, number: int) -> None:
-        now = raw.agg(F.greatest(F.max("arrival_ts"), F.lit(published.note().get("now")))).first()[0]
+        before = F.lit(published.note().get("now"))
+        now = raw.agg(F.greatest(F.max("arrival_ts"), before)).first()[0]
         readings = cleaning.normalize(raw)
         advanced = incremental.advance_windows(readings, windows.read(), settings.window_millis)
         windows.replace(advanced, number)
@@ -56,7 +57,8 @@ def read_device_stats(
 ) -> DataFrame:
     """The published statistics. Silent series are not rewritten, so they turn stale on reading."""
     published = UpsertTable(spark, table, DEVICE_STATS, SERIES)
-    return published.read().withColumn("stale", devices.is_stale(published.note().get("now"), settings))
+    now = published.note().get("now")
+    return published.read().withColumn("stale", devices.is_stale(now, settings))
 
 
 def site_windows_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -88,7 +90,7 @@ def start_site_windows(
         .groupBy(*_SITE_WINDOW)
         .agg(*(summary[name].alias(name) for name in ("count", "mean", "min", "max")))
     )
-    return feed.for_each_batch(windows, checkpoint, published.upsert, mode="update")
+    return feed.for_each_batch(windows, checkpoint, computed_once(published.upsert), mode="update")
 
 
 def confirmations_table(spark: SparkSession, path: str) -> AppendTable:
@@ -133,4 +135,5 @@ def start_confirmations(
         .where(F.abs(F.col("heat_ts") - F.col("vibration_ts")) <= within_millis)
         .select(*column_names(CONFIRMATIONS))
     )
-    return feed.for_each_batch(pairs, checkpoint, confirmations_table(spark, table).append)
+    published = confirmations_table(spark, table)
+    return feed.for_each_batch(pairs, checkpoint, computed_once(published.append))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.numbers import floor_div
-from millwatch.functions.planning import over_all_cores
+from millwatch.primitives.planning import over_all_cores
 from millwatch.sources.folders import Folder
 from millwatch.streaming.feed import Feed
 from millwatch.workspace import work_folder

@@ -6,10 +6,9 @@ series and sweep, so a hot series reaches its state as a handful of rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from millwatch.functions.numbers import ceil_div
 from millwatch.functions.times import utc_date
 from millwatch.operators import cleaning
 from millwatch.operators.dropouts import sweep_alerts
-from millwatch.schemas import ALERT_COLUMNS, ALERTS, READINGS, SERIES
+from millwatch.schemas import ALERT_COLUMNS, ALERTS, READINGS, SERIES, column_names
 from millwatch.settings import DEFAULTS, LONG_MAX, DetectorSettings
 from millwatch.sources.folders import Folder
 from millwatch.sources.tables import empty_table
@@ -43,6 +42,14 @@ class _Watch(NamedTuple):
         overdue = (self.ts + settings.dropout_millis) // settings.dropout_sweep_millis + 1
         return max(self.next_sweep, overdue)
 
+    def alarm(self, settings: DetectorSettings) -> int:
+        """The time of `next_alert`."""
+        return min(self.next_alert(settings) * settings.dropout_sweep_millis, LONG_MAX)
+
+    def moved_on_to(self, sweep: int) -> _Watch:
+        """The watch once all sweeps before ``sweep`` are done with."""
+        return self._replace(next_sweep=max(self.next_sweep, sweep))
+
 
 def start_sweeps(
     spark: SparkSession,
@@ -55,30 +62,34 @@ def start_sweeps(
 
     The watermark follows the receiver's clock, so micro-batches must ascend in arrival_ts.
     """
-    period = settings.dropout_sweep_millis
 
     def sweep(series: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         watch, silences = _Watch(*state.get) if state.exists else None, []
         for heard in _arrivals(batches):
-            if watch:
-                silences.append((watch.site, watch.next_alert(settings), heard.next_sweep - 1))
-                heard = max(watch, heard)._replace(next_sweep=max(watch.next_sweep, heard.next_sweep))
-            watch = heard
+            watch = watch or heard
+            silences.append((watch.site, watch.next_alert(settings), heard.next_sweep - 1))
+            watch = max(watch, heard).moved_on_to(max(watch.next_sweep, heard.next_sweep))
         if watch is None:
             return
-        # The watermark trails the latest arrival by one millisecond.
-        swept = feed.complete_through(state.getCurrentWatermarkMs() + 1) // period
+        # The watermark trails the latest arrival by a millisecond, and timers trail it by another.
+        watermark = state.getCurrentWatermarkMs()
+        swept = feed.complete_through(watermark + 1) // settings.dropout_sweep_millis
         silences.append((watch.site, watch.next_alert(settings), swept))
-        watch = watch._replace(next_sweep=max(watch.next_sweep, swept + 1))
+        watch = watch.moved_on_to(swept + 1)
         state.update(tuple(watch))
-        # Wake up as soon as an arrival reaches the next alert's sweep.
-        alarm = min(watch.next_alert(settings) * period, LONG_MAX) - 2
-        state.setTimeoutTimestamp(max(alarm, state.getCurrentWatermarkMs(), 1))
+        state.setTimeoutTimestamp(max(watch.alarm(settings) - 2, watermark, 1))
         yield from _as_frame(series, silences)
 
-    heard = _heard(spark, feed, settings).withColumn("arrival", F.timestamp_millis("arrival_ts"))
-    heard = heard.withWatermark("arrival", "1 millisecond")
-    return _start(heard, sweep, GroupStateTimeout.EventTimeTimeout, feed, store, checkpoint, settings)
+    found = (
+        _heard(spark, feed, settings.dropout_sweep_millis)
+        .withColumn("arrival", F.timestamp_millis("arrival_ts"))
+        .withWatermark("arrival", "1 millisecond")
+        .groupBy(*SERIES)
+        .applyInPandasWithState(
+            sweep, _SILENCES, _WATCH, "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+    return _store(sweep_alerts(found, settings), feed, store, checkpoint)
 
 
 def start_wall_clock_watch(
@@ -94,24 +105,31 @@ def start_wall_clock_watch(
     """
     if feed.every is None:
         raise ValueError("a wall-clock watch never ends, so its feed needs an interval")
-    period = settings.dropout_sweep_millis
 
     def sweep(series: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         now = state.getCurrentProcessingTimeMs()
-        current = now // period
+        current = now // settings.dropout_sweep_millis
         known = [_Watch(*state.get)] if state.exists else []
-        watch = max([*known, *_arrivals(batches)], default=None)
-        if watch is None:
+        last = max([*known, *_arrivals(batches)], default=None)
+        if last is None:
             return
-        watch = watch._replace(next_sweep=max(known[0].next_sweep, current) if known else current + 1)
-        silences = [(watch.site, watch.next_alert(settings), current)]
-        watch = watch._replace(next_sweep=current + 1)
+        unswept = known[0].next_sweep if known else current + 1
+        watch = last._replace(next_sweep=unswept).moved_on_to(current)
+        silence = (watch.site, watch.next_alert(settings), current)
+        watch = watch.moved_on_to(current + 1)
         state.update(tuple(watch))
-        state.setTimeoutDuration(min(watch.next_alert(settings) * period, LONG_MAX) - now)
-        yield from _as_frame(series, silences)
-
-    timeout = GroupStateTimeout.ProcessingTimeTimeout
-    return _start(_heard(spark, feed, settings), sweep, timeout, feed, store, checkpoint, settings)
+        state.setTimeoutDuration(watch.alarm(settings) - now)
+        yield from _as_frame(series, [silence])
+
+    # All readings of a micro-batch count as arriving now, so they fall into one endless sweep.
+    found = (
+        _heard(spark, feed, LONG_MAX)
+        .groupBy(*SERIES)
+        .applyInPandasWithState(
+            sweep, _SILENCES, _WATCH, "append", GroupStateTimeout.ProcessingTimeTimeout
+        )
+    )
+    return _store(sweep_alerts(found, settings), feed, store, checkpoint)
 
 
 def read_dropouts(spark: SparkSession, store: str) -> DataFrame:
@@ -121,52 +139,40 @@ def read_dropouts(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(ALERTS).parquet(store).select(*ALERT_COLUMNS)
 
 
-def _heard(spark: SparkSession, feed: Feed, settings: DetectorSettings) -> DataFrame:
+def _heard(spark: SparkSession, feed: Feed, sweep_millis: int) -> DataFrame:
     """The readings that can matter to a sweep. Unusable ones stay, nameless, to move time on."""
 
     def last_per_sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values("seq", ignore_index=True)
             matters = ~batch.duplicated([*SERIES, "next_sweep"], keep="last")
-            yield batch[matters | (batch.index == np.argmax(batch["arrival_ts"]))]
+            yield batch[matters | (batch.index == batch["arrival_ts"].argmax())]
 
     repairs = cleaning.repairs()
-    return (
-        feed.read(spark, READINGS)
-        .select(
-            *(F.when(cleaning.is_usable(), repairs[c]).alias(c) for c in (*SERIES, "site")),
-            "seq",
-            repairs["ts"].alias("ts"),
-            "arrival_ts",
-            ceil_div(F.col("arrival_ts"), settings.dropout_sweep_millis).alias("next_sweep"),
-        )
-        .transform(lambda rows: rows.mapInPandas(last_per_sweep, rows.schema))
+    readings = feed.read(spark, READINGS).select(
+        *(F.when(cleaning.is_usable(), repairs[name]).alias(name) for name in (*SERIES, "site")),
+        "seq",
+        repairs["ts"].alias("ts"),
+        "arrival_ts",
+        ceil_div(F.col("arrival_ts"), sweep_millis).alias("next_sweep"),
     )
+    return readings.mapInPandas(last_per_sweep, readings.schema)
 
 
 def _arrivals(batches: Iterator[pd.DataFrame]) -> list[_Watch]:
     """A series' usable readings in the order in which sweeps see them."""
     rows = (zip(*(batch[name].tolist() for name in _Watch._fields)) for batch in batches)
     heard = (_Watch(*row) for some in rows for row in some)
-    return sorted((one for one in heard if one.site is not None), key=lambda one: one.next_sweep)
+    return sorted((one for one in heard if pd.notna(one.site)), key=lambda one: one.next_sweep)
 
 
 def _as_frame(series: tuple, silences: list[tuple]) -> Iterator[pd.DataFrame]:
     rows = [(*series, site, first, last) for site, first, last in silences if first <= last]
     if rows:
-        yield pd.DataFrame(rows, columns=[*SERIES, "site", "first_sweep", "last_sweep"])
+        yield pd.DataFrame(rows, columns=column_names(_SILENCES))
 
 
-def _start(
-    heard: DataFrame,
-    sweep: Callable,
-    timeout: str,
-    feed: Feed,
-    store: str,
-    checkpoint: str,
-    settings: DetectorSettings,
-) -> StreamingQuery:
-    silences = heard.groupBy(*SERIES).applyInPandasWithState(sweep, _SILENCES, _WATCH, "append", timeout)
-    alerts = sweep_alerts(silences, settings).withColumn("alert_date", utc_date(F.col("ts")))
-    writer = alerts.writeStream.format("parquet").partitionBy("alert_date").option("path", store)
+def _store(alerts: DataFrame, feed: Feed, store: str, checkpoint: str) -> StreamingQuery:
+    dated = alerts.withColumn("alert_date", utc_date(F.col("ts")))
+    writer = dated.writeStream.format("parquet").partitionBy("alert_date").option("path", store)
     return feed.start(writer, checkpoint)

@@ -201,10 +201,15 @@ def _readings(dice: random.Random) -> list[tuple]:
                     ts = dice.choice([None, 0, -1, arrival // 1_000, arrival + 1])
                 if dice.random() < 0.02:
                     site = dice.choice([*_SITES, *_BLANKS])
-                heard += [(device, site, metric, next(values), ts, arrival)] * dice.choice([1] * 30 + [2])
+                heard += [
+                    (device, site, metric, next(values), ts, arrival)
+                ] * dice.choice([1] * 30 + [2])
                 if dice.random() < (0.001 if is_hot else 0.01):
                     arrival += dice.choice([30_000, 45_000, 70_000])
-    heard += [(dice.choice(_BLANKS), "mill", dice.choice(_BLANKS), 1.0, 0, _instant(dice)) for _ in range(9)]
+    heard += [
+        (dice.choice(_BLANKS), "mill", dice.choice(_BLANKS), 1.0, 0, _instant(dice))
+        for _ in range(9)
+    ]
     # Clocks that jump ahead, and thereby stand still for a while or for good.
     heard.append(("a|b", "mill", "temperature_c", 91.0, START + 250_000, START + 100_000))
     heard.append(("z:1", "mill", "temperature_c", 91.0, LONG_MAX, START + 200_000))
@@ -212,7 +217,9 @@ def _readings(dice: random.Random) -> list[tuple]:
     # The recording ends exactly on a sweep, with a row that cleaning drops.
     heard.append(("a", "mill", "rpm", math.nan, 1, START + 400_000))
     # Arrival times mostly rise with seq, but not around the second minute.
-    heard.sort(key=lambda row: row[-1] + dice.randrange(15_000) * (60_000 < row[-1] - START < 90_000))
+    heard.sort(
+        key=lambda row: row[-1] + dice.randrange(15_000) * (60_000 < row[-1] - START < 90_000)
+    )
     return [(3 * n - 500, *row) for n, row in enumerate(heard)]
 
 
@@ -228,7 +235,9 @@ def _messages(dice: random.Random) -> list[tuple]:
     odd = [("telemetry/s/d/m", payload) for payload in ODD_PAYLOADS]
     odd += [(topic, b'{"site": "s"}') for topic in ODD_TOPICS]
     hosts = dice.sample(messages, len(odd))
-    return messages + [(seq + 1, *message, arrival) for (seq, _, _, arrival), message in zip(hosts, odd)]
+    return messages + [
+        (seq + 1, *message, arrival) for (seq, _, _, arrival), message in zip(hosts, odd)
+    ]
 
 
 def _alerts(dice: random.Random) -> list[tuple]:
@@ -251,10 +260,16 @@ def _alerts(dice: random.Random) -> list[tuple]:
     patterns = ["OVERHEAT", "FLATLINE", "SPIKE", "DROPOUT", "Dropout", "\u017fpike", ""]
     rows = [alert("turbine-0", "SPIKE", START + 5_000 * dice.randrange(2_500)) for _ in range(600)]
     rows += [
-        alert(dice.choice([*_DEVICES, ""]), dice.choice(patterns), START + 5_000 * dice.randrange(3_000))
+        alert(
+            dice.choice([*_DEVICES, ""]),
+            dice.choice(patterns),
+            START + 5_000 * dice.randrange(3_000),
+        )
         for _ in range(300)
     ]
-    rows += [alert("a", "SPIKE", ts) for ts in (-1, 0, -(10**15), 10**15, -62135596800000, LONG_MAX)]
+    rows += [
+        alert("a", "SPIKE", ts) for ts in (-1, 0, -(10**15), 10**15, -62135596800000, LONG_MAX)
+    ]
     # Outages that begin together: along a chain, in small groups and across most of a site.
     fleet = [f"fan-{n}" for n in range(80)]
     chain = [f"pump-{n}" for n in dice.sample(range(20), 20)]
@@ -264,7 +279,10 @@ def _alerts(dice: random.Random) -> list[tuple]:
     for number, devices in enumerate(outages):
         onset = START - 100_000 * number
         rows += [alert(device, "DROPOUT", onset, "yard") for device in devices]
-        rows += [alert(device, "DROPOUT", onset + dice.choice([0, 15_000, 15_001])) for device in devices[:3]]
+        rows += [
+            alert(device, "DROPOUT", onset + dice.choice([0, 15_000, 15_001]))
+            for device in devices[:3]
+        ]
     return rows + dice.sample(rows, 60)
 
 

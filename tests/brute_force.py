@@ -53,7 +53,8 @@ def firings(readings: list[Reading], settings: DetectorSettings) -> list[tuple[i
             back = values[at::-1]
             above = _leading(value > settings.overheat_threshold for value in back)
             equal = _leading(repr(value) == repr(reading.value) for value in back)
-            window = back[: _leading(c >= clocks[at] - settings.window_millis for c in clocks[at::-1])]
+            horizon = clocks[at] - settings.window_millis
+            window = back[: _leading(c >= horizon for c in clocks[at::-1])]
             mean = statistics.fmean(window)
             spread = math.sqrt(statistics.fmean((value - mean) ** 2 for value in window))
             can_spike = len(window) >= 5 and spread > 1e-9 and len(set(window)) > 1
@@ -78,7 +79,7 @@ def silences(readings: list[Reading], now: int, settings: DetectorSettings) -> l
 
 
 def is_blank(text: str) -> bool:
-    return all(c.isspace() and c not in "\x85\xa0  " for c in text)
+    return all(c.isspace() and c not in "\x85\xa0\u2007\u202f" for c in text)
 
 
 def decode(message) -> Reading | str:

@@ -10,10 +10,12 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from millwatch.models.per_machine import broken_relations
 from millwatch.operators import causes
 from millwatch.operators.baselines import sigma_clip
 from millwatch.plans import analysis, fleet, history, learning
 from millwatch.primitives.neighbours import nearest_neighbours
+from millwatch.schemas import READINGS
 from tests import frames
 from tests.brute_force import clean_readings, grouped, records, series_in_event_time
 from tests.checking import assert_same_rows, stated, tuples
@@ -38,7 +40,8 @@ def test_drift(spark, data_dir):
     expected = []
     for series in series_in_event_time(data_dir).values():
         values = [r.value for r in series]
-        mean, spread, sums = statistics.fmean(values), statistics.pstdev(values), {"up": 0, "down": 0}
+        mean, spread = statistics.fmean(values), statistics.pstdev(values)
+        sums = {"up": 0, "down": 0}
         for reading in series if spread > 1e-9 else []:
             z = (reading.value - mean) / spread
             sums = {"up": max(0, sums["up"] + z - 1), "down": max(0, sums["down"] - z - 1)}
@@ -55,7 +58,8 @@ def test_deadband(spark, data_dir):
         stretches.append([first])
         for reading in rest:
             kept = stretches[-1][0]
-            if abs(reading.value - kept.value) > 0.05 * abs(kept.value) or reading.ts - kept.ts >= 30_000:
+            has_moved = abs(reading.value - kept.value) > 0.05 * abs(kept.value)
+            if has_moved or reading.ts - kept.ts >= 30_000:
                 stretches.append([])
             stretches[-1].append(reading)
     expected = [(*sample(stretch[0]), len(stretch)) for stretch in stretches]
@@ -66,7 +70,8 @@ def test_cooldown(spark, data_dir):
     alerts = stated("canonical_alerts", data_dir).select(["device_id", "metric", "pattern", "ts"])
     stretches = []
     for alert in sorted(tuples(alerts)):
-        if not stretches or stretches[-1][0][:3] != alert[:3] or alert[3] - stretches[-1][0][3] >= 300_000:
+        notified = stretches[-1][0] if stretches else ()
+        if notified[:3] != alert[:3] or alert[3] - notified[3] >= 300_000:
             stretches.append([])
         stretches[-1].append(alert)
     expected = [(*stretch[0], len(stretch), stretch[-1][3]) for stretch in stretches]
@@ -111,16 +116,19 @@ def test_change_points(spark, data_dir):
         return segments(points[:cut], penalty) + segments(points[cut:], penalty)
 
     expected = []
-    for key, points in grouped(sorted(tuples(stated("bucket_means", data_dir))), lambda p: p[:2]).items():
+    means = sorted(tuples(stated("bucket_means", data_dir)))
+    for key, points in grouped(means, lambda p: p[:2]).items():
         variance = error(points) / len(points)
         penalty = 2 * variance * math.log(len(points)) if variance > 1e-12 else math.inf
         for part in segments(points, penalty):
-            expected.append((*key, part[0][2], part[-1][2], len(part), statistics.fmean(p[3] for p in part)))
+            expected.append(
+                (*key, part[0][2], part[-1][2], len(part), statistics.fmean(p[3] for p in part))
+            )
     assert_same_rows(analysis.change_points(spark, data_dir), expected)
 
 
-def test_mahalanobis_scores(spark, data_root):
-    data_dir, expected = str(data_root / "sf0.01"), []
+def test_mahalanobis_scores(spark, data_dir):
+    expected = []
     complete = [point for point in tuples(stated("machine_buckets", data_dir)) if None not in point]
     for points in grouped(complete, lambda point: point[0]).values():
         vectors = np.array([point[2:] for point in points])
@@ -132,10 +140,23 @@ def test_mahalanobis_scores(spark, data_root):
     assert_same_rows(learning.multivariate_anomalies(spark, data_dir), expected)
 
 
+def test_a_machine_needs_twenty_points_for_a_relation(spark):
+    rows = [
+        (0, f"m{points}", "s", metric, float(bucket == 3), 10_000 * bucket, 0)
+        for points in (19, 20)
+        for bucket in range(points)
+        for metric in ("temperature_c", "current_a", "vibration_mm_s")
+    ]
+    flagged = broken_relations(frames.frame(spark, rows, READINGS))
+    assert tuples(flagged.select("device_id", "bucket_ts")) == [("m20", 30_000)]
+
+
 def test_lookalikes_are_the_truly_nearest(spark, data_dir):
     def shape(series, start):
         steps = grouped(series, lambda r: (r.ts - start) // 10_000)
-        means = [statistics.fmean(r.value for r in steps[step]) for step in range(6) if step in steps]
+        means = [
+            statistics.fmean(r.value for r in steps[step]) for step in range(6) if step in steps
+        ]
         return np.array(means) - np.mean(means) if len(means) == 6 else None
 
     everything = series_in_event_time(data_dir)
@@ -157,8 +178,12 @@ def test_lookalikes_are_the_truly_nearest(spark, data_dir):
         }
         rows = found.get(probe.inspection_id, [])
         assert [row[1] for row in rows] == list(range(1, len({row[2:4] for row in rows}) + 1))
-        assert [row[4] for row in rows] == pytest.approx(sorted(distances.values())[:5], 1e-12, 1e-9)
-        assert [row[4] for row in rows] == pytest.approx([distances[row[2:4]] for row in rows], 1e-12, 1e-9)
+        assert [row[4] for row in rows] == pytest.approx(
+            sorted(distances.values())[:5], 1e-12, 1e-9
+        )
+        assert [row[4] for row in rows] == pytest.approx(
+            [distances[row[2:4]] for row in rows], 1e-12, 1e-9
+        )
 
 
 def test_neighbour_search_is_exact_across_many_cells(spark):
@@ -170,7 +195,9 @@ def test_neighbour_search_is_exact_across_many_cells(spark):
                 dice.choice(["common"] * 200 + ["rare"]),
                 dice.choice("aaabcd"),
                 number,
-                dice.choice([[0.0] * 4, [dice.gauss(0, 10 ** dice.randrange(3)) for _ in range(4)]]),
+                dice.choice(
+                    [[0.0] * 4, [dice.gauss(0, 10 ** dice.randrange(3)) for _ in range(4)]]
+                ),
             )
             for number in range(count)
         ]
@@ -180,9 +207,13 @@ def test_neighbour_search_is_exact_across_many_cells(spark):
     tables = (spark.createDataFrame(rows, schema) for rows in (probes, candidates))
     expected = []
     for kind, owner, number, vector in probes:
-        distances = sorted(math.dist(vector, c[3]) for c in candidates if c[0] == kind and c[1] != owner)
+        distances = sorted(
+            math.dist(vector, c[3]) for c in candidates if c[0] == kind and c[1] != owner
+        )
         expected += [(number, *ranked) for ranked in enumerate(distances[:5], 1)]
-    assert_same_rows(nearest_neighbours(*tables, count=5, cell_rows=16).drop("owner", "id"), expected)
+    assert_same_rows(
+        nearest_neighbours(*tables, count=5, cell_rows=16).drop("owner", "id"), expected
+    )
 
 
 def test_blame_follows_its_definition(spark, data_dir):
@@ -203,7 +234,9 @@ def test_blame_follows_its_definition(spark, data_dir):
                 held -= kept
                 for own in wave if len(devices) >= 2 else []:
                     blame = kept * len(own) / sum(map(len, wave))
-                    expected.append((site, burst[0].ts, len(devices), own[0].device_id, onset, len(own), blame))
+                    expected.append(
+                        (site, burst[0].ts, len(devices), own[0].device_id, onset, len(own), blame)
+                    )
     ranking = tuples(history.root_cause_ranking(spark, data_dir))
     assert_same_rows([row[:3] + row[4:] for row in ranking], expected)
     for rows in grouped(sorted(ranking), lambda row: row[:2]).values():
@@ -213,8 +246,12 @@ def test_blame_follows_its_definition(spark, data_dir):
 
 
 def test_blame_goes_to_the_start_of_a_cascade_not_to_an_earlier_stray_alert(spark):
-    onsets = [("stray", 0), ("feeder", 290_000), *((f"fed-{n}", 291_000 + n // 3) for n in range(6))]
-    ranking = causes.rank_root_causes(frames.alerts(spark, (frames.alert(*onset) for onset in onsets)))
+    onsets = [
+        ("stray", 0), ("feeder", 290_000), *((f"fed-{n}", 291_000 + n // 3) for n in range(6))
+    ]
+    ranking = causes.rank_root_causes(
+        frames.alerts(spark, (frames.alert(*onset) for onset in onsets))
+    )
     assert ranking.where("position = 1").first().device_id == "feeder"
 
 
@@ -227,7 +264,8 @@ def test_quantiles_are_values_close_to_their_rank(spark, data_dir):
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
             first, last = bisect_left(values, value) + 1, bisect_right(values, value)
             assert first <= last
-            assert last >= math.floor((share - 0.005) * count) and first <= math.ceil((share + 0.005) * count)
+            assert last >= math.floor((share - 0.005) * count)
+            assert first <= math.ceil((share + 0.005) * count)
 
 
 def test_distinct_series_are_estimated_closely_at_every_depth(spark, data_dir):
@@ -239,6 +277,10 @@ def test_distinct_series_are_estimated_closely_at_every_depth(spark, data_dir):
     ):
         exact |= grouped(readings, level)
     estimates = tuples(fleet.approx_active_keys(spark, data_dir))
-    assert_same_rows([row[:4] for row in estimates], [(*key, len(rows)) for key, rows in exact.items()])
+    assert_same_rows(
+        [row[:4] for row in estimates], [(*key, len(rows)) for key, rows in exact.items()]
+    )
     for row in estimates:
-        assert row[4] == pytest.approx(len({(r.device_id, r.metric) for r in exact[row[:3]]}), rel=0.05, abs=1)
+        assert row[4] == pytest.approx(
+            len({(r.device_id, r.metric) for r in exact[row[:3]]}), rel=0.05, abs=1
+        )

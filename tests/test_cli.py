@@ -18,15 +18,20 @@ def test_detect_takes_paths_and_settings(spark, tmp_path):
     frames.readings(spark, pump=[60, float("nan"), 61]).write.parquet(f"{tmp_path}/source")
     paths = [f"--{name}={tmp_path}/{name}" for name in ("source", "output", "quarantine")]
     main(["detect", *paths, "--overheat-threshold=50", "--overheat-consecutive=2"])
-    assert [row.alert_id for row in spark.read.parquet(f"{tmp_path}/output").collect()] == ["pump:OVERHEAT:3000"]
+    assert [
+        row.alert_id for row in spark.read.parquet(f"{tmp_path}/output").collect()
+    ] == ["pump:OVERHEAT:3000"]
     assert [row.seq for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == [1]
 
 
 def test_a_stream_without_an_interval_takes_what_has_landed_and_returns(spark, tmp_path):
-    frames.alerts(spark, [frames.alert("pump", ts) for ts in (1, 2)]).write.parquet(f"{tmp_path}/folder")
+    alerts = frames.alerts(spark, [frames.alert("pump", ts) for ts in (1, 2)])
+    alerts.write.json(f"{tmp_path}/folder")
     paths = [f"--{name}={tmp_path}/{name}" for name in ("folder", "table", "checkpoint")]
-    main(["stream-device-feeds", *paths, "--count=1", "--max-files=1"])
-    assert [row.ts for row in device_feeds_table(spark, f"{tmp_path}/table").read().collect()] == [2]
+    main(["stream-device-feeds", *paths, "--count=1", "--max-files=1", "--format=json"])
+    assert [
+        row.ts for row in device_feeds_table(spark, f"{tmp_path}/table").read().collect()
+    ] == [2]
 
 
 def test_invalid_settings_are_refused_before_anything_is_read(capsys):

@@ -73,7 +73,9 @@ def test_streamed_ingest_equals_the_batch_load(spark, awkward_dir):
 
 
 def test_live_service_raises_the_alerts_of_the_batch_detector(spark, data_dir):
-    assert_same_table(replays.stream_messages_to_alerts(spark, data_dir), alerts_of_messages(data_dir))
+    assert_same_table(
+        replays.stream_messages_to_alerts(spark, data_dir), alerts_of_messages(data_dir)
+    )
 
 
 def test_backfill_adds_the_alerts_of_the_messages(spark, data_dir):
@@ -84,10 +86,15 @@ def test_backfill_adds_the_alerts_of_the_messages(spark, data_dir):
 
 
 def test_another_filter_accepts_short_topics_and_fills_in_defaults(spark):
-    messages = frame(spark, [(1, "plant", b"{}", 7), (2, "plant/north", b'{"value": 2}', 8)], MESSAGES)
+    messages = frame(
+        spark, [(1, "plant", b"{}", 7), (2, "plant/north", b'{"value": 2}', 8)], MESSAGES
+    )
     assert_same_rows(
         decoding.accepted(decoding.decode(messages, "plant/#")),
-        [(1, "unknown", "default", "value", 0.0, 7, 7), (2, "unknown", "north", "value", 2.0, 8, 8)],
+        [
+            (1, "unknown", "default", "value", 0.0, 7, 7),
+            (2, "unknown", "north", "value", 2.0, 8, 8),
+        ],
     )
 
 

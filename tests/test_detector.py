@@ -22,7 +22,9 @@ from tests.checking import assert_same_rows
 
 
 def by_device(rows):
-    return brute_force.grouped(sorted(rows.collect(), key=lambda row: row.seq), lambda row: row.device_id)
+    return brute_force.grouped(
+        sorted(rows.collect(), key=lambda row: row.seq), lambda row: row.device_id
+    )
 
 
 def wobble(count):
@@ -99,22 +101,31 @@ def test_values_near_the_largest_double_raise_no_error(spark):
 def test_silence_starts_strictly_after_the_timeout_and_repeats(spark):
     readings = frames.readings(spark, pump=[50])
     assert dropouts.sweep_once(readings, 31_000).isEmpty()
-    assert [a.alert_id for a in dropouts.sweep_once(readings, 31_001).collect()] == ["pump:DROPOUT:31001"]
+    assert [
+        a.alert_id for a in dropouts.sweep_once(readings, 31_001).collect()
+    ] == ["pump:DROPOUT:31001"]
     swept = dropouts.sweep_history(readings, 60_000)
     assert sorted(alert.ts for alert in swept.collect()) == [40_000, 50_000, 60_000]
 
 
 def test_a_silence_of_many_pages_has_every_sweep_once(spark):
     swept = dropouts.sweep_history(frames.readings(spark, pump=[50]), 250_030_000)
-    assert sorted(swept.select("ts").toArrow()["ts"].to_pylist()) == [*range(40_000, 250_030_001, 10_000)]
+    assert sorted(
+        swept.select("ts").toArrow()["ts"].to_pylist()
+    ) == [*range(40_000, 250_030_001, 10_000)]
 
 
 def test_a_moved_machine_takes_its_window_along(spark):
-    moved = [(1, "m", "plant-a", "rpm", 10.0, 1_000, 1_000), (2, "m", "plant-b", "rpm", 20.0, 2_000, 2_000)]
+    moved = [
+        (1, "m", "plant-a", "rpm", 10.0, 1_000, 1_000),
+        (2, "m", "plant-b", "rpm", 20.0, 2_000, 2_000),
+    ]
     readings = frames.frame(spark, moved, READINGS)
     stats = devices.current_stats(readings, 2_000)
     assert devices.device_list(stats, "plant-a").isEmpty()
-    assert [(row.mean, row.stale) for row in devices.device_list(stats, "plant-b").collect()] == [(15, False)]
+    assert [
+        (row.mean, row.stale) for row in devices.device_list(stats, "plant-b").collect()
+    ] == [(15, False)]
     assert devices.device_list(stats, " \t").count() == 1
     assert devices.stats_of_series(readings, 122_000, "m", "rpm").first().stale
     assert devices.stats_of_series(readings, 2_000, "m").isEmpty()
@@ -154,7 +165,9 @@ def test_random_series_and_settings(spark, any_slicing, samples, settings):
     readings = frames.frame(spark, rows, READINGS)
     fired = detect_patterns(readings, settings).select("seq", "pattern")
     assert_same_rows(fired, brute_force.firings(rows, settings))
-    swept = dropouts.sweep_history(readings, now, settings).select("device_id", "metric", "site", "ts")
+    swept = dropouts.sweep_history(readings, now, settings).select(
+        "device_id", "metric", "site", "ts"
+    )
     assert_same_rows(swept, brute_force.silences(rows, now, settings))
 
 
@@ -166,8 +179,12 @@ def test_backtest_counts_what_each_valid_configuration_would_raise(spark, data_d
     now = max(r.arrival_ts for r in brute_force.records(data_dir, "readings"))
     expected = []
     for settings, ids in brute_force.grouped(candidates, candidates.get).items():
-        fired = [(pattern, series_of[seq]) for seq, pattern in brute_force.firings(readings, settings)]
-        fired += [("DROPOUT", silence[:2]) for silence in brute_force.silences(readings, now, settings)]
+        fired = [
+            (pattern, series_of[seq]) for seq, pattern in brute_force.firings(readings, settings)
+        ]
+        fired += [
+            ("DROPOUT", silence[:2]) for silence in brute_force.silences(readings, now, settings)
+        ]
         for pattern in ("OVERHEAT", "FLATLINE", "SPIKE", "DROPOUT"):
             hits = [key for name, key in fired if name == pattern]
             expected += [(config_id, pattern, len(hits), len(set(hits))) for config_id in ids]

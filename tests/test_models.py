@@ -40,7 +40,9 @@ def test_overheats_are_ranked_above_calm_readings(spark, recorded):
 
 def test_forecast_beats_repeating_the_last_mean(spark, recorded):
     rows = run_twice(learning.forecast_temperature, spark, recorded)
-    ours, naive = ((rows[c] - rows["actual"]).abs().clip(upper=20).mean() for c in ("forecast", "previous"))
+    ours, naive = (
+        (rows[c] - rows["actual"]).abs().clip(upper=20).mean() for c in ("forecast", "previous")
+    )
     assert ours <= 0.9 * naive
 
 
@@ -72,12 +74,18 @@ def test_every_example_gets_a_valid_output(spark, awkward_dir, query, examples,
     ("examples", "future", "known"),
     [
         (overheat_risk.examples, "seq > 9000", "seq <= 9000"),
-        (forecast.examples, f"ts >= {awkward.START + 200_000}", f"bucket_ts <= {awkward.START + 200_000}"),
+        (
+            forecast.examples,
+            f"ts >= {awkward.START + 200_000}",
+            f"bucket_ts <= {awkward.START + 200_000}",
+        ),
     ],
 )
 def test_features_do_not_depend_on_the_future(spark, awkward_dir, examples, future, known):
     def features(readings):
-        return tuples(examples(readings).where(known).select("device_id", vector_to_array(F.col("features"))))
+        return tuples(
+            examples(readings).where(known).select("device_id", vector_to_array(F.col("features")))
+        )
 
     readings = Recording(spark, awkward_dir).clean
     altered = readings.withColumn("value", F.expr(f"IF({future}, value + 50, value)"))

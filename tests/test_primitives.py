@@ -14,8 +14,8 @@ from millwatch import workspace
 from millwatch.functions.numbers import round_half_up
 from millwatch.functions.text import is_blank, is_blank_argument, plain_decimal
 from millwatch.operators import alert_feed, causes
-from millwatch.plans import detection, history
-from millwatch.primitives import scans
+from millwatch.plans import detection, fleet, history
+from millwatch.primitives import joins, scans
 from millwatch.primitives.components import connected_components
 from millwatch.primitives.recurrence import Recurrence, with_state
 from millwatch.primitives.slices import SLICE, in_slices
@@ -32,7 +32,9 @@ def plan_of(result, capsys):
 
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_its_clock_is_stuck(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 300)
-    rows = spark.range(90_000).select(key.alias("key"), F.lit(7).alias("ts"), (F.col("id") ** 3).alias("seq"))
+    rows = spark.range(90_000).select(
+        key.alias("key"), F.lit(7).alias("ts"), (F.col("id") ** 3).alias("seq")
+    )
     with groups_cut_above(spark, 16_000):
         slices = in_slices(rows, ["key"], ["ts", "seq"])
     sizes = tuples(slices.rows.groupBy("key", SLICE).count())
@@ -42,7 +44,10 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_its_clock_is_stuck
 
 def test_scans_see_whole_groups(spark, any_slicing):
     dice = random.Random(5)
-    rows = [(dice.choice("aaab"), n, dice.randrange(99), dice.choice([None] * 5 + [n * 7 % 11])) for n in range(60)]
+    rows = [
+        (dice.choice("aaab"), n, dice.randrange(99), dice.choice([None] * 5 + [n * 7 % 11]))
+        for n in range(60)
+    ]
     number, rare = F.col("number"), F.col("rare")
     table = frames.frame(spark, rows, "key STRING, seq BIGINT, number BIGINT, rare BIGINT")
     scanned = in_slices(table, ["key"], ["seq"]).scan(
@@ -58,9 +63,13 @@ def test_scans_see_whole_groups(spark, any_slicing):
     for group in brute_force.grouped(rows, lambda row: row[0]).values():
         numbers = [None, *(row[2] for row in group), None]
         for at, row in enumerate(group):
-            past, coming = ([r[3] for r in part if r[3] is not None] for part in (group[: at + 1], group[at:]))
+            past, coming = (
+                [r[3] for r in part if r[3] is not None] for part in (group[: at + 1], group[at:])
+            )
             rares = max(past, default=None), past[-1] if past else None, min(coming, default=None)
-            expected.append((*row, at + 1, *rares, numbers[at], numbers[at + 2], sum(numbers[1:-1])))
+            expected.append(
+                (*row, at + 1, *rares, numbers[at], numbers[at + 2], sum(numbers[1:-1]))
+            )
     assert_same_rows(scanned.rows.drop(SLICE), expected)
 
 
@@ -75,7 +84,9 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = random.Random(2).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 520)), (7, 7)]
     expected = [(node, 0) for node in chain] + [(node, 500) for node in [*range(500, 520), 999]]
-    assert_same_rows(connected_components(frames.frame(spark, edges, "a BIGINT, b BIGINT")), expected)
+    assert_same_rows(
+        connected_components(frames.frame(spark, edges, "a BIGINT, b BIGINT")), expected
+    )
 
 
 def test_site_wide_blackouts_link_all_devices_without_pairing_them(spark):
@@ -84,12 +95,33 @@ def test_site_wide_blackouts_link_all_devices_without_pairing_them(spark):
     alerts = spark.range(devices).select(
         F.format_string("fan-%05d", "id").alias("device_id"),
         F.explode(F.array(F.lit(0), F.lit(100_000), own_outage)).alias("ts"),
-        *(F.lit(text).alias(c) for c, text in [("site", "s"), ("pattern", "DROPOUT"), ("severity", "")]),
+        *(
+            F.lit(text).alias(c)
+            for c, text in [("site", "s"), ("pattern", "DROPOUT"), ("severity", "")]
+        ),
     )
     groups = causes.failing_together(alerts).groupBy("group_id", "group_size", "links").count()
     assert tuples(groups) == [("fan-00000", devices, devices - 1, devices)]
 
 
+def test_adaptive_execution_splits_a_hot_key_that_is_joined_back(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 40_000, 1, 4).withColumn("key", F.expr("IF(id % 20 = 0, id, -1)"))
+    joined = joins.join_back(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 40_000
+    assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_too_many_wanted_keys_are_not_broadcast(spark, monkeypatch):
+    rows = spark.range(10)
+    assert joins.prefilter(rows, spark.range(3), ["id"]).count() == 3
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", 2)
+    assert joins.prefilter(rows, spark.range(3), ["id"]) is rows
+
+
 def test_points_meet_exactly_the_spans_that_hold_them(spark):
     points = [("k", ts) for ts in (-(2**63), -9, -1, 0, 1, 7, 8, 9, 2**63 - 1)]
     spans = [("k", start, end) for _, start in points for _, end in points]
@@ -98,7 +130,9 @@ def test_points_meet_exactly_the_spans_that_hold_them(spark):
         frames.frame(spark, spans, "key STRING, start_ts BIGINT, end_ts BIGINT"),
         ["key"],
     )
-    assert_same_rows(joined, [(*span, ts) for span in spans for _, ts in points if span[1] <= ts < span[2]])
+    assert_same_rows(
+        joined, [(*span, ts) for span in spans for _, ts in points if span[1] <= ts < span[2]]
+    )
 
 
 @pytest.mark.parametrize("query", [detection.rolling_stats, detection.spike_alerts])
@@ -111,6 +145,7 @@ def test_windows_and_rules_take_one_shuffle_and_no_python(spark, data_root, caps
 def test_filters_and_columns_reach_the_scan(spark, data_root, capsys):
     data_dir = data_root / "sf0.001"
     assert "EqualTo(device_id,turbine-0)" in plan_of(history.filter_alerts(spark, data_dir), capsys)
+    assert "EqualTo(device_id,turbine-0)" in plan_of(fleet.series_stats(spark, data_dir), capsys)
     assert "TakeOrderedAndProject" in plan_of(history.newest_alerts(spark, data_dir), capsys)
     assert "site:string" not in plan_of(detection.run_lengths(spark, data_dir), capsys)
 
@@ -118,8 +153,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_root, capsys):
 def test_pages_of_the_feed(spark):
     rows = [frames.alert(f"m{n % 2}", n, "WARNING" if n % 3 else "CRITICAL") for n in range(600)]
     alerts = frames.alerts(spark, rows)
-    assert [alert_feed.recent(alerts, limit=limit).count() for limit in (None, 0, 9_999)] == [50, 1, 500]
-    assert [row.ts for row in alert_feed.recent(alerts, "m1", "critical", 3).collect()] == [597, 591, 585]
+    assert [
+        alert_feed.recent(alerts, limit=limit).count() for limit in (None, 0, 9_999)
+    ] == [50, 1, 500]
+    assert [
+        row.ts for row in alert_feed.recent(alerts, "m1", "critical", 3).collect()
+    ] == [597, 591, 585]
     assert alert_feed.matching(alerts, " ", "").count() == 600
 
 
@@ -127,14 +166,18 @@ def test_rounding_and_display(spark):
     numbers = [0.125, -0.125, 1.005, -0.001, 30_000.0, 1e22, math.pi]
     table = frames.frame(spark, [(number,) for number in numbers], "number DOUBLE")
     shown = tuples(table.select(plain_decimal(round_half_up(F.col("number")))))
-    assert [text for (text,) in shown] == ["0.13", "-0.12", "1", "0", "30000", "1" + "0" * 22, "3.14"]
+    assert [text for (text,) in shown] == [
+        "0.13", "-0.12", "1", "0", "30000", "1" + "0" * 22, "3.14"
+    ]
 
 
 def test_exactly_the_breaking_spaces_are_blank(spark):
     texts = [chr(point) * 2 for point in range(0x3100)] + ["", " x", "x ", "\n"]
     table = frames.frame(spark, [(text,) for text in texts], "text STRING")
     blank = {row.text for row in table.where(is_blank(F.col("text"))).collect()}
-    assert blank == set(filter(brute_force.is_blank, texts)) == set(filter(is_blank_argument, texts))
+    assert blank == set(
+        filter(brute_force.is_blank, texts)
+    ) == set(filter(is_blank_argument, texts))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -62,7 +62,9 @@ def crash_at_upsert(after: bool = False):
 
 def test_scheduled_detection_survives_a_crash_followed_by_a_larger_load(spark, tmp_path):
     store = f"{tmp_path}/store"
-    run = partial(detecting.detect_new, spark, land(tmp_path / "in", ROWS), store, f"{tmp_path}/state")
+    run = partial(
+        detecting.detect_new, spark, land(tmp_path / "in", ROWS), store, f"{tmp_path}/state"
+    )
     run(through_seq=4)
     with crash_at_upsert():
         run(through_seq=14)
@@ -77,7 +79,9 @@ def test_service_survives_a_crash_and_leaves_nothing_to_backfill(spark, tmp_path
     store, quarantine, landed = f"{tmp_path}/store", f"{tmp_path}/quarantine", tmp_path / "in"
 
     def run():
-        query = detector.start_service(spark, Feed(str(landed)), store, quarantine, f"{tmp_path}/state")
+        query = detector.start_service(
+            spark, Feed(str(landed)), store, quarantine, f"{tmp_path}/state"
+        )
         query.awaitTermination()
 
     land(landed, map(as_message, ROWS[:5]), MESSAGES)
@@ -89,8 +93,12 @@ def test_service_survives_a_crash_and_leaves_nothing_to_backfill(spark, tmp_path
     run()
     expected = tuples(detect(frames.frame(spark, ROWS, READINGS), NOW))
     assert_same_rows(AlertHistory(spark, store).read().drop("alert_date"), expected)
-    assert_same_rows(detecting.backfill(spark, str(landed), store, quarantine).drop("alert_date"), expected)
-    assert tuples(ingest.quarantine_table(spark, quarantine).read().select("payload")) == [(b"{bad",)]
+    assert_same_rows(
+        detecting.backfill(spark, str(landed), store, quarantine).drop("alert_date"), expected
+    )
+    assert tuples(
+        ingest.quarantine_table(spark, quarantine).read().select("payload")
+    ) == [(b"{bad",)]
 
 
 def test_service_refuses_an_invalid_filter_before_reading(spark, tmp_path):
@@ -111,7 +119,8 @@ def test_a_sweep_waits_for_readings_of_its_own_instant_in_the_next_batch(spark,
     for batch in batches:
         land(tmp_path / "in", batch)
         silence.start_sweeps(spark, feed, f"{tmp_path}/swept", f"{tmp_path}/a").awaitTermination()
-        detector.start_counters(spark, feed, f"{tmp_path}/totals", f"{tmp_path}/b").awaitTermination()
+        query = detector.start_counters(spark, feed, f"{tmp_path}/totals", f"{tmp_path}/b")
+        query.awaitTermination()
         counted += tuples(detector.read_counters(spark, f"{tmp_path}/totals"))
     swept = silence.read_dropouts(spark, f"{tmp_path}/swept").select("device_id", "ts")
     assert_same_rows(swept, [("gone", 40_000), ("gone", 50_000)])
@@ -146,19 +155,26 @@ def test_a_late_alert_joins_two_incidents(spark, tmp_path):
     seen = []
     for instants in ([0, 600_000], [300_000]):
         feed = Feed(land(tmp_path / "in", [frames.alert("pump", ts) for ts in instants], ALERTS))
-        live_alerts.start_incidents(spark, feed, f"{tmp_path}/table", f"{tmp_path}/state").awaitTermination()
+        query = live_alerts.start_incidents(spark, feed, f"{tmp_path}/table", f"{tmp_path}/state")
+        query.awaitTermination()
         seen.append(sorted(tuples(live_alerts.incidents_table(spark, f"{tmp_path}/table").read())))
-    assert seen == [[("pump", 0, 0, 1, 1), ("pump", 600_000, 600_000, 1, 1)], [("pump", 0, 600_000, 3, 3)]]
+    assert seen == [
+        [("pump", 0, 0, 1, 1), ("pump", 600_000, 600_000, 1, 1)], [("pump", 0, 600_000, 3, 3)]
+    ]
 
 
 def test_wall_clock_watch_keeps_alerting_after_the_feed_stops(spark, tmp_path):
     now, store = int(time.time() * 1_000), f"{tmp_path}/store"
-    rows = [Reading(n, name, "s", "rpm", 1.0, now + n * 10**7, now) for n, name in enumerate(["dead", "ahead"])]
+    rows = [
+        Reading(n, name, "s", "rpm", 1.0, now + n * 10**7, now)
+        for n, name in enumerate(["dead", "ahead"])
+    ]
     feed = Feed(land(tmp_path / "in", rows), every="200 milliseconds")
     settings = DetectorSettings(dropout_millis=3_000, dropout_sweep_millis=200)
     watch = silence.start_wall_clock_watch(spark, feed, store, f"{tmp_path}/state", settings)
     try:
-        while time.time() * 1_000 < now + 120_000 and silence.read_dropouts(spark, store).count() < 2:
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and silence.read_dropouts(spark, store).count() < 2:
             watch.awaitTermination(0.5)
     finally:
         watch.stop()
@@ -184,7 +200,9 @@ def test_loading_a_range_twice_leaves_the_rollup_unchanged(spark, tmp_path):
 def test_trimming_keeps_the_newest_alerts_and_the_lifetime_count(spark, tmp_path):
     source = land(tmp_path / "in", [frames.alert("pump", 1_000 * n) for n in range(1, 11)], ALERTS)
     kept = tuples(upkeep.retain_alerts(spark, source, f"{tmp_path}/live", capacity=3))
-    assert [(row[0], *row[-2:]) for row in kept] == [(1, 10_000, 10), (2, 9_000, 10), (3, 8_000, 10)]
+    assert [(row[0], *row[-2:]) for row in kept] == [
+        (1, 10_000, 10), (2, 9_000, 10), (3, 8_000, 10)
+    ]
     live = upkeep.LiveAlerts(spark, f"{tmp_path}/live")
     live.trim(3)
     assert tuples(live.read()) == kept

@@ -62,18 +62,28 @@ def test_history_files_hold_one_date_by_device_newest_first(spark, tmp_path):
     rows = [frames.alert(device, ts) for ts in (5, day + 1, 7, day, 6) for device in "ba"]
     AlertHistory(spark, tmp_path).append(frames.alerts(spark, rows))
     first_day = sorted(tmp_path.glob("**/alert_date=1970-01-01/*.parquet"))
-    stored = [row for file in first_day for row in tuples(pq.read_table(file, columns=["device_id", "ts"]))]
+    stored = [
+        row
+        for file in first_day
+        for row in tuples(pq.read_table(file, columns=["device_id", "ts"]))
+    ]
     assert stored == [(device, ts) for device in "ab" for ts in (7, 6, 5)]
 
 
 def test_writers_share_a_history_without_sharing_commit_numbers(spark, tmp_path):
     for writer in ("one", "other"):
-        AlertHistory(spark, tmp_path, writer).append(frames.alerts(spark, [frames.alert(writer, 1)]), 0)
-    assert {row.device_id for row in AlertHistory(spark, tmp_path).read().collect()} == {"one", "other"}
+        AlertHistory(spark, tmp_path, writer).append(
+            frames.alerts(spark, [frames.alert(writer, 1)]), 0
+        )
+    assert {
+        row.device_id for row in AlertHistory(spark, tmp_path).read().collect()
+    } == {"one", "other"}
 
 
 def test_missing_alerts_are_found_by_whole_rows_and_counts(spark, tmp_path):
-    twice, same_id, undated = frames.alert("a", 1), frames.alert("a", 1, "INFO"), frames.alert("a", 2**62)
+    twice, same_id, undated = frames.alert("a", 1), frames.alert(
+        "a", 1, "INFO"
+    ), frames.alert("a", 2**62)
     history = AlertHistory(spark, tmp_path)
     history.append(frames.alerts(spark, [twice, undated, undated]))
     for _ in range(2):
@@ -85,10 +95,15 @@ def test_documents_round_trip_in_the_wire_format(spark, data_dir):
     loaded = tuples(history_plans.alert_documents(spark, data_dir))
     source = records(data_dir, "alert_log")
     assert sorted(repr(row[:-1]) for row in loaded) == sorted(repr(tuple(row)) for row in source)
-    names = "alertId deviceId site metric pattern severity triggerValue threshold consecutiveCount windowMean ts"
+    names = (
+        "alertId deviceId site metric pattern severity triggerValue threshold consecutiveCount "
+        "windowMean ts"
+    )
     spelled = {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}
     for *values, document in loaded:
-        assert json.loads(document) == {n: spelled.get(repr(v), v) for n, v in zip(names.split(), values)}
+        assert json.loads(document) == {
+            n: spelled.get(repr(v), v) for n, v in zip(names.split(), values)
+        }
 
 
 def test_tables_with_missing_or_mistyped_columns_are_refused(spark, tmp_path):
