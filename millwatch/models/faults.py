@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions import moments
 from millwatch.functions.numbers import NEGLIGIBLE
 from millwatch.functions.times import SECOND, floor_to
 from millwatch.models.training import SEED, feature_vector, training_set
@@ -18,7 +17,7 @@ from millwatch.schemas import SERIES, TEMPERATURE
 
 _STRETCH = [*SERIES, "start_ts", "end_ts"]
 _BUCKET_MILLIS = 5 * SECOND
-# A step between buckets counts as a jump from this many usual steps on.
+# A bucket counts as a spike when it is this many usual steps above the level.
 _JUMP = 8.0
 
 
@@ -31,7 +30,7 @@ def examples(readings: DataFrame, inspections: DataFrame) -> DataFrame:
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     # A stretch without readings has no measures, which the vector turns into zeros.
-    features = feature_vector([*map(F.col, measures), F.col("metric") == TEMPERATURE])
+    features = feature_vector(map(F.col, measures))
     joined = join_back(inspections, measured, _STRETCH, "left")
     return joined.select(*inspections.columns, features.alias("features"))
 
@@ -57,45 +56,49 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 def _measures() -> dict[str, Column]:
     """Aggregates of a stretch's `_profiled_buckets`, mostly in units of the series' own noise."""
-    level, step, noise = F.col("mean"), F.col("step"), F.max("noise")
+    level, step, noise = F.col("level"), F.col("step"), F.max("noise")
     start, end = F.col("start_ts").cast("double"), F.col("end_ts").cast("double")
-    is_frozen = (F.col("min") == F.col("max")) & (step == 0)
     offset = F.median(level) - F.max("usual_level")
+    excess = (F.col("high") - level) / F.col("noise")
     return {
         "coverage": F.sum("usual_gap") / (end - start),
         "silent_edge": F.greatest(F.min("ts") - start, end - F.max("ts")) / (end - start),
-        "frozen_share": F.avg(is_frozen.cast("int")),
-        "offset": offset,
-        "relative_offset": offset / noise,
+        "frozen_share": F.avg((step == 0).cast("int")),
+        "heat": F.when(F.col("metric") == TEMPERATURE, offset),
+        "offset": offset / noise,
         "typical_step": F.median(step) / noise,
-        "largest_step": F.max(step) / noise,
-        "jumps": F.count_if(step > _JUMP * F.col("noise")),
-        "widest_bucket": F.max(F.col("max") - F.col("min")) / noise,
-        "peak": (F.max("max") - F.median(level)) / noise,
+        "largest_shift": F.max("shift") / noise,
+        "abruptness": F.try_divide(F.max("shift"), F.sum("shift")),
+        "spikes": F.count_if(excess > _JUMP),
+        "highest_spike": F.max(excess),
         "net_change": F.abs(F.max_by(level, "ts") - F.min_by(level, "ts")) / noise,
-        "quartile_range": (F.percentile(level, 0.75) - F.percentile(level, 0.25)) / noise,
+        "range": (F.max(level) - F.min(level)) / noise,
     }
 
 
 def _profiled_buckets(readings: DataFrame) -> DataFrame:
-    """Five-second summaries, with the ``step`` from the last and what is usual for the series."""
-    bucket = floor_to(F.col("ts"), _BUCKET_MILLIS).alias("ts")
+    """Each series' highest value per five seconds, taken apart into a level and what rides on it.
+
+    ``level`` is the median of three buckets, which follows a lasting ``shift`` but no lone spike.
+    """
     series = Window.partitionBy(*SERIES)
-    in_time = series.orderBy("ts")
+    in_time, high = series.orderBy("ts"), F.col("high")
+    before, after = (F.coalesce(F.lag(high, n).over(in_time), high) for n in (1, -1))
     changes = {
-        "step": F.abs(F.col("mean") - F.lag("mean").over(in_time)),
+        "level": F.sort_array(F.array(before, high, after))[1],
+        "step": F.abs(high - F.lag(high).over(in_time)),
         "gap": F.col("ts") - F.lag("ts").over(in_time),
     }
     real_step = F.when(F.col("step") > NEGLIGIBLE, F.col("step"))
     usual = {
-        "usual_level": F.median("mean").over(series),
+        "shift": F.abs(F.col("level") - F.lag("level").over(in_time)),
+        "usual_level": F.median("level").over(series),
         "usual_gap": F.median("gap").over(series),
         "noise": F.coalesce(F.median(real_step).over(series), F.lit(1.0)),
     }
     return (
-        readings.groupBy(*SERIES, bucket)
-        .agg(moments.summarize("value").alias("summary"))
-        .select(*SERIES, "ts", "summary.*")
+        readings.groupBy(*SERIES, floor_to(F.col("ts"), _BUCKET_MILLIS).alias("ts"))
+        .agg(F.max("value").alias("high"))
         .withColumns(changes)
         .withColumns(usual)
     )

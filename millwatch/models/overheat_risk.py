@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.functions.numbers import floor_div
 from millwatch.functions.times import SECOND
 from millwatch.models.training import SEED, clamp, feature_vector, rounded, training_set
 from millwatch.operators.series import by_arrival, with_run_lengths
@@ -14,8 +15,9 @@ from millwatch.primitives import scans
 from millwatch.schemas import TEMPERATURE
 from millwatch.settings import DEFAULTS, DetectorSettings
 
-# Readings further than this from the limit are error codes, and count as this far for the level.
-_PLAUSIBLE_MARGIN = 100.0
+# Readings further than this from the limit are error codes, and count as just this far.
+_PLAUSIBLE_MARGIN = 50.0
+_SHORT_MILLIS, _LONG_MILLIS = 5 * SECOND, 30 * SECOND
 
 
 def examples(
@@ -23,43 +25,56 @@ def examples(
 ) -> DataFrame:
     """Each temperature reading within the limit, with ``features`` and whether it ``overheats``.
 
-    The features look only backwards: at the last three readings, the machine's usual level so far
-    and its last breach. The label says whether a reading arriving within the horizon raises the
-    alert.
+    The features look only backwards: at the last two readings and the means of the recent past.
+    The label says whether a reading that arrives within the horizon raises the alert.
     """
-    value, arrival, limit = F.col("value"), F.col("arrival_ts"), settings.overheat_threshold
-    raises_alert = F.col("breach_run") == settings.overheat_consecutive
-    history = by_arrival(readings.where(F.col("metric") == TEMPERATURE)).scan(
+    margin, arrival = F.col("margin"), F.col("arrival_ts")
+    temperatures = readings.where(F.col("metric") == TEMPERATURE).withColumn(
+        "margin", clamp(F.col("value") - settings.overheat_threshold, _PLAUSIBLE_MARGIN)
+    )
+    history = by_arrival(temperatures).scan(
         position=scans.row_number(),
-        before=scans.previous(F.struct(value, arrival)),
-        last_breach=scans.running_max(F.when(value > limit, arrival)),
-        margins=scans.running_sum(clamp(value - limit, _PLAUSIBLE_MARGIN)),
+        total=scans.running_sum(margin),
+        before=scans.previous(F.struct(margin, arrival)),
     )
-    labelled = with_run_lengths(history, breach_run=value > limit).scan(
-        earlier=scans.previous(F.coalesce("before", F.struct(value, arrival))),
+    raises_alert = F.col("breach_run") == settings.overheat_consecutive
+    labelled = with_run_lengths(history, breach_run=margin > 0).scan(
         next_alert=scans.remaining_min(F.when(raises_alert, arrival)),
+        **_milestones(_SHORT_MILLIS),
+        **_milestones(_LONG_MILLIS),
     )
-    # The lowest of several readings in a row tells a climb from a lone spike.
-    sustained = F.least(value, "before.value", "earlier.value")
-    usual = limit + F.col("margins") / F.col("position")
-    elapsed = F.greatest(arrival - F.col("earlier.arrival_ts"), F.lit(SECOND)) / SECOND
-    features = [
-        value - limit,
-        sustained - limit,
-        value - usual,
-        sustained - usual,
-        (value - F.col("earlier.value")) / elapsed,
-        elapsed,
-        F.exp((F.col("last_breach") - arrival) / horizon_millis),
-    ]
+    # The lower of two readings in a row tells a climb from a lone spike.
+    sustained = F.least(margin, "before.margin")
+    short, long = F.col("short"), F.col("long")
+    features = [margin, sustained, short, sustained - short, sustained - long, short - long]
     overheats = (F.col("next_alert") - arrival <= horizon_millis).eqNullSafe(True)
     return (
-        labelled.rows.where(value <= limit)
+        labelled.rows.where(margin <= 0)
+        .withColumns({"short": _recent_mean(_SHORT_MILLIS), "long": _recent_mean(_LONG_MILLIS)})
         .withColumns({"overheats": overheats, "features": feature_vector(features)})
         .select("seq", "device_id", "arrival_ts", "overheats", "features")
     )
 
 
+def _milestones(span: int) -> dict[str, scans.Scan]:
+    """The running totals at the last even and the last odd multiple of ``span``."""
+    totals = F.expr("struct(position - 1 AS position, total - margin AS total)")
+    found = {}
+    for parity in (0, 1):
+        now, before = (
+            floor_div(F.col(name) - parity * span, 2 * span)
+            for name in ("arrival_ts", "before.arrival_ts")
+        )
+        found[f"at_{span}_{parity}"] = scans.running_last(F.when(~now.eqNullSafe(before), totals))
+    return found
+
+
+def _recent_mean(span: int) -> Column:
+    """The mean margin since the older of the `_milestones`, so of the last one to two spans."""
+    since = F.least(f"at_{span}_0", f"at_{span}_1")
+    return (F.col("total") - since["total"]) / (F.col("position") - since["position"])
+
+
 def fit(training: DataFrame) -> RandomForestClassificationModel | None:
     """A small random forest over `examples`; None if there are none."""
     label = F.col("overheats").cast("double").alias("label")

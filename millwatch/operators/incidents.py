@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.times import MINUTE, floor_to
+from millwatch.functions.numbers import floor_div
+from millwatch.functions.times import MINUTE
 from millwatch.operators.alert_reports import canonical
 from millwatch.primitives.sessions import to_cells, to_sessions, with_session
 from millwatch.schemas import CRITICAL, DROPOUT
@@ -43,16 +44,17 @@ def extend_incidents(
 def floods(alerts: DataFrame, period_millis: int = 10 * MINUTE, manageable: int = 10) -> DataFrame:
     """The runs of periods in which a site raised more than ``manageable`` alerts each."""
     per_device = alerts.groupBy(
-        "site", floor_to(F.col("ts"), period_millis).alias("start_ts"), "device_id"
+        "site", floor_div(F.col("ts"), period_millis).alias("period"), "device_id"
     ).agg(F.count("*").alias("alerts"))
     flooded = (
-        per_device.groupBy("site", "start_ts")
+        per_device.groupBy("site", "period")
         .agg(F.sum("alerts").alias("period_alerts"))
         .where(F.col("period_alerts") > manageable)
+        .withColumn("start_ts", F.try_multiply("period", F.lit(period_millis)))
         .withColumn("end_ts", F.try_add("start_ts", F.lit(period_millis)))
     )
     return (
-        per_device.join(with_session(flooded, ["site"], gap=0), ["site", "start_ts"])
+        per_device.join(with_session(flooded, ["site"], gap=0), ["site", "period"])
         .groupBy("site", F.col("session").alias("start_ts"))
         .agg(
             F.max("end_ts").alias("end_ts"),

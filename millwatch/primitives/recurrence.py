@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -51,10 +51,11 @@ def with_state(
 
 
 def _settle_entries(slices: Slices, recurrence: Recurrence) -> DataFrame:
-    """Run all slices from scratch, then rerun those whose predecessor ended differently.
+    """Run all slices from scratch, then rerun those that started from the wrong state.
 
-    The result is exact. Recurrences that forget their past, through decay or resets, settle in
-    two passes; one that never does takes a pass per slice, and is then no faster than one task.
+    The result is exact, and every pass settles at least one more slice of each group. A recurrence
+    that forgets its past within a slice, or keeps one state throughout, needs two or three passes.
+    One that does neither needs a pass per slice, and is then no faster than a single task.
     """
     columns = dict.fromkeys([*slices.partition, *slices.order, *recurrence.inputs])
     rows = materialize(slices.rows.where(slices.is_cut).select(*columns))
@@ -64,8 +65,12 @@ def _settle_entries(slices: Slices, recurrence: Recurrence) -> DataFrame:
         return walked.agg(F.max_by("state", slices.sort_key).alias("exit"))
 
     known = as_work_table(endings(rows).withColumn("entry", F.when(F.lit(False), F.col("exit"))))
+    # A slice that handed its state on unchanged is expected to do so again, which lets a state
+    # cross a long quiet stretch in one pass.
+    own_exit = F.when(~F.col("exit").eqNullSafe(F.col("entry")), F.col("exit"))
+    due = F.last(own_exit, True).over(slices.across().rowsBetween(Window.unboundedPreceding, -1))
     while True:
-        linked = known.withColumn("due", F.lag("exit").over(slices.across()))
+        linked = known.withColumn("due", due)
         is_settled = F.col("due").eqNullSafe(F.col("entry"))
         retry = linked.where(~is_settled).select(*slices.partition, F.col("due").alias("entry"))
         if retry.isEmpty():

@@ -18,6 +18,8 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A micro-batch generates more classes than the default 100, and would recompile them all.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # A stream would otherwise leave every micro-batch's intermediate results behind.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(config or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -41,8 +41,14 @@ class AlertHistory:
         alert_date = utc_date(F.col("ts")).alias("alert_date")
         layout = ["alert_date", "device_id", F.desc("ts")]
         dated = alerts.select(*column_names(self._schema), alert_date)
-        # Ranges rather than hashes, so that a noisy device spreads over several files.
-        arranged = dated.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        # Ranges rather than hashes, so that a noisy device spreads over several files; the task
+        # that rows come from parts even those of one instant.
+        arranged = (
+            dated.withColumn("origin", F.spark_partition_id())
+            .repartitionByRange(*layout, "origin")
+            .drop("origin")
+            .sortWithinPartitions(*layout)
+        )
         table = self._part(self._own)
         table.append(arranged, table.next_commit() if number is None else number)
 

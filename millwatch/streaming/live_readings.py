@@ -106,7 +106,7 @@ def start_confirmations(
     heat_above: float = DEFAULTS.overheat_threshold,
     vibration_above: float = 7.0,
     within_millis: int = 2 * SECOND,
-    salts: int = 2,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Pair each high temperature with each strong vibration of the same machine near it in time.
 

@@ -2,15 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from millwatch.primitives.slices import MAX_GROUP_ROWS
 from millwatch.session import build_session
 from tests import awkward
+from tests.frames import groups_cut_above
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Test tables are too small to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -45,15 +46,6 @@ def empty_dir(tmp_path_factory) -> str:
     return awkward.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
-@contextmanager
-def groups_cut_above(spark: SparkSession, rows: int) -> Iterator[None]:
-    spark.conf.set(MAX_GROUP_ROWS, rows)
-    try:
-        yield
-    finally:
-        spark.conf.unset(MAX_GROUP_ROWS)
-
-
 @pytest.fixture(params=["whole", "cut"])
 def any_slicing(request, spark) -> Iterator[None]:
     """Runs a test with its groups whole, and again with nearly every row in a slice of its own."""

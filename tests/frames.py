@@ -1,15 +1,26 @@
-"""Small DataFrames from literal rows."""
+"""Small DataFrames from literal rows, and a way to make their groups count as hot."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.primitives.slices import MAX_GROUP_ROWS
 from millwatch.schemas import ALERTS, READINGS
 from tests.awkward import arrow_table
 
 
+@contextmanager
+def groups_cut_above(spark: SparkSession, rows: int) -> Iterator[None]:
+    spark.conf.set(MAX_GROUP_ROWS, rows)
+    try:
+        yield
+    finally:
+        spark.conf.unset(MAX_GROUP_ROWS)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 

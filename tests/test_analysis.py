@@ -19,7 +19,7 @@ from millwatch.schemas import READINGS
 from tests import frames
 from tests.brute_force import clean_readings, grouped, records, series_in_event_time
 from tests.checking import assert_same_rows, stated, tuples
-from tests.conftest import groups_cut_above
+from tests.frames import groups_cut_above
 
 
 def sample(reading):

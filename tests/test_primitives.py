@@ -6,6 +6,7 @@ import math
 import random
 from itertools import accumulate
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from millwatch.functions.numbers import round_half_up
 from millwatch.functions.text import is_blank, is_blank_argument, plain_decimal
 from millwatch.operators import alert_feed, causes
 from millwatch.plans import detection, fleet, history
-from millwatch.primitives import joins, scans
+from millwatch.primitives import joins, recurrence, scans
 from millwatch.primitives.components import connected_components
 from millwatch.primitives.recurrence import Recurrence, with_state
 from millwatch.primitives.slices import SLICE, in_slices
 from millwatch.primitives.spans import join_within
 from tests import brute_force, frames
 from tests.checking import assert_same_rows, tuples
-from tests.conftest import groups_cut_above
+from tests.frames import groups_cut_above
 
 
 def plan_of(result, capsys):
@@ -80,6 +81,16 @@ def test_a_recurrence_that_never_forgets_is_still_exact(spark):
     assert_same_rows(summed.select("id", "state.total"), enumerate(accumulate(range(30))))
 
 
+def test_a_state_crosses_many_quiet_slices_in_a_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=recurrence.as_work_table)
+    monkeypatch.setattr(recurrence, "as_work_table", passes)
+    first = Recurrence(("id",), "first: BIGINT", lambda state, n: state or (n,))
+    with groups_cut_above(spark, 2):
+        walked = with_state(in_slices(spark.range(5, 205), [], ["id"]), first)
+    assert tuples(walked.groupBy("state.first").count()) == [(5, 200)]
+    assert passes.call_count == 3
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = random.Random(2).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 520)), (7, 7)]
