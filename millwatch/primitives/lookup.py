@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 @dataclass(frozen=True)
@@ -19,33 +20,35 @@ class SortedLookup:
 
     Attributes:
         by: the sort columns.
-        entries: the sorted rows as an array of structs, with the sort columns under ``at``.
-        records: the same rows as dictionaries.
+        records: the sorted rows as Spark writes them in JSON, with the sort columns under ``at``.
     """
 
-    by: tuple[str, ...]
-    entries: Column
+    by: StructType
     records: list[dict]
 
     @classmethod
     def of(cls, table: DataFrame, by: Sequence[str]) -> SortedLookup:
         """Evaluate ``table`` and sort it ``by`` the given columns."""
-        entry = F.struct(F.struct(*by).alias("at"), *(c for c in table.columns if c not in by))
-        packed = table.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        text = packed.select(F.to_json("entries")).first()[0]
-        entries = F.from_json(F.lit(text), packed.schema["entries"].dataType)
-        return cls(tuple(by), entries, json.loads(text))
+        record = F.struct(F.struct(*by).alias("at"), *(c for c in table.columns if c not in by))
+        text = table.agg(F.to_json(F.sort_array(F.collect_list(record)))).first()[0]
+        return cls(table.select(*by).schema, json.loads(text))
 
     def with_rank(self, rows: DataFrame, name: str, probe: Sequence[Column]) -> DataFrame:
-        """Add the number of entries that sort at or before ``probe``."""
-        at = F.struct(*(value.alias(column) for value, column in zip(probe, self.by, strict=True)))
-        rows = rows.withColumns({"probe": at, name: F.lit(0)})
-        # One projection per halving keeps the search inside generated code.
+        """Add the number of records that sort at or before ``probe``."""
+        at = F.struct(*(value.alias(column) for value, column in zip(probe, self.by.names)))
+        rows, rank = rows.withColumns({"probe": at, name: F.lit(0)}), F.col(name)
+        # One projection per bit of the rank keeps the search inside generated code, and each holds
+        # only the records that decide its bit.
         for bit in reversed(range(len(self.records).bit_length())):
-            reaches = F.get(self.entries, F.col(name) + (2**bit - 1))["at"] <= F.col("probe")
-            rows = rows.withColumn(name, F.col(name) + F.when(reaches, 2**bit).otherwise(0))
+            deciding = self._as_array(self.records[2**bit - 1 :: 2 ** (bit + 1)])
+            reaches = F.get(deciding, rank) <= F.col("probe")
+            rows = rows.withColumn(name, 2 * rank + F.when(reaches, 1).otherwise(0))
         return rows.drop("probe")
 
-    def entry(self, rank: Column) -> Column:
-        """The entry at a rank, counted from 1; null at rank 0."""
-        return F.get(self.entries, rank - 1)
+    def at_rank(self, rank: Column) -> Column:
+        """The sort columns of the record at a rank, counted from 1; null at rank 0."""
+        return F.get(self._as_array(self.records), rank - 1)
+
+    def _as_array(self, records: list[dict]) -> Column:
+        text = json.dumps([record["at"] for record in records])
+        return F.from_json(F.lit(text), ArrayType(self.by))

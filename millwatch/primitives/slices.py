@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from millwatch.primitives.lookup import SortedLookup
 from millwatch.primitives.scans import Scan
+from millwatch.settings import LONG_MAX
 from millwatch.workspace import materialize
 
 SLICE = "slice"
@@ -31,6 +32,7 @@ _DEFAULT_MAX_GROUP_ROWS = 16_000_000
 # no more than a couple of cores would get anyway.
 _MIN_GROUP_ROWS = 100_000
 _CORES_PER_GROUP = 2
+_MAX_GROUP_SHARE = 0.25
 _SLICES_PER_GROUP = 16
 # Slices grow rather than exceed this number. It bounds every per-slice table, whatever the input.
 _MAX_SLICES = 2**17
@@ -70,8 +72,8 @@ class Slices:
     @property
     def is_cut(self) -> Column:
         """Whether a row's group was cut. One that shares the hash passes as a single slice."""
-        hashes = {cut["group_hash"] for cut in self.cuts.records}
-        return _group_hash(self.keys).isin(sorted(hashes))
+        hashes = ", ".join(map(str, sorted({cut["group_hash"] for cut in self.cuts.records})))
+        return F.expr(f"{_group_hash(self.keys)} IN ({hashes})")
 
     def window(self, backwards: bool = False) -> WindowSpec:
         """The ordered rows of one slice."""
@@ -86,7 +88,7 @@ class Slices:
         """Place ``rows``, which have the key and order columns, in these slices."""
         if not self.cuts:
             return rows
-        return self.cuts.with_rank(rows, SLICE, [F.col(name) for name in self.cuts.by])
+        return self.cuts.with_rank(rows, SLICE, [F.col(name) for name in self.cuts.by.names])
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Send ``rows`` to the tasks of their slices."""
@@ -161,7 +163,7 @@ class Census:
         total, largest = ((count or 0) / rate for count in counted)
 
         cores = spark.sparkContext.defaultParallelism
-        fair_share = _CORES_PER_GROUP * total / cores
+        fair_share = total * min(_CORES_PER_GROUP / cores, _MAX_GROUP_SHARE)
         group_rows = min(max(fair_share, _MIN_GROUP_ROWS), most)
         slice_rows = max(group_rows / _SLICES_PER_GROUP, total / _MAX_SLICES, 1)
         group_rows = max(group_rows, 2 * slice_rows)
@@ -185,14 +187,18 @@ class Census:
         return Slices(rows, self.keys, tuple(order))
 
     def join(self, rows: DataFrame, per_group: DataFrame, unique: str) -> DataFrame:
-        """Join ``rows`` with one row per group. Hot groups are salted by a ``unique`` column."""
+        """Join ``rows`` with one row per group, which is repeated for each slice of a hot group.
+
+        ``unique`` names a BIGINT column that tells a group's rows apart.
+        """
         slices = self.cut(rows, [unique])
-        if not slices.cuts:
-            return rows.join(per_group, list(self.keys))
-        salts = F.when(slices.is_cut, self.tasks).otherwise(1)
-        salted = rows.withColumn("salt", F.pmod(F.hash(unique), salts))
-        repeated = per_group.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [*self.keys, "salt"]).drop("salt")
+        if slices.cuts:
+            for name, end in [("first_slice", -LONG_MAX - 1), ("last_slice", LONG_MAX)]:
+                placed = slices.with_slice(per_group.withColumn(unique, F.lit(end)))
+                per_group = placed.drop(unique).withColumnRenamed(SLICE, name)
+            each_slice = F.explode(F.sequence("first_slice", "last_slice"))
+            per_group = per_group.withColumn(SLICE, each_slice).drop("first_slice", "last_slice")
+        return slices.rows.join(per_group, slices.partition).drop(SLICE)
 
     def _cut_points(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         rate = _sampling_rate(self.slice_rows)
@@ -204,7 +210,7 @@ class Census:
             .withColumn("sample_size", F.count("*").over(group))
             .where(F.col("sample_size") > self.group_rows * rate)
             .where(F.col("sample_rank") % round(self.slice_rows * rate) == 0)
-            .select(*self.keys, *order, _group_hash(self.keys).alias("group_hash"))
+            .select(*self.keys, *order, F.expr(_group_hash(self.keys)).alias("group_hash"))
         )
 
 
@@ -218,8 +224,8 @@ def _tasks(rows: float, cores: int) -> int:
     return int(max(min(rows / 10_000, cores), min(rows / 150_000, 4 * cores), rows / 8_000_000, 1))
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys) or 0})"
 
 
 def _sampling_rate(slice_rows: float) -> float:

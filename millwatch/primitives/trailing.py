@@ -113,13 +113,14 @@ def _hand_on(series: Slices, ticks: DataFrame, window_millis: int) -> DataFrame:
         [*keys, "horizon", SLICE],
     )
     probe = [*map(F.col, keys), F.col("clock"), F.lit(2**31 - 1)]
-    last_to_keep = horizons.entry(F.col("rank"))["at"]
+    last_to_keep = F.col("last_to_keep")
     same_group = F.struct(*(last_to_keep[key].alias(key) for key in keys)) == F.struct(*keys)
     targets = F.when(F.col("alone").isNotNull(), F.array(kept_until + 1)).when(
         kept_until > source, F.sequence(source + 1, kept_until)
     )
     return materialize(
         horizons.with_rank(ticks, "rank", probe)
+        .transform(with_computed, "last_to_keep", horizons.at_rank(F.col("rank")))
         .withColumn("kept_until", F.when(same_group, last_to_keep[SLICE]))
         .withColumn("alone", F.explode(F.when(kept_until >= source, F.array("clock", F.lit(None)))))
         .groupBy(*series.partition, "kept_until", "alone")
