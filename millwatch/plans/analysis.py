@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs import upkeep
+from millwatch.jobs.progress import seq_cuts
 from millwatch.operators import anomalies, baselines, signals, similarity
 from millwatch.plans.dataset import Recording, table, table_path
 from millwatch.sources.tables import write_table
-from millwatch.streaming.replay import seq_cuts
 from millwatch.workspace import work_folder
 
 

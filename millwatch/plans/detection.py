@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs import detecting
+from millwatch.jobs.progress import seq_cuts
 from millwatch.operators import dropouts, episodes, series, tuning
 from millwatch.operators.detection import detect, detect_patterns
 from millwatch.operators.signals import SAMPLE_COLUMNS
 from millwatch.plans.dataset import Recording, table, table_path
 from millwatch.schemas import FLATLINE, OVERHEAT, SPIKE
 from millwatch.sources.history import AlertHistory
-from millwatch.streaming.replay import seq_cuts
 from millwatch.workspace import work_folder
 
 _log = logging.getLogger(__name__)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.numbers import floor_div
+from millwatch.jobs.progress import seq_cuts
 from millwatch.primitives.planning import over_all_cores
 from millwatch.sources.folders import Folder
 from millwatch.streaming.feed import Feed
@@ -78,11 +79,5 @@ class Replay:
         return work / "output"
 
 
-def seq_cuts(recording: DataFrame, ranges: int) -> list[int]:
-    """The last seq of all but the last of ``ranges`` equally wide ranges."""
-    first, last = recording.agg(F.min("seq"), F.max("seq")).first()
-    return [] if first is None else [first + (last - first) * n // ranges for n in range(1, ranges)]
-
-
 def _count_below(value: Column, cuts: list[int]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
