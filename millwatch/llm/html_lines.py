@@ -32,6 +32,8 @@ _FURNITURE_NAMES = set(
 )
 # Classes such as has-sidebar or tag-social describe a page's layout or topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Eight digits are enough to be beyond the last code point.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
@@ -52,8 +54,8 @@ class Line(NamedTuple):
 def page_lines(html: str) -> tuple[str, list[Line]]:
     """The title and the visible lines of a page, however ill-formed."""
     reader = _Reader()
-    # The standard parser raises on marked sections that it does not know; browsers skip them.
-    reader.feed(html.replace("<![", "<!_["))
+    # Unlike browsers, the standard parser fails on unknown marked sections and on huge numbers.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
     reader.close()
     reader.end_line()
     return " ".join("".join(reader.title).split()), reader.lines
