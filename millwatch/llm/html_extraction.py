@@ -62,9 +62,9 @@ def extract_main_text(pages: DataFrame, neighbours: int = 1) -> DataFrame:
 def main_lines(lines: Sequence[Line], shared: Sequence[int]) -> list[Line]:
     """What is left of a page once the lines at the places ``shared`` and its furniture are gone.
 
-    If the page declares no article, that is the container with the most text of its own, widened in
-    both directions up to the nearest deleted line. This also sheds comments and teasers, which
-    differ between pages but stand under a shared heading.
+    If the page declares no article, that is the container with the most text of its own, with those
+    directly in and around it, widened in both directions up to the nearest deleted line. This also
+    sheds comments and teasers, which differ between pages but stand under a shared heading.
     """
     zone = max([UNMARKED, *(line.zone for line in lines if not line.is_link)])
     deleted = set(shared)
@@ -81,9 +81,9 @@ def main_lines(lines: Sequence[Line], shared: Sequence[int]) -> list[Line]:
         return []
     sizes = Counter()
     for line in own.values():
-        sizes[line.box] += len(line.text)
-    largest = max(sizes, key=sizes.get)
-    places = [place for place, line in own.items() if line.box == largest]
+        sizes[line.box, line.outer_box] += len(line.text)
+    box, outer = max(sizes, key=sizes.get)
+    places = [at for at, line in own.items() if line.box in (box, outer) or line.outer_box == box]
     first, last = places[0], places[-1]
     while first - 1 in own:
         first -= 1

@@ -37,12 +37,17 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """The text of one block. Lines whose containers have the same markup share their ``box``."""
+    """The text of one block.
+
+    ``box`` stands for its container and ``outer_box`` for the one around that. Containers with the
+    same markup, in the same place, are the same box.
+    """
 
     text: str
     zone: int
     tag: str
     box: int
+    outer_box: int
     is_link: bool
 
     @property
@@ -65,7 +70,7 @@ class _Element(NamedTuple):
     tag: str
     zone: int = UNMARKED
     block: str = ""
-    box: int = 0
+    boxes: tuple[int, int] = (0, 0)
     is_link: bool = False
     is_seen: bool = True
 
@@ -115,7 +120,7 @@ class _Reader(HTMLParser):
         if text := " ".join("".join(data for data, _ in parts).split()):
             first = next(element for data, element in parts if data.strip())
             linked = sum(len(data.strip()) for data, element in parts if element.is_link)
-            line = Line(text, first.zone, first.block, first.box, 2 * linked > len(text))
+            line = Line(text, first.zone, first.block, *first.boxes, 2 * linked > len(text))
             self.lines.append(line)
 
 
@@ -126,14 +131,14 @@ def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _E
         names = set(re.findall("[a-z0-9]+", _DESCRIPTIVE_CLASS.sub("", given)))
         style = (attributes.get("style") or "").replace(" ", "").lower()
         is_hidden = is_hidden or "hidden" in attributes or "display:none" in style
-    box = parent.box
+    boxes = parent.boxes
     if tag in _BOXES:
-        box = zlib.crc32(ascii((tag, attributes.get("class"))).encode(), box)
+        boxes = zlib.crc32(ascii((tag, attributes.get("class"))).encode(), boxes[0]), boxes[0]
     return _Element(
         tag,
         _zone(parent.zone, tag, names),
         tag if tag in _BLOCKS else parent.block,
-        box,
+        boxes,
         parent.is_link or tag == "a" and "href" in attributes,
         parent.is_seen and not is_hidden,
     )
