@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.llm import labelled
-from millwatch.llm.batches import PerWorker, split_words, text_function
+from millwatch.llm.batches import PerWorker, Words, split_words, text_function
 from millwatch.llm.frames import text_or_empty, with_derived
 from millwatch.llm.minhash import shingle_sets
 from millwatch.workspace import as_work_table
@@ -40,18 +40,21 @@ _SCAN = "n_tokens BIGINT, segments ARRAY<STRUCT<start: BIGINT, end: BIGINT, scor
 class ToxicitySettings:
     """How a model is fitted, on at most ``max_labelled`` labelled documents.
 
-    A *term* is a token or its first ``stem_chars`` characters, which stand in for forms that were
-    seen too rarely. Each has ``prior`` pseudo-counts. A term gets a score of its own if its
-    log-odds are ``min_log_odds``, and ``min_z`` standard errors, from zero; at most ``max_terms``
-    do, the surest first. A segment with a p-value of ``significance`` or less is a toxic passage.
+    A *term* is a token, or a stem of ``stem_chars`` characters that pools the tokens too rare to
+    judge. Each has ``prior`` pseudo-counts. A term gets a score of its own if its log-odds are
+    ``min_log_odds`` from zero and its counts ``min_z`` standard deviations from chance; at most
+    ``max_terms`` tokens and as many stems do, the surest first. The counts only say whether a text
+    has a token, so one that recurs within ``echo_tokens`` is no new evidence. A segment with a
+    p-value of ``significance`` or less is a toxic passage.
     """
 
     max_labelled: int = 100_000
     stem_chars: int = 5
-    prior: float = 10.0
+    prior: float = 2.0
     min_log_odds: float = 1.0
-    min_z: float = 3.0
-    max_terms: int = 200_000
+    min_z: float = 4.5
+    max_terms: int = 100_000
+    echo_tokens: int = 40
     significance: float = 0.05
 
 
@@ -61,6 +64,7 @@ class Lexicon(NamedTuple):
     log_odds: dict[str, float]
     background: float
     stem_chars: int
+    echo_tokens: int
 
 
 class ChanceModel(NamedTuple):
@@ -110,7 +114,7 @@ def fit_toxicity(
     labels no token is toxic, and the model flags nothing.
     """
     examples = _examples(docs, labelled.bounded_labels(labels, label, settings.max_labelled))
-    counts = _term_counts(examples, settings.stem_chars)
+    counts = _token_counts(examples)
     scan_of = _scanner(docs.sparkSession, _lexicon(counts.where("NOT withheld"), settings))
     withheld = examples.where("withheld").select("label", scan_of("text").alias("scan"))
     withheld = as_work_table(withheld)
@@ -195,13 +199,10 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return as_work_table(firsts.select("label", withheld.alias("withheld"), tokens.alias("text")))
 
 
-def _term_counts(examples: DataFrame, stem_chars: int) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each term occurs."""
-    tokens = F.col("tokens")
-    long_ones = F.filter(tokens, lambda token: F.length(token) > stem_chars)
-    stems = F.transform(long_ones, lambda token: F.concat(token.substr(1, stem_chars), F.lit("-")))
-    split = examples.withColumn("tokens", F.array_remove(F.split("text", " "), ""))
-    terms = split.select("label", "withheld", F.explode(F.array_union(tokens, stems)).alias("term"))
+def _token_counts(examples: DataFrame) -> DataFrame:
+    """In how many ``toxic`` and ``clean`` examples each token, as ``term``, occurs."""
+    tokens = F.array_distinct(F.array_remove(F.split("text", " "), ""))
+    terms = examples.select("label", "withheld", F.explode(tokens).alias("term"))
     return as_work_table(
         terms.groupBy("term", "withheld").agg(
             F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
@@ -212,23 +213,35 @@ def _term_counts(examples: DataFrame, stem_chars: int) -> DataFrame:
 def _lexicon(counts: DataFrame, settings: ToxicitySettings) -> Lexicon:
     toxic, clean = F.col("toxic"), F.col("clean")
     sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
-    totals = counts.where(~F.col("term").endswith("-")).agg(*sums).first()
+    totals = counts.agg(*sums).first()
     if not (totals.toxic and totals.clean):
-        return Lexicon({}, -_LEAST_DRIFT, settings.stem_chars)
+        return Lexicon({}, -_LEAST_DRIFT, settings.stem_chars, settings.echo_tokens)
+
+    share = totals.toxic / (totals.toxic + totals.clean)
+    log_odds = labelled.smoothed_log_odds(toxic, clean, F.lit(share), settings.prior)
+    # The likelihood-ratio statistic, a squared z that holds for small counts too (Dunning, 1993).
+    deviance = 2 * sum(
+        F.zeroifnull(count * F.log(count / ((toxic + clean) * expected)))
+        for count, expected in [(toxic, share), (clean, 1 - share)]
+    )
+
+    def telling(terms: DataFrame) -> DataFrame:
+        pooled = terms.groupBy("term").agg(*sums).withColumn("log_odds", log_odds)
+        is_sure = (F.abs(log_odds) >= settings.min_log_odds) & (deviance >= settings.min_z**2)
+        return pooled.where(is_sure).orderBy(deviance.desc(), "term").limit(settings.max_terms)
 
-    share, prior = totals.toxic / (totals.toxic + totals.clean), settings.prior
-    log_odds = labelled.smoothed_log_odds(toxic, clean, F.lit(share), prior)
-    z = F.abs(log_odds) / F.sqrt(1 / (toxic + prior * share) + 1 / (clean + prior * (1 - share)))
-    terms = counts.groupBy("term").agg(*sums).withColumn("log_odds", log_odds)
-    telling = terms.where((F.abs(log_odds) >= settings.min_log_odds) & (z >= settings.min_z))
-    rows = telling.orderBy(z.desc(), "term").limit(settings.max_terms).collect()
+    tokens = telling(counts).toArrow()
+    listed = F.broadcast(counts.sparkSession.createDataFrame(tokens.select(["term"])))
+    rare = counts.join(listed, "term", "anti").where(F.length("term") > settings.stem_chars)
+    stem = F.concat(F.substring("term", 1, settings.stem_chars), F.lit("-"))
+    terms = tokens.to_pylist() + telling(rare.withColumn("term", stem)).collect()
 
     def log_share_of_others(label: str) -> float:
-        listed = sum(row[label] for row in rows if not row.term.endswith("-"))
-        return math.log((totals[label] - listed + 1) / (totals[label] + 1))
+        return math.log(1 - sum(tokens[label].to_pylist()) / (totals[label] + 1))
 
     background = min(log_share_of_others("toxic") - log_share_of_others("clean"), -_LEAST_DRIFT)
-    return Lexicon({row.term: row.log_odds for row in rows}, background, settings.stem_chars)
+    scores = {term["term"]: term["log_odds"] for term in terms}
+    return Lexicon(scores, background, settings.stem_chars, settings.echo_tokens)
 
 
 def _chance_model(clean_scans: DataFrame, settings: ToxicitySettings) -> ChanceModel:
@@ -247,15 +260,16 @@ def _chance_model(clean_scans: DataFrame, settings: ToxicitySettings) -> ChanceM
 
 
 class _Scanner:
-    def __init__(self, log_odds: dict[str, float], background: float, stem_chars: int) -> None:
+    def __init__(self, *lexicon) -> None:
+        log_odds, self._background, self._stem_chars, self._echo_tokens = lexicon
         self._terms = pa.array(list(log_odds), pa.string())
-        self._scores = np.array([*log_odds.values(), background])
-        self._stem_chars = stem_chars
+        self._scores = np.array([*log_odds.values(), self._background])
 
     def scan(self, texts: pa.Array) -> pa.Array:
         texts = _only_tokens(texts)
         tokens = split_words(texts)
         scores = self._scores_of(tokens.vocabulary)[tokens.codes]
+        scores[self._echoes(tokens, np.flatnonzero(scores > 0))] = self._background
         scans = []
         for text, (first, last) in zip(texts, pairwise(tokens.offsets.tolist())):
             segments = maximal_segments(scores[first:last])
@@ -266,6 +280,12 @@ class _Scanner:
         segment = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
         return pa.array(scans, pa.struct({"n_tokens": pa.int64(), "segments": pa.list_(segment)}))
 
+    def _echoes(self, tokens: Words, places: np.ndarray) -> np.ndarray:
+        places = places[np.argsort(tokens.codes[places], kind="stable")]
+        texts = np.searchsorted(tokens.offsets, places, side="right")
+        recurs = (np.diff(tokens.codes[places]) == 0) & (np.diff(texts) == 0)
+        return places[1:][recurs & (np.diff(places) <= self._echo_tokens)]
+
     def _scores_of(self, tokens: pa.Array) -> np.ndarray:
         stems = pc.utf8_slice_codeunits(tokens, 0, self._stem_chars)
         by_stem = pc.index_in(pc.binary_join_element_wise(stems, "-", ""), self._terms)
