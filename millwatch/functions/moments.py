@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 TYPE = "STRUCT<count: BIGINT, mean: DOUBLE, m2: DOUBLE, min: DOUBLE, max: DOUBLE>"
+FIELDS = ("count", "mean", "m2", "min", "max")
 
-# A rounded sum of equal values can put their mean outside the extremes, so it is clamped.
+# Rounding can put the mean of equal values outside their extremes and give them a spread.
 _SUMMARY = """IF({count} > 0, struct(
     {count} AS count,
     least(greatest({sum} / {count}, {min}), {max}) AS mean,
-    {m2} AS m2,
+    IF({min} = {max}, 0D, {m2}) AS m2,
     {min} AS min,
     {max} AS max
 ), NULL)"""

@@ -41,11 +41,13 @@ def fit(traits: DataFrame, clusters: int = 6) -> KMeansModel | None:
 
 
 def assign(model: KMeansModel | None, traits: DataFrame) -> DataFrame:
-    """Add ``cluster``, the number of the nearest centre, to `minute_traits`."""
+    """Add ``cluster``, the rank of the nearest centre in sorted order, to `minute_traits`."""
     if model is None:
         return traits.withColumn("cluster", F.lit(0))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    ranks = F.lit([sorted(centres).index(centre) for centre in centres])
     nearest = model.transform(_with_features(traits))
-    return nearest.select(*traits.columns, F.col("prediction").alias("cluster"))
+    return nearest.select(*traits.columns, ranks[F.col("prediction")].alias("cluster"))
 
 
 def _with_features(traits: DataFrame) -> DataFrame:

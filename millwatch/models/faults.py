@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millwatch.functions.numbers import NEGLIGIBLE
 from millwatch.functions.times import SECOND, floor_to
 from millwatch.models.training import SEED, feature_vector, training_set
-from millwatch.primitives.joins import join_back
+from millwatch.primitives.joins import join_back, prefilter
 from millwatch.primitives.spans import join_within
 from millwatch.schemas import SERIES, TEMPERATURE
 
@@ -24,8 +24,9 @@ _JUMP = 8.0
 def examples(readings: DataFrame, inspections: DataFrame) -> DataFrame:
     """The inspections with ``features`` of their stretch, measured against its whole series."""
     measures = _measures()
+    buckets = _profiled_buckets(prefilter(readings, inspections, SERIES))
     measured = (
-        join_within(_profiled_buckets(readings), inspections.select(*_STRETCH).distinct(), SERIES)
+        join_within(buckets, inspections.select(*_STRETCH).distinct(), SERIES)
         .groupBy(*_STRETCH)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
@@ -81,8 +82,13 @@ def _profiled_buckets(readings: DataFrame) -> DataFrame:
 
     ``level`` is the median of three buckets, which follows a lasting ``shift`` but no lone spike.
     """
-    series = Window.partitionBy(*SERIES)
-    in_time, high = series.orderBy("ts"), F.col("high")
+    in_time, high = Window.partitionBy(*SERIES).orderBy("ts"), F.col("high")
+    series = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def typical(value: Column | str) -> Column:
+        # A sketch of fixed size, which gives the same answer every time as it is fed in order.
+        return F.percentile_approx(value, 0.5).over(series)
+
     before, after = (F.coalesce(F.lag(high, n).over(in_time), high) for n in (1, -1))
     changes = {
         "level": F.sort_array(F.array(before, high, after))[1],
@@ -92,9 +98,9 @@ def _profiled_buckets(readings: DataFrame) -> DataFrame:
     real_step = F.when(F.col("step") > NEGLIGIBLE, F.col("step"))
     usual = {
         "shift": F.abs(F.col("level") - F.lag("level").over(in_time)),
-        "usual_level": F.median("level").over(series),
-        "usual_gap": F.median("gap").over(series),
-        "noise": F.coalesce(F.median(real_step).over(series), F.lit(1.0)),
+        "usual_level": typical("level"),
+        "usual_gap": typical("gap").cast("double"),
+        "noise": F.coalesce(typical(real_step), F.lit(1.0)),
     }
     return (
         readings.groupBy(*SERIES, floor_to(F.col("ts"), _BUCKET_MILLIS).alias("ts"))

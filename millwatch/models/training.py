@@ -16,6 +16,9 @@ SEED = 7
 # on the order of its terms, and would otherwise make reruns differ.
 DECIMALS = 6
 
+_ROWS_PER_PARTITION = 250_000
+_FEW_PARTITIONS = 8
+
 
 def clamp(value: Column, limit: float) -> Column:
     """``value`` limited to plus or minus ``limit``; null counts as 0 and NaN as the limit."""
@@ -34,10 +37,16 @@ def rounded(number: Column) -> Column:
 
 
 def training_set(examples: DataFrame, unique: Sequence[str]) -> DataFrame | None:
-    """The examples laid out in a fixed order, so that seeded sampling repeats; None if empty."""
-    partitions = examples.sparkSession.sparkContext.defaultParallelism
-    fixed = materialize(examples.repartition(partitions, *unique).sortWithinPartitions(*unique))
-    return None if fixed.isEmpty() else fixed
+    """The examples laid out by their keys and their number alone; None if there are none.
+
+    Spark ML seeds its sampling per partition, so this makes a fit the same on any cluster.
+    """
+    stored = materialize(examples)
+    count = stored.count()
+    if not count:
+        return None
+    partitions = max(count // _ROWS_PER_PARTITION, min(count // 1_000 + 1, _FEW_PARTITIONS))
+    return materialize(stored.repartition(partitions, *unique).sortWithinPartitions(*unique))
 
 
 def save_and_reload(model: Model | None, path: str) -> Model | None:

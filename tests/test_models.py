@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -21,7 +22,12 @@ def recorded(data_root):
 
 
 def run_twice(query, spark, data_dir) -> pd.DataFrame:
-    first, second = (query(spark, data_dir).toArrow() for _ in range(2))
+    """The result, which must be the same on a cluster of another size."""
+    first, smaller = query(spark, data_dir).toArrow(), spark.newSession()
+    smaller.conf.set("spark.sql.shuffle.partitions", 3)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkContext, "defaultParallelism", 3)
+        second = query(smaller, data_dir).toArrow()
     assert_same_rows(tuples(first), tuples(second))
     return first.to_pandas()
 
