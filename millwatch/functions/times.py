@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ def is_older_than(ts: Column, age: int, now: Instant) -> Column:
     return ts < instant(now) - age
 
 
+def has_lasted(start: np.ndarray, end: np.ndarray, millis: int) -> np.ndarray:
+    """Whether each ``end`` is ``millis`` or more after its ``start``, which it must not precede."""
+    return (end - start).view(np.uint64) >= millis
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC date of ``ts``, or null outside the years 1 to 9999."""
     day = floor_div(ts, DAY)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +16,9 @@ from millwatch.functions.times import MINUTE, SECOND, floor_to
 from millwatch.operators.series import by_event_time
 from millwatch.operators.signals import SAMPLE_COLUMNS, bucket_means
 from millwatch.primitives import scans
+from millwatch.primitives.groups import Key, numbers_of
 from millwatch.primitives.quantiles import with_median_and_mad
-from millwatch.primitives.recurrence import Recurrence, with_state
+from millwatch.primitives.recurrence import Recurrence, growing_windows, with_state
 from millwatch.primitives.slices import Census
 from millwatch.schemas import SERIES, TEMPERATURE
 from millwatch.settings import DEFAULTS
@@ -80,12 +84,6 @@ def drifts(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -> Data
     Each side adds up the standard scores beyond ``slack``. A reading alerts when either sum
     exceeds ``limit``, and both then start again.
     """
-
-    def step(sums: tuple | None, z: float) -> tuple:
-        up, down = (0.0, 0.0) if sums is None or sums[0] > limit or sums[1] > limit else sums
-        up, down = up + z - slack, down - z - slack
-        return (up if up > 0 else 0.0, down if down > 0 else 0.0)
-
     up, down, size = F.col("state.up"), F.col("state.down"), F.col("size")
     deviation = F.col("value") - F.col("total") / size
     # The second pass also measures the rounding error of the first, so a constant series has none.
@@ -100,8 +98,9 @@ def drifts(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -> Data
         .transform(lambda rows: rows.withColumn("z", z))
         .transform(lambda rows: rows.drop("size", "total", "deviations", "squares"))
     )
+    sums = Recurrence(("z",), "up: DOUBLE, down: DOUBLE", partial(_cusums, slack, limit))
     return (
-        with_state(series, Recurrence(("z",), "up: DOUBLE, down: DOUBLE", step))
+        with_state(series, sums)
         .withColumn("direction", F.when(up > limit, "up").otherwise("down"))
         .withColumn("score", F.greatest(up, down))
         .where(F.col("score") > limit)
@@ -117,16 +116,17 @@ def steady_segments(readings: DataFrame, min_points: int = 3) -> DataFrame:
     however densely it reports.
     """
 
-    def segment(series: pa.Table) -> pa.Table:
-        series = series.sort_by("bucket_ts")
-        levels = series["mean"].to_numpy()
+    def segment(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        series = numbers_of(batches, ["bucket_ts", "mean"])
+        in_time = np.argsort(series["bucket_ts"])
+        instants, levels = series["bucket_ts"][in_time], series["mean"][in_time]
         starts = _segment_starts(levels, min_points)
         points = np.diff(starts, append=len(levels))
-        return pa.table(
+        yield pa.record_batch(
             {
-                **{key: series[key].take(starts) for key in SERIES},
-                "start_ts": series["bucket_ts"].take(starts),
-                "end_ts": series["bucket_ts"].take(starts + points - 1),
+                **{name: pa.repeat(value, len(starts)) for name, value in zip(SERIES, key)},
+                "start_ts": instants[starts],
+                "end_ts": instants[starts + points - 1],
                 "points": points,
                 "mean": np.add.reduceat(levels, starts) / points,
             }
@@ -135,6 +135,23 @@ def steady_segments(readings: DataFrame, min_points: int = 3) -> DataFrame:
     return bucket_means(readings).groupBy(*SERIES).applyInArrow(segment, _SEGMENTS)
 
 
+def _cusums(slack: float, limit: float, entry: tuple | None, z: np.ndarray) -> np.ndarray:
+    """Both sums at each reading. Between alerts, each is a running total less its running minimum."""
+    steps, sums = np.array([z - slack, -z - slack]), np.empty((2, len(z)))
+    carried, done = np.array(entry or (0.0, 0.0)), 0
+    while done < len(z):
+        for window in growing_windows(done, len(z)):
+            start = np.zeros(2) if carried.max() > limit else carried
+            totals = start[:, None] + steps[:, window].cumsum(axis=1)
+            sums[:, window] = totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)
+            alerts = np.flatnonzero(sums[:, window].max(axis=0) > limit)
+            done = window.start + alerts[0] + 1 if len(alerts) else window.stop
+            carried = sums[:, done - 1]
+            if len(alerts):
+                break
+    return sums
+
+
 def _segment_starts(levels: np.ndarray, min_points: int) -> np.ndarray:
     variance = levels.var()
     penalty = 2 * variance * np.log(len(levels))

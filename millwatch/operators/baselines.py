@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import moments
 from millwatch.functions.numbers import NEGLIGIBLE
+from millwatch.primitives.groups import Key, numbers_of
 from millwatch.primitives.slices import SLICE, in_slices
 from millwatch.schemas import SERIES
 from millwatch.workspace import as_work_table, materialize
@@ -72,20 +75,20 @@ def _clip_sliced(values: DataFrame, std_devs: float) -> DataFrame:
 
 def _clip(rows: DataFrame, std_devs: float) -> DataFrame:
     """One pass over each series, given as values or as the parts of `_clip_sliced`."""
+    numeric = [name for name in rows.columns if name not in SERIES]
 
-    def clip_series(series: pa.Table) -> pa.Table:
-        numbers = series.drop_columns(list(SERIES))
-        parts = {name: numbers[name].to_numpy() for name in numbers.column_names}
+    def clip_series(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = numbers_of(batches, numeric)
         if "value" in parts:
             level, count = np.unique(parts["value"], return_counts=True)
             nothing = np.zeros(len(count), np.int32)
             parts = dict(count=count, mean=level, m2=nothing, min=level, max=level, slice=nothing)
-            readings, rounds = len(series), 0
+            readings, rounds = count.sum(), 0
         else:
             readings, rounds = parts.pop("readings")[0], parts.pop("rounds")[0]
         outcome = {"readings": readings, **_clip_parts(parts, int(rounds), std_devs)}
-        names = {key: series[key][:1] for key in SERIES}
-        return pa.table({**names, **{name: [number] for name, number in outcome.items()}})
+        names = {name: pa.repeat(value, 1) for name, value in zip(SERIES, key)}
+        yield pa.record_batch({**names, **{name: [number] for name, number in outcome.items()}})
 
     return rows.groupBy(*SERIES).applyInArrow(clip_series, _PROGRESS)
 

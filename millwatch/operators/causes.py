@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import floor_div
@@ -11,7 +11,7 @@ from millwatch.operators.incidents import INCIDENT_GAP_MILLIS, outage_gap
 from millwatch.primitives import scans
 from millwatch.primitives.components import connected_components
 from millwatch.primitives.joins import join_back
-from millwatch.primitives.recurrence import Recurrence, with_state
+from millwatch.primitives.recurrence import with_linear
 from millwatch.primitives.sessions import to_cells, with_session
 from millwatch.primitives.slices import Census
 from millwatch.schemas import DROPOUT
@@ -144,25 +144,20 @@ def rank_root_causes(
     waves = onsets.groupBy(*burst, "onset_ts").agg(
         F.count("*").alias("devices"), F.sum("alerts").alias("wave_alerts")
     )
-    lag = F.col("onset_ts") - F.col("earlier_ts")
-    passes_on = F.zeroifnull(damping * F.exp(-lag / gap_millis))
-
-    def step(later: tuple | None, devices: int, share: float) -> tuple:
-        held = devices + (later[0] if later else 0.0)
-        return held * share, held * (1 - share)
-
-    latest_first = (
-        census.cut_derived(waves.withColumn("age", F.bitwise_not("onset_ts")), ["age"])
-        .scan(
-            earlier_ts=scans.following(F.col("onset_ts")),
-            burst_devices=scans.group_sum(F.col("devices")),
-        )
-        .transform(lambda rows: rows.withColumn("share", passes_on))
+
+    def share_passed(earlier: str, later: str) -> Column:
+        return F.zeroifnull(damping * F.exp((F.col(earlier) - F.col(later)) / gap_millis))
+
+    latest_first = census.cut_derived(waves.withColumn("age", F.bitwise_not("onset_ts")), ["age"])
+    latest_first = latest_first.scan(
+        later_ts=scans.previous(F.col("onset_ts")),
+        earlier_ts=scans.following(F.col("onset_ts")),
+        burst_devices=scans.group_sum(F.col("devices")),
     )
-    flow = Recurrence(("devices", "share"), "passed: DOUBLE, kept: DOUBLE", step)
-    per_alert = F.col("state.kept") / F.col("burst_devices") / F.col("wave_alerts")
+    kept = F.col("held") * (1 - share_passed("earlier_ts", "onset_ts"))
+    per_alert = kept / F.col("burst_devices") / F.col("wave_alerts")
     rates = (
-        with_state(latest_first, flow)
+        with_linear(latest_first, "held", share_passed("onset_ts", "later_ts"), F.col("devices"))
         .where(F.col("burst_devices") >= min_devices)
         .select(*burst, "onset_ts", "burst_devices", per_alert.alias("per_alert"))
     )

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.times import MINUTE
+from millwatch.functions.times import MINUTE, has_lasted
 from millwatch.operators.alert_reports import canonical
-from millwatch.primitives.recurrence import Recurrence, with_state
+from millwatch.primitives.recurrence import latch, with_state
 from millwatch.primitives.slices import Census, Slices
 from millwatch.schemas import SERIES
 from millwatch.settings import LONG_MAX
@@ -24,8 +24,8 @@ def cool_down(alerts: DataFrame, wait_millis: int = 5 * MINUTE) -> DataFrame:
     stands for and gives the time of the last.
     """
 
-    def step(notified: tuple | None, ts: int, outcome: int) -> tuple:
-        return (outcome,) if notified is None or ts - notified[0] >= wait_millis else notified
+    def has_waited(notified: list[np.ndarray], later: list[np.ndarray]) -> np.ndarray:
+        return (later[0] >= notified[-1]) & has_lasted(notified[-1], later[0], wait_millis)
 
     alerts = canonical(alerts)
     instants = alerts.groupBy(*_CHANNEL, "ts").agg(F.count("*").alias("alerts"))
@@ -33,13 +33,14 @@ def cool_down(alerts: DataFrame, wait_millis: int = 5 * MINUTE) -> DataFrame:
     entries = None
     if channels.cuts:
         shortcuts = Slices(_shortcuts(channels, wait_millis), _CHANNEL, ("ts",))
+        ending = F.max(F.struct(F.col("state.last_notified").alias("ts")))
         entries = (
-            with_state(shortcuts, Recurrence(("ts", "last_notified"), "ts: BIGINT", step))
+            with_state(shortcuts, latch("ts: BIGINT, last_notified: BIGINT", has_waited))
             .groupBy(*channels.partition)
-            .agg(F.lag(F.max("state")).over(channels.across()).alias("entry"))
+            .agg(F.lag(ending).over(channels.across()).alias("entry"))
         )
     return (
-        with_state(channels, Recurrence(("ts", "ts"), "ts: BIGINT", step), entries)
+        with_state(channels, latch("ts: BIGINT", has_waited), entries)
         .groupBy(*_CHANNEL, F.col("state.ts").alias("notified"))
         .agg(F.sum("alerts").alias("alerts"), F.max("ts").alias("last_ts"))
         .withColumnRenamed("notified", "ts")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions import moments
 from millwatch.functions.numbers import NEGLIGIBLE, ceil_div, floor_div
-from millwatch.functions.times import MINUTE, SECOND, floor_to
+from millwatch.functions.times import MINUTE, SECOND, floor_to, has_lasted
 from millwatch.operators.series import by_event_time
 from millwatch.primitives import scans
-from millwatch.primitives.recurrence import Recurrence, with_state
+from millwatch.primitives.recurrence import latch, with_linear, with_state
 from millwatch.primitives.slices import in_slices
 from millwatch.schemas import CURRENT, SERIES, TEMPERATURE, VIBRATION
 from millwatch.settings import DEFAULTS
@@ -107,13 +108,12 @@ def resample(
 
 def smooth(readings: DataFrame, weight: float = 0.1) -> DataFrame:
     """Add ``smoothed``: an exponential average in which each new value counts by ``weight``."""
-
-    def step(state: tuple | None, value: float) -> tuple:
-        return (value,) if state is None else (state[0] + weight * (value - state[0]),)
-
+    # What recurs is the average's distance from the value, which is exactly 0 in a constant series.
     series = by_event_time(readings.select(*SAMPLE_COLUMNS))
-    averaged = with_state(series, Recurrence(("value",), "smoothed: DOUBLE", step))
-    return averaged.select(*SAMPLE_COLUMNS, "state.smoothed")
+    series = series.scan(previous=scans.previous(F.col("value")))
+    fall = F.zeroifnull(F.col("previous") - F.col("value"))
+    lagging = with_linear(series, "lag", F.lit(1 - weight), (1 - weight) * fall)
+    return lagging.select(*SAMPLE_COLUMNS, (F.col("value") + F.col("lag")).alias("smoothed"))
 
 
 def deadband(
@@ -125,12 +125,12 @@ def deadband(
     ``covers`` is the number of readings that each kept one stands for.
     """
 
-    def step(kept: tuple | None, seq: int, ts: int, value: float) -> tuple:
-        if kept and abs(value - kept[2]) <= band * abs(kept[2]) and ts - kept[1] < heartbeat_millis:
-            return kept
-        return seq, ts, value
+    def is_news(kept: list[np.ndarray], later: list[np.ndarray]) -> np.ndarray:
+        (_, kept_ts, kept_value), (_, ts, value) = kept, later
+        is_due = has_lasted(kept_ts, ts, heartbeat_millis)
+        return is_due | (np.abs(value - kept_value) > band * np.abs(kept_value))
 
-    last_kept = Recurrence(("seq", "ts", "value"), "seq: BIGINT, ts: BIGINT, value: DOUBLE", step)
+    last_kept = latch("seq: BIGINT, ts: BIGINT, value: DOUBLE", is_news)
     return (
         with_state(by_event_time(readings.select(*SAMPLE_COLUMNS)), last_kept)
         .select(*SERIES, "state.*")

@@ -1,38 +1,44 @@
 """Recurrences, in which each row's state depends on the state of the row before.
 
-No window function can express these, so sorted rows stream through Python in Arrow batches and no
-group is ever held in memory. The slices of a hot group run in parallel, each from the state in
-which the slice before it ends.
+No window function can express these, so sorted rows stream through array code in Arrow batches and
+no group is ever held in memory. The slices of a hot group run in parallel, each from the state in
+which the slice before it ends. However that state is found, the work is linear in the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from millwatch.primitives.slices import Slices
-from millwatch.workspace import as_work_table, materialize
+from millwatch.primitives.slices import SLICE, Slices
+from millwatch.workspace import materialize
+
+# Runs up to this length are measured for all rows at once, and longer ones one by one.
+_SHORT_RUN = 16
+_FIRST_WINDOW, _LAST_WINDOW = 128, 8_192
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A rule for the next state.
+    """A rule for the states of consecutive rows.
 
     Attributes:
         inputs: the non-null numeric columns that the rule reads.
         state_fields: the fields of the state, as in ``"level: DOUBLE, since: BIGINT"``.
-        step: maps the previous state, None at a group's first row, and the inputs to a tuple.
+        advance: maps the state before some rows, None at the start of a group, and an array for
+            each input to an array for each field of the state.
     """
 
     inputs: tuple[str, ...]
     state_fields: str
-    step: Callable[..., tuple]
+    advance: Callable[..., Sequence[np.ndarray]]
 
 
 def with_state(
@@ -50,55 +56,155 @@ def with_state(
     return _walk(slices, rows, recurrence)
 
 
+def with_linear(slices: Slices, name: str, factor: Column, offset: Column) -> DataFrame:
+    """Add a column that is ``factor`` times its value in the row before, or 0, plus ``offset``.
+
+    A whole slice acts like one such step, so chaining the slices is the same recurrence over one
+    row per slice.
+    """
+    terms = {"factor": factor.cast("double"), "offset": offset.cast("double")}
+    slices, entries = slices.transform(lambda rows: rows.withColumns(terms)), None
+    composing = Recurrence(tuple(terms), "factor: DOUBLE, offset: DOUBLE", _compose)
+    if slices.cuts:
+        steps = _exits(slices, _hot_rows(slices, composing), composing)
+        chain = Slices(steps.select(*slices.partition, "state.*"), slices.keys, (SLICE,))
+        entries = _handed_on(slices, with_state(chain, composing))
+    composed = with_state(slices, composing, entries)
+    return composed.withColumn(name, F.col("state.offset")).drop("state", *terms)
+
+
+def latch(state_fields: str, replaces: Callable[..., np.ndarray]) -> Recurrence:
+    """A recurrence that holds some columns of one row until a later row replaces it.
+
+    ``replaces`` takes the held and the later rows, each as a list with an array per field.
+    """
+
+    def advance(held: tuple | None, *columns: np.ndarray) -> list[np.ndarray]:
+        known = 0 if held is None else 1
+        if known:
+            columns = [np.append(value, column) for value, column in zip(held, columns)]
+        holders = _holders(
+            len(columns[0]), lambda *rows: replaces(*([c[at] for c in columns] for at in rows))
+        )
+        return [column[holders[known:]] for column in columns]
+
+    inputs = tuple(field.partition(":")[0].strip() for field in state_fields.split(","))
+    return Recurrence(inputs, state_fields, advance)
+
+
+def growing_windows(start: int, stop: int) -> Iterator[slice]:
+    """Consecutive ranges of growing length, so that a search costs what it has to cover."""
+    length = _FIRST_WINDOW
+    while start < stop:
+        yield slice(start, min(start + length, stop))
+        start, length = start + length, min(4 * length, _LAST_WINDOW)
+
+
+def _compose(entry: tuple | None, factors: np.ndarray, offsets: np.ndarray) -> tuple:
+    """All prefixes of linear steps, by composing ever longer stretches (Hillis and Steele, 1986)."""
+    factors, offsets, length = factors.copy(), offsets.copy(), 1
+    if entry is not None:
+        offsets[0] += factors[0] * entry[1]
+        factors[0] *= entry[0]
+    while length < len(factors):
+        offsets[length:] += factors[length:] * offsets[:-length]
+        factors[length:] = factors[length:] * factors[:-length]
+        length *= 2
+    return factors, offsets
+
+
+def _holders(size: int, replaces: Callable[..., np.ndarray]) -> np.ndarray:
+    """For each row, the row that a latch holds after it."""
+    successors, unknown = np.zeros(size, int), np.arange(size)
+    for distance in range(1, min(_SHORT_RUN + 1, size)):
+        unknown = unknown[unknown + distance < size]
+        is_found = replaces(unknown, unknown + distance)
+        successors[unknown[is_found]] = unknown[is_found] + distance
+        unknown = unknown[~is_found]
+
+    def far_successor(row: int) -> int:
+        for later in growing_windows(row + _SHORT_RUN + 1, size):
+            if (is_found := replaces(row, later)).any():
+                return later.start + int(is_found.argmax())
+        return size
+
+    near_successors, held = successors.tolist(), [0]
+    while held[-1] < size:
+        held.append(near_successors[held[-1]] or far_successor(held[-1]))
+    return np.repeat(held[:-1], np.diff(held))
+
+
 def _settle_entries(slices: Slices, recurrence: Recurrence) -> DataFrame:
-    """Run all slices from scratch, then rerun those that started from the wrong state.
+    """Guess that each slice ends as it would from scratch, and check by running it from its guess.
 
-    The result is exact, and every pass settles at least one more slice of each group. A recurrence
-    that forgets its past within a slice, or keeps one state throughout, needs two or three passes.
-    One that does neither needs a pass per slice, and is then no faster than a single task.
+    That settles a recurrence that forgets its past within a slice, with all slices in parallel.
+    From a group's first wrong guess on, one task walks the remaining slices once, in order.
     """
+    rows = materialize(_hot_rows(slices, recurrence))
+    guesses = materialize(_handed_on(slices, _exits(slices, rows, recurrence)))
+    guessed_rows = slices.attach(rows, guesses)
+    checked = _handed_on(slices, _exits(slices, guessed_rows, recurrence))
+    is_wrong = ~F.col("entry").eqNullSafe(F.col("checked"))
+    last_right = materialize(
+        slices.attach(checked.withColumnRenamed("entry", "checked"), guesses)
+        .where(is_wrong)
+        .groupBy(*slices.keys)
+        .agg((F.min(SLICE) - 1).alias(SLICE))
+        .dropna()
+    )
+    if last_right.isEmpty():
+        return guesses
+
+    marked = slices.attach(guesses, last_right.withColumn("is_last_right", F.lit(True)))
+    remaining = marked.withColumn("remains", F.max("is_last_right").over(slices.across()))
+    remaining = remaining.where("remains").select(guesses.columns)
+    in_one_go = Slices(slices.attach(rows, remaining, "inner"), slices.keys, slices.order)
+    walked = _handed_on(slices, _exits(in_one_go, in_one_go.rows, recurrence))
+    corrected = slices.attach(guesses, walked.withColumnRenamed("entry", "walked"))
+    return corrected.select(*slices.partition, F.coalesce("walked", "entry").alias("entry"))
+
+
+def _hot_rows(slices: Slices, recurrence: Recurrence) -> DataFrame:
     columns = dict.fromkeys([*slices.partition, *slices.order, *recurrence.inputs])
-    rows = materialize(slices.rows.where(slices.is_cut).select(*columns))
-
-    def endings(of_rows: DataFrame) -> DataFrame:
-        walked = _walk(slices, of_rows, recurrence).groupBy(*slices.partition)
-        return walked.agg(F.max_by("state", slices.sort_key).alias("exit"))
-
-    known = as_work_table(endings(rows).withColumn("entry", F.when(F.lit(False), F.col("exit"))))
-    # A slice that handed its state on unchanged is expected to do so again, which lets a state
-    # cross a long quiet stretch in one pass.
-    own_exit = F.when(~F.col("exit").eqNullSafe(F.col("entry")), F.col("exit"))
-    due = F.last(own_exit, True).over(slices.across().rowsBetween(Window.unboundedPreceding, -1))
-    while True:
-        linked = known.withColumn("due", due)
-        is_settled = F.col("due").eqNullSafe(F.col("entry"))
-        retry = linked.where(~is_settled).select(*slices.partition, F.col("due").alias("entry"))
-        if retry.isEmpty():
-            return known.drop("exit")
-        redone = slices.attach(endings(slices.attach(rows, retry, "inner")), retry)
-        known = as_work_table(linked.where(is_settled).drop("due").unionByName(redone))
+    return slices.rows.where(slices.is_cut).select(*columns)
+
+
+def _exits(slices: Slices, rows: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """The ``state`` after the last row of each slice."""
+    is_last = ~F.lead(SLICE).over(slices.window()).eqNullSafe(F.col(SLICE))
+    rows = rows if slices.is_distributed else slices.distribute(rows)
+    walked = _walk(slices, rows.withColumn("is_wanted", is_last), recurrence)
+    return walked.select(*slices.keys, SLICE, "state")
+
+
+def _handed_on(slices: Slices, exits: DataFrame) -> DataFrame:
+    return exits.select(*slices.partition, F.lag("state").over(slices.across()).alias("entry"))
 
 
 def _walk(slices: Slices, rows: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """Run each slice from its ``entry``, if given, and return the rows that are ``is_wanted``."""
     if "entry" not in rows.columns:
         rows = rows.withColumn("entry", F.lit(None).cast(f"STRUCT<{recurrence.state_fields}>"))
     kept = [name for name in rows.columns if name != "entry"]
     schema = rows.select(*kept, F.col("entry").alias("state")).schema
     state_type = to_arrow_type(schema["state"].dataType)
-    inputs, step = recurrence.inputs, recurrence.step
+    inputs, advance = recurrence.inputs, recurrence.advance
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch in batches:
             openers = np.flatnonzero(batch["opens_slice"].to_numpy(zero_copy_only=False))
             entries = dict(zip(openers.tolist(), batch["entry"].take(openers).to_pylist()))
-            states = []
-            for index, row in enumerate(zip(*(batch[name].to_numpy().tolist() for name in inputs))):
-                if index in entries:
-                    state = entries[index] and tuple(entries[index].values())
-                state = step(state, *row)
-                states.append(state)
-            yield batch.select(kept).append_column("state", pa.array(states, state_type))
+            columns, runs = [batch[name].to_numpy() for name in inputs], []
+            for start, stop in pairwise(sorted({0, *entries, len(batch)})):
+                if start in entries:
+                    state = entries[start] and tuple(entries[start].values())
+                with np.errstate(all="ignore"):
+                    runs.append(advance(state, *(column[start:stop] for column in columns)))
+                state = tuple(field[-1] for field in runs[-1])
+            states = pa.StructArray.from_arrays([*map(np.hstack, zip(*runs))], type=state_type)
+            walked = batch.select(kept).append_column("state", states)
+            yield walked.filter(walked["is_wanted"]) if "is_wanted" in kept else walked
 
     return (
         rows.withColumn("opens_slice", F.row_number().over(slices.window()) == 1)
