@@ -1,13 +1,14 @@
 """An exact nearest-neighbour join for short vectors that does not compare all pairs.
 
-Space is halved again and again, at medians of a sample, into cells that hold about equally many
-candidates. A probe first searches its own cell, which bounds how far its neighbours can be, and
-then only the cells that come closer than that.
+The space of each kind is halved again and again, at medians of a sample, into cells that hold about
+equally many candidates. A probe first searches its own cell, and ever larger neighbourhoods of it
+until it has enough matches. These bound how far its neighbours can be, and it then searches only
+the cells that come closer than that.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +16,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.workspace import materialize
+from millwatch.workspace import as_work_table, materialize
 
 _CELL_ROWS = 2_048
-# The cell boundaries travel with the tasks, so there are at most 2^16 cells.
-_MAX_HALVINGS = 16
+# The cell boundaries travel with the tasks, so cells grow rather than be many more than this.
+_MAX_CELLS = 2**15
 _SAMPLES_PER_CELL = 32
 _DISTANCES_AT_ONCE = 2**21
+# A neighbourhood without enough matches grows by undoing this many halvings.
+_WIDENING = 2
 
 
 def nearest_neighbours(
@@ -37,23 +40,41 @@ def nearest_neighbours(
     home = F.get(cells.within(F.lit(0.0)), 0)
     candidates = candidates.withColumn("cell", home)
 
-    nearby = materialize(_search_cells(probes.withColumn("cell", home), candidates, count))
-    radii = nearby.groupBy(F.col("probe_id").alias("id")).agg(
-        F.when(F.count("*") == count, F.max("distance")).alias("radius"),
-        F.max("cell").alias("searched"),
-    )
-    visits = (
-        probes.join(radii, "id", "left")
-        .withColumn("cell", F.explode(cells.within(F.coalesce("radius", F.lit(math.inf)))))
-        .where(~F.col("cell").eqNullSafe(F.col("searched")))
-    )
-    nearest_first = Window.partitionBy("probe_id").orderBy("distance", "owner", "id")
-    return (
-        nearby.unionByName(_search_cells(visits, candidates, count))
-        .withColumn("position", F.row_number().over(nearest_first))
-        .where(F.col("position") <= count)
-        .select("probe_id", "position", "owner", "id", "distance")
-    )
+    # A probe's ``region`` is the node below which it has searched all cells.
+    waiting = probes.withColumn("home", home).withColumn("region", F.col("home"))
+    visits, found, bounded = waiting.withColumn("cell", F.col("home")), None, None
+    for undone in itertools.count(_WIDENING, _WIDENING):
+        matches = _search_cells(visits, candidates, count)
+        found = as_work_table(_nearest(matches if found is None else found.union(matches), count))
+        radii = found.groupBy(F.col("probe_id").alias("id"))
+        radii = radii.agg(F.when(F.count("*") == count, F.max("distance")).alias("radius"))
+        judged = as_work_table(waiting.join(radii, "id", "left"))
+        bounded = judged if bounded is None else bounded.unionByName(judged)
+        waiting = judged.where(F.col("radius").isNull() & (F.col("region") > 1)).drop("radius")
+        if waiting.isEmpty():
+            break
+        levels = f"least({undone}, length(bin(home)) - 1)"
+        region = f"(home >> {levels})"
+        below = F.expr(f"sequence({region} << {levels}, (({region} + 1) << {levels}) - 1)")
+        visits, waiting = _unsearched(waiting, below), waiting.withColumn("region", F.expr(region))
+
+    visits = _unsearched(bounded.dropna(subset="radius"), cells.within(F.col("radius")))
+    nearest = _nearest(found.union(_search_cells(visits, candidates, count)), count)
+    return nearest.select("probe_id", _position().alias("position"), "owner", "id", "distance")
+
+
+def _position() -> Column:
+    return F.row_number().over(Window.partitionBy("probe_id").orderBy("distance", "owner", "id"))
+
+
+def _nearest(matches: DataFrame, count: int) -> DataFrame:
+    return matches.withColumn("rank", _position()).where(F.col("rank") <= count).drop("rank")
+
+
+def _unsearched(probes: DataFrame, cells: Column) -> DataFrame:
+    """Each probe with each of its ``cells`` that lies outside its ``region``."""
+    ancestor = F.expr("cell >> (length(bin(cell)) - length(bin(region)))")
+    return probes.withColumn("cell", F.explode(cells)).where(ancestor != F.col("region"))
 
 
 def _without_surplus_twins(candidates: DataFrame, count: int) -> DataFrame:
@@ -68,22 +89,16 @@ def _without_surplus_twins(candidates: DataFrame, count: int) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """A complete binary partition of space; node i has the children 2i + 1 and 2i + 2."""
+class _Tree:
+    """A complete binary partition of space; the root is 1, and node i has children 2i and 2i + 1."""
 
     axes: np.ndarray
     cuts: np.ndarray
 
     @classmethod
-    def fit(cls, candidates: DataFrame, cell_rows: int) -> _Cells:
-        size = candidates.count()
-        cell_count = 2 ** min((size // cell_rows).bit_length(), _MAX_HALVINGS)
-        axes, cuts = np.zeros(cell_count - 1, int), np.zeros(cell_count - 1)
-        if cell_count == 1:
-            return cls(axes, cuts)
-        sample = candidates.sample(min(cell_count * _SAMPLES_PER_CELL / size, 1.0), seed=0)
-        parts = [np.array(sample.select("vector").toArrow()["vector"].to_pylist())]
-        for node in range(cell_count - 1):
+    def fit(cls, sample: np.ndarray, cell_count: int) -> _Tree:
+        axes, cuts, parts = np.zeros(cell_count, int), np.zeros(cell_count), [None, sample]
+        for node in range(1, cell_count):
             points = parts[node]
             is_low = np.zeros(len(points), bool)
             if len(points):
@@ -93,29 +108,57 @@ class _Cells:
             parts += [points[is_low], points[~is_low]]
         return cls(axes, cuts)
 
+    def reach(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's row and a cell: its own, or one strictly closer than its radius."""
+        row, node, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros_like(points)
+        for _ in range(len(self.cuts).bit_length() - 1):
+            beyond = points[row, self.axes[node]] - self.cuts[node]
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(row)), self.axes[node]] = beyond
+            far = np.linalg.norm(far_gaps, axis=1) < radii[row]
+            near_node = 2 * node + (beyond > 0)
+            row, node = np.r_[row, row[far]], np.r_[near_node, near_node[far] ^ 1]
+            gaps = np.r_[gaps, far_gaps[far]]
+        return row, node
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """A tree for each kind that needs more than one cell."""
+
+    trees: dict[str, _Tree]
+
+    @classmethod
+    def fit(cls, candidates: DataFrame, cell_rows: int) -> _Cells:
+        cell_rows = max(cell_rows, candidates.count() // _MAX_CELLS)
+        sizes = dict(candidates.groupBy("kind").count().where(F.col("count") > cell_rows).collect())
+        large = candidates.where(F.col("kind").isin(*sizes)).select("kind", "vector")
+        sample = large.sample(min(_SAMPLES_PER_CELL / cell_rows, 1.0), seed=0).toArrow().to_pandas()
+        return cls(
+            {
+                kind: _Tree.fit(np.stack(vectors), 2 ** (sizes[kind] // cell_rows).bit_length())
+                for kind, vectors in sample.groupby("kind")["vector"]
+            }
+        )
+
     def within(self, radius: Column) -> Column:
-        """The cell of a row's ``vector`` and all cells strictly closer to it than ``radius``."""
-
-        def reach(vectors: pd.Series, radii: pd.Series) -> pd.Series:
-            points, limits = np.stack(vectors), radii.to_numpy()
-            row, node = np.arange(len(points)), np.zeros(len(points), int)
-            gaps = np.zeros_like(points)
-            for _ in range(len(self.cuts).bit_length()):
-                beyond = points[row, self.axes[node]] - self.cuts[node]
-                far_gaps = gaps.copy()
-                far_gaps[np.arange(len(row)), self.axes[node]] = beyond
-                far = np.linalg.norm(far_gaps, axis=1) < limits[row]
-                near_node, far_node = 2 * node + 1 + (beyond > 0), 2 * node + 2 - (beyond > 0)
-                row, node = np.r_[row, row[far]], np.r_[near_node, far_node[far]]
-                gaps = np.r_[gaps, far_gaps[far]]
+        """The cell of a row's ``kind`` and ``vector``, and all strictly closer than ``radius``."""
+        single_cell = _Tree.fit(np.empty((0, 0)), 1)
+
+        def reach(kinds: pd.Series, vectors: pd.Series, radii: pd.Series) -> pd.Series:
+            points, limits, pairs = np.stack(vectors), radii.to_numpy(), []
+            for kind, rows in kinds.groupby(kinds).indices.items():
+                row, node = self.trees.get(kind, single_cell).reach(points[rows], limits[rows])
+                pairs.append([rows[row], node])
+            row, node = np.hstack(pairs)
             return pd.Series(np.split(node[row.argsort()], np.bincount(row).cumsum()[:-1]))
 
-        return F.pandas_udf(reach, "ARRAY<BIGINT>")("vector", radius)
+        return F.pandas_udf(reach, "ARRAY<BIGINT>")("kind", "vector", radius)
 
 
 def _search_cells(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For each probe and ``cell``, its ``count`` nearest candidates there."""
-    schema = "probe_id BIGINT, cell BIGINT, owner STRING, id BIGINT, distance DOUBLE"
+    schema = "probe_id BIGINT, owner STRING, id BIGINT, distance DOUBLE"
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
@@ -132,7 +175,7 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, count: int) -> DataF
             squares[np.equal.outer(owners.get_indexer(some["owner"]), owner_codes)] = np.inf
             for _ in range(count):
                 each, best = np.arange(len(some)), squares.argmin(axis=1)
-                match = held.iloc[best][["cell", "owner", "id"]]
+                match = held.iloc[best][["owner", "id"]]
                 distance = np.sqrt(squares[each, best])
                 found.append(match.assign(probe_id=some["id"].to_numpy(), distance=distance))
                 squares[each, best] = np.inf
