@@ -16,15 +16,22 @@ from millwatch.workspace import materialize
 # How many alerts a request gets if it does not say, and at most.
 DEFAULT_LIMIT, MAX_LIMIT = 50, 500
 
-_LEADING = ("device_id", "metric", "pattern", "trigger_value")
-_TIE_BREAKERS = (*_LEADING, *(c for c in ALERT_COLUMNS if c not in (*_LEADING, "ts")))
+# What orders the alerts of one instant, ahead of their other columns.
+FEED_TIES = ("device_id", "metric", "pattern", "trigger_value")
+
+_DOUBLES = ("trigger_value", "threshold", "window_mean")
 _SCOPE = ("device_scope", "severity_scope")
 _ANY = ""
 
 
-def newest_first() -> list[Column]:
-    """The order of every feed. All columns take part, since a sweep's alerts share one ts."""
-    return [F.desc("ts"), *map(F.asc, _TIE_BREAKERS)]
+def newest_first(ties: Sequence[str] = FEED_TIES) -> list[Column]:
+    """The order of a feed. All columns take part, since a sweep's alerts share one ts."""
+    return [F.desc("ts"), *map(F.asc, _tie_breakers(ties))]
+
+
+def page_size(limit: int | None) -> int:
+    """50 alerts unless ``limit`` says otherwise, and always from 1 to 500."""
+    return DEFAULT_LIMIT if limit is None else min(max(limit, 1), MAX_LIMIT)
 
 
 def matching(
@@ -38,14 +45,16 @@ def matching(
     return alerts
 
 
-def newest(alerts: DataFrame, count: int, per: Sequence[str] = ()) -> DataFrame:
+def newest(
+    alerts: DataFrame, count: int, per: Sequence[str] = (), ties: Sequence[str] = FEED_TIES
+) -> DataFrame:
     """The newest ``count`` alerts, overall or ``per`` key, after their ``position``.
 
     Each task keeps only its own best ``count`` before the shuffle.
     """
     if not per:
-        alerts = alerts.orderBy(*newest_first()).limit(count)
-    position = F.row_number().over(Window.partitionBy(*per).orderBy(*newest_first()))
+        alerts = alerts.orderBy(*newest_first(ties)).limit(count)
+    position = F.row_number().over(Window.partitionBy(*per).orderBy(*newest_first(ties)))
     numbered = alerts.select(position.alias("position"), *ALERT_COLUMNS)
     return numbered.where(F.col("position") <= count)
 
@@ -57,8 +66,7 @@ def recent(
     limit: int | None = None,
 ) -> DataFrame:
     """One page of the feed: the newest `matching` alerts, 50 unless ``limit`` says 1 to 500."""
-    count = DEFAULT_LIMIT if limit is None else min(max(limit, 1), MAX_LIMIT)
-    return newest(matching(alerts, device_id, severity), count)
+    return newest(matching(alerts, device_id, severity), page_size(limit))
 
 
 def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -80,8 +88,9 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     timeline = _in_every_feed(alerts).unionByName(asked, allowMissingColumns=True)
     timeline = timeline.withColumn("age", F.bitwise_not("ts"))
     rank = F.col("rank")
+    order = ["age", "is_alert", "request_id", *_tie_breakers(FEED_TIES), "signs", "copy"]
     ranked = (
-        in_slices(timeline, _SCOPE, ["age", "is_alert", "request_id", *_TIE_BREAKERS, "copy"])
+        in_slices(timeline, _SCOPE, order)
         .scan(rank=scans.running_sum(F.col("is_alert").cast("int")))
         .scan(wanted_through=scans.running_max(rank + F.col("limit")))
     )
@@ -95,6 +104,10 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     return pages.join(entries, [*_SCOPE, "rank"]).select("request_id", "position", *ALERT_COLUMNS)
 
 
+def _tie_breakers(leading: Sequence[str]) -> list[str]:
+    return [*leading, *(name for name in ALERT_COLUMNS if name not in (*leading, "ts"))]
+
+
 def _in_every_feed(alerts: DataFrame) -> DataFrame:
     """Each alert under each scope that shows it. Equal rows are numbered, up to a full page."""
     copies = F.sequence(F.lit(1), F.least("count", F.lit(MAX_LIMIT)))
@@ -102,9 +115,15 @@ def _in_every_feed(alerts: DataFrame) -> DataFrame:
     def with_and_without(value: Column) -> Column:
         return F.explode(F.array_distinct(F.array(value, F.lit(_ANY))))
 
+    # Grouping turns -0.0 into 0.0, so the signs join the key and the doubles travel beside it.
+    signs = F.concat(*((F.pow(name, -1) < 0).cast("string") for name in _DOUBLES))
+    originals = (F.first(name).alias(f"original_{name}") for name in _DOUBLES)
+    distinct = alerts.groupBy(*ALERT_COLUMNS, signs.alias("signs"))
+    distinct = distinct.agg(F.count("*").alias("count"), *originals)
     return (
-        materialize(alerts.groupBy(*ALERT_COLUMNS).count())
-        .select(*ALERT_COLUMNS, F.explode(copies).alias("copy"), F.lit(True).alias("is_alert"))
+        materialize(distinct.withColumns({name: F.col(f"original_{name}") for name in _DOUBLES}))
+        .select(*ALERT_COLUMNS, "signs", F.explode(copies).alias("copy"))
+        .withColumn("is_alert", F.lit(True))
         .withColumn("severity_scope", with_and_without(ascii_upper(F.col("severity"))))
         .withColumn("device_scope", with_and_without(F.col("device_id")))
     )

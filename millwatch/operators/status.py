@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwatch.functions.numbers import round_half_up
 from millwatch.functions.text import plain_decimal
 from millwatch.functions.times import MINUTE, SECOND, floor_to, time_of_day
-from millwatch.operators.alert_feed import newest
+from millwatch.operators.alert_feed import FEED_TIES, newest
 from millwatch.operators.cleaning import first_arrival, is_usable, normalize
 from millwatch.operators.devices import device_list
 from millwatch.schemas import SERIES
@@ -26,7 +26,7 @@ def summary(
     """One row: readings processed, alerts fired, lifetime rate, series seen, sink and window."""
     processed = F.count_if(is_usable())
     elapsed = F.greatest(F.max("arrival_ts") - F.min("arrival_ts"), F.lit(1))
-    counters = raw.agg(processed.alias("processed"), _rate(processed, elapsed).alias("rate"))
+    counters = raw.agg(processed.alias("processed"), rate(processed, elapsed).alias("rate"))
     return counters.select(
         "processed",
         _row_count(alerts).alias("alerts_fired"),
@@ -45,7 +45,7 @@ def ingest_rate(raw: DataFrame, interval_millis: int = 10 * SECOND) -> DataFrame
         .groupBy(floor_to(F.col("arrival_ts"), interval_millis).alias("interval_ts"))
         .agg(F.count("*").alias("readings"))
         .withColumn("processed", _so_far("readings", "interval_ts"))
-        .withColumn("readings_per_second", _rate(F.col("processed"), elapsed))
+        .withColumn("readings_per_second", rate(F.col("processed"), elapsed))
     )
 
 
@@ -80,7 +80,7 @@ def dashboard(
         plain_decimal(F.col("threshold")),
         F.when(run > 1, F.format_string(" · %d consecutive", run)).otherwise(""),
     )
-    feed = newest(alerts, alert_rows).drop("site")
+    feed = newest(alerts, alert_rows, ties=(*FEED_TIES, "threshold")).drop("site")
     feed = feed.withColumns({"time_of_day": time_of_day(F.col("ts")), "detail": detail})
     tiles = device_list(stats).withColumnRenamed("last_seen_ts", "ts")
     return (
@@ -91,7 +91,8 @@ def dashboard(
     )
 
 
-def _rate(count: Column, millis: Column) -> Column:
+def rate(count: Column, millis: Column) -> Column:
+    """Readings per second, to one decimal."""
     return round_half_up(count / (millis / SECOND), places=1)
 
 
