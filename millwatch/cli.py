@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.topics import check_filter
-from millwatch.jobs import detecting, loading, upkeep
+from millwatch.jobs import detecting, loading, serving, upkeep
 from millwatch.plans.catalog import QUERIES
 from millwatch.session import build_session
 from millwatch.settings import DetectorSettings
 from millwatch.sources.tables import write_table
-from millwatch.streaming import detector, ingest, live_alerts, live_readings, silence
+from millwatch.streaming import detector, ingest, live_alerts, live_readings, service, silence
 from millwatch.streaming.feed import Feed
 
 
@@ -29,17 +29,27 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
         result.show(truncate=False)
 
 
+# These commands only read, and their rows are shown.
+_READERS: dict[str, Callable] = {
+    "alerts": serving.alert_page,
+    "status": service.read_status,
+    "devices": service.read_devices,
+    "series": service.read_series,
+}
 COMMANDS: dict[str, Callable] = {
     "query": run_query,
+    **_READERS,
     "load-readings": loading.load_readings,
     "load-messages": loading.load_messages,
+    "replay-quarantine": loading.replay_quarantine,
     "detect": detecting.detect_table,
     "detect-new": detecting.detect_new,
     "backfill": detecting.backfill,
     "refresh-devices": upkeep.refresh_device_table,
     "roll-up": upkeep.roll_up_minutes,
-    "retain": upkeep.retain_alerts,
-    "stream-service": detector.start_service,
+    "trim": upkeep.trim_live_alerts,
+    "compact": upkeep.compact_history,
+    "stream-service": service.start_service,
     "stream-ingest": ingest.start_ingest,
     "stream-patterns": detector.start_pattern_detection,
     "stream-counters": detector.start_counters,
@@ -50,11 +60,13 @@ COMMANDS: dict[str, Callable] = {
     "stream-confirmations": live_readings.start_confirmations,
     "stream-incidents": live_alerts.start_incidents,
     "stream-device-feeds": live_alerts.start_device_feeds,
+    "stream-retention": live_alerts.start_retention,
 }
 
 # Parameters of these names are built from one option per field.
 _BUNDLES = {"settings": DetectorSettings, "feed": Feed}
 _TYPES = {"int": int, "float": float, "str": str}
+_SHOWN_ROWS = 500
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -70,9 +82,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             check_filter(arguments["topic_filter"])
     except ValueError as problem:
         parser.error(str(problem))
-    started = command(build_session(), **arguments)
-    if isinstance(started, StreamingQuery):
-        started.awaitTermination()
+    result = command(build_session(), **arguments)
+    if isinstance(result, (StreamingQuery, service.Service)):
+        result.awaitTermination()
+    elif isinstance(result, list):
+        print(*result, sep="\n")
+    elif command in _READERS.values():
+        ordered = result.orderBy("position") if "position" in result.columns else result
+        ordered.show(_SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,6 +107,15 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
         if name in _BUNDLES:
             _add_options(parser, _BUNDLES[name])
+        elif name == "clock":
+            parser.add_argument(
+                "--feed-time",
+                dest=name,
+                action="store_const",
+                const=None,
+                default=parameter.default,
+                help="sweep by the feed's arrival times alone, not by the wall clock",
+            )
         elif name != "spark":
             required = parameter.default is parameter.empty
             parser.add_argument(

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from millwatch.jobs.loading import decode_once
 from millwatch.jobs.progress import unseen_rows
-from millwatch.operators import cleaning, decoding, incremental
+from millwatch.operators import cleaning, decoding
 from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
 from millwatch.operators.detection import detect
 from millwatch.schemas import READINGS
 from millwatch.settings import DEFAULTS, DetectorSettings
-from millwatch.sources.committed import AppendTable
 from millwatch.sources.detector_state import DetectorState
-from millwatch.sources.history import AlertHistory
+from millwatch.sources.history import AlertHistory, quarantine_table
 from millwatch.sources.tables import read_table, write_table
 from millwatch.workspace import materialize
 
@@ -43,9 +42,8 @@ def backfill(
 ) -> DataFrame:
     """Replay landed messages and add the alerts that the history lacks. Safe to run again."""
     decoded = decode_once(spark, source, topic_filter)
-    rejects = AppendTable(spark, quarantine, decoding.REJECTS)
-    new_rejects = decoding.rejected(decoded).join(rejects.read(), "seq", "anti")
-    rejects.append(new_rejects, rejects.next_commit())
+    rejects = quarantine_table(spark, quarantine, writer="backfill")
+    rejects.append(decoding.rejected(decoded).join(rejects.read(), ["seq", "arrival_ts"], "anti"))
 
     alerts = detect(decoding.accepted(decoded), cleaning.last_arrival(decoded), settings)
     history = AlertHistory(spark, store, writer="backfill")
@@ -66,11 +64,10 @@ def detect_new(
     OVERHEAT, FLATLINE and SPIKE alerts are appended to the history. Both it and the state remember
     the last seq they hold, so a repeated or interrupted run doubles nothing.
     """
-    saved = DetectorState(spark, state)
+    saved = DetectorState(spark, state, settings)
     load, last_seq = unseen_rows(read_table(spark, source, READINGS), saved.mark(), through_seq)
     if last_seq is not None:
-        readings = cleaning.normalize(load)
-        step = incremental.advance(readings, saved.series(), saved.ticks(), settings)
+        step = saved.advance(cleaning.normalize(load))
         history = AlertHistory(spark, store, writer="scheduled")
         stored = history.last_commit()
         if stored is None:
@@ -78,4 +75,4 @@ def detect_new(
         elif stored < last_seq:
             history.append(step.alerts.where(F.col("seq") > stored), last_seq)
         saved.save(step, last_seq)
-    return saved.series()
+    return saved.series().drop("window_m2", "window_min", "window_max")

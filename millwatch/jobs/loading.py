@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from millwatch.functions.topics import check_filter
 from millwatch.operators import cleaning, decoding
 from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
-from millwatch.schemas import MESSAGES, READINGS
+from millwatch.schemas import MESSAGES, READING_COLUMNS, READINGS, column_names
+from millwatch.sources.history import quarantine_table, readings_table
 from millwatch.sources.tables import read_table, write_table
 from millwatch.workspace import as_work_table
 
+# The writer under which recovered messages enter a readings table.
+RECOVERY = "recovery"
+
+_MESSAGE_KEY = ["seq", "arrival_ts"]
+
 
 def load_readings(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
     """Clean a table of raw readings; those with a non-finite value go to the quarantine."""
@@ -28,9 +34,32 @@ def load_messages(
     topic_filter: str = DEFAULT_TOPIC_FILTER,
 ) -> DataFrame:
     """Decode landed messages into a readings table; the rejected ones go to the quarantine."""
+    readings, rejects = readings_table(spark, output), quarantine_table(spark, quarantine)
+    if readings.last_commit() is not None or rejects.last_commit() is not None:
+        raise FileExistsError(f"messages have already been loaded into {output} or {quarantine}")
     decoded = decode_once(spark, source, topic_filter)
-    write_table(decoding.rejected(decoded), quarantine)
-    return write_table(decoding.accepted(decoded), output)
+    rejects.append(decoding.rejected(decoded))
+    readings.append(decoding.accepted(decoded))
+    return readings.read().select(*READING_COLUMNS)
+
+
+def replay_quarantine(spark: SparkSession, quarantine: str, output: str, topic_filter: str) -> None:
+    """Decode the quarantine again under a new filter, and move what passes to the readings table.
+
+    Readings are added first, and only those not recovered before. The quarantine then lets go of
+    all that have ever been recovered, so a repeated or interrupted run loses and doubles nothing.
+    """
+    check_filter(topic_filter)
+    readings = readings_table(spark, output, RECOVERY)
+
+    def recover(rejects: DataFrame) -> DataFrame:
+        recovered = readings.read_with_writer().where(F.col("writer") == RECOVERY)
+        waiting = rejects.join(recovered, _MESSAGE_KEY, "anti").select(*column_names(MESSAGES))
+        decoded = as_work_table(decoding.decode(waiting, topic_filter))
+        readings.append(decoding.accepted(decoded))
+        return decoding.rejected(decoded)
+
+    quarantine_table(spark, quarantine).merge(recover, revisit=F.lit(True))
 
 
 def decode_once(spark: SparkSession, source: str, topic_filter: str) -> DataFrame:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millwatch.jobs.progress import unseen_rows
 from millwatch.operators import cleaning, devices, signals
-from millwatch.operators.alert_feed import newest
-from millwatch.schemas import ALERTS, DEVICE_STATS, READINGS, SERIES
+from millwatch.schemas import DEVICE_STATS, READINGS, SERIES
 from millwatch.settings import DEFAULTS, DetectorSettings
 from millwatch.sources.committed import SnapshotTable, UpsertTable
+from millwatch.sources.history import AlertHistory
+from millwatch.sources.live_store import DEFAULT_CAPACITY, LiveAlerts
 from millwatch.sources.tables import read_table
 
 DEVICE_TABLE = f"{DEVICE_STATS}, merge_action STRING"
-DEFAULT_CAPACITY = 2000
 
 _MINUTE_KEY = [*SERIES, "minute_ts"]
 
@@ -51,40 +50,21 @@ def roll_up_minutes(
     return signals.minute_statistics(stored.read())
 
 
-class LiveAlerts:
-    """A small store of the newest alerts that remembers how many it has let go."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = SnapshotTable(spark, path, ALERTS)
-
-    def add(self, alerts: DataFrame) -> None:
-        """Take in ``alerts``."""
-        self._keep(self._table.read().unionByName(alerts), self.alerts_fired() + alerts.count())
-
-    def trim(self, capacity: int = DEFAULT_CAPACITY) -> None:
-        """Keep only the newest ``capacity`` alerts over all devices, but at least one."""
-        kept = newest(self._table.read(), max(capacity, 1))
-        self._keep(kept.drop("position"), self.alerts_fired())
-
-    def alerts_fired(self) -> int:
-        """The number of alerts ever added."""
-        return self._table.note().get("alerts_fired", 0)
-
-    def read(self) -> DataFrame:
-        """The kept alerts with their ``position``, newest first, and ``alerts_fired``."""
-        fired = self.alerts_fired()
-        kept = self._table.read()
-        return newest(kept, kept.count()).withColumn("alerts_fired", F.lit(fired).cast("long"))
+def trim_live_alerts(
+    spark: SparkSession, store: str, capacity: int = DEFAULT_CAPACITY
+) -> DataFrame:
+    """Trim the live store to its newest ``capacity`` alerts, keeping the count of all ever fired."""
+    live = LiveAlerts(spark, store, capacity)
+    live.trim()
+    return live.read()
 
-    def _keep(self, alerts: DataFrame, alerts_fired: int) -> None:
-        self._table.replace(alerts, self._table.next_commit(), {"alerts_fired": alerts_fired})
 
+def compact_history(spark: SparkSession, store: str, expire_before: int | None = None) -> list[str]:
+    """Merge a history's small appends date by date, and expire the alerts before an instant.
 
-def retain_alerts(
-    spark: SparkSession, source: str, store: str, capacity: int = DEFAULT_CAPACITY
-) -> DataFrame:
-    """Add a table of alerts to the live store and trim that to its newest ``capacity``."""
-    live = LiveAlerts(spark, store)
-    live.add(read_table(spark, source, ALERTS))
-    live.trim(capacity)
-    return live.read()
+    Writers may go on appending meanwhile. Replaced files that this run wrote are deleted. Those of
+    other runs are not: their folders are returned, for the owner of the storage to remove.
+    """
+    history = AlertHistory(spark, store)
+    history.compact(expire_before)
+    return history.superseded()

@@ -10,14 +10,10 @@ from millwatch.functions.numbers import is_finite
 from millwatch.functions.text import is_blank
 from millwatch.operators.cleaning import repairs
 from millwatch.primitives.planning import over_all_cores, with_computed
-from millwatch.schemas import READING_COLUMNS, column_names
+from millwatch.schemas import READING_COLUMNS, REJECTS, column_names
 
 DEFAULT_TOPIC_FILTER = "telemetry/+/+/+"
 
-REJECTS = (
-    "seq BIGINT, topic STRING, arrival_ts BIGINT, payload_bytes INT, reason STRING, payload BINARY"
-)
-
 # Each name of a reading: its field in the payload and its level in <root>/<site>/<device>/<metric>.
 _NAME_SOURCES = {"site": ("site", 1), "device_id": ("deviceId", 2), "metric": ("metric", 3)}
 _PAYLOAD_FIELDS = ("deviceId", "site", "metric", "value", "ts")

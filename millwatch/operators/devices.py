@@ -11,9 +11,9 @@ from millwatch.functions.text import is_blank_argument
 from millwatch.functions.times import Instant, instant, is_older_than
 from millwatch.operators.cleaning import normalize_series
 from millwatch.operators.dropouts import last_readings
-from millwatch.operators.series import ARRIVAL_ORDER, by_arrival, with_clock
+from millwatch.operators.series import ARRIVAL_ORDER, with_clock
 from millwatch.primitives import scans
-from millwatch.primitives.joins import prefilter
+from millwatch.primitives.joins import is_small, prefilter
 from millwatch.primitives.slices import Census, in_slices
 from millwatch.primitives.trailing import with_trailing_window
 from millwatch.schemas import DEVICE_STATS_COLUMNS, SERIES, TEMPERATURE
@@ -30,7 +30,7 @@ def as_stats(windows: DataFrame, now: Instant, settings: DetectorSettings, *ids:
     """Present readings that have a ``window`` as statistics, after the columns ``ids``."""
     statistics = moments.statistics("window")
     served = {name: round_half_up(column) for name, column in statistics.items()}
-    served["count"] = statistics["count"].try_cast("int")
+    served["count"] = statistics["count"]
     served["window_millis"] = F.lit(settings.window_millis).cast("long")
     return (
         windows.withColumns({**served, "last_seen_ts": F.col("ts")})
@@ -39,10 +39,30 @@ def as_stats(windows: DataFrame, now: Instant, settings: DetectorSettings, *ids:
     )
 
 
+def as_served(stats: DataFrame) -> DataFrame:
+    """``stats`` with the 32-bit ``count`` that clients expect. A count that does not fit fails."""
+    count = F.col("count")
+    too_large = F.raise_error(F.format_string("a window holds %d readings: over 32 bits", count))
+    return stats.withColumn("count", F.when(count >= 2**31, too_large).otherwise(count.cast("int")))
+
+
 def open_windows(readings: DataFrame, window_millis: int) -> DataFrame:
-    """The rows, with their ``clock``, that are in the window of their series' last arrival."""
-    clocked = with_clock(by_arrival(readings), final_clock=scans.group_max(F.col("ts"))).rows
-    return clocked.where(F.col("clock") >= F.col("final_clock") - window_millis)
+    """The rows that are in the window of their series' last arrival.
+
+    The window opens with the first arrival whose ts is within ``window_millis`` of the series'
+    greatest, and holds all later ones. Two aggregates find that arrival. Unless the fleet is too
+    large to broadcast a number per series, the history is neither shuffled nor sorted.
+    """
+    clocks = materialize(readings.groupBy(*SERIES).agg(F.max("ts").alias("final_clock")))
+    strategy = "broadcast" if is_small(clocks) else "rebalance"
+    openings = (
+        readings.join(clocks.hint(strategy), list(SERIES))
+        .where(F.col("ts") >= F.col("final_clock") - window_millis)
+        .groupBy(*SERIES)
+        .agg(F.min("seq").alias("first_seq"))
+    )
+    bounded = readings.join(openings.hint(strategy), list(SERIES))
+    return bounded.where(F.col("seq") >= F.col("first_seq")).drop("first_seq")
 
 
 def current_stats(

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import moments
 from millwatch.operators import rules
-from millwatch.operators.devices import open_windows
 from millwatch.operators.dropouts import sweep_history
-from millwatch.operators.series import by_arrival, with_fault_runs, with_history
+from millwatch.operators.series import by_arrival, with_clock, with_fault_runs, with_history
 from millwatch.primitives import scans
 from millwatch.primitives.trailing import with_trailing_window
 from millwatch.schemas import FLATLINE, OVERHEAT, SERIES, SPIKE
@@ -26,7 +25,8 @@ from millwatch.workspace import materialize
 SERIES_STATE = (
     "device_id STRING, metric STRING, last_seq BIGINT, site STRING, last_ts BIGINT, "
     "last_value DOUBLE, clock BIGINT, window_count BIGINT, window_mean DOUBLE, breach_run BIGINT, "
-    "repeat_run BIGINT, readings BIGINT, overheats BIGINT, flatlines BIGINT, spikes BIGINT"
+    "repeat_run BIGINT, readings BIGINT, overheats BIGINT, flatlines BIGINT, spikes BIGINT, "
+    "window_m2 DOUBLE, window_min DOUBLE, window_max DOUBLE"
 )
 TICKS = f"device_id STRING, metric STRING, clock BIGINT, part {moments.TYPE}"
 WINDOW_STATE = f"{TICKS}, seq BIGINT, site STRING, ts BIGINT"
@@ -36,7 +36,7 @@ ALERT_COUNTERS = {OVERHEAT: "overheats", FLATLINE: "flatlines", SPIKE: "spikes"}
 
 @dataclass(frozen=True)
 class Step:
-    """What one load yields: its ``alerts``, the ``series`` it changed and all open ``ticks``."""
+    """What one load yields: its ``alerts``, the ``series`` it changed and its new ``ticks``."""
 
     alerts: DataFrame
     series: DataFrame
@@ -68,13 +68,28 @@ def advance(
     stays = F.col("clock") >= F.col("final_clock") - settings.window_millis
     relevant = materialize(scored.where(fires | stays))
     new = relevant.where("is_new")
+    # The last reading is saved with its series, and becomes a tick when the next one comes.
+    ticks = relevant.where(stays & ~_is_last()).groupBy(*SERIES, "clock")
     return Step(
         alerts=rules.reading_alerts(new, settings),
         series=_changed_series(new, series, settings),
-        ticks=_open_ticks(relevant.where(stays), ticks, settings.window_millis),
+        ticks=ticks.agg(moments.summarize("value").alias("part")),
     )
 
 
+def open_ticks(ticks: DataFrame, series: DataFrame, window_millis: int) -> DataFrame:
+    """Of the ticks that steps have yielded, those still in the window of one of ``series``."""
+    horizons = series.select(*SERIES, (F.col("clock") - window_millis).alias("horizon"))
+    still_open = ticks.join(horizons, list(SERIES)).where(F.col("clock") >= F.col("horizon"))
+    return still_open.groupBy(*SERIES, "clock").agg(moments.pool("part").alias("part"))
+
+
+def last_windows(series: DataFrame) -> DataFrame:
+    """The site, ts and ``window`` of each saved series' last reading."""
+    window = F.struct(*(F.col(f"window_{name}").alias(name) for name in moments.FIELDS))
+    return series.select(*SERIES, "site", F.col("last_ts").alias("ts"), window.alias("window"))
+
+
 def sweep_between(
     readings: DataFrame,
     series: DataFrame,
@@ -103,8 +118,10 @@ def advance_windows(readings: DataFrame, windows: DataFrame, window_millis: int)
         {"own_ts": F.col("ts"), "part": moments.of_value("value")}
     )
     saved = windows.withColumnRenamed("ts", "own_ts").withColumnRenamed("clock", "ts")
+    series = by_arrival(new.drop("value").unionByName(saved))
     return (
-        open_windows(new.drop("value").unionByName(saved), window_millis)
+        with_clock(series, final_clock=scans.group_max(F.col("ts")))
+        .rows.where(F.col("clock") >= F.col("final_clock") - window_millis)
         .groupBy(*SERIES, "clock")
         .agg(
             moments.pool("part").alias("part"),
@@ -126,8 +143,7 @@ def _changed_series(scored: DataFrame, saved: DataFrame, settings: DetectorSetti
         F.col("ts").alias("last_ts"),
         F.col("value").alias("last_value"),
         "clock",
-        F.col("window.count").alias("window_count"),
-        F.col("window.mean").alias("window_mean"),
+        *(F.col("window")[name].alias(f"window_{name}") for name in moments.FIELDS),
         "breach_run",
         "repeat_run",
     )
@@ -142,18 +158,3 @@ def _changed_series(scored: DataFrame, saved: DataFrame, settings: DetectorSetti
         .where(F.col("last").isNotNull())
         .select(*SERIES, "last.*", *increments)
     )
-
-
-def _open_ticks(scored: DataFrame, saved: DataFrame, window_millis: int) -> DataFrame:
-    # The last reading is saved with its series; here it only marks where the window ends.
-    part = F.when(~_is_last(), moments.of_value("value"))
-    horizon = F.max("clock").over(Window.partitionBy(*SERIES)) - window_millis
-    return (
-        scored.select(*SERIES, "clock", part.alias("part"))
-        .unionByName(saved)
-        .groupBy(*SERIES, "clock")
-        .agg(moments.pool("part").alias("part"))
-        .withColumn("horizon", horizon)
-        .where((F.col("clock") >= F.col("horizon")) & F.col("part").isNotNull())
-        .drop("horizon")
-    )

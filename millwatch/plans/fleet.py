@@ -19,7 +19,7 @@ from millwatch.workspace import materialize, work_folder
 def device_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current window statistics and stale flag of every series."""
     recording = Recording(spark, data_dir)
-    return devices.current_stats(recording.clean, recording.now)
+    return devices.as_served(devices.current_stats(recording.clean, recording.now))
 
 
 def list_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +44,15 @@ def series_stats(
 ) -> DataFrame:
     """The current window statistics of one series."""
     recording = Recording(spark, data_dir)
-    return devices.stats_of_series(recording.raw, recording.now, device_id, metric)
+    stats = devices.stats_of_series(recording.raw, recording.now, device_id, metric)
+    return devices.as_served(stats)
 
 
 def stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each statistics request, as of the moment it was asked."""
     requests = table(spark, data_dir, "stats_requests")
-    return devices.answer_stats_requests(requests, Recording(spark, data_dir).clean)
+    answers = devices.answer_stats_requests(requests, Recording(spark, data_dir).clean)
+    return devices.as_served(answers)
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +71,10 @@ def merge_device_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "devices")
     polled = devices.latest_snapshots(table(spark, data_dir, "stats_snapshots"))
     stored = SnapshotTable(spark, path, upkeep.DEVICE_TABLE)
-    stored.replace(polled.withColumn("merge_action", F.lit("inserted")), stored.next_commit())
-    return upkeep.refresh_device_table(spark, table_path(data_dir, "readings"), path)
+    first = {"count": F.col("count").cast("long"), "merge_action": F.lit("inserted")}
+    stored.replace(polled.withColumns(first), stored.next_commit())
+    merged = upkeep.refresh_device_table(spark, table_path(data_dir, "readings"), path)
+    return devices.as_served(merged)
 
 
 def site_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,13 @@ from millwatch.plans.dataset import table
 from millwatch.schemas import DROPOUT
 from millwatch.sources.documents import read_documents, write_documents
 from millwatch.sources.history import AlertHistory
+from millwatch.sources.live_store import DEFAULT_CAPACITY, LiveAlerts
 from millwatch.sources.tables import write_table
 from millwatch.workspace import work_folder
 
+# The start of 2025-03-04, UTC.
+_FOURTH_OF_MARCH = 1_741_046_400_000
+
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new history after two appends: the alerts of readings, then those of sweeps."""
@@ -32,13 +36,24 @@ def alert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_retention(
-    spark: SparkSession, data_dir: str, capacity: int = upkeep.DEFAULT_CAPACITY
+    spark: SparkSession, data_dir: str, capacity: int = DEFAULT_CAPACITY
 ) -> DataFrame:
     """A live store that took in the alert log and was trimmed to its newest ``capacity``."""
-    live = upkeep.LiveAlerts(spark, work_folder(spark, "live-alerts"))
-    live.add(table(spark, data_dir, "alert_log"))
-    live.trim(capacity)
-    return live.read()
+    store = work_folder(spark, "live-alerts")
+    LiveAlerts(spark, store, capacity).add(table(spark, data_dir, "alert_log"))
+    return upkeep.trim_live_alerts(spark, store, capacity)
+
+
+def compact_alert_history(
+    spark: SparkSession, data_dir: str, expire_before: int = _FOURTH_OF_MARCH, writes: int = 4
+) -> DataFrame:
+    """A history of several appends after its upkeep, with the count of all alerts ever in it."""
+    alerts, store = table(spark, data_dir, "alert_log"), work_folder(spark, "history")
+    history = AlertHistory(spark, store)
+    for write in range(writes):
+        history.append(alerts.where(F.pmod(F.xxhash64("alert_id"), F.lit(writes)) == write))
+    upkeep.compact_history(spark, store, expire_before)
+    return history.read().withColumn("alerts_fired", F.lit(history.alerts_fired()).cast("long"))
 
 
 def filter_alerts(

@@ -5,10 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.jobs import loading
 from millwatch.operators import cleaning, decoding, feed_quality, routing
 from millwatch.plans.dataset import Recording, table, table_path
+from millwatch.schemas import READING_COLUMNS
+from millwatch.sources.history import quarantine_table, readings_table
 from millwatch.sources.tables import write_table
 from millwatch.workspace import work_folder
 
@@ -27,6 +30,24 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(rejects, work_folder(spark, "quarantine")).drop("payload")
 
 
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, wider_filter: str = "telemetry/#"
+) -> DataFrame:
+    """The ``outcome`` of every message once the quarantine is replayed under a wider filter."""
+    work = work_folder(spark, "recovery")
+    output, quarantine = f"{work}/readings", f"{work}/quarantine"
+    loading.load_messages(spark, table_path(data_dir, "messages"), output, quarantine)
+    loading.replay_quarantine(spark, quarantine, output, wider_filter)
+    outcome = (
+        F.when(F.col("reason").isNotNull(), "quarantined")
+        .when(F.col("writer") == loading.RECOVERY, "recovered")
+        .otherwise("loaded")
+    )
+    rejects = quarantine_table(spark, quarantine).read()
+    both = readings_table(spark, output).read_with_writer().unionByName(rejects, True)
+    return both.select("seq", outcome.alias("outcome"), "reason", *READING_COLUMNS[1:])
+
+
 def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings table that the raw one loads into."""
     work, source = work_folder(spark, "normalize"), table_path(data_dir, "readings")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millwatch.functions.times import MINUTE, SECOND
+from millwatch.jobs import serving
+from millwatch.operators import devices
 from millwatch.plans.dataset import table
-from millwatch.schemas import ALERT_COLUMNS, SERIES
-from millwatch.settings import DetectorSettings
-from millwatch.sources.history import AlertHistory
-from millwatch.streaming import detector, ingest, live_alerts, live_readings, silence
+from millwatch.settings import DEFAULTS, LONG_MAX, DetectorSettings
+from millwatch.sources.history import AlertHistory, readings_table
+from millwatch.sources.live_store import DEFAULT_CAPACITY, LiveAlerts
+from millwatch.streaming import detector, ingest, live_alerts, live_readings, service, silence
 from millwatch.streaming.feed import Feed
 from millwatch.streaming.replay import Replay
 from millwatch.workspace import work_folder
@@ -25,15 +29,55 @@ def stream_messages_to_alerts(
 ) -> DataFrame:
     """The alert store of the whole live service."""
     replay = Replay.in_arrival_order(table(spark, data_dir, "messages"), instalments)
-    store = replay.through(detector.start_service, quarantine=work_folder(spark, "quarantine"))
-    return AlertHistory(spark, store).read().drop("alert_date")
+    return AlertHistory(spark, replay.through(_service_of(replay))).read().drop("alert_date")
+
+
+def service_dead_feed_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    instalments: int = _INSTALMENTS,
+    silence_millis: int = MINUTE,
+) -> DataFrame:
+    """The service's history after its feed has died and its clock has run on, with a restart."""
+    replay = Replay.in_arrival_order(table(spark, data_dir, "messages"), instalments)
+    # While the clock is behind the feed, sweeps follow the arrival times.
+    now = -LONG_MAX
+    start = _service_of(replay, clock=lambda: now)
+    store = replay.through(start)
+    for elapsed in (silence_millis // 2, silence_millis):
+        now = (replay.ends_at or 0) + elapsed
+        replay.restart(start)
+    return AlertHistory(spark, store).read()
+
+
+def service_status(
+    spark: SparkSession, data_dir: str, instalments: int = _INSTALMENTS
+) -> DataFrame:
+    """What the service has published by the end of the feed: its 'status' and its 'devices'."""
+    replay = Replay.in_arrival_order(table(spark, data_dir, "messages"), instalments)
+    replay.through(_service_of(replay))
+    status = service.read_status(spark, replay.work / "checkpoint")
+    listed = devices.as_served(service.read_devices(spark, replay.work / "checkpoint"))
+    return status.selectExpr("'status' AS section", "1L AS position", "*").unionByName(
+        listed.withColumn("section", F.lit("devices")), allowMissingColumns=True
+    )
+
+
+def service_alert_pages(
+    spark: SparkSession, data_dir: str, instalments: int = _INSTALMENTS
+) -> DataFrame:
+    """The answer to each feed request, from a history of old alerts that the service adds to."""
+    replay = Replay.in_arrival_order(table(spark, data_dir, "messages"), instalments)
+    AlertHistory(spark, replay.work / "output").append(table(spark, data_dir, "alert_log"))
+    store = replay.through(_service_of(replay))
+    return serving.alert_pages(spark, store, table(spark, data_dir, "alert_requests"))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, instalments: int = _INSTALMENTS) -> DataFrame:
     """The readings table that the message feed grows into."""
     replay = Replay.in_seq_order(table(spark, data_dir, "messages"), instalments)
     output = replay.through(ingest.start_ingest, quarantine=work_folder(spark, "quarantine"))
-    return ingest.readings_table(spark, output).read()
+    return readings_table(spark, output).read()
 
 
 def stream_detect_alerts(
@@ -74,8 +118,7 @@ def stream_site_windows(
 ) -> DataFrame:
     """One-minute windows per site and metric that advance every ten seconds."""
     replay = Replay.in_seq_order(table(spark, data_dir, "readings"), instalments)
-    path = replay.through(live_readings.start_site_windows)
-    return live_readings.site_windows_table(spark, path).read()
+    return live_readings.read_site_windows(spark, replay.through(live_readings.start_site_windows))
 
 
 def stream_heat_with_vibration(
@@ -104,25 +147,39 @@ def stream_alert_feed(
     return live_alerts.device_feeds_table(spark, path).read()
 
 
-def live_dropout_watch(spark: SparkSession, data_dir: str, sweep_millis: int = 500) -> DataFrame:
-    """Each series' first wall-clock DROPOUT alert after the feed delivers its readings and dies."""
-    work = work_folder(spark, "watch")
+def stream_alert_retention(
+    spark: SparkSession, data_dir: str, instalments: int = 3, capacity: int = DEFAULT_CAPACITY
+) -> DataFrame:
+    """The live store of the fleet's newest alerts, with the count of all ever fired."""
+    replay = Replay.in_any_order(table(spark, data_dir, "alert_log"), instalments)
+    return LiveAlerts(spark, replay.through(live_alerts.start_retention, capacity=capacity)).read()
+
+
+def live_dropout_watch(
+    spark: SparkSession, data_dir: str, sweeps: int = 2, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Every wall-clock DROPOUT alert raised after the feed delivers its readings and dies.
+
+    A watch never ends by itself, so this one is stopped once it has made ``sweeps`` sweeps.
+    """
+    work, period = work_folder(spark, "watch"), settings.dropout_sweep_millis
     table(spark, data_dir, "readings").write.parquet(f"{work}/landed")
-    feed = Feed(f"{work}/landed", every=f"{sweep_millis} milliseconds")
-    settings = DetectorSettings(dropout_sweep_millis=sweep_millis)
-    store = f"{work}/store"
+    feed, store = Feed(f"{work}/landed", every=f"{period} milliseconds"), f"{work}/store"
     watch = silence.start_wall_clock_watch(spark, feed, store, f"{work}/checkpoint", settings)
     try:
-        _await_batch_after(watch, timedelta(milliseconds=sweep_millis))
+        _await_sweeps(watch, sweeps, period)
     finally:
         watch.stop()
-    first = F.min_by(F.struct(*ALERT_COLUMNS), "ts").alias("first")
-    return silence.read_dropouts(spark, store).groupBy(*SERIES).agg(first).select("first.*")
+    return silence.read_dropouts(spark, store)
+
+
+def _service_of(replay: Replay, clock: service.Clock | None = None) -> partial:
+    return partial(service.start_service, quarantine=replay.work / "quarantine", clock=clock)
 
 
-def _await_batch_after(query: StreamingQuery, delay: timedelta) -> None:
-    """Wait for a micro-batch that started more than ``delay`` after the first to complete."""
-    while not query.awaitTermination(0.1):
-        starts = [datetime.fromisoformat(batch.timestamp) for batch in query.recentProgress]
-        if starts and starts[-1] - starts[0] > delay:
-            return
+def _await_sweeps(query: StreamingQuery, sweeps: int, period_millis: int) -> None:
+    """Wait until micro-batches of so many periods after that of the first have completed."""
+    periods = set()
+    while len(periods) <= sweeps and not query.awaitTermination(0.1):
+        starts = (datetime.fromisoformat(batch.timestamp) for batch in query.recentProgress)
+        periods |= {round(start.timestamp() * SECOND) // period_millis for start in starts}

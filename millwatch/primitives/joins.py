@@ -11,6 +11,21 @@ from millwatch.workspace import materialize
 
 # Keys are broadcast as 64-bit hashes, so this many take a few dozen megabytes at most.
 _MAX_BROADCAST_KEYS = 1_000_000
+_MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_FIELD = 16
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table of flat columns is, by measuring it, small enough to broadcast."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, computed once, and marked for broadcasting if it `is_small`."""
+    stored = materialize(table)
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

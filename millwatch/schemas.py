@@ -23,6 +23,10 @@ READINGS = (
     "arrival_ts BIGINT"
 )
 
+REJECTS = (
+    "seq BIGINT, topic STRING, arrival_ts BIGINT, payload_bytes INT, reason STRING, payload BINARY"
+)
+
 ALERTS = (
     "alert_id STRING, device_id STRING, site STRING, metric STRING, pattern STRING, "
     "severity STRING, trigger_value DOUBLE, threshold DOUBLE, consecutive_count INT, "
@@ -30,11 +34,14 @@ ALERTS = (
 )
 
 DEVICE_STATS = (
-    "device_id STRING, site STRING, metric STRING, count INT, mean DOUBLE, min DOUBLE, "
+    "device_id STRING, site STRING, metric STRING, count BIGINT, mean DOUBLE, min DOUBLE, "
     "max DOUBLE, std_dev DOUBLE, window_millis BIGINT, last_seen_ts BIGINT, stale BOOLEAN"
 )
 
-STATS_SNAPSHOTS = f"snapshot_id BIGINT, polled_ts BIGINT, {DEVICE_STATS}"
+# Statistics as they are served to clients, whose counts have 32 bits.
+SERVED_STATS = DEVICE_STATS.replace("count BIGINT", "count INT")
+
+STATS_SNAPSHOTS = f"snapshot_id BIGINT, polled_ts BIGINT, {SERVED_STATS}"
 
 STATS_REQUESTS = "request_id BIGINT, request_ts BIGINT, device_id STRING, metric STRING"
 

@@ -4,6 +4,8 @@ Each write is a numbered *commit*: it goes to a hidden folder, which is renamed
 once complete. Readers never see half a write, and repeating a number is a no-op, so a job that
 numbers its commits by micro-batch or by progress is exactly-once. Like streaming checkpoints, this
 needs an atomic rename and one writer per table.
+
+A run deletes the superseded commits that it wrote itself. Those of earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwatch.primitives.joins import broadcast_if_small
 from millwatch.sources.folders import Folder
 from millwatch.sources.tables import empty_table
 
@@ -36,8 +39,7 @@ class _Commits:
 
     def commits(self) -> list[int]:
         """The numbers of the commits, ascending."""
-        entries = (name.partition("=") for name in self._folder.names())
-        return sorted(int(number) for kind, _, number in entries if kind == COMMIT)
+        return sorted(map(int, self._folder.values_of(COMMIT)))
 
     def last_commit(self) -> int | None:
         """The highest number committed, or None for an empty table."""
@@ -49,18 +51,26 @@ class _Commits:
 
     def note(self) -> dict:
         """What the writer noted with the last commit."""
-        name = f"{COMMIT}={self.last_commit()}/{_NOTE}"
+        return self.note_of(self.last_commit())
+
+    def note_of(self, number: int | None) -> dict:
+        """What the writer noted with that commit; nothing if there is none."""
+        name = f"{COMMIT}={number}/{_NOTE}"
         return json.loads(self._folder.read_text(name)) if self._folder.has(name) else {}
 
-    def _commit(self, rows: DataFrame, number: int, note: dict | None) -> bool:
+    def discard(self, numbers: Sequence[int]) -> None:
+        """Free the storage of those of these superseded commits that this run wrote."""
+        for number in numbers:
+            self._folder.discard(f"{COMMIT}={number}")
+
+    def _commit(self, rows: DataFrame, number: int, note: dict | None) -> None:
         if self._folder.has(f"{COMMIT}={number}"):
-            return False
+            return
         staged = f"_staged-{uuid.uuid4().hex}"
         rows.write.parquet(self._folder / staged, partitionBy=self._partition_by)
         if note:
             self._folder.write_text(f"{staged}/{_NOTE}", json.dumps(note))
-        self._folder.rename(staged, f"{COMMIT}={number}")
-        return True
+        self._folder.publish(staged, f"{COMMIT}={number}")
 
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given commits, with a ``commit`` column."""
@@ -87,22 +97,15 @@ class AppendTable(_Commits):
 class SnapshotTable(_Commits):
     """A table that each commit replaces whole.
 
-    Snapshots that this object wrote itself are deleted once a few newer ones exist, which gives
-    running readers time to finish. Those of other runs are never touched.
+    A snapshot is discarded only once a few newer ones exist, which gives readers time to finish.
     """
 
     _KEPT = 3
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, schema)
-        self._written: list[int] = []
-
     def replace(self, rows: DataFrame, number: int, note: dict | None = None) -> None:
         """Make ``rows`` the table, unless that number is already committed."""
-        if self._commit(rows, number, note):
-            self._written.append(number)
-        if len(self._written) > self._KEPT:
-            self._folder.remove(f"{COMMIT}={self._written.pop(0)}")
+        self._commit(rows, number, note)
+        self.discard(self.commits()[: -self._KEPT])
 
     def read(self) -> DataFrame:
         """The latest snapshot."""
@@ -113,16 +116,24 @@ class UpsertTable:
     """A keyed table in which a commit replaces all rows of the keys that it holds.
 
     A commit writes only its own rows, and readers take each key from the newest commit that has
-    it. Every so often a commit writes the whole table instead, which keeps reading cheap.
+    it. Every so often a commit writes the whole table instead, which keeps reading cheap. A key is
+    deleted by a row for which the SQL condition ``is_live`` is false.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_changes: int = 20,
+        is_live: str = "true",
     ) -> None:
         self._base = SnapshotTable(spark, f"{path}/base", schema)
         self._changes = AppendTable(spark, f"{path}/changes", schema)
         self._key = list(key)
         self._max_changes = max_changes
+        self._is_live = is_live
 
     def last_commit(self) -> int | None:
         """The highest number committed, or None for an empty table."""
@@ -151,6 +162,8 @@ class UpsertTable:
             newest = rows.withColumn(COMMIT, F.lit(number))
             versions = self._versions(base, changes).unionByName(newest)
             self._base.replace(self._newest(versions), number, note)
+            # Readers may still be using the changes just merged, but no older ones.
+            self._changes.discard([older for older in self._changes.commits() if older < base[0]])
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the key reach the files."""
@@ -158,10 +171,16 @@ class UpsertTable:
         versions = self._versions(base, changes)
         return self._newest(versions) if changes else versions.drop(COMMIT)
 
-    def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``rows``."""
-        keys = rows.select(*self._key).distinct()
-        return self._newest(self._versions(*self._live_commits()).join(keys, self._key, "semi"))
+    def read_keys(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The current rows whose key, or its columns ``by``, occur in ``rows``.
+
+        Unless those keys are many, no other row is shuffled.
+        """
+        base, changes = self._live_commits()
+        if not base:
+            return self.read()
+        keys = broadcast_if_small(rows.select(*(by or self._key)).distinct())
+        return self._newest(self._versions(base, changes).join(keys, keys.columns, "semi"))
 
     def _live_commits(self) -> tuple[list[int], list[int]]:
         base = self._base.commits()[-1:]
@@ -172,4 +191,5 @@ class UpsertTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(COMMIT)))
-        return versions.withColumn(COMMIT, age).where(F.col(COMMIT) == 1).drop(COMMIT)
+        newest = versions.withColumn(COMMIT, age).where(F.col(COMMIT) == 1)
+        return newest.drop(COMMIT).where(self._is_live)

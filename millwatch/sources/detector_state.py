@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millwatch.operators import incremental
 from millwatch.operators.incremental import SERIES_STATE, TICKS, Step
+from millwatch.primitives.joins import is_small
 from millwatch.schemas import SERIES
-from millwatch.sources.committed import COMMIT, SnapshotTable, UpsertTable
+from millwatch.settings import DetectorSettings
+from millwatch.sources.committed import COMMIT, AppendTable, UpsertTable
+from millwatch.workspace import materialize
 
 
 class DetectorState:
-    """Both state tables under one folder.
+    """Both state tables under one folder. A step shuffles and writes only its own series.
 
-    The series table is written last, and its commit decides whether a step has happened.
+    A step appends just its new ticks. After ``max_changes`` of them, one commit takes over those
+    that are still in a window. The series table is written last: its commit decides whether a step
+    has happened, and notes which commits of ticks count.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._series = UpsertTable(spark, f"{path}/series", SERIES_STATE, SERIES)
-        self._ticks = SnapshotTable(spark, f"{path}/ticks", TICKS)
+    def __init__(
+        self, spark: SparkSession, path: str, settings: DetectorSettings, max_changes: int = 20
+    ) -> None:
+        self._series = UpsertTable(spark, f"{path}/series", SERIES_STATE, SERIES, max_changes)
+        self._ticks = AppendTable(spark, f"{path}/ticks", TICKS)
+        self._settings, self._max_changes = settings, max_changes
 
     def mark(self) -> int | None:
         """The number of the last step saved, or None before the first."""
@@ -35,12 +45,25 @@ class DetectorState:
         """One row per series ever seen."""
         return self._series.read()
 
-    def ticks(self) -> DataFrame:
-        """The open windows as the last saved step left them."""
-        mark = self.mark()
-        return self._ticks.read_commits([] if mark is None else [mark]).drop(COMMIT)
+    def advance(self, readings: DataFrame) -> Step:
+        """The step that clean ``readings`` make from this state."""
+        series, ticks = self._series.read_keys(readings), self._saved_ticks()
+        if self.mark() is not None:
+            series = materialize(series)
+            side = F.broadcast(series) if is_small(series) else series
+            ticks = incremental.open_ticks(ticks, side, self._settings.window_millis)
+        return incremental.advance(readings, series, ticks, self._settings)
 
     def save(self, step: Step, number: int, note: dict | None = None) -> None:
         """Make ``step`` the state, under a number above the mark."""
-        self._ticks.replace(step.ticks, number)
-        self._series.upsert(step.series, number, note)
+        ticks, kept, replaced = step.ticks, self.note().get("ticks", []), []
+        if len(kept) >= self._max_changes:
+            window_millis = self._settings.window_millis
+            still_open = incremental.open_ticks(self._saved_ticks(), self.series(), window_millis)
+            ticks, kept, replaced = ticks.unionByName(still_open), [], kept
+        self._ticks.append(ticks, number)
+        self._series.upsert(step.series, number, {**(note or {}), "ticks": [*kept, number]})
+        self._ticks.discard(replaced)
+
+    def _saved_ticks(self) -> DataFrame:
+        return self._ticks.read_commits(self.note().get("ticks", [])).drop(COMMIT)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# The folders that this run has written and published. Nothing else is ever deleted.
+_published: set[str] = set()
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop file systems. Names are relative to it."""
@@ -29,14 +34,35 @@ class Folder:
         entries = self._files.listStatus(self._at("")) if self.has("") else []
         return [entry.getPath().getName() for entry in entries]
 
+    def values_of(self, key: str) -> list[str]:
+        """The values of the entries that are named ``key=value``."""
+        entries = (name.partition("=") for name in self.names())
+        return [value for kind, _, value in entries if kind == key]
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, in one step where the file system can; the new name must be free."""
         if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {self / name} to {self / new_name}")
 
-    def remove(self, name: str) -> None:
-        """Delete an entry with all it holds."""
-        self._files.delete(self._at(name), True)
+    def publish(self, staged: str, name: str) -> None:
+        """Give its final name to a folder that this run has just written."""
+        self.rename(staged, name)
+        _published.add(self / name)
+
+    def discard(self, name: str) -> None:
+        """Delete a folder that this run published, or one directly in it. Any other one stays."""
+        path = self / name
+        if path in _published or path.rpartition("/")[0] in _published:
+            self._files.delete(self._at(name), True)
+            _published.discard(path)
+
+    def remember(self, name: str, text: str) -> str:
+        """The content of a small file, which is ``text`` if the file did not exist."""
+        if not self.has(name):
+            staged = f"_staged-{uuid.uuid4().hex}"
+            self.write_text(staged, text)
+            self.rename(staged, name)
+        return self.read_text(name)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

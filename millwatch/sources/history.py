@@ -1,25 +1,20 @@
-"""The durable alert history."""
+"""The durable tables: alert history, readings and quarantine."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.functions.times import utc_date
-from millwatch.schemas import ALERTS, column_names
-from millwatch.sources.committed import AppendTable
-from millwatch.sources.folders import Folder
+from millwatch.schemas import ALERTS, READINGS, REJECTS
+from millwatch.sources.dated import DatedTable
 
 
-class AlertHistory:
-    """An append-only table of alerts, laid out by UTC date.
+class AlertHistory(DatedTable):
+    """The alerts of all jobs, by ``alert_date``.
 
     Within a write, each device's alerts lie together, newest first, so Parquet's statistics let a
     read by device skip most files. Nothing is de-duplicated: different alerts can share an id.
-
-    Jobs that share a history each name themselves as a ``writer`` and number their own commits.
     """
 
     NAME = "parquet"
@@ -27,30 +22,7 @@ class AlertHistory:
     def __init__(
         self, spark: SparkSession, path: str, writer: str = "batch", schema: str = ALERTS
     ) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = schema
-        self._own = f"writer={writer}"
-
-    def last_commit(self) -> int | None:
-        """The number of this writer's latest write, or None if there has been none."""
-        return self._part(self._own).last_commit()
-
-    def append(self, alerts: DataFrame, number: int | None = None) -> None:
-        """Add ``alerts`` all at once. A write under a ``number`` already taken is skipped."""
-        alert_date = utc_date(F.col("ts")).alias("alert_date")
-        layout = ["alert_date", "device_id", F.desc("ts")]
-        dated = alerts.select(*column_names(self._schema), alert_date)
-        # Ranges rather than hashes, so that a noisy device spreads over several files; the task
-        # that rows come from parts even those of one instant.
-        arranged = (
-            dated.withColumn("origin", F.spark_partition_id())
-            .repartitionByRange(*layout, "origin")
-            .drop("origin")
-            .sortWithinPartitions(*layout)
-        )
-        table = self._part(self._own)
-        table.append(arranged, table.next_commit() if number is None else number)
+        super().__init__(spark, path, schema, "ts", "alert_date", writer)
 
     def add_missing(self, alerts: DataFrame) -> None:
         """Append those of ``alerts`` that are not stored yet, comparing whole rows and counts.
@@ -62,12 +34,35 @@ class AlertHistory:
         same_days = stored_day.isNull() | stored_day.between(F.lit(first), F.lit(last))
         self.append(alerts.exceptAll(self.read().where(same_days).select(*alerts.columns)))
 
-    def read(self) -> DataFrame:
-        """The alerts of all writers, with their ``alert_date``."""
-        writers = {name for name in self._folder.names() if name.startswith("writer=")}
-        parts = (self._part(name).read() for name in sorted(writers | {self._own}))
-        return reduce(DataFrame.unionByName, parts)
+    def compact(self, expire_before: int | None = None) -> None:
+        """Merge the small appends, and let go of the alerts from before ``expire_before``."""
+        if expire_before is None:
+            self.merge()
+        else:
+            has_expired = F.col("ts") < expire_before
+            self.merge(lambda alerts: alerts.where(~has_expired), revisit=has_expired)
+
+    def alerts_fired(self) -> int:
+        """The number of alerts ever appended, expired ones included."""
+        return self.rows_written().total()
+
+    def _arranged(self, rows: DataFrame, is_merged: bool) -> DataFrame:
+        layout = ["alert_date", "device_id", F.desc("ts")]
+        # Ranges rather than hashes, so that a noisy device spreads over several files; the task
+        # that rows come from parts even those of one instant.
+        return (
+            rows.withColumn("origin", F.spark_partition_id())
+            .repartitionByRange(*layout, "origin")
+            .drop("origin")
+            .sortWithinPartitions(*layout)
+        )
+
+
+def readings_table(spark: SparkSession, path: str, writer: str = "batch") -> DatedTable:
+    """Clean readings, by ``arrival_date``."""
+    return DatedTable(spark, path, READINGS, "arrival_ts", "arrival_date", writer)
+
 
-    def _part(self, name: str) -> AppendTable:
-        schema = f"{self._schema}, alert_date DATE"
-        return AppendTable(self._spark, self._folder / name, schema, ["alert_date"])
+def quarantine_table(spark: SparkSession, path: str, writer: str = "batch") -> DatedTable:
+    """Rejected messages with their reason and payload, by ``arrival_date``."""
+    return DatedTable(spark, path, REJECTS, "arrival_ts", "arrival_date", writer)

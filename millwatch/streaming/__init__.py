@@ -2,5 +2,6 @@
 
 Every job returns its started query, can be stopped at any point and resumes from its checkpoint
 without losing or doubling a row. None drops a reading because the device's timestamp is old.
-An output belongs to one checkpoint, whose micro-batch numbers name its commits.
+A new checkpoint may append to an existing history, readings table or quarantine; any other table
+belongs to the checkpoint that first wrote it.
 """

@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.topics import check_filter
-from millwatch.operators import cleaning, decoding, incremental
-from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
-from millwatch.schemas import ALERTS, DROPOUT, MESSAGES, READINGS, SERIES, column_names
+from millwatch.operators import cleaning, incremental
+from millwatch.schemas import ALERTS, DROPOUT, READINGS, SERIES, column_names
 from millwatch.settings import DEFAULTS, DetectorSettings
 from millwatch.sources.committed import SnapshotTable
 from millwatch.sources.detector_state import DetectorState
 from millwatch.sources.history import AlertHistory
-from millwatch.streaming.feed import Feed, computed_once
-from millwatch.streaming.ingest import quarantine_table
+from millwatch.streaming.checkpoints import claim, writer_name
+from millwatch.streaming.feed import Feed
 
 READING_ALERTS = f"{ALERTS}, seq BIGINT"
 COUNTERS = (
@@ -36,7 +34,7 @@ class LiveDetector:
     """The detector between micro-batches. Use it from any `foreachBatch`, whatever the source."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, settings: DetectorSettings) -> None:
-        self.state = DetectorState(spark, f"{checkpoint}/detector")
+        self.state = DetectorState(spark, f"{checkpoint}/detector", settings)
         self._settings = settings
 
     def step(
@@ -45,16 +43,18 @@ class LiveDetector:
         number: int,
         publish: Callable[[DataFrame, int], None],
         sweep_through: int | None = None,
+        note: dict | None = None,
     ) -> None:
         """Evaluate the clean ``readings`` of one micro-batch, and any sweeps that have fallen due.
 
         ``publish`` gets the alerts and the batch's number before the state moves on. After a
-        failure it may get both again, so it must ignore a number that it already has.
+        failure it may get both again, so it must ignore a number that it already has. ``note`` is
+        saved with the state.
         """
         if self.state.has_reached(number):
             return
         series, swept = self.state.series(), self.state.note().get("swept_through")
-        step = incremental.advance(readings, series, self.state.ticks(), self._settings)
+        step = self.state.advance(readings)
         alerts = step.alerts
         if sweep_through is not None and (swept is None or sweep_through > swept):
             silent = incremental.sweep_between(
@@ -62,32 +62,7 @@ class LiveDetector:
             )
             alerts, swept = alerts.unionByName(silent, allowMissingColumns=True), sweep_through
         publish(alerts, number)
-        self.state.save(step, number, {"swept_through": swept})
-
-
-def start_service(
-    spark: SparkSession,
-    feed: Feed,
-    store: str,
-    quarantine: str,
-    checkpoint: str,
-    topic_filter: str = DEFAULT_TOPIC_FILTER,
-    settings: DetectorSettings = DEFAULTS,
-) -> StreamingQuery:
-    """The whole service: broker messages in, all four patterns evaluated, only alerts stored.
-
-    Time is the feed's own, so a replay raises the same alerts; rejected messages move it on too.
-    """
-    check_filter(topic_filter)
-    detector = LiveDetector(spark, checkpoint, settings)
-    history, rejects = AlertHistory(spark, store, "service"), quarantine_table(spark, quarantine)
-
-    def handle(decoded: DataFrame, number: int) -> None:
-        rejects.append(decoding.rejected(decoded), number)
-        detector.step(decoding.accepted(decoded), number, history.append, _feed_time(feed, decoded))
-
-    decoded = decoding.decode(feed.read(spark, MESSAGES), topic_filter)
-    return feed.for_each_batch(decoded, checkpoint, computed_once(handle))
+        self.state.save(step, number, {**(note or {}), "swept_through": swept})
 
 
 def start_pattern_detection(
@@ -99,7 +74,7 @@ def start_pattern_detection(
 ) -> StreamingQuery:
     """Store the OVERHEAT, FLATLINE and SPIKE alerts of a readings feed, each with its seq."""
     detector = LiveDetector(spark, checkpoint, settings)
-    history = AlertHistory(spark, store, "patterns", READING_ALERTS)
+    history = AlertHistory(spark, store, writer_name(spark, checkpoint, "patterns"), READING_ALERTS)
 
     def handle(readings: DataFrame, number: int) -> None:
         detector.step(readings, number, history.append)
@@ -116,7 +91,7 @@ def start_counters(
 ) -> StreamingQuery:
     """Publish running totals of readings, series and alerts after every micro-batch."""
     detector = LiveDetector(spark, checkpoint, settings)
-    totals = SnapshotTable(spark, table, COUNTERS)
+    totals = SnapshotTable(spark, claim(spark, table, checkpoint), COUNTERS)
     counters = {**incremental.ALERT_COUNTERS, DROPOUT: "dropouts"}
 
     def handle(raw: DataFrame, number: int) -> None:

@@ -3,28 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.times import utc_date
 from millwatch.functions.topics import check_filter
 from millwatch.operators import decoding
 from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
-from millwatch.schemas import MESSAGES, READINGS
-from millwatch.sources.committed import AppendTable
+from millwatch.schemas import MESSAGES
+from millwatch.sources.history import quarantine_table, readings_table
+from millwatch.streaming.checkpoints import writer_name
 from millwatch.streaming.feed import Feed, computed_once
 
 
-def readings_table(spark: SparkSession, path: str) -> AppendTable:
-    """Clean readings, laid out by the UTC date of their arrival."""
-    return AppendTable(spark, path, f"{READINGS}, arrival_date DATE", ["arrival_date"])
-
-
-def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
-    """Rejected messages with their reason and payload."""
-    return AppendTable(spark, path, decoding.REJECTS)
-
-
 def start_ingest(
     spark: SparkSession,
     feed: Feed,
@@ -35,11 +24,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Put every message exactly once into either the readings table or the quarantine."""
     check_filter(topic_filter)
-    readings, rejects = readings_table(spark, output), quarantine_table(spark, quarantine)
+    writer = writer_name(spark, checkpoint, "ingest")
+    readings = readings_table(spark, output, writer)
+    rejects = quarantine_table(spark, quarantine, writer)
 
     def handle(decoded: DataFrame, number: int) -> None:
-        arrival_date = utc_date(F.col("arrival_ts"))
-        readings.append(decoding.accepted(decoded).withColumn("arrival_date", arrival_date), number)
+        readings.append(decoding.accepted(decoded), number)
         rejects.append(decoding.rejected(decoded), number)
 
     decoded = decoding.decode(feed.read(spark, MESSAGES), topic_filter)

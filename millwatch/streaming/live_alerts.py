@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.operators.alert_feed import DEFAULT_LIMIT, newest
 from millwatch.operators.incidents import INCIDENT_GAP_MILLIS, INCIDENTS, extend_incidents
 from millwatch.schemas import ALERTS
 from millwatch.sources.committed import UpsertTable
+from millwatch.sources.live_store import DEFAULT_CAPACITY, LiveAlerts
+from millwatch.streaming.checkpoints import claim, writer_name
 from millwatch.streaming.feed import Feed
+from millwatch.workspace import materialize
+
+_INCIDENT = ["device_id", "start_ts"]
 
 
 def incidents_table(spark: SparkSession, path: str) -> UpsertTable:
-    """What `start_incidents` publishes. It is keyed by device, so merged incidents vanish."""
-    return UpsertTable(spark, path, INCIDENTS, ["device_id"])
+    """What `start_incidents` publishes. An incident that another absorbs is left with no alerts."""
+    return UpsertTable(spark, path, INCIDENTS, _INCIDENT, is_live="alerts > 0")
 
 
 def start_incidents(
@@ -24,11 +32,21 @@ def start_incidents(
     checkpoint: str,
     gap_millis: int = INCIDENT_GAP_MILLIS,
 ) -> StreamingQuery:
-    """Open, extend and merge each device's incidents. The table itself is the only state."""
-    published = incidents_table(spark, table)
+    """Open, extend and merge each device's incidents. The table itself is the only state.
+
+    A micro-batch writes only the incidents that it changes.
+    """
+    published = incidents_table(spark, claim(spark, table, checkpoint))
 
     def handle(alerts: DataFrame, number: int) -> None:
-        published.upsert(extend_incidents(published.read_keys(alerts), alerts, gap_millis), number)
+        spans = alerts.groupBy("device_id").agg(F.expr("min(ts) first"), F.expr("max(ts) last"))
+        distance = F.greatest(F.try_subtract("start_ts", "last"), F.try_subtract("first", "end_ts"))
+        known = published.read_keys(alerts, by=["device_id"])
+        near = known.join(spans, "device_id").where(distance <= gap_millis).select(known.columns)
+        near = materialize(near)
+        extended = materialize(extend_incidents(near, alerts, gap_millis))
+        absorbed = near.join(extended, _INCIDENT, "anti").withColumn("alerts", F.lit(0))
+        published.upsert(extended.exceptAll(near).unionByName(absorbed), number)
 
     return feed.for_each_batch(feed.read(spark, ALERTS), checkpoint, handle)
 
@@ -42,10 +60,19 @@ def start_device_feeds(
     spark: SparkSession, feed: Feed, table: str, checkpoint: str, count: int = DEFAULT_LIMIT
 ) -> StreamingQuery:
     """Keep each device's newest ``count`` alerts. The table itself is the only state."""
-    published = device_feeds_table(spark, table)
+    published = device_feeds_table(spark, claim(spark, table, checkpoint))
 
     def handle(alerts: DataFrame, number: int) -> None:
         contenders = alerts.unionByName(published.read_keys(alerts).drop("position"))
         published.upsert(newest(contenders, count, per=["device_id"]), number)
 
     return feed.for_each_batch(feed.read(spark, ALERTS), checkpoint, handle)
+
+
+def start_retention(
+    spark: SparkSession, feed: Feed, store: str, checkpoint: str, capacity: int = DEFAULT_CAPACITY
+) -> StreamingQuery:
+    """Keep the fleet's newest ``capacity`` alerts, together with the count of all ever fired."""
+    live = LiveAlerts(spark, store, capacity)
+    handle = partial(live.add, writer=writer_name(spark, checkpoint, "retention"))
+    return feed.for_each_batch(feed.read(spark, ALERTS), checkpoint, handle)

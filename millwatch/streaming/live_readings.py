@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,19 +12,18 @@ from millwatch.functions.times import MINUTE, SECOND, floor_to
 from millwatch.operators import cleaning, devices, incremental
 from millwatch.schemas import DEVICE_STATS, READINGS, SERIES, TEMPERATURE, VIBRATION, column_names
 from millwatch.settings import DEFAULTS, DetectorSettings
-from millwatch.sources.committed import AppendTable, SnapshotTable, UpsertTable
+from millwatch.sources.committed import AppendTable, UpsertTable
+from millwatch.sources.dated import DatedTable
+from millwatch.streaming.checkpoints import claim
 from millwatch.streaming.feed import Feed, computed_once
 
-SITE_WINDOWS = (
-    "site STRING, metric STRING, window_start BIGINT, count BIGINT, mean DOUBLE, min DOUBLE, "
-    "max DOUBLE"
-)
 CONFIRMATIONS = (
     "heat_seq BIGINT, vibration_seq BIGINT, device_id STRING, heat_ts BIGINT, vibration_ts BIGINT, "
     "temperature_c DOUBLE, vibration_mm_s DOUBLE"
 )
 
 _SITE_WINDOW = ("site", "metric", "window_start")
+_BATCHES_PER_MERGE = 100
 
 
 def start_device_stats(
@@ -35,18 +34,16 @@ def start_device_stats(
     settings: DetectorSettings = DEFAULTS,
 ) -> StreamingQuery:
     """Upsert the window statistics of each series that a micro-batch hears from."""
-    windows = SnapshotTable(spark, f"{checkpoint}/windows", incremental.WINDOW_STATE)
-    published = UpsertTable(spark, table, DEVICE_STATS, SERIES)
+    windows = UpsertTable(spark, f"{checkpoint}/windows", incremental.WINDOW_STATE, SERIES)
+    published = UpsertTable(spark, claim(spark, table, checkpoint), DEVICE_STATS, SERIES)
 
     def handle(raw: DataFrame, number: int) -> None:
         before = F.lit(published.note().get("now"))
         now = raw.agg(F.greatest(F.max("arrival_ts"), before)).first()[0]
         readings = cleaning.normalize(raw)
-        advanced = incremental.advance_windows(readings, windows.read(), settings.window_millis)
-        windows.replace(advanced, number)
-        changed = devices.pool_windows(windows.read()).join(
-            readings.select(*SERIES).distinct(), list(SERIES)
-        )
+        saved = windows.read_keys(readings)
+        windows.upsert(incremental.advance_windows(readings, saved, settings.window_millis), number)
+        changed = devices.pool_windows(windows.read_keys(readings))
         published.upsert(devices.as_stats(changed, now, settings), number, {"now": now})
 
     return feed.for_each_batch(feed.read(spark, READINGS), checkpoint, handle)
@@ -61,9 +58,10 @@ def read_device_stats(
     return published.read().withColumn("stale", devices.is_stale(now, settings))
 
 
-def site_windows_table(spark: SparkSession, path: str) -> UpsertTable:
-    """What `start_site_windows` publishes."""
-    return UpsertTable(spark, path, SITE_WINDOWS, _SITE_WINDOW)
+def read_site_windows(spark: SparkSession, table: str) -> DataFrame:
+    """The count, mean, min and max of every window that `start_site_windows` has published."""
+    windows = _pool_site_windows(_site_window_parts(spark, table).read())
+    return windows.select(*_SITE_WINDOW, "part.count", "part.mean", "part.min", "part.max")
 
 
 def start_site_windows(
@@ -77,20 +75,25 @@ def start_site_windows(
     """Publish sliding windows per site and metric, and correct them when late readings come.
 
     There is no watermark, since one device whose clock runs ahead would close everyone's windows.
-    The state is one small row per site, metric and slide.
+    Nor is there any state: a micro-batch appends its share of each window, and the shares of the
+    dates that changed are merged now and then.
     """
     if slide_millis <= 0 or length_millis <= 0 or length_millis % slide_millis:
         raise ValueError("the window length must be a positive multiple of the slide")
-    published = site_windows_table(spark, table)
-    summary = moments.summarize("value")
-    windows = (
-        cleaning.normalize(feed.read(spark, READINGS))
-        .withColumn("lag", F.explode(F.lit(list(range(0, length_millis, slide_millis)))))
-        .withColumn("window_start", floor_to(F.col("ts"), slide_millis) - F.col("lag"))
-        .groupBy(*_SITE_WINDOW)
-        .agg(*(summary[name].alias(name) for name in ("count", "mean", "min", "max")))
-    )
-    return feed.for_each_batch(windows, checkpoint, computed_once(published.upsert), mode="update")
+    parts = _site_window_parts(spark, claim(spark, table, checkpoint))
+
+    def handle(readings: DataFrame, number: int) -> None:
+        shares = (
+            readings.groupBy("site", "metric", floor_to(F.col("ts"), slide_millis).alias("slide"))
+            .agg(moments.summarize("value").alias("part"))
+            .withColumn("lag", F.explode(F.lit(list(range(0, length_millis, slide_millis)))))
+            .withColumn("window_start", F.col("slide") - F.col("lag"))
+        )
+        parts.append(_pool_site_windows(shares), number)
+        if (number + 1) % _BATCHES_PER_MERGE == 0:
+            parts.merge(_pool_site_windows)
+
+    return feed.for_each_batch(cleaning.normalize(feed.read(spark, READINGS)), checkpoint, handle)
 
 
 def confirmations_table(spark: SparkSession, path: str) -> AppendTable:
@@ -106,28 +109,31 @@ def start_confirmations(
     heat_above: float = DEFAULTS.overheat_threshold,
     vibration_above: float = 7.0,
     within_millis: int = 2 * SECOND,
-    salts: int = 4,
+    salts: int = 2,
 ) -> StreamingQuery:
     """Pair each high temperature with each strong vibration of the same machine near it in time.
 
     The stream-stream join is keyed by machine, cell of time and one of ``salts`` shares, so a hot
     machine spreads over many tasks and a reading meets only its neighbours. Either side may come
-    arbitrarily late, so the state keeps all readings above the limits, and no others.
+    arbitrarily late, so the state keeps all readings above the limits, and no others. Use a session
+    that keeps state in RocksDB, as `millwatch.session.build_session` does.
     """
     readings = cleaning.normalize(feed.read(spark, READINGS))
 
+    def cell_of(ts: Column) -> Column:
+        return floor_div(ts, max(2 * within_millis, 1))
+
     def above(metric: str, limit: float, side: str) -> DataFrame:
         high = readings.where((F.col("metric") == metric) & (F.col("value") > limit))
-        cell = floor_div(F.col("ts"), max(within_millis, 1))
-        return high.select("device_id", cell, "seq", "ts", "value").toDF(
-            "device_id", "cell", f"{side}_seq", f"{side}_ts", metric
-        )
+        return high.selectExpr("device_id", f"seq {side}_seq", f"ts {side}_ts", f"value {metric}")
 
-    heat = above(TEMPERATURE, heat_above, "heat")
-    heat = heat.withColumn("salt", F.pmod(F.hash("heat_seq"), F.lit(salts)))
+    heat = above(TEMPERATURE, heat_above, "heat").withColumns(
+        {"cell": cell_of(F.col("heat_ts")), "salt": F.pmod(F.hash("heat_seq"), F.lit(salts))}
+    )
+    first_cell = cell_of(F.col("vibration_ts") - within_millis)
     vibration = (
         above(VIBRATION, vibration_above, "vibration")
-        .withColumn("cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)))
+        .withColumn("cell", F.explode(F.array(first_cell, first_cell + 1)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     pairs = (
@@ -135,5 +141,14 @@ def start_confirmations(
         .where(F.abs(F.col("heat_ts") - F.col("vibration_ts")) <= within_millis)
         .select(*column_names(CONFIRMATIONS))
     )
-    published = confirmations_table(spark, table)
+    published = confirmations_table(spark, claim(spark, table, checkpoint))
     return feed.for_each_batch(pairs, checkpoint, computed_once(published.append))
+
+
+def _site_window_parts(spark: SparkSession, path: str) -> DatedTable:
+    schema = f"site STRING, metric STRING, window_start BIGINT, part {moments.TYPE}"
+    return DatedTable(spark, path, schema, "window_start", "window_date", "trends")
+
+
+def _pool_site_windows(shares: DataFrame) -> DataFrame:
+    return shares.groupBy(*_SITE_WINDOW).agg(moments.pool("part").alias("part"))

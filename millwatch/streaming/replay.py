@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.numbers import floor_div
 from millwatch.jobs.progress import seq_cuts
+from millwatch.primitives import scans
 from millwatch.primitives.planning import over_all_cores
+from millwatch.primitives.slices import in_slices
 from millwatch.sources.folders import Folder
 from millwatch.streaming.feed import Feed
-from millwatch.workspace import work_folder
+from millwatch.workspace import materialize, work_folder
 
-# Places at which a recording is examined for a clean break, per instalment.
-_CELLS_PER_INSTALMENT = 64
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -41,43 +41,60 @@ class Replay:
 
     @classmethod
     def in_arrival_order(cls, recording: DataFrame, instalments: int = 2) -> Replay:
-        """Instalments that ascend in both seq and arrival_ts; fewer, where the two disagree."""
+        """Instalments that ascend in both seq and arrival_ts.
+
+        Every instant is examined for a break. If there are too few, a warning says so.
+        """
         arrival = F.col("arrival_ts")
-        first, last = recording.agg(F.min(arrival), F.max(arrival)).first()
+        bounds = F.min("seq").alias("least"), F.max("seq").alias("greatest")
+        instants = materialize(recording.groupBy(arrival).agg(*bounds))
+        first, last = instants.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return cls(recording, F.lit(0))
-        width = (last - first) // (instalments * _CELLS_PER_INSTALMENT) + 1
-        cells = recording.groupBy(floor_div(arrival, width))
-        bounds = cells.agg(F.max(arrival), F.min("seq"), F.max("seq")).collect()
-        _, ends, least, greatest = zip(*sorted(bounds))
-        least_from = list(accumulate(reversed(least), min))[::-1]
-        breaks = [
-            end
-            for end, before, after in zip(ends, accumulate(greatest, max), least_from[1:])
-            if before < after
-        ]
-        cuts = [breaks[len(breaks) * n // instalments] for n in range(1, instalments) if breaks]
+        breaks = (
+            in_slices(instants, [], ["arrival_ts"])
+            .scan(before=scans.running_max(F.col("greatest")), next=scans.following(F.col("least")))
+            .scan(after=scans.remaining_min(F.col("next")))
+            .rows.where(F.col("before") < F.col("after"))
+        )
+        cuts = []
+        for number in range(1, instalments):
+            distance = F.abs(arrival - (first + (last - first) * number / instalments))
+            nearest = breaks.where(~arrival.isin(cuts)).orderBy(distance, arrival).first()
+            if nearest is None:
+                _log.warning("seq and arrival_ts allow %d of %d instalments", number, instalments)
+                break
+            cuts.append(nearest.arrival_ts)
         return cls(recording, _count_below(arrival, cuts), last)
 
-    def through(self, start: Callable[..., StreamingQuery], **arguments) -> str:
+    @cached_property
+    def work(self) -> Folder:
+        """A new folder for the job's ``landed`` files, its ``output`` and its ``checkpoint``."""
+        spark = self.recording.sparkSession
+        return Folder(spark, work_folder(spark, "replay"))
+
+    def through(self, start: Callable, **arguments) -> str:
         """Land the instalments one by one, running a job on each and stopping it in between.
 
         ``start`` is one of this package's jobs, and ``arguments`` are any that it needs beyond its
-        feed, output and checkpoint. Returns the output's path, in a new work folder.
+        feed, output and checkpoint. Returns the output's path.
         """
-        spark = self.recording.sparkSession
-        work = Folder(spark, work_folder(spark, "replay"))
+        spark, work = self.recording.sparkSession, self.work
         numbered = over_all_cores(self.recording).withColumn("instalment", self.instalment)
         numbered.write.parquet(work / "staged", partitionBy="instalment")
-        staged = (name.partition("=") for name in Folder(spark, work / "staged").names())
-        feed = Feed(work / "landed", ends_at=self.ends_at)
-        Folder(spark, feed.folder).create()
-        for number in sorted(int(number) for kind, _, number in staged if kind == "instalment"):
+        Folder(spark, work / "landed").create()
+        for number in sorted(map(int, Folder(spark, work / "staged").values_of("instalment"))):
             work.rename(f"staged/instalment={number}", f"landed/{number}")
-            query = start(spark, feed, work / "output", checkpoint=work / "checkpoint", **arguments)
-            query.awaitTermination()
+            self.restart(start, **arguments)
         return work / "output"
 
+    def restart(self, start: Callable, **arguments) -> None:
+        """Run the job from its checkpoint until it has taken in what has landed."""
+        spark, work = self.recording.sparkSession, self.work
+        feed = Feed(work / "landed", ends_at=self.ends_at)
+        job = start(spark, feed, work / "output", checkpoint=work / "checkpoint", **arguments)
+        job.awaitTermination()
+
 
 def _count_below(value: Column, cuts: list[int]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))

@@ -16,14 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millwatch.functions.numbers import ceil_div
-from millwatch.functions.times import utc_date
 from millwatch.operators import cleaning
 from millwatch.operators.dropouts import sweep_alerts
-from millwatch.schemas import ALERT_COLUMNS, ALERTS, READINGS, SERIES, column_names
+from millwatch.schemas import ALERT_COLUMNS, DROPOUT, READINGS, SERIES, column_names
 from millwatch.settings import DEFAULTS, LONG_MAX, DetectorSettings
-from millwatch.sources.folders import Folder
-from millwatch.sources.tables import empty_table
-from millwatch.streaming.feed import Feed
+from millwatch.sources.history import AlertHistory
+from millwatch.streaming.checkpoints import writer_name
+from millwatch.streaming.feed import Feed, computed_once
 
 _WATCH = "seq BIGINT, site STRING, ts BIGINT, next_sweep BIGINT"
 _SILENCES = "device_id STRING, metric STRING, site STRING, first_sweep BIGINT, last_sweep BIGINT"
@@ -133,10 +132,9 @@ def start_wall_clock_watch(
 
 
 def read_dropouts(spark: SparkSession, store: str) -> DataFrame:
-    """The alerts that either job has committed."""
-    if not Folder(spark, store).names():
-        return empty_table(spark, ALERTS)
-    return spark.read.schema(ALERTS).parquet(store).select(*ALERT_COLUMNS)
+    """The DROPOUT alerts in a history."""
+    alerts = AlertHistory(spark, store).read()
+    return alerts.where(F.col("pattern") == DROPOUT).select(*ALERT_COLUMNS)
 
 
 def _heard(spark: SparkSession, feed: Feed, sweep_millis: int) -> DataFrame:
@@ -173,6 +171,11 @@ def _as_frame(series: tuple, silences: list[tuple]) -> Iterator[pd.DataFrame]:
 
 
 def _store(alerts: DataFrame, feed: Feed, store: str, checkpoint: str) -> StreamingQuery:
-    dated = alerts.withColumn("alert_date", utc_date(F.col("ts")))
-    writer = dated.writeStream.format("parquet").partitionBy("alert_date").option("path", store)
-    return feed.start(writer, checkpoint)
+    spark = alerts.sparkSession
+    history = AlertHistory(spark, store, writer_name(spark, checkpoint, "watch"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if not batch.isEmpty():
+            history.append(batch, number)
+
+    return feed.for_each_batch(alerts, checkpoint, computed_once(handle))
