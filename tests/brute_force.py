@@ -82,11 +82,12 @@ def is_blank(text: str) -> bool:
     return all(c.isspace() and c not in "\x85\xa0\u2007\u202f" for c in text)
 
 
-def decode(message) -> Reading | str:
+def decode(message, any_depth: bool = False) -> Reading | str:
     """A message as a reading, or the reason why it is none."""
     levels = message.topic.split("/")
-    if len(levels) != 4 or levels[0] != "telemetry":
+    if len(levels) != 4 and not any_depth or levels[0] != "telemetry":
         return "topic"
+    levels += [""] * 3
     text = message.payload.decode("utf-8", "replace")
     try:
         fields = {} if is_blank(text) else json.loads(text, parse_constant=int)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.primitives.slices import MAX_GROUP_ROWS
-from millwatch.schemas import ALERTS, READINGS
+from millwatch.schemas import ALERTS, OVERHEAT, READINGS, SEVERITY_OF
 from tests.awkward import arrow_table
 
 
@@ -35,9 +35,13 @@ def readings(spark: SparkSession, **samples_by_device: Iterable) -> DataFrame:
     return frame(spark, rows, READINGS)
 
 
-def alert(device: str, ts: int, severity: str = "CRITICAL", pattern: str = "OVERHEAT") -> tuple:
-    names = (f"{device}:{pattern}:{ts}", device, "plant-a", "temperature_c", pattern, severity)
-    return (*names, 101.0, 100.0, 3, 99.0, ts)
+def alert(device_id: str, ts: int, pattern: str = OVERHEAT, **fields) -> tuple:
+    """An alert row. Fields that a test does not state follow from the pattern, or are blank."""
+    blanks = {"STRING": "", "DOUBLE": 0.0, "INT": 0, "BIGINT": 0}
+    row = {name: blanks[kind] for name, kind in map(str.split, ALERTS.split(","))}
+    row.update(device_id=device_id, ts=ts, pattern=pattern, severity=SEVERITY_OF[pattern])
+    row.update(alert_id=f"{device_id}:{pattern}:{ts}", **fields)
+    return tuple(row.values())
 
 
 def alerts(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millwatch.functions import topics
 from millwatch.operators import decoding
 from millwatch.plans import detection, ingestion, replays
-from millwatch.schemas import MESSAGES, READINGS
+from millwatch.schemas import ALERT_REQUESTS, ALERTS, MESSAGES, READINGS
 from tests import brute_force
 from tests.awkward import arrow_table
 from tests.checking import assert_same_rows, assert_same_table, stated, tuples
@@ -26,13 +26,19 @@ def accepted(data_dir):
     return [outcome for _, outcome in decoded(data_dir) if not isinstance(outcome, str)]
 
 
-def alerts_of_messages(data_dir):
-    """Rejected messages stand in as unusable readings, which only move time on."""
+def readings_of_messages(data_dir, silence_millis=0):
+    """Rejected messages, and the end of a silence, stand in as readings that only move time on."""
     rows = [
         (m.seq, "", "", "", math.nan, 0, m.arrival_ts) if isinstance(outcome, str) else outcome
         for m, outcome in decoded(data_dir)
     ]
-    return stated("detect_alerts", data_dir, readings=arrow_table(rows, READINGS))
+    end = (2**62, "", "", "", math.nan, 0, max(row[-1] for row in rows) + silence_millis)
+    return arrow_table([*rows, end], READINGS)
+
+
+def alerts_of_messages(data_dir, silence_millis=0):
+    readings = readings_of_messages(data_dir, silence_millis)
+    return stated("detect_alerts", data_dir, readings=readings)
 
 
 def test_accepted_messages_decode_exactly(spark, data_dir):
@@ -78,6 +84,44 @@ def test_live_service_raises_the_alerts_of_the_batch_detector(spark, data_dir):
     )
 
 
+def test_sweeps_go_on_after_the_feed_has_died(spark, awkward_dir):
+    alerts = alerts_of_messages(awkward_dir, silence_millis=60_000)
+    expected = stated("alert_history", awkward_dir, alert_log=alerts)
+    assert_same_table(replays.service_dead_feed_alerts(spark, awkward_dir), expected)
+
+
+def test_the_service_publishes_the_status_and_devices_of_its_messages(spark, awkward_dir):
+    published = replays.service_status(spark, awkward_dir)
+    for section, name in [("status", "processor_summary"), ("devices", "list_devices")]:
+        expected = stated(name, awkward_dir, readings=readings_of_messages(awkward_dir))
+        rows = published.where(F.col("section") == section)
+        assert_same_table(rows.select(expected.column_names), expected)
+
+
+def test_pages_span_the_old_alerts_and_those_of_the_service(spark, awkward_dir):
+    alerts = [*brute_force.records(awkward_dir, "alert_log"), *tuples(alerts_of_messages(awkward_dir))]
+    requests = brute_force.records(awkward_dir, "alert_requests")
+    asked_last = arrow_table([row._replace(request_ts=2**63 - 1) for row in requests], ALERT_REQUESTS)
+    expected = stated(
+        "recent_alerts", awkward_dir, alert_log=arrow_table(alerts, ALERTS), alert_requests=asked_last
+    )
+    assert_same_table(replays.service_alert_pages(spark, awkward_dir, instalments=1), expected)
+
+
+def test_a_wider_filter_recovers_exactly_what_it_would_have_accepted(spark, data_dir):
+    expected = []
+    for message, first in decoded(data_dir):
+        second = brute_force.decode(message, any_depth=True)
+        if isinstance(second, str):
+            expected.append((message.seq, "quarantined", second, *[None] * 5, message.arrival_ts))
+        else:
+            outcome = "recovered" if isinstance(first, str) else "loaded"
+            expected.append((message.seq, outcome, None, *second[1:]))
+    assert {row[1] for row in expected} == {"loaded", "recovered", "quarantined"}
+    ours = tuples(ingestion.replay_quarantine(spark, data_dir))
+    assert sorted(map(repr, ours)) == sorted(map(repr, expected))
+
+
 def test_backfill_adds_the_alerts_of_the_messages(spark, data_dir):
     stored = [tuple(row) for row in brute_force.records(data_dir, "alert_log")]
     missing = Counter(tuples(alerts_of_messages(data_dir))) - Counter(stored)

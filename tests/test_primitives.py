@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 from itertools import accumulate
 from types import SimpleNamespace
-from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,13 +17,13 @@ from millwatch.functions.numbers import round_half_up
 from millwatch.functions.text import is_blank, is_blank_argument, plain_decimal
 from millwatch.operators import alert_feed, causes
 from millwatch.plans import detection, fleet, history
-from millwatch.primitives import joins, recurrence, scans
+from millwatch.primitives import joins, neighbours, scans
 from millwatch.primitives.components import connected_components
-from millwatch.primitives.recurrence import Recurrence, with_state
+from millwatch.primitives.recurrence import Recurrence, latch, with_linear, with_state
 from millwatch.primitives.slices import SLICE, in_slices
 from millwatch.primitives.spans import join_within
 from tests import brute_force, frames
-from tests.checking import assert_same_rows, tuples
+from tests.checking import assert_same_rows, assert_same_table, stated, tuples
 from tests.frames import groups_cut_above
 
 
@@ -75,20 +76,62 @@ def test_scans_see_whole_groups(spark, any_slicing):
 
 
 def test_a_recurrence_that_never_forgets_is_still_exact(spark):
-    total = Recurrence(("id",), "total: BIGINT", lambda state, n: (n + (state[0] if state else 0),))
+    total = Recurrence(("id",), "total: BIGINT", lambda state, ids: [ids.cumsum() + sum(state or ())])
     with groups_cut_above(spark, 2):
-        summed = with_state(in_slices(spark.range(30), [], ["id"]), total)
-    assert_same_rows(summed.select("id", "state.total"), enumerate(accumulate(range(30))))
-
-
-def test_a_state_crosses_many_quiet_slices_in_a_few_passes(spark, monkeypatch):
-    passes = Mock(wraps=recurrence.as_work_table)
-    monkeypatch.setattr(recurrence, "as_work_table", passes)
-    first = Recurrence(("id",), "first: BIGINT", lambda state, n: state or (n,))
-    with groups_cut_above(spark, 2):
-        walked = with_state(in_slices(spark.range(5, 205), [], ["id"]), first)
-    assert tuples(walked.groupBy("state.first").count()) == [(5, 200)]
-    assert passes.call_count == 3
+        slices = in_slices(spark.range(30), [], ["id"])
+    expected = list(enumerate(accumulate(range(30))))
+    assert_same_rows(with_state(slices, total).select("id", "state.total"), expected)
+    linear = with_linear(slices, "total", F.lit(1), F.col("id"))
+    assert_same_rows(linear.select("id", F.col("total").cast("long")), expected)
+
+
+def test_the_rows_walked_for_a_stuck_series_do_not_grow_with_its_slices(spark):
+    walked = spark.sparkContext.accumulator(0)
+    heartbeat = latch("id: BIGINT", lambda held, later: later[0] - held[0] >= 37)
+
+    def counting(state, ids):
+        walked.add(len(ids))
+        return heartbeat.advance(state, ids)
+
+    with groups_cut_above(spark, 800):
+        slices = in_slices(spark.range(10_000), [], ["id"])
+    held = with_state(slices, replace(heartbeat, advance=counting)).select("id", "state.id")
+    assert len(slices.cuts.records) > 100
+    assert sorted(held.collect()) == [(n, n - n % 37) for n in range(10_000)]
+    assert walked.value <= 4 * 10_000
+
+
+@pytest.mark.parametrize("threshold", [0, 2, 9, 60])
+def test_a_latch_follows_short_and_long_runs(threshold):
+    values = np.random.default_rng(threshold).integers(-1, 2, 20_000).cumsum()
+    rule = latch("value: BIGINT", lambda held, later: abs(later[0] - held[0]) > threshold)
+    expected = accumulate(values, lambda held, v: v if abs(v - held) > threshold else held, initial=5)
+    assert rule.advance((5,), values)[0].tolist() == list(expected)[1:]
+
+
+def test_probes_of_a_rare_kind_or_a_dominant_owner_visit_few_cells(spark, monkeypatch):
+    dice, visits = random.Random(3), []
+    points = [[dice.random(), dice.random()] for _ in range(4_000)]
+    owners = ("hot" if point[0] < 0.2 else f"m{n % 50}" for n, point in enumerate(points))
+    held = [("rare" if n < 3 else "usual", owner, n, points[n]) for n, owner in enumerate(owners)]
+    asked = [("rare", "x", 0, [0.5, 0.5]), ("usual", "hot", 1, [0.15, 0.5]), ("none", "x", 2, [0, 0])]
+    schema = "kind STRING, owner STRING, id BIGINT, vector ARRAY<DOUBLE>"
+    search = neighbours._search_cells
+
+    def counting(probes, *arguments):
+        visits.extend(row.id for row in probes.collect())
+        return search(probes, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counting)
+    tables = ([(*row[:3], list(map(float, row[3]))) for row in rows] for rows in (asked, held))
+    probes, candidates = (spark.createDataFrame(rows, schema) for rows in tables)
+    found = neighbours.nearest_neighbours(probes, candidates, 5, cell_rows=16)
+    expected = []
+    for kind, owner, probe, vector in asked:
+        others = [(math.dist(vector, v), n) for k, o, n, v in held if k == kind and o != owner]
+        expected += [(probe, at, n) for at, (_, n) in enumerate(sorted(others)[:5], 1)]
+    assert_same_rows(found.select("probe_id", "position", "id"), expected)
+    assert visits.count(0) == visits.count(2) == 1 and visits.count(1) < 256 / 3
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
@@ -153,6 +196,16 @@ def test_windows_and_rules_take_one_shuffle_and_no_python(spark, data_root, caps
     assert not any(word in operators for word in ("Python", "Arrow", "Pandas", "Join"))
 
 
+def test_device_statistics_neither_sort_nor_shuffle_the_history(spark, data_root, capsys):
+    operators = plan_of(fleet.device_stats(spark, data_root / "sf0.001"), capsys).split("\n\n")[0]
+    assert "Window" not in operators and "SortMergeJoin" not in operators
+
+
+def test_a_fleet_too_large_to_broadcast_has_the_same_statistics(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 0)
+    assert_same_table(fleet.device_stats(spark, awkward_dir), stated("device_stats", awkward_dir))
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_root, capsys):
     data_dir = data_root / "sf0.001"
     assert "EqualTo(device_id,turbine-0)" in plan_of(history.filter_alerts(spark, data_dir), capsys)
@@ -162,7 +215,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_root, capsys):
 
 
 def test_pages_of_the_feed(spark):
-    rows = [frames.alert(f"m{n % 2}", n, "WARNING" if n % 3 else "CRITICAL") for n in range(600)]
+    rows = [frames.alert(f"m{n % 2}", n, "SPIKE" if n % 3 else "OVERHEAT") for n in range(600)]
     alerts = frames.alerts(spark, rows)
     assert [
         alert_feed.recent(alerts, limit=limit).count() for limit in (None, 0, 9_999)

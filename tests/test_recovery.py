@@ -17,8 +17,10 @@ from millwatch.plans import replays
 from millwatch.schemas import ALERTS, MESSAGES, READINGS
 from millwatch.settings import DetectorSettings
 from millwatch.sources.committed import UpsertTable
-from millwatch.sources.history import AlertHistory
-from millwatch.streaming import detector, ingest, live_alerts, live_readings, silence
+from millwatch.sources.dated import DatedTable
+from millwatch.sources.history import AlertHistory, quarantine_table
+from millwatch.sources.live_store import LiveAlerts
+from millwatch.streaming import detector, live_alerts, live_readings, service, silence
 from millwatch.streaming.feed import Feed
 from tests import frames
 from tests.awkward import arrow_table
@@ -46,17 +48,16 @@ def as_message(r: Reading):
 
 
 @contextmanager
-def crash_at_upsert(after: bool = False):
+def crash_at_last_write(write=UpsertTable.upsert, table=UpsertTable, after: bool = False):
     """Expect a job to die just before or ``after`` its last write."""
-    upsert = UpsertTable.upsert
 
     def crash(*arguments):
         if after:
-            upsert(*arguments)
+            write(*arguments)
         raise RuntimeError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(UpsertTable, "upsert", crash)
+        patch.setattr(table, write.__name__, crash)
         yield
 
 
@@ -66,7 +67,7 @@ def test_scheduled_detection_survives_a_crash_followed_by_a_larger_load(spark, t
         detecting.detect_new, spark, land(tmp_path / "in", ROWS), store, f"{tmp_path}/state"
     )
     run(through_seq=4)
-    with crash_at_upsert():
+    with crash_at_last_write():
         run(through_seq=14)
     run()
     counts = run().select("device_id", "readings", "overheats", "flatlines", "spikes")
@@ -79,8 +80,8 @@ def test_service_survives_a_crash_and_leaves_nothing_to_backfill(spark, tmp_path
     store, quarantine, landed = f"{tmp_path}/store", f"{tmp_path}/quarantine", tmp_path / "in"
 
     def run():
-        query = detector.start_service(
-            spark, Feed(str(landed)), store, quarantine, f"{tmp_path}/state"
+        query = service.start_service(
+            spark, Feed(str(landed)), store, quarantine, f"{tmp_path}/state", clock=None
         )
         query.awaitTermination()
 
@@ -88,7 +89,7 @@ def test_service_survives_a_crash_and_leaves_nothing_to_backfill(spark, tmp_path
     run()
     # The broken payload is made up.
     land(landed, [*map(as_message, ROWS[5:]), (99, "telemetry/a/b/c", b"{bad", NOW)], MESSAGES)
-    with crash_at_upsert():
+    with crash_at_last_write():
         run()
     run()
     expected = tuples(detect(frames.frame(spark, ROWS, READINGS), NOW))
@@ -96,14 +97,12 @@ def test_service_survives_a_crash_and_leaves_nothing_to_backfill(spark, tmp_path
     assert_same_rows(
         detecting.backfill(spark, str(landed), store, quarantine).drop("alert_date"), expected
     )
-    assert tuples(
-        ingest.quarantine_table(spark, quarantine).read().select("payload")
-    ) == [(b"{bad",)]
+    assert tuples(quarantine_table(spark, quarantine).read().select("payload")) == [(b"{bad",)]
 
 
 def test_service_refuses_an_invalid_filter_before_reading(spark, tmp_path):
     with pytest.raises(ValueError, match="invalid topic filter"):
-        detector.start_service(spark, Feed("nowhere"), "a", "b", str(tmp_path), topic_filter="#/x")
+        service.start_service(spark, Feed("nowhere"), "a", "b", str(tmp_path), topic_filter="#/x")
 
 
 def test_a_sweep_waits_for_readings_of_its_own_instant_in_the_next_batch(spark, tmp_path):
@@ -133,21 +132,22 @@ def test_device_stats_survive_a_crash_between_their_two_writes(spark, tmp_path):
     start().awaitTermination()
     assert not any(row.stale for row in live_readings.read_device_stats(spark, table).collect())
     land(tmp_path / "in", ROWS[9:])
-    with crash_at_upsert():
+    with crash_at_last_write():
         start().awaitTermination()
     start().awaitTermination()
     expected = devices.current_stats(frames.frame(spark, ROWS, READINGS), NOW)
     assert_same_rows(live_readings.read_device_stats(spark, table), tuples(expected))
 
 
-def test_a_late_reading_corrects_windows_also_after_a_replayed_batch(spark, tmp_path):
+def test_a_late_reading_corrects_windows_also_after_a_replayed_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_readings, "_BATCHES_PER_MERGE", 2)
     feed, table = Feed(land(tmp_path / "in", ROWS[1:])), f"{tmp_path}/table"
     start = partial(live_readings.start_site_windows, spark, feed, table, f"{tmp_path}/state")
-    with crash_at_upsert(after=True):
+    with crash_at_last_write(DatedTable.append, DatedTable, after=True):
         start().awaitTermination()
     land(tmp_path / "in", [ROWS[1]._replace(seq=99, value=-2.0)])
     start().awaitTermination()
-    earliest = live_readings.site_windows_table(spark, table).read().where("window_start = -50000")
+    earliest = live_readings.read_site_windows(spark, table).where("window_start = -50000")
     assert tuples(earliest) == [("north", "temperature_c", -50_000, 5, 60.0, -2.0, 101.0)]
 
 
@@ -184,11 +184,14 @@ def test_wall_clock_watch_keeps_alerting_after_the_feed_stops(spark, tmp_path):
     assert all(alert.ts % 200 == 0 and alert.ts > now + 3_000 for alert in alerts)
 
 
-def test_wall_clock_watch_finds_every_series_of_an_old_recording_silent(spark, data_root):
+def test_every_wall_clock_sweep_finds_every_series_of_an_old_recording_silent(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    expected = stated("latest_reading", data_dir).select(["device_id", "metric", "site"])
-    found = replays.live_dropout_watch(spark, data_dir).select("device_id", "metric", "site")
-    assert_same_rows(found, tuples(expected))
+    series = tuples(stated("latest_reading", data_dir).select(["device_id", "metric", "site"]))
+    watch = replays.live_dropout_watch(spark, data_dir, 3, DetectorSettings(dropout_sweep_millis=500))
+    found = tuples(watch.select("ts", "device_id", "metric", "site"))
+    sweeps = {row[0] for row in found}
+    assert len(sweeps) >= 3
+    assert_same_rows(found, [(ts, *one) for ts in sweeps for one in series])
 
 
 def test_loading_a_range_twice_leaves_the_rollup_unchanged(spark, tmp_path):
@@ -198,13 +201,12 @@ def test_loading_a_range_twice_leaves_the_rollup_unchanged(spark, tmp_path):
 
 
 def test_trimming_keeps_the_newest_alerts_and_the_lifetime_count(spark, tmp_path):
-    source = land(tmp_path / "in", [frames.alert("pump", 1_000 * n) for n in range(1, 11)], ALERTS)
-    kept = tuples(upkeep.retain_alerts(spark, source, f"{tmp_path}/live", capacity=3))
+    trim = partial(upkeep.trim_live_alerts, spark, f"{tmp_path}/live")
+    alerts = frames.alerts(spark, [frames.alert("pump", 1_000 * n) for n in range(1, 11)])
+    LiveAlerts(spark, f"{tmp_path}/live").add(alerts)
+    kept = tuples(trim(capacity=3))
     assert [(row[0], *row[-2:]) for row in kept] == [
         (1, 10_000, 10), (2, 9_000, 10), (3, 8_000, 10)
     ]
-    live = upkeep.LiveAlerts(spark, f"{tmp_path}/live")
-    live.trim(3)
-    assert tuples(live.read()) == kept
-    live.trim(-4)
-    assert tuples(live.read()) == kept[:1]
+    assert tuples(trim(3)) == kept
+    assert tuples(trim(-4)) == kept[:1]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millwatch.plans import history as history_plans
 from millwatch.schemas import READINGS
+from millwatch.sources import folders
 from millwatch.sources.committed import AppendTable, SnapshotTable, UpsertTable
 from millwatch.sources.history import AlertHistory
 from millwatch.sources.tables import read_table, write_table
@@ -37,8 +38,9 @@ def test_a_commit_happens_once_and_completely(spark, tmp_path):
     assert tuples(table.read()) == [("a", 1)] and table.note() == {"seen": 1}
 
 
-def test_a_snapshot_table_removes_only_its_own_old_snapshots(spark, tmp_path):
+def test_a_snapshot_table_removes_only_its_own_old_snapshots(spark, tmp_path, monkeypatch):
     SnapshotTable(spark, tmp_path, PAIRS).replace(pairs(spark, ("earlier run", 0)), 0)
+    monkeypatch.setattr(folders, "_published", set())
     table = SnapshotTable(spark, tmp_path, PAIRS)
     for number in range(1, 6):
         table.replace(pairs(spark, ("a", number)), number)
@@ -81,9 +83,8 @@ def test_writers_share_a_history_without_sharing_commit_numbers(spark, tmp_path)
 
 
 def test_missing_alerts_are_found_by_whole_rows_and_counts(spark, tmp_path):
-    twice, same_id, undated = frames.alert("a", 1), frames.alert(
-        "a", 1, "INFO"
-    ), frames.alert("a", 2**62)
+    twice, undated = frames.alert("a", 1), frames.alert("a", 2**62)
+    same_id = frames.alert("a", 1, severity="INFO")
     history = AlertHistory(spark, tmp_path)
     history.append(frames.alerts(spark, [twice, undated, undated]))
     for _ in range(2):
