@@ -79,12 +79,11 @@ def near_duplicate_classes(
     nodes = distinct.agg(
         F.min("doc_id").alias("node"), F.min("size").alias("size"), F.first("bands").alias("bands")
     )
-    components = _components(docs, nodes, settings)
-    classes = nodes.join(components, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component")
-    )
+    same_set = join_back(sketches, nodes.select("digest", "node"), ["digest"])
+    edges = _edges(docs, nodes, settings).union(same_set.select("doc_id", "node"))
+    components = connected_components(edges).withColumnRenamed("node", "doc_id")
     component_id = F.coalesce("component", "doc_id")
-    return join_back(sketches, classes, ["digest"], "left").select(
+    return sketches.join(components, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component_id.alias("component_id"),
@@ -124,8 +123,8 @@ def _sketches(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     )
 
 
-def _components(docs: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """The ``component`` of every ``node`` that has a link."""
+def _edges(docs: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Edges ``a`` to ``b`` that connect exactly the nodes that links connect."""
     buckets = nodes.select(
         F.explode("bands").alias("bucket"),
         "node",
@@ -135,7 +134,8 @@ def _components(docs: DataFrame, nodes: DataFrame, settings: NearDedupSettings)
     )
     members = _group_members(buckets, settings)
     sets = _sets_of(docs, members, settings)
-    groups = members.groupBy("leader").agg(_blocks_needed(F.lit(True), settings).alias("blocks"))
+    blocks = _blocks_for(F.count("*"), F.sum("size"), settings)
+    groups = members.groupBy("leader").agg(blocks.alias("blocks"))
     members = join_back(members, groups, ["leader"])
 
     # One block per crowded node is enough here: `_links_between_blocks` finds all that is missed.
@@ -148,14 +148,14 @@ def _components(docs: DataFrame, nodes: DataFrame, settings: NearDedupSettings)
             "leader", _each_of(blocks).alias("tile"), F.col("leader").alias("node")
         )
     )
-    components = connected_components(_verified_edges(tiles, sets, settings))
+    edges = _verified_edges(tiles, sets, settings)
     if groups.where(blocks > 1).isEmpty():
-        return components
+        return edges
 
+    components = connected_components(edges)
     crowd = sets.join(crowded, "node", "semi").join(components, "node", "left")
     crowd = crowd.withColumn("component", F.coalesce("component", "node"))
-    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.unionByName(_links_between_blocks(crowd, sets, settings)))
+    return _links_between_blocks(crowd, sets, settings).union(components)
 
 
 def _group_members(buckets: DataFrame, settings: NearDedupSettings) -> DataFrame:
@@ -186,7 +186,7 @@ def _sets_of(docs: DataFrame, members: DataFrame, settings: NearDedupSettings) -
         return pa.array((hashes.view(np.int64) for hashes in sets), pa.list_(pa.int64()))
 
     texts = docs.select(F.col("doc_id").alias("node"), text_or_empty().alias("text"))
-    wanted = texts.join(join_side(members.select("node").distinct()), "node", "semi")
+    wanted = texts.join(join_side(members.select("node").distinct()), "node", "semi").distinct()
     shingles_of = text_function(shingles, "ARRAY<BIGINT>")
     return as_work_table(wanted.select("node", shingles_of("text").alias("shingles")))
 
@@ -200,15 +200,16 @@ def _links_between_blocks(
     two of the core.
     """
     members = _group_members(_rare_shingle_buckets(crowd, settings), settings)
-    cores = members.groupBy("leader", "component").count().groupBy("leader")
-    cores = cores.agg(F.max(F.struct("count", "component"))["component"].alias("core"))
-    members = join_back(members, cores, ["leader"])
-    in_core = F.col("component") == F.col("core")
-    groups = members.groupBy("leader").agg(
-        _blocks_needed(~in_core, settings).alias("outer"),
-        _blocks_needed(in_core, settings).alias("inner"),
+    shares = members.groupBy("leader", "component")
+    shares = shares.agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
+    core = F.max(F.struct("nodes", "shingles", "component"))
+    rest = (F.sum(amount) - core[amount] for amount in ("nodes", "shingles"))
+    groups = shares.groupBy("leader").agg(
+        core["component"].alias("core"),
+        _blocks_for(core["nodes"], core["shingles"], settings).alias("inner"),
+        _blocks_for(*rest, settings).alias("outer"),
     )
-    outer, inner = F.col("outer"), F.col("inner")
+    in_core, outer, inner = F.col("component") == F.col("core"), F.col("outer"), F.col("inner")
     block = F.when(in_core, outer + _block_among(inner)).otherwise(_block_among(outer))
     meetings = join_back(members, groups.where(outer > 0), ["leader"]).select(
         "leader",
@@ -239,10 +240,8 @@ def _rare_shingle_buckets(crowd: DataFrame, settings: NearDedupSettings) -> Data
     return as_work_table(ranked.where(in_prefix).drop("holders"))
 
 
-def _blocks_needed(counts: Column, settings: NearDedupSettings) -> Column:
-    """An aggregate: the blocks that hold those of a group's rows for which ``counts`` is true."""
-    by_shingles = F.sum(F.when(counts, F.col("size")).otherwise(0)) / settings.block_shingles
-    return F.ceil(F.greatest(F.count_if(counts) / settings.block_documents, by_shingles))
+def _blocks_for(nodes: Column, shingles: Column, settings: NearDedupSettings) -> Column:
+    return F.ceil(F.greatest(nodes / settings.block_documents, shingles / settings.block_shingles))
 
 
 def _block_among(blocks: Column) -> Column:

@@ -45,8 +45,9 @@ def test_texts_whose_hashes_collide_are_told_apart_by_their_bytes(spark):
 def test_exact_groups_of_odd_rows(spark):
     groups = exact_copy_groups(odd_documents(spark))
     assert groups.count() == len(odd_rows())
+    copies = groups.where("group_size > 1 OR NOT kept")
     assert_same_rows(
-        groups.where("group_size > 1 OR NOT kept").select("doc_id", "keep_id", "group_size", "kept"),
+        copies.select("doc_id", "keep_id", "group_size", "kept"),
         [(0, 0, 3, True), (1, 0, 3, False), (None, 0, 3, False)]
         + [(11, 11, 3, True), (11, 11, 3, True), (None, 11, 3, False)],
     )
@@ -114,14 +115,21 @@ def test_near_classes_of_odd_rows(spark):
     assert_same_rows(near_duplicate_classes(docs), expected)
 
 
+def test_rows_that_share_an_id_share_the_links_of_all_their_texts(spark):
+    rows = [(1, prose(1)), (2, prose(1)), *[(2, prose(2))] * 3_000, (3, prose(2) + " more")]
+    found = near_duplicate_classes(documents(spark, rows))
+    assert tuples(found.groupBy("component_id").count()) == [(1, len(rows))]
+
+
 def test_lines_count_by_sites_and_not_by_occurrences(spark):
     rows = [(n, f"own\nown\n wide \ntext {n}", None, "big") for n in range(50)]
-    rows += [(None, "wide", None, None), (None, "wide", None, None), (7, "a\n\nwide\r\nb", None, "")]
+    rows += [(None, "wide"), (None, "wide"), (7, "a\n\nwide\r\nb", None, "")]
     docs = documents(spark, rows)
     cleaned = remove_lines(docs, widespread_lines(docs, min_sites=3))
     assert_same_rows(
         cleaned.select("doc_id", "text", "n_removed_lines"),
-        [(n, f"own\nown\ntext {n}", 1) for n in range(50)] + [(None, "", 1)] * 2 + [(7, "a\n\nb", 1)],
+        [(n, f"own\nown\ntext {n}", 1) for n in range(50)]
+        + [(None, "", 1), (None, "", 1), (7, "a\n\nb", 1)],
     )
 
 

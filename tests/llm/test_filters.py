@@ -29,8 +29,8 @@ def held_out(spark, query, data_dir, label):
 
 def test_measures_by_hand():
     text = Measures("a b c d\n \na b c é#\n \na b c d\n12 <|")
-    assert (text.n_words, text.word_chars, text.n_symbols) == (14, 17, 3)
-    assert (text.n_lines, text.n_dup_lines, text.n_repeat_words, text.n_letter_words) == (4, 1, 11, 12)
+    assert (text.n_words, text.n_letter_words, text.word_chars, text.n_symbols) == (14, 12, 17, 3)
+    assert (text.n_lines, text.n_dup_lines, text.n_repeat_words) == (4, 1, 11)
 
 
 @pytest.mark.parametrize(
@@ -52,7 +52,8 @@ def test_each_rule_rejects_just_its_own_kind_of_junk(rule, text):
 
 def test_a_rule_earns_nothing_for_what_an_earlier_one_has_rejected():
     outcomes = {frozenset("ab"): 50, frozenset("c"): 30, frozenset("d"): 1, frozenset(): 19}
-    assert RuleProfile({"a": 20, "b": 10, "c": 90, "d": 2}, outcomes).cascade_order() == list("bdca")
+    profile = RuleProfile({"a": 20, "b": 10, "c": 90, "d": 2}, outcomes)
+    assert profile.cascade_order() == list("bdca")
 
 
 def test_a_costly_rule_sees_only_what_a_cheap_one_lets_through(spark):
@@ -81,7 +82,7 @@ def segments_by_brute_force(scores, first, last):
     a, b = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
         return []
-    before, after = segments_by_brute_force(scores, first, a), segments_by_brute_force(scores, b, last)
+    before, after = (segments_by_brute_force(scores, *side) for side in [(first, a), (b, last)])
     return [*before, (a, b, sum(scores[a:b])), *after]
 
 
@@ -93,13 +94,16 @@ def test_the_scan_finds_all_maximal_segments(scores):
 
 def test_every_passage_of_a_long_text_is_found_and_odd_rows_stay_clean(spark):
     rows = [(n, f"{prose(n)} {INSULT if n % 5 == 0 else ''}") for n in range(100, 400)]
-    labels = [(n, None, int(n % 5 == 0)) for n, _ in rows] + [(None, 1, 1), (101, 1, 7), (102, 1, 0)]
+    labels = [(n, None, int(n % 5 == 0)) for n, _ in rows]
+    labels += [(None, 1, 1), (101, 1, 7), (102, 1, 0)]
     model = fit_toxicity(documents(spark, rows * 2 + odd_rows()), frame(spark, labels, LABELS))
 
     text = f"İ🙂 {INSULT}! {prose(1, 30_000)}({INSULT})"
     found = score_toxicity(documents(spark, [(1, text)]), model).first()
     assert [text[one.start : one.end] for one in found.toxic_passages] == [INSULT] * 2
     assert found.toxicity >= queries.TOXIC_FROM
+    echoes = documents(spark, [(1, "vile " * 500), (2, "vile " + prose(1, 499))])
+    assert len({row.toxicity for row in score_toxicity(echoes, model).collect()}) == 1
     scores = [row.toxicity for row in score_toxicity(odd_documents(spark), model).collect()]
     assert len(scores) == len(odd_rows()) and 0 <= min(scores) == scores[0] <= max(scores) < 0.1
 

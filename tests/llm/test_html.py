@@ -51,7 +51,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
 def test_declared_furniture_goes_and_the_article_stays_whole():
     page = """<html><head><title>T</title><style>p{}</style><script>x="</p>"</script></head>
     <body class="has-sidebar"><header>Site</header><nav><ul><li>Home<li>About</ul></nav>
-    <div id="cookie-notice">Cookies</div><article class="tag-social"><header><h1>A &amp; B</h1></header>
+    <div id="cookie-notice">Cookies</div>
+    <article class="tag-social"><header><h1>A &amp; B</h1></header>
     <p>One&nbsp;<b>bold</b>ly\n said<br>twice &lt;p&gt;<!-- no --><span class="ad">Buy</span>
     <p><a href="/x">A link</a><div role="complementary">More</div><p hidden>Unseen</p>
     <table><tr><td>1<td>2</table><form>Subscribe</form><article>First!</article></article>

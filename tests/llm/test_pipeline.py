@@ -38,7 +38,8 @@ def test_each_stage_drops_its_own_kind_and_leaves_other_rows_as_they_are(spark,
         kept = as_work_table(stage(spark, docs, data_dir))
         before, after = Counter(docs.collect()), Counter(kept.collect())
         assert kept.dtypes == docs.dtypes and after <= before
-        assert Counter(row.doc_id for row in (before - after).elements()) == Counter(dropped_by[name])
+        dropped = Counter(row.doc_id for row in (before - after).elements())
+        assert dropped == Counter(dropped_by[name])
         docs = kept
     first_pieces = pack(spark, docs, data_dir).where("piece = 0").select("doc_id")
     assert Counter(first_pieces.collect()) == Counter(docs.select("doc_id").collect())

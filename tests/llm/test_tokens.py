@@ -119,7 +119,8 @@ def test_sequences_hold_their_pieces_in_order_across_shards(spark):
     assert_same_rows(packed.select("doc_id", "ids"), [(row[0], row[3]) for row in rows * 2])
     assert sequences_in(packed, 8) <= 160 / 8 + 5
     ids = dict(tuples(assemble_sequences(packed).select("sequence_id", "ids")))
-    assert all(ids[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in packed.collect())
+    for row in packed.collect():
+        assert ids[row.sequence_id][4 * row.offset :].startswith(row.ids)
 
 
 def test_evolution_beats_best_fit_decreasing_on_any_partitioning(spark):
