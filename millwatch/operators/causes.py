@@ -80,20 +80,42 @@ def _cohort_members(events: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(cohorts: DataFrame, events: DataFrame) -> DataFrame:
+    """Each ``cohort`` under the keys, ``meeting``, where it must be compared with others.
+
+    A meeting is an event of the cohort's tier. But a link takes two events, so an event of many
+    cohorts is divided by each further event of theirs, wherever that leaves fewer pairs.
+    """
+    event, cohort = ["site", "ts"], F.struct("events", "leader", "devices", "fingerprint")
+    led = events.withColumnRenamed("device_id", "leader").join(cohorts, ["leader", "tier"])
+    sizes = led.groupBy(*event).agg((F.count("*") ** 2).alias("pairs"), F.expr("sum(events) rows"))
+    further = events.selectExpr("device_id AS leader", "struct(site, ts, tier) AS second")
+    divided = as_work_table(
+        join_back(led, sizes.where("rows < pairs").drop("rows"), event)
+        .join(further, "leader")
+        .where("second.tier >= tier AND second.ts != ts")
+    )
+    parts = divided.groupBy(*event, "pairs", "second").count().groupBy(*event, "pairs")
+    gains = parts.agg(F.sum(F.col("count") ** 2).alias("fewer")).where("fewer < pairs")
+    rows = join_back(divided, gains, event, "semi").unionByName(
+        join_back(led, gains, event, "anti"), allowMissingColumns=True
+    )
+    return rows.select("tier", F.struct(*event, "second").alias("meeting"), cohort.alias("cohort"))
+
+
 def _bonds(cohorts: DataFrame, events: DataFrame) -> DataFrame:
     """For each cohort, those that its members are linked with and the ``partners`` in them.
 
     Two devices count in just one tier: the highest from which their shared events suffice.
     """
-    cohort = F.struct("events", "leader", "devices", "fingerprint")
-    led = events.withColumnRenamed("device_id", "leader").join(cohorts, ["leader", "tier"])
-    one, other = (led.select("tier", "site", "ts", cohort.alias(side)) for side in ("one", "other"))
+    meetings = as_work_table(_meetings(cohorts, events))
+    one, other = (meetings.withColumnRenamed("cohort", side) for side in ("one", "other"))
     pair = ["tier", "one", "other"]
     met = (
-        one.join(other, ["tier", "site", "ts"])
+        one.join(other, ["tier", "meeting"])
         .where(F.col("one") <= F.col("other"))
         .groupBy(*pair)
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(F.min("meeting.ts").alias("first_ts"), F.max("meeting.ts").alias("last_ts"))
     )
     # The cohort with fewer events comes first, and only its events are looked up for the other.
     own = events.withColumnsRenamed({"device_id": "owner", "tier": "above"})

@@ -76,7 +76,7 @@ def test_scans_see_whole_groups(spark, any_slicing):
 
 
 def test_a_recurrence_that_never_forgets_is_still_exact(spark):
-    total = Recurrence(("id",), "total: BIGINT", lambda state, ids: [ids.cumsum() + sum(state or ())])
+    total = Recurrence(("id",), "total: BIGINT", lambda held, n: [n.cumsum() + sum(held or ())])
     with groups_cut_above(spark, 2):
         slices = in_slices(spark.range(30), [], ["id"])
     expected = list(enumerate(accumulate(range(30))))
@@ -105,7 +105,7 @@ def test_the_rows_walked_for_a_stuck_series_do_not_grow_with_its_slices(spark):
 def test_a_latch_follows_short_and_long_runs(threshold):
     values = np.random.default_rng(threshold).integers(-1, 2, 20_000).cumsum()
     rule = latch("value: BIGINT", lambda held, later: abs(later[0] - held[0]) > threshold)
-    expected = accumulate(values, lambda held, v: v if abs(v - held) > threshold else held, initial=5)
+    expected = accumulate([5, *values], lambda held, v: v if abs(v - held) > threshold else held)
     assert rule.advance((5,), values)[0].tolist() == list(expected)[1:]
 
 
@@ -114,7 +114,7 @@ def test_probes_of_a_rare_kind_or_a_dominant_owner_visit_few_cells(spark, monkey
     points = [[dice.random(), dice.random()] for _ in range(4_000)]
     owners = ("hot" if point[0] < 0.2 else f"m{n % 50}" for n, point in enumerate(points))
     held = [("rare" if n < 3 else "usual", owner, n, points[n]) for n, owner in enumerate(owners)]
-    asked = [("rare", "x", 0, [0.5, 0.5]), ("usual", "hot", 1, [0.15, 0.5]), ("none", "x", 2, [0, 0])]
+    asked = [(kind, "hot", n, [0.15, 0.5]) for n, kind in enumerate(["rare", "usual", "unknown"])]
     schema = "kind STRING, owner STRING, id BIGINT, vector ARRAY<DOUBLE>"
     search = neighbours._search_cells
 
@@ -123,8 +123,7 @@ def test_probes_of_a_rare_kind_or_a_dominant_owner_visit_few_cells(spark, monkey
         return search(probes, *arguments)
 
     monkeypatch.setattr(neighbours, "_search_cells", counting)
-    tables = ([(*row[:3], list(map(float, row[3]))) for row in rows] for rows in (asked, held))
-    probes, candidates = (spark.createDataFrame(rows, schema) for rows in tables)
+    probes, candidates = (spark.createDataFrame(rows, schema) for rows in (asked, held))
     found = neighbours.nearest_neighbours(probes, candidates, 5, cell_rows=16)
     expected = []
     for kind, owner, probe, vector in asked:
@@ -158,6 +157,24 @@ def test_site_wide_blackouts_link_all_devices_without_pairing_them(spark):
     assert tuples(groups) == [("fan-00000", devices, devices - 1, devices)]
 
 
+def test_large_outages_that_barely_overlap_do_not_pair_their_devices(spark, monkeypatch):
+    side, pairs, meetings = 100, [], causes._meetings
+
+    def counting(*arguments):
+        found = meetings(*arguments)
+        pairs.extend(row["count"] ** 2 for row in found.groupBy("meeting").count().collect())
+        return found
+
+    monkeypatch.setattr(causes, "_meetings", counting)
+    # Each device is hit with its row and with its column, and only two share both.
+    hits = [(n, hit) for n in range(side**2) for hit in (n // side, side + n % side)]
+    hits += [("twin", 0), ("twin", side), ("twin", 999), (7, 999)]
+    alerts = (frames.alert(str(device), 60_000 * hit, "DROPOUT") for device, hit in hits)
+    groups = causes.failing_together(frames.alerts(spark, alerts))
+    assert_same_rows(groups, [("0", "0", 3, 1), ("7", "0", 3, 1), ("twin", "0", 3, 2)])
+    assert sum(pairs) < 3 * side**2
+
+
 def test_adaptive_execution_splits_a_hot_key_that_is_joined_back(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
