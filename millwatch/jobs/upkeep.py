@@ -53,7 +53,7 @@ def roll_up_minutes(
 def trim_live_alerts(
     spark: SparkSession, store: str, capacity: int = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Trim the live store to its newest ``capacity`` alerts, keeping the count of all ever fired."""
+    """Trim the live store to its newest ``capacity`` alerts; the lifetime count stays."""
     live = LiveAlerts(spark, store, capacity)
     live.trim()
     return live.read()

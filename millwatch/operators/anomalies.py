@@ -136,7 +136,7 @@ def steady_segments(readings: DataFrame, min_points: int = 3) -> DataFrame:
 
 
 def _cusums(slack: float, limit: float, entry: tuple | None, z: np.ndarray) -> np.ndarray:
-    """Both sums at each reading. Between alerts, each is a running total less its running minimum."""
+    """Both sums at each reading: between alerts, a running total less its running minimum."""
     steps, sums = np.array([z - slack, -z - slack]), np.empty((2, len(z)))
     carried, done = np.array(entry or (0.0, 0.0)), 0
     while done < len(z):

@@ -90,7 +90,7 @@ def _without_surplus_twins(candidates: DataFrame, count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Tree:
-    """A complete binary partition of space; the root is 1, and node i has children 2i and 2i + 1."""
+    """A complete binary partition of space, with root 1; node i has children 2i and 2i + 1."""
 
     axes: np.ndarray
     cuts: np.ndarray

@@ -101,7 +101,7 @@ def growing_windows(start: int, stop: int) -> Iterator[slice]:
 
 
 def _compose(entry: tuple | None, factors: np.ndarray, offsets: np.ndarray) -> tuple:
-    """All prefixes of linear steps, by composing ever longer stretches (Hillis and Steele, 1986)."""
+    """All prefixes of linear steps, from ever longer stretches (Hillis and Steele, 1986)."""
     factors, offsets, length = factors.copy(), offsets.copy(), 1
     if entry is not None:
         offsets[0] += factors[0] * entry[1]

@@ -156,7 +156,7 @@ def read_series(
 
 
 class _Published:
-    """The series table that every micro-batch upserts, and the progress noted in the same commit."""
+    """The series table that every micro-batch upserts, and the progress noted with it."""
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
         state = LiveDetector(spark, checkpoint, DEFAULTS).state

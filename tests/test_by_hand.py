@@ -32,7 +32,9 @@ FEED = [
 def folder(tmp_path_factory):
     tables = {
         "readings": FEED,
-        "stats_requests": [(1, 999, "fan", "rpm"), (2, 1_999, "fan", "rpm"), (3, 70_001, "pump", None)],
+        "stats_requests": [
+            (1, 999, "fan", "rpm"), (2, 1_999, "fan", "rpm"), (3, 70_001, "pump", None)
+        ],
         "alert_log": [frames.alert("pump", 5, trigger_value=zero) for zero in (-0.0, 0.0, -0.0)]
         + [frames.alert("fan", 7, "SPIKE")],
         "alert_requests": [(1, 6, None, None, None), (2, 9, " ", "warning", 0), (3, 4, "", "", 9)],
@@ -89,8 +91,9 @@ def test_pages_keep_the_sign_of_a_stored_zero(spark, folder):
 
 def test_the_dashboard_orders_tied_alerts_by_threshold_and_not_by_site(spark, tmp_path):
     calm = [(n, "pump", "north", HEAT, 50.0 + n % 2, 1_000 + n, 1_000 + n) for n in range(60)]
-    spike = [(60 + n, "pump", site, HEAT, 90.0, 2_000, 2_000) for n, site in enumerate(["north", ""])]
-    shown = fleet.dashboard_snapshot(spark, awkward.write_folder(tmp_path, {"readings": calm + spike}))
+    spikes = [(n, "pump", site, HEAT, 90.0, 2_000, 2_000) for n, site in [(60, "north"), (61, "")]]
+    data_dir = awkward.write_folder(tmp_path, {"readings": calm + spikes})
+    shown = fleet.dashboard_snapshot(spark, data_dir)
     assert rows_of(shown.where("section = 'alerts'"), "position", "time_of_day", "detail") == [
         (1, "00:00:02", "value 90 vs threshold 71.31"),
         (2, "00:00:02", "value 90 vs threshold 79.76"),

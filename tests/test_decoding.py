@@ -99,12 +99,10 @@ def test_the_service_publishes_the_status_and_devices_of_its_messages(spark, awk
 
 
 def test_pages_span_the_old_alerts_and_those_of_the_service(spark, awkward_dir):
-    alerts = [*brute_force.records(awkward_dir, "alert_log"), *tuples(alerts_of_messages(awkward_dir))]
-    requests = brute_force.records(awkward_dir, "alert_requests")
-    asked_last = arrow_table([row._replace(request_ts=2**63 - 1) for row in requests], ALERT_REQUESTS)
-    expected = stated(
-        "recent_alerts", awkward_dir, alert_log=arrow_table(alerts, ALERTS), alert_requests=asked_last
-    )
+    old, asked = (brute_force.records(awkward_dir, f"alert_{name}") for name in ("log", "requests"))
+    alerts = arrow_table([*old, *tuples(alerts_of_messages(awkward_dir))], ALERTS)
+    requests = arrow_table([row._replace(request_ts=2**63 - 1) for row in asked], ALERT_REQUESTS)
+    expected = stated("recent_alerts", awkward_dir, alert_log=alerts, alert_requests=requests)
     assert_same_table(replays.service_alert_pages(spark, awkward_dir, instalments=1), expected)
 
 
