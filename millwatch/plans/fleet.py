@@ -126,4 +126,4 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = Recording(spark, data_dir)
     alerts = materialize(detect(recording.clean, recording.now))
     counters = status.summary(recording.raw, alerts, AlertHistory.NAME)
-    return status.dashboard(counters, devices.current_stats(recording.clean, recording.now), alerts)
+    return status.dashboard(counters, device_stats(spark, data_dir), alerts)

@@ -110,7 +110,8 @@ def stream_device_stats(
 ) -> DataFrame:
     """The live table of every series' window statistics."""
     replay = Replay.in_seq_order(table(spark, data_dir, "readings"), instalments)
-    return live_readings.read_device_stats(spark, replay.through(live_readings.start_device_stats))
+    path = replay.through(live_readings.start_device_stats)
+    return devices.as_served(live_readings.read_device_stats(spark, path))
 
 
 def stream_site_windows(
