@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from millwatch.llm.alignment import common_subsequence
 from millwatch.llm.frames import numbered, text_or_empty
 from millwatch.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, page_lines
-from millwatch.primitives.joins import join_back
 
 # The host and then the path with its query, after any scheme and user.
 _URL = r"(?s)^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#]*@)?([^/?#]*)([^#]*)"
@@ -53,7 +52,7 @@ def extract_main_text(pages: DataFrame, neighbours: int = 1) -> DataFrame:
     pack = F.udf(_pack, "BINARY", useArrow=True)
     packed = located.withColumn("page", pack("html")).drop("html")
     partners = _partners(located.where("host IS NOT NULL"), neighbours)
-    paired = join_back(packed, partners, ["host", "path"], "left")
+    paired = packed.join(partners, ["host", "path"], "left")
     returns = "text STRING, partner_path STRING, n_shared_lines BIGINT"
     found = F.udf(_extract, returns, useArrow=True)("page", "path", "partners")
     return paired.withColumn("found", found).select("page_id", "url", "found.*")
@@ -95,17 +94,20 @@ def main_lines(lines: Sequence[Line], shared: Sequence[int]) -> list[Line]:
 def _partners(pages: DataFrame, neighbours: int) -> DataFrame:
     """For each ``host`` and ``path``, the paths next to it with the outlines of their pages."""
     addresses = numbered(pages.select("host", "path").distinct(), "host", "path")
-    steps = F.array_remove(F.sequence(F.lit(-neighbours), F.lit(neighbours)), 0)
-    wishes = addresses.withColumn("step", F.explode(steps)).selectExpr(
-        "host", "path AS own_path", "position + step AS position"
-    )
     outline = F.udf(lambda html: _outline(*page_lines(html)).tobytes(), "BINARY", useArrow=True)
     outlines = pages.select("host", "path", outline("html").alias("outline"))
     outlines = outlines.groupBy("host", "path").agg(F.min("outline").alias("outline"))
-    pairs = wishes.join(addresses, ["host", "position"]).join(outlines, ["host", "path"])
-    partners = pairs.groupBy("host", "own_path")
-    partners = partners.agg(F.collect_list(F.struct("path", "outline")).alias("partners"))
-    return partners.withColumnRenamed("own_path", "path")
+    step = F.col("step")
+    return (
+        outlines.join(addresses, ["host", "path"])
+        .withColumn("step", F.explode(F.sequence(F.lit(-neighbours), F.lit(neighbours))))
+        .groupBy("host", F.col("position") + step)
+        .agg(
+            F.max(F.when(step == 0, F.col("path"))).alias("path"),
+            F.collect_list(F.when(step != 0, F.struct("path", "outline"))).alias("partners"),
+        )
+        .select("host", "path", "partners")
+    )
 
 
 def _outline(title: str, lines: Sequence[Line]) -> np.ndarray:

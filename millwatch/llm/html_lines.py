@@ -5,15 +5,15 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from typing import NamedTuple
 
 # Where a line stands, from declared page furniture up to the declared article.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
 # HTML elements by what they mean for the text.
-_UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas"}
-_CONTROLS = {"button", "select", "textarea"}
+_UNSEEN = {"noscript", "template", "svg", "iframe", "object", "canvas", "button", "select"}
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = set("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd th td caption figcaption".split())
 _BOXES = {"body", "div", "section", "article", "main", "center"}
@@ -32,6 +32,18 @@ _FURNITURE_NAMES = set(
 )
 # Classes such as has-sidebar or tag-social describe a page's layout or topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+
+# Text, and then a comment, an element whose content is not markup, a tag, a declaration or the end.
+# What is left open runs to the end of the page, as in a browser, so nothing is scanned twice.
+_TOKEN = re.compile(
+    r"""((?:[^<]++|<(?![a-z!?/]))*+)
+    (?: <!--.*?(?:-->|\Z)
+      | <(script|style|title|textarea)(?![^\s/>])[^>]*+>?(.*?)(?:</\2[^>]*+>?|\Z)
+      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+      | <[^>]*+>? | \Z )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*))?""")
 # Eight digits are enough to be beyond the last code point.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -58,12 +70,22 @@ class Line(NamedTuple):
 
 def page_lines(html: str) -> tuple[str, list[Line]]:
     """The title and the visible lines of a page, however ill-formed."""
-    reader = _Reader()
-    # Unlike browsers, the standard parser fails on unknown marked sections and on huge numbers.
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
-    reader.close()
+    reader, title = _Reader(), ""
+    for text, raw_tag, raw, slash, tag, attributes in _TOKEN.findall(html):
+        if text:
+            reader.add_text(_decoded(text))
+        if slash:
+            reader.close(tag.lower())
+        elif tag:
+            reader.open(tag.lower(), attributes)
+        elif not title and raw_tag.lower() == "title":
+            title = " ".join(_decoded(raw).split())
     reader.end_line()
-    return " ".join("".join(reader.title).split()), reader.lines
+    return title, reader.lines
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 class _Element(NamedTuple):
@@ -75,27 +97,26 @@ class _Element(NamedTuple):
     is_seen: bool = True
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
-        self.title: list[str] = []
         self.lines: list[Line] = []
         self._open, self._open_tags = [_Element("")], Counter()
         self._parts: list[tuple[str, _Element]] = []
+        self._inside = lru_cache(1024)(_inside)
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
             block = self._open[-1].block
             if block == "p" or block == tag and tag in ("li", "dt", "dd", "td", "th"):
-                self.handle_endtag(block)
+                self.close(block)
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in _EMPTY:
-            self._open.append(_inside(self._open[-1], tag, dict(attributes)))
+            self.add_text(" ")
+        if tag not in _EMPTY and not (tag in _UNSEEN and attributes.endswith("/")):
+            self._open.append(self._inside(self._open[-1], tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         closed = None
@@ -103,12 +124,9 @@ class _Reader(HTMLParser):
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if element.is_seen:
-            self._parts.append((data, element))
-        elif element.tag == "title":
-            self.title.append(data)
+    def add_text(self, text: str) -> None:
+        if self._open[-1].is_seen:
+            self._parts.append((text, self._open[-1]))
 
     def end_line(self) -> None:
         parts, self._parts = self._parts, []
@@ -124,12 +142,13 @@ class _Reader(HTMLParser):
             self.lines.append(line)
 
 
-def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    names, is_hidden = set(), tag in _UNSEEN or tag in _CONTROLS
-    if attributes:
-        given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
+def _inside(parent: _Element, tag: str, written: str) -> _Element:
+    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(written.lower())}
+    names, is_hidden = set(), tag in _UNSEEN
+    if attributes.keys() - {"href"}:
+        given = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         names = set(re.findall("[a-z0-9]+", _DESCRIPTIVE_CLASS.sub("", given)))
-        style = (attributes.get("style") or "").replace(" ", "").lower()
+        style = attributes.get("style", "").replace(" ", "")
         is_hidden = is_hidden or "hidden" in attributes or "display:none" in style
     boxes = parent.boxes
     if tag in _BOXES:
