@@ -14,23 +14,38 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Splitting and sorting a run of text takes a few dozen times its size.
-_RUN_BYTES = 2 << 20
+_RUN_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Each batch is held several times over, all of them outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def runs(texts: pa.Array, run_bytes: int = _RUN_BYTES) -> Iterator[pa.Array]:
     """``texts`` in consecutive runs of about ``run_bytes``, never cutting one; null is empty."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // run_bytes)) + 1
+    total = int(ends.max(initial=0)) + 1
+    cuts = np.flatnonzero(np.diff(ends * round(total / run_bytes) // total)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:stop].fill_null("")
+        # Workers are reused, and their allocators would keep the peak of every job they have run.
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``compute`` to the `runs` of a text column."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(run) for run in runs(texts)])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(run) for texts in batches for run in runs(texts))
 
     return over_texts
 
