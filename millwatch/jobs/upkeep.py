@@ -62,8 +62,8 @@ def trim_live_alerts(
 def compact_history(spark: SparkSession, store: str, expire_before: int | None = None) -> list[str]:
     """Merge a history's small appends date by date, and expire the alerts before an instant.
 
-    Writers may go on appending meanwhile. Replaced files that this run wrote are deleted. Those of
-    other runs are not: their folders are returned, for the owner of the storage to remove.
+    Writers may go on appending meanwhile. Each run deletes the replaced files that it wrote, a
+    running job with its next append. All others' folders are returned, for their owner to remove.
     """
     history = AlertHistory(spark, store)
     history.compact(expire_before)

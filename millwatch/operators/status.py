@@ -9,7 +9,7 @@ from millwatch.functions.numbers import round_half_up
 from millwatch.functions.text import plain_decimal
 from millwatch.functions.times import MINUTE, SECOND, floor_to, time_of_day
 from millwatch.operators.alert_feed import FEED_TIES, newest
-from millwatch.operators.cleaning import first_arrival, is_usable, normalize
+from millwatch.operators.cleaning import first_arrival, is_usable, repairs
 from millwatch.operators.devices import device_list
 from millwatch.schemas import SERIES
 from millwatch.settings import DEFAULTS, DetectorSettings
@@ -24,14 +24,25 @@ def summary(
     raw: DataFrame, alerts: DataFrame, sink: str, settings: DetectorSettings = DEFAULTS
 ) -> DataFrame:
     """One row: readings processed, alerts fired, lifetime rate, series seen, sink and window."""
-    processed = F.count_if(is_usable())
-    elapsed = F.greatest(F.max("arrival_ts") - F.min("arrival_ts"), F.lit(1))
-    counters = raw.agg(processed.alias("processed"), rate(processed, elapsed).alias("rate"))
+    # Unusable readings count towards the uptime only, and gather under a series without a name.
+    series = (F.when(is_usable(), repairs()[name]).alias(name) for name in SERIES)
+    per_series = raw.groupBy(*series).agg(
+        F.count_if(is_usable()).alias("readings"),
+        F.min("arrival_ts").alias("first"),
+        F.max("arrival_ts").alias("last"),
+    )
+    processed = F.zeroifnull(F.sum("readings"))
+    elapsed = F.greatest(F.max("last") - F.min("first"), F.lit(1))
+    counters = per_series.agg(
+        processed.alias("processed"),
+        rate(processed, elapsed).alias("readings_per_second"),
+        F.count("device_id").alias("active_keys"),
+    )
     return counters.select(
         "processed",
-        _row_count(alerts).alias("alerts_fired"),
-        F.col("rate").alias("readings_per_second"),
-        _row_count(normalize(raw).select(*SERIES).distinct()).alias("active_keys"),
+        alerts.agg(F.count("*")).scalar().alias("alerts_fired"),
+        "readings_per_second",
+        "active_keys",
         F.lit(sink).alias("sink"),
         F.lit(settings.window_millis).cast("long").alias("window_millis"),
     )
@@ -96,10 +107,6 @@ def rate(count: Column, millis: Column) -> Column:
     return round_half_up(count / (millis / SECOND), places=1)
 
 
-def _row_count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
-
-
 def _so_far(amount: str, period: str) -> Column:
     """A running total over a table with one row per period, which grows only with time."""
     return F.sum(amount).over(Window.orderBy(period))

@@ -32,12 +32,14 @@ class _Contents(NamedTuple):
     Attributes:
         appended: the folders of the commits that have not been merged.
         merged: the folder of each merged date.
+        last_merge: the folder whose note says all this, even if it has no rows.
         last_commits: each writer's highest number, merged or not.
         rows_merged: how many rows of each writer have ever been merged.
     """
 
     appended: list[str]
     merged: dict[str, str]
+    last_merge: str
     last_commits: dict[str, int]
     rows_merged: dict[str, int]
 
@@ -57,17 +59,21 @@ class DatedTable:
 
     def last_commit(self) -> int | None:
         """The number of this writer's latest write, or None if there has been none."""
-        numbers = [self._part(self._writer).last_commit()]
-        numbers.append(self._part(_UPKEEP).note().get("last_commits", {}).get(self._writer))
+        numbers = self._part(self._writer).last_commit(), self._merged_through()
         return max((number for number in numbers if number is not None), default=None)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add ``rows`` all at once, unless this writer has already reached that ``number``."""
-        last = self.last_commit()
+        """Add ``rows`` all at once, unless this writer has already reached that ``number``.
+
+        This is also when a running job frees its own commits that upkeep has merged meanwhile.
+        """
+        own, last, merged = self._part(self._writer), self.last_commit(), self._merged_through()
         if number is None:
             number = 0 if last is None else last + 1
         if last is None or number > last:
-            self._part(self._writer).append(self._arranged(self._dated(rows), False), number)
+            own.append(self._arranged(self._dated(rows), is_merged=False), number)
+        if merged is not None:
+            own.discard([older for older in own.commits() if older <= merged])
 
     def read(self) -> DataFrame:
         """The rows of all writers, with their date."""
@@ -112,8 +118,8 @@ class DatedTable:
                 "last_commits": contents.last_commits,
                 "rows_merged": self._rows_written(contents),
             }
-            upkeep = self._part(_UPKEEP)
-            upkeep.append(self._arranged(self._dated(rows), True), upkeep.next_commit(), note)
+            upkeep, rows = self._part(_UPKEEP), self._arranged(self._dated(rows), is_merged=True)
+            upkeep.append(rows, upkeep.next_commit(), note)
         for name in self._superseded():
             self._folder.discard(name)
 
@@ -131,6 +137,9 @@ class DatedTable:
         path = self._folder / f"writer={writer}"
         return AppendTable(self._spark, path, self._schema, [self._date])
 
+    def _merged_through(self) -> int | None:
+        return self._part(_UPKEEP).note().get("last_commits", {}).get(self._writer)
+
     def _commits(self) -> dict[str, tuple[str, int]]:
         """The writer and number of every commit's folder."""
         return {
@@ -143,15 +152,14 @@ class DatedTable:
         # Commits are listed first: one that upkeep frees meanwhile is then in the note read below.
         commits, upkeep = self._commits(), self._part(_UPKEEP)
         newest = upkeep.last_commit()
-        note = upkeep.note_of(newest)
-        merged = {**note.get("untouched", {})}
-        merged |= self._dates_in([f"writer={_UPKEEP}/{COMMIT}={newest}"])
+        note, last_merge = upkeep.note_of(newest), f"writer={_UPKEEP}/{COMMIT}={newest}"
+        merged = note.get("untouched", {}) | self._dates_in([last_merge])
         appended, last_commits = [], note.get("last_commits", {})
         for name, (writer, number) in commits.items():
             if writer != _UPKEEP and number > last_commits.get(writer, number - 1):
                 appended.append(name)
                 last_commits[writer] = number
-        return _Contents(appended, merged, last_commits, note.get("rows_merged", {}))
+        return _Contents(appended, merged, last_merge, last_commits, note.get("rows_merged", {}))
 
     def _dates_in(self, commits: Iterable[str]) -> dict[str, str]:
         return {
@@ -163,7 +171,7 @@ class DatedTable:
     def _superseded(self) -> list[str]:
         commits, contents = self._commits(), self._contents()
         live = set(contents.merged.values())
-        partly_live = {name.rpartition("/")[0] for name in live}
+        partly_live = {name.rpartition("/")[0] for name in live} | {contents.last_merge}
         whole = commits.keys() - partly_live - set(contents.appended)
         dates = {name for commit in partly_live for name in self._dates_in([commit]).values()}
         return sorted(whole | dates - live)

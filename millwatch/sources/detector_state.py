@@ -45,9 +45,13 @@ class DetectorState:
         """One row per series ever seen."""
         return self._series.read()
 
+    def series_of(self, readings: DataFrame) -> DataFrame:
+        """The rows of the series that ``readings`` belong to."""
+        return self._series.read_keys(readings)
+
     def advance(self, readings: DataFrame) -> Step:
         """The step that clean ``readings`` make from this state."""
-        series, ticks = self._series.read_keys(readings), self._saved_ticks()
+        series, ticks = self.series_of(readings), self._saved_ticks()
         if self.mark() is not None:
             series = materialize(series)
             side = F.broadcast(series) if is_small(series) else series

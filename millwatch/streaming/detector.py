@@ -98,7 +98,7 @@ def start_counters(
         readings, usable = cleaning.normalize(raw), cleaning.is_usable()
         intake = F.count_if(usable).alias("processed"), F.count_if(~usable).alias("rejected")
         heard = readings.select(*SERIES).distinct()
-        new_series = heard.join(detector.state.series(), list(SERIES), "anti")
+        new_series = heard.join(detector.state.series_of(readings), list(SERIES), "anti")
 
         def publish(alerts: DataFrame, number: int) -> None:
             fired = (F.count_if(F.col("pattern") == p).alias(name) for p, name in counters.items())

@@ -152,11 +152,23 @@ def test_upkeep_merges_expires_and_frees_without_disturbing_writers(spark, tmp_p
     assert len(last_day) == 1 and last_day[0].exists()
 
 
-def test_upkeep_reports_the_files_of_earlier_runs_and_leaves_them(spark, tmp_path, monkeypatch):
-    AlertHistory(spark, tmp_path).append(frames.alerts(spark, [frames.alert("pump", 1)]))
-    monkeypatch.setattr(folders, "_published", set())
-    assert upkeep.compact_history(spark, tmp_path) == [f"{tmp_path}/writer=batch/commit=0"]
-    assert (AlertHistory(spark, tmp_path).read().count(), rows_on_disk(tmp_path)) == (1, 2)
+def test_a_history_that_has_expired_whole_keeps_its_count_and_its_commit_numbers(spark, tmp_path):
+    history, alerts = AlertHistory(spark, tmp_path), frames.alerts(spark, [frames.alert("pump", 1)])
+    history.append(alerts, 5)
+    history.compact(expire_before=2)
+    history.append(alerts, 5)
+    assert (history.alerts_fired(), history.read().count(), rows_on_disk(tmp_path)) == (1, 0, 0)
+
+
+def test_upkeep_leaves_the_files_of_another_run_for_that_run_to_free(spark, tmp_path, monkeypatch):
+    history, alerts = AlertHistory(spark, tmp_path), frames.alerts(spark, [frames.alert("pump", 1)])
+    history.append(alerts)
+    with monkeypatch.context() as another_run:
+        another_run.setattr(folders, "_published", set())
+        assert upkeep.compact_history(spark, tmp_path) == [f"{tmp_path}/writer=batch/commit=0"]
+    assert (history.read().count(), rows_on_disk(tmp_path)) == (1, 2)
+    history.append(alerts)
+    assert (history.read().count(), rows_on_disk(tmp_path), history.superseded()) == (2, 2, [])
 
 
 def test_a_page_reads_only_as_many_dates_as_it_needs(spark, tmp_path, capsys):
