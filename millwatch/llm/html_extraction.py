@@ -15,7 +15,7 @@ import json
 import os.path
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import xxhash
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwatch.llm.alignment import common_subsequence
+from millwatch.llm.batches import prefer_small_batches
 from millwatch.llm.frames import numbered, text_or_empty
 from millwatch.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, page_lines
 
@@ -41,6 +42,7 @@ def extract_main_text(pages: DataFrame, neighbours: int = 1) -> DataFrame:
     alone decides. Null or empty html gives an empty text, and pages of any length count in full.
     Null ids and repeated rows are treated like any other, and other columns are ignored.
     """
+    prefer_small_batches(pages.sparkSession)
     host = F.nullif(F.lower(F.regexp_extract("url", _URL, 1)), F.lit(""))
     located = pages.select(
         "page_id",
@@ -61,14 +63,18 @@ def extract_main_text(pages: DataFrame, neighbours: int = 1) -> DataFrame:
 def main_lines(lines: Sequence[Line], shared: Sequence[int]) -> list[Line]:
     """What is left of a page once the lines at the places ``shared`` and its furniture are gone.
 
-    If the page declares no article, that is the container with the most text of its own, with those
-    directly in and around it, widened in both directions up to the nearest deleted line. This also
-    sheds comments and teasers, which differ between pages but stand under a shared heading.
+    Of several kinds of declared article, that with the headline counts. If the page declares none,
+    the article is the container with the most text of its own, with those directly in and around
+    it, widened in both directions up to the nearest deleted line. This also sheds comments and
+    teasers, which differ between pages but stand under a shared heading.
     """
     zone = max([UNMARKED, *(line.zone for line in lines if not line.is_link)])
     deleted = set(shared)
     if zone == ARTICLE:
-        in_article = ((place, line) for place, line in enumerate(lines) if line.zone == ARTICLE)
+        declared = {place: line for place, line in enumerate(lines) if line.zone == ARTICLE}
+        headlines = [line for line in declared.values() if line.tag == "h1" and not line.is_link]
+        box, _ = _fullest_box(headlines or declared.values())
+        in_article = ((place, line) for place, line in declared.items() if line.box == box)
         return [line for place, line in in_article if line.is_prose or place not in deleted]
 
     own = {
@@ -78,10 +84,7 @@ def main_lines(lines: Sequence[Line], shared: Sequence[int]) -> list[Line]:
     }
     if not own:
         return []
-    sizes = Counter()
-    for line in own.values():
-        sizes[line.box, line.outer_box] += len(line.text)
-    box, outer = max(sizes, key=sizes.get)
+    box, outer = _fullest_box(own.values())
     places = [at for at, line in own.items() if line.box in (box, outer) or line.outer_box == box]
     first, last = places[0], places[-1]
     while first - 1 in own:
@@ -91,6 +94,13 @@ def main_lines(lines: Sequence[Line], shared: Sequence[int]) -> list[Line]:
     return [line for place, line in own.items() if first <= place <= last or line.tag == "h1"]
 
 
+def _fullest_box(lines: Iterable[Line]) -> tuple[int, int]:
+    sizes = Counter()
+    for line in lines:
+        sizes[line.box, line.outer_box] += len(line.text)
+    return max(sizes, key=sizes.get)
+
+
 def _partners(pages: DataFrame, neighbours: int) -> DataFrame:
     """For each ``host`` and ``path``, the paths next to it with the outlines of their pages."""
     addresses = numbered(pages.select("host", "path").distinct(), "host", "path")

@@ -30,8 +30,10 @@ _FURNITURE_NAMES = set(
     sponsored subscribe
     """.split()
 )
+# Words that make a header the article's own.
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # Classes such as has-sidebar or tag-social describe a page's layout or topic, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z0-9])(?:has|no|with|without|tag|category)[-_]\S*")
 
 # Text, and then a comment, an element whose content is not markup, a tag, a declaration or the end.
 # What is left open runs to the end of the page, as in a browser, so nothing is scanned twice.
@@ -51,8 +53,8 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Line(NamedTuple):
     """The text of one block.
 
-    ``box`` stands for its container and ``outer_box`` for the one around that. Containers with the
-    same markup, in the same place, are the same box.
+    ``box`` stands for its container, or for its article if one is declared, and ``outer_box`` for
+    the one around that. Containers with the same markup, in the same place, are the same box.
     """
 
     text: str
@@ -151,7 +153,7 @@ def _inside(parent: _Element, tag: str, written: str) -> _Element:
         style = attributes.get("style", "").replace(" ", "")
         is_hidden = is_hidden or "hidden" in attributes or "display:none" in style
     boxes = parent.boxes
-    if tag in _BOXES:
+    if tag in _BOXES and parent.zone != ARTICLE:
         boxes = zlib.crc32(ascii((tag, attributes.get("class"))).encode(), boxes[0]), boxes[0]
     return _Element(
         tag,
@@ -164,14 +166,14 @@ def _inside(parent: _Element, tag: str, written: str) -> _Element:
 
 
 def _zone(outer: int, tag: str, names: set[str]) -> int:
+    if tag == "main":
+        return max(outer, MAIN)
     if outer == FURNITURE or tag in ("html", "body"):
         return outer
     signs = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
-    if outer != UNMARKED:
+    if outer != UNMARKED or names & _ARTICLE_NAMES:
         signs.discard("header")
     # An article within an article is, by the HTML standard, a comment on it.
     if signs or tag == "article" and outer == ARTICLE:
         return FURNITURE
-    if tag == "article":
-        return ARTICLE
-    return max(outer, MAIN) if tag == "main" else outer
+    return ARTICLE if tag == "article" else outer

@@ -60,6 +60,16 @@ def test_declared_furniture_goes_and_the_article_stays_whole():
     assert text_of(page) == "A & B One boldly said twice <p> A link 1 2"
 
 
+def test_wrappers_and_teasers_do_not_hide_the_article():
+    teaser = "<article class=t><h2>Next</h2><p>A teaser that is longer than the story</article>"
+    story = "<div class=entry-header><h1>Title</h1></div><p>Story"
+    for page in [
+        f"<div class=sidebar-left><main><article>{story}</article>{teaser}</main>Side</div>",
+        f"<div class=page-with-sidebar>{story}<div class=site-header>Site</div></div>",
+    ]:
+        assert text_of(page) == "Title Story"
+
+
 @given(st.lists(st.sampled_from([*"<>/&#;\"= x9", "<![", "<!--", "<p", "<script>", "</p>", "&#x"])))
 def test_no_markup_makes_the_reader_fail(parts):
     text_of("".join(parts)).encode()
@@ -92,6 +102,13 @@ def test_pages_are_differenced_with_the_nearest_other_article_of_their_host(spar
     )
 
 
+def test_in_a_declared_article_shared_widgets_go_and_shared_prose_stays(spark):
+    page = "<article><h1>Page {}</h1><div>Print this</div><p>A saying.</p></article>"
+    rows = [(n, f"//h/{n}", page.format(n)) for n in (1, 2)]
+    found = extract_main_text(frame(spark, rows, PAGES))
+    assert_same_rows(found.select("text"), [("Page 1 A saying.",), ("Page 2 A saying.",)])
+
+
 def test_every_page_of_a_host_that_spans_many_tasks_gets_its_nearest_partner(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
