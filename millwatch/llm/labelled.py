@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _CALIBRATION_PERIOD = 5
 _NEWTON_STEPS = 100
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 def bounded_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """``doc_id`` and ``label`` of at most ``max_rows`` documents, chosen by hash, to broadcast.
@@ -32,13 +34,13 @@ def is_for_calibration(key: Column | str) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("calibration")), F.lit(_CALIBRATION_PERIOD)) == 0
 
 
-def smoothed_log_odds(ones: Column, zeros: Column, share: Column, prior: float) -> Column:
+def smoothed_odds(ones: Counts, zeros: Counts, share: Counts | float, prior: float) -> Counts:
     """How much likelier a term is under label 1, given its counts under each label.
 
     The Dirichlet prior gives every term ``prior`` more occurrences, divided like all occurrences,
-    of which label 1 has ``share``. A term that was rarely seen therefore scores near 0.
+    of which label 1 has ``share``. A term that was rarely seen therefore has odds near 1.
     """
-    return F.log(ones / share + prior) - F.log(zeros / (1 - share) + prior)
+    return (ones / share + prior) / (zeros / (1 - share) + prior)
 
 
 class Logistic(NamedTuple):

@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -197,22 +197,22 @@ def _feature_log_odds(
     """Naive Bayes for both views in one pass, each under its own ``<view>_label``."""
     by_view = ", ".join(f"'{view}', {view}_label, {view}" for view in fields)
     seen = examples.selectExpr(f"stack({len(fields)}, {by_view}) AS (view, label, features)")
-    label, good, bad = F.col("label"), F.col("good"), F.col("bad")
+    label = F.col("label")
     counts = (
         seen.where(label.isNotNull())
         .select("view", label, F.explode("features").alias("feature"))
         .groupBy("view", "feature")
         .agg(F.sum(label).alias("good"), F.sum(1 - label).alias("bad"))
+        .toArrow()
     )
-    field = Window.partitionBy("view", F.floor(F.col("feature") / _SLOTS))
-    share = (F.sum(good).over(field) + 1) / (F.sum(good + bad).over(field) + 2)
-    log_odds = labelled.smoothed_log_odds(good, bad, share, prior)
-    found = counts.select("view", "feature", log_odds.alias("log_odds")).toArrow()
-
-    tables = {view: np.zeros((count, _SLOTS)) for view, count in fields.items()}
-    for view, table in tables.items():
-        rows = found.filter(pc.equal(found["view"], view))
-        table.flat[rows["feature"].to_numpy()] = rows["log_odds"].to_numpy()
+    tables = {}
+    for view, n_fields in fields.items():
+        rows = counts.filter(pc.equal(counts["view"], view))
+        good, bad = np.zeros((2, n_fields, _SLOTS))
+        good.put(rows["feature"].to_numpy(), rows["good"].to_numpy())
+        bad.put(rows["feature"].to_numpy(), rows["bad"].to_numpy())
+        share = (good.sum(1, keepdims=True) + 1) / ((good + bad).sum(1, keepdims=True) + 2)
+        tables[view] = np.log(labelled.smoothed_odds(good, bad, share, prior))
     return tables
 
 

@@ -218,7 +218,7 @@ def _lexicon(counts: DataFrame, settings: ToxicitySettings) -> Lexicon:
         return Lexicon({}, -_LEAST_DRIFT, settings.stem_chars, settings.echo_tokens)
 
     share = totals.toxic / (totals.toxic + totals.clean)
-    log_odds = labelled.smoothed_log_odds(toxic, clean, F.lit(share), settings.prior)
+    log_odds = F.log(labelled.smoothed_odds(toxic, clean, share, settings.prior))
     # The likelihood-ratio statistic, a squared z that holds for small counts too (Dunning, 1993).
     deviance = 2 * sum(
         F.zeroifnull(count * F.log(count / ((toxic + clean) * expected)))
