@@ -33,7 +33,7 @@ from millwatch.workspace import as_work_table
 _TEACHER = {"content": "metadata", "metadata": "content"}
 # A feature is its field's number times this, plus a slot within the field.
 _SLOTS = 1 << 16
-_CONTENT_FIELDS = ("words", "shapes", "repetition")
+_CONTENT_FIELDS = ("words", "repetition", "common shapes", "rare shapes")
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,8 @@ def _content_features(texts: pa.Array) -> pa.Array:
 
     shape_owners, shapes, counts = per_text(_shape_hashes(vocabulary))
     rarity = np.minimum(np.log2(n_words[shape_owners] / counts).astype(np.int64), 7)
-    shapes = (shapes * 8 + rarity) % _SLOTS
+    # A few shapes make up most of a text, and must not drown among its many rare ones.
+    shapes = np.where(rarity < 3, 2, 3) * _SLOTS + (shapes * 8 + rarity) % _SLOTS
 
     base = max(len(vocabulary), 1)
     pairs = ((owners[1:] * base + codes[1:]) * base + codes[:-1])[owners[1:] == owners[:-1]]
@@ -175,7 +176,7 @@ def _content_features(texts: pa.Array) -> pa.Array:
     new_tenths = 10 * (np.bincount(pair_owners, minlength=len(texts)) + 1) // n_words
 
     owned = np.concatenate([word_owners, shape_owners, np.arange(len(texts))])
-    features = np.concatenate([words, _SLOTS + shapes, 2 * _SLOTS + new_tenths])
+    features = np.concatenate([words, shapes, _SLOTS + new_tenths])
     return pa.ListArray.from_arrays(
         offsets_of(np.bincount(owned, minlength=len(texts))),
         features[np.argsort(owned, kind="stable")].astype(np.int32),
