@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from millwatch.llm import byte_bpe, queries
+from millwatch.llm import byte_bpe, packing, queries
 from millwatch.llm.bin_evolution import Island, fewest_bins
 from millwatch.llm.packing import PackingSettings, assemble_sequences, pack_pieces
 from millwatch.llm.tokenizing import ID_TYPE, token_pieces, tokenizer_file
@@ -134,6 +134,15 @@ def test_evolution_beats_best_fit_decreasing_on_any_partitioning(spark):
     assert_same_rows(one, tuples(other))
 
 
+def test_an_elite_packing_reaches_one_more_island_with_each_epoch(spark):
+    islands = [(0, n, [6, 4, 7, 3], [0, 1, 2, 3] if n else [0, 0, 1, 1]) for n in range(4)]
+    schema = "shard BIGINT, island INT, lengths ARRAY<INT>, bins ARRAY<INT>"
+    packings = spark.createDataFrame(islands, schema)
+    for epoch in range(2):
+        packings = packing._after_epoch(packings, epoch, 10, PackingSettings(children=0))
+        assert {row.island for row in packings.where("n_bins = 2").collect()} == {*range(epoch + 2)}
+
+
 @given(st.lists(st.integers(0, 10), min_size=1, max_size=30))
 def test_a_child_holds_every_item_once_in_bins_that_fit(lengths):
     island = Island(np.array(lengths), 10, [1])
