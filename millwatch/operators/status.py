@@ -65,13 +65,14 @@ def series_growth(readings: DataFrame) -> DataFrame:
 
     State is never dropped, so the last of these is what the detector has to hold.
     """
-    is_new = F.col("minute_ts") == F.min("minute_ts").over(Window.partitionBy(*SERIES))
+    heard = readings.select(*SERIES, floor_to(F.col("arrival_ts"), MINUTE).alias("minute_ts"))
+    heard = heard.distinct()
+    debuts = heard.groupBy(*SERIES).agg(F.min("minute_ts").alias("minute_ts"))
     return (
-        readings.select(*SERIES, floor_to(F.col("arrival_ts"), MINUTE).alias("minute_ts"))
-        .distinct()
-        .withColumn("is_new", is_new)
+        heard.selectExpr("minute_ts", "1 AS reporting_keys", "0 AS new_keys")
+        .union(debuts.selectExpr("minute_ts", "0", "1"))
         .groupBy("minute_ts")
-        .agg(F.count("*").alias("reporting_keys"), F.count_if("is_new").alias("new_keys"))
+        .agg(*(F.sum(name).alias(name) for name in ("reporting_keys", "new_keys")))
         .withColumn("active_keys", _so_far("new_keys", "minute_ts"))
     )
 

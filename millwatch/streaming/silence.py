@@ -117,7 +117,8 @@ def start_wall_clock_watch(
         silence = (watch.site, watch.next_alert(settings), current)
         watch = watch.moved_on_to(current + 1)
         state.update(tuple(watch))
-        state.setTimeoutDuration(watch.alarm(settings) - now)
+        # A timer fires only in a micro-batch that starts strictly after it.
+        state.setTimeoutDuration(max(watch.alarm(settings) - 1 - now, 1))
         yield from _as_frame(series, [silence])
 
     # All readings of a micro-batch count as arriving now, so they fall into one endless sweep.
