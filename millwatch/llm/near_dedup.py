@@ -5,9 +5,9 @@
    form one *group*, so a shingle set travels once per leader rather than once per band or pair.
 3. A task verifies a block of a group on the full sets and emits one edge per linked node.
 4. A group of several blocks is *crowded*: a mass of near copies, or texts that share a passage.
-   Its nodes are regrouped by their rarest shingles, which misses no link and sheds those that
-   cannot have a new one. The blocks that remain are compared with each other, except where both
-   are already connected.
+   Overlapping blocks connect most of it. Its nodes are then regrouped by their rarest shingles,
+   which misses no link and sheds those that cannot have a new one. The blocks that remain are
+   compared with each other, except where both are already connected.
 
 Only a crowd of texts that all narrowly miss each other makes step 4 quadratic, and even then tasks
 stay bounded and no pairs are written.
@@ -138,16 +138,15 @@ def _edges(docs: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> Da
     groups = members.groupBy("leader").agg(blocks.alias("blocks"))
     members = join_back(members, groups, ["leader"])
 
-    # One block per crowded node is enough here: `_links_between_blocks` finds all that is missed.
-    blocks = F.col("blocks")
-    crowded = members.where(blocks > 1).groupBy("node")
-    crowded = crowded.agg(F.max(F.struct(blocks, "leader")).alias("top")).select("node", "top.*")
-    placed = members.where(blocks == 1).select(crowded.columns).unionByName(crowded)
-    tiles = placed.select("leader", _block_among(blocks).alias("tile"), "node").unionByName(
-        groups.where(blocks > 1).select(
-            "leader", _each_of(blocks).alias("tile"), F.col("leader").alias("node")
-        )
-    )
+    # A crowded node visits two blocks: one of its largest group and one drawn by lot. That joins
+    # nearly all that belongs together, and `_links_between_blocks` finds the rest.
+    blocks, group = F.col("blocks"), F.struct("blocks", "leader")
+    visits = F.array(F.max(group), F.min_by(group, F.xxhash64("node", "leader")))
+    crowded = members.where(blocks > 1).groupBy("node").agg(visits.alias("visits"))
+    placed = crowded.union(members.where(blocks == 1).select("node", F.array(group)))
+    placed = placed.select("node", F.posexplode("visits").alias("visit", "group"))
+    tile = _block_among(F.col("group.blocks"), "visit")
+    tiles = placed.select("group.leader", tile.alias("tile"), "node")
     edges = _verified_edges(tiles, sets, settings)
     if groups.where(blocks > 1).isEmpty():
         return edges
@@ -211,11 +210,12 @@ def _links_between_blocks(
     )
     in_core, outer, inner = F.col("component") == F.col("core"), F.col("outer"), F.col("inner")
     block = F.when(in_core, outer + _block_among(inner)).otherwise(_block_among(outer))
+    blocks_to_meet = F.when(in_core, outer).otherwise(outer + inner)
     meetings = join_back(members, groups.where(outer > 0), ["leader"]).select(
         "leader",
         "node",
         block.alias("block"),
-        _each_of(F.when(in_core, outer).otherwise(outer + inner)).alias("other"),
+        F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)).alias("other"),
     )
     tiles = meetings.select("leader", F.sort_array(F.array("block", "other")).alias("tile"), "node")
     return _verified_edges(tiles, sets, settings)
@@ -244,12 +244,8 @@ def _blocks_for(nodes: Column, shingles: Column, settings: NearDedupSettings) ->
     return F.ceil(F.greatest(nodes / settings.block_documents, shingles / settings.block_shingles))
 
 
-def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
-
-
-def _each_of(blocks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1))
+def _block_among(blocks: Column, *salt: str) -> Column:
+    return F.pmod(F.xxhash64("node", *salt), blocks)
 
 
 def _verified_edges(tiles: DataFrame, sets: DataFrame, settings: NearDedupSettings) -> DataFrame:

@@ -90,7 +90,10 @@ def test_classes_equal_brute_force_whether_or_not_groups_are_crowded(spark, bloc
 
 
 def test_a_mass_of_near_copies_and_a_common_passage_cost_linear_work(spark, monkeypatch):
-    texts = [edited(prose(1, 200), 1, seed) for seed in range(1_500)]
+    # The least ids, which lead the groups, narrowly miss everyone.
+    words = prose(1, 200).split()
+    texts = [" ".join([*words[:174], *(f"own{n}-{at}" for at in range(26))]) for n in range(20)]
+    texts += [edited(prose(1, 200), 1, seed) for seed in range(1_500)]
     texts += [prose(2, 80) + prose(seed, 30) for seed in range(3, 1_503)]
     sizes, verified = [], near_dedup._verified_edges
 
@@ -101,8 +104,8 @@ def test_a_mass_of_near_copies_and_a_common_passage_cost_linear_work(spark, monk
     monkeypatch.setattr(near_dedup, "_verified_edges", measured)
     settings = NearDedupSettings(block_documents=16)
     found = near_duplicate_classes(documents(spark, enumerate(texts)), settings)
-    assert found.where("kept").count() == 1 + 1_500
-    assert max(sizes) < 4 * 16 and sum(sizes) < settings.bands * len(texts) / 3
+    assert found.where("kept").count() == 20 + 1 + 1_500
+    assert max(sizes) < 4 * 16 and sum(sizes) < 3 * len(texts)
 
 
 def test_near_classes_of_odd_rows(spark):
