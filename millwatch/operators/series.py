@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millwatch.functions import moments
 from millwatch.functions.numbers import is_identical
 from millwatch.primitives import scans
-from millwatch.primitives.slices import Slices, in_slices
+from millwatch.primitives.slices import Census, Slices, in_slices
 from millwatch.primitives.trailing import with_trailing_window
 from millwatch.schemas import SERIES
 from millwatch.settings import DEFAULTS, DetectorSettings
@@ -22,6 +22,9 @@ from millwatch.settings import DEFAULTS, DetectorSettings
 ARRIVAL_ORDER = ("seq",)
 EVENT_ORDER = ("ts", "seq")
 
+# Recurrences run in event time, and one task walks this many rows sooner than they could be cut.
+_WALKED_IN_SECONDS = 4_000_000
+
 
 def by_arrival(readings: DataFrame) -> Slices:
     """Each series in the order in which its readings arrived."""
@@ -30,7 +33,7 @@ def by_arrival(readings: DataFrame) -> Slices:
 
 def by_event_time(readings: DataFrame) -> Slices:
     """Each series in the order of its timestamps, and of arrival among equal ones."""
-    return in_slices(readings, SERIES, EVENT_ORDER)
+    return Census.of(readings, SERIES, _WALKED_IN_SECONDS).cut(readings, EVENT_ORDER)
 
 
 def with_clock(series: Slices, **more: scans.Scan) -> Slices:

@@ -153,18 +153,21 @@ class Census:
     tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Census:
-        """Estimate the group sizes of ``rows``, in one pass over their key columns."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], min_rows: int = _MIN_GROUP_ROWS) -> Census:
+        """Estimate the group sizes of ``rows``, in one pass over their key columns.
+
+        Groups below ``min_rows`` are not worth cutting, unless the session's limit is lower still.
+        """
         spark = rows.sparkSession
         most = int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-        rate = _sampling_rate(min(most, _MIN_GROUP_ROWS) / _SLICES_PER_GROUP)
+        rate = _sampling_rate(min(most, min_rows) / _SLICES_PER_GROUP)
         sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
         counted = sizes.agg(F.sum("count"), F.max("count")).first()
         total, largest = ((count or 0) / rate for count in counted)
 
         cores = spark.sparkContext.defaultParallelism
         fair_share = total * min(_CORES_PER_GROUP / cores, _MAX_GROUP_SHARE)
-        group_rows = min(max(fair_share, _MIN_GROUP_ROWS), most)
+        group_rows = min(max(fair_share, min_rows), most)
         slice_rows = max(group_rows / _SLICES_PER_GROUP, total / _MAX_SLICES, 1)
         group_rows = max(group_rows, 2 * slice_rows)
         return cls(tuple(keys), group_rows, slice_rows, largest > group_rows, _tasks(total, cores))
