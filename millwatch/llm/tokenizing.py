@@ -16,12 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from millwatch.llm.batches import PerWorker, offsets_of, owners_of, runs, split_words
+from millwatch.llm.batches import (
+    PerWorker,
+    offsets_of,
+    owners_of,
+    prefer_small_batches,
+    runs,
+    split_words,
+)
 from millwatch.llm.frames import text_or_empty, type_of
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_500_000
+_IDS = pa.list_(pa.uint32())
+_REMEMBERED_BYTES, _REMEMBERED_CHUNKS = 32 << 20, 100
 _RUN_BYTES = 4 << 20
 _TEXTS_PER_CALL = 4096
 # A tokenizer that encodes this as it does its words, one by one, takes no notice of white space.
@@ -44,6 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
+    prefer_small_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = PerWorker(docs.sparkSession, _Encoder, definition)
 
@@ -92,8 +101,7 @@ class _Encoder:
             for texts in ([_SPACING_PROBE], _SPACING_PROBE.split())
         )
         self._ignores_spacing = whole == by_word
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = self._ids_of(self._known_words)
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
@@ -105,22 +113,21 @@ class _Encoder:
         return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())[firsts]
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        found = pc.index_in(self._known_words, words)
-        places = np.full(len(words), -1)
-        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        is_new = places < 0
-        places[is_new] = len(self._known_words) + np.arange(is_new.sum())
-        new_words = words.filter(is_new)
-        ids = pa.concat_arrays([self._known_ids, self._ids_of(new_words)])
-        if len(ids) <= _REMEMBERED_WORDS:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = ids
-        return ids.take(places)
+        found = pc.index_in(self._known["word"], words)
+        known = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        learned = pa.table({"word": words.take(new), "ids": self._ids_of(words.take(new))})
+        ids = [*self._known["ids"].filter(found.is_valid()).chunks, *learned["ids"].chunks]
+        if self._known.nbytes + learned.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+            if self._known["word"].num_chunks > _REMEMBERED_CHUNKS:
+                self._known = self._known.combine_chunks()
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([known, new])))
 
     def _ids_of(self, texts: pa.Array) -> pa.ListArray:
-        ids = []
+        ids = [pa.array([], _IDS)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return pa.array(ids, pa.list_(pa.uint32()))
+            ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(ids)
