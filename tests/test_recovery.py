@@ -187,7 +187,8 @@ def test_wall_clock_watch_keeps_alerting_after_the_feed_stops(spark, tmp_path):
 def test_every_wall_clock_sweep_finds_every_series_of_an_old_recording_silent(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     series = tuples(stated("latest_reading", data_dir).select(["device_id", "metric", "site"]))
-    watch = replays.live_dropout_watch(spark, data_dir, 3, DetectorSettings(dropout_sweep_millis=500))
+    settings = DetectorSettings(dropout_sweep_millis=500)
+    watch = replays.live_dropout_watch(spark, data_dir, 3, settings)
     found = tuples(watch.select("ts", "device_id", "metric", "site"))
     sweeps = {row[0] for row in found}
     assert len(sweeps) >= 3

@@ -126,7 +126,8 @@ def test_a_streamed_store_stays_bounded_and_a_repeated_batch_doubles_nothing(spa
     live = LiveAlerts(spark, store, 2)
     for _ in range(2):
         live.add(frames.alerts(spark, [frames.alert("old", 3)]), 0, "other")
-    assert_same_rows(live.read().select("position", "ts", "alerts_fired"), [(1, 29, 31), (2, 28, 31)])
+    kept = live.read().select("position", "ts", "alerts_fired")
+    assert_same_rows(kept, [(1, 29, 31), (2, 28, 31)])
     assert rows_on_disk(store) == 6
 
 
