@@ -9,8 +9,10 @@ single chunk and needs no shuffle.
 from __future__ import annotations
 
 import base64
+import re
 import struct
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain, groupby, pairwise
 from pathlib import Path
@@ -33,6 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The last pre-tokens of a chunk may come out differently once more text follows.
 _UNSETTLED = 2
 _REMEMBERED_PIECES = 1 << 17
+# The last code point of the basic plane, which no version of Unicode will assign.
+_NEVER_ASSIGNED = "\uffff"
 
 
 def encode(
@@ -138,9 +142,8 @@ def _pretokenised_chunks(texts: DataFrame, codec: PerWorker, size: int, overlap:
 
 def _stitched(chunks: DataFrame, codec: PerWorker) -> DataFrame:
     def pieces_of(row: dict) -> tuple[int, list[str]]:
-        bounds = pairwise(accumulate(row["lengths"].values.to_numpy().tolist(), initial=0))
-        chunk = row["chunk"].as_py()
-        return row["start"].as_py(), [chunk[start:stop] for start, stop in bounds]
+        lengths = row["lengths"].values.to_numpy().tolist()
+        return row["start"].as_py(), _cut_into(row["chunk"].as_py(), lengths)
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = codec.get()
@@ -161,6 +164,10 @@ def _stitched(chunks: DataFrame, codec: PerWorker) -> DataFrame:
     return repeated.select("doc_id", "ids")
 
 
+def _cut_into(text: str, lengths: Iterable[int]) -> list[str]:
+    return [text[start:stop] for start, stop in pairwise(accumulate(lengths, initial=0))]
+
+
 def _ranks(rank_file: bytes) -> dict[bytes, int]:
     entries = map(bytes.split, filter(None, rank_file.splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in entries}
@@ -171,11 +178,37 @@ def _tokens_by_id(rank_file: bytes) -> pa.Array:
     return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.binary())
 
 
+def _unknown_to_tiktoken() -> set[str]:
+    """The characters that the `regex` module knows and tiktoken's Unicode tables do not."""
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    assigned = regex.sub(r"\p{Cn}+", "", every)
+    # With one id per byte, the ids spell out what the pattern matches.
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+    return set(bytes(probe.encode_ordinary(assigned)).decode())
+
+
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Find the matches of ``pattern`` as tiktoken does, to which a newer letter is no letter."""
+    matches, unknown = regex.compile(pattern).findall, _unknown_to_tiktoken()
+    # Beyond the basic plane, one range is searched far faster than a list of characters.
+    basic = "".join(character for character in unknown if character < _NEVER_ASSIGNED)
+    suspect = re.compile(f"[{basic}\U00010000-\U0010ffff]")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or unknown.isdisjoint(suspect.findall(text)):
+            return matches(text)
+        masked = suspect.sub(lambda one: _NEVER_ASSIGNED if one[0] in unknown else one[0], text)
+        return _cut_into(text, map(len, matches(masked)))
+
+    return split
+
+
 class _Encoder:
     """Splits texts into pre-tokens, and remembers the ids of the recent ones."""
 
     def __init__(self, rank_file: bytes, pattern: str) -> None:
-        self.split = regex.compile(pattern).findall
+        self.split = _splitter(pattern)
         unsplit = tiktoken.Encoding(
             "pieces", pat_str=r"(?s).+", mergeable_ranks=_ranks(rank_file), special_tokens={}
         )

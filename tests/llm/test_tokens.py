@@ -82,6 +82,21 @@ def test_odd_rows_encode_like_whole_texts_and_decode_again(spark, ranks, encode_
     )
 
 
+def test_every_code_point_is_split_and_merged_as_by_tiktoken(ranks, encode_whole):
+    encoder = byte_bpe._Encoder(Path(ranks).read_bytes(), byte_bpe.SPLIT_PATTERN)
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    text = "".join(f"{character}'s " for character in assigned)
+    ids, expected = encoder.ids_of(encoder.split(text)), encode_whole(text)
+    assert zlib.crc32(ids) == zlib.crc32(expected)
+
+
+@pytest.mark.parametrize("chunking", [{}, {"chunk_chars": 7, "overlap_chars": 5}])
+def test_recently_assigned_letters_and_digits_keep_their_ids(spark, ranks, encode_whole, chunking):
+    text = "a\u088f's \U00011de0'll 1\U00011de0. \U000323b0\uffff've \U0001f642's " * 3
+    encoded = byte_bpe.encode(documents(spark, [(1, text)]), ranks, **chunking)
+    assert_same_rows(byte_bpe.decode(encoded, ranks), [(1, encode_whole(text), text.encode())])
+
+
 def test_digests_of_a_recorded_corpus(spark, data_root, encode_whole):
     data_dir, expected = data_root / "sf0.01", []
     for doc_id, text, *_ in tuples(queries.table(spark, data_dir, "documents")):
