@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 
 from millwatch.functions.times import Instant
 from millwatch.operators.dropouts import sweep_history
-from millwatch.operators.rules import READING_PATTERNS, reading_alerts
+from millwatch.operators.rules import READING_PATTERNS, firing_conditions, reading_alerts
 from millwatch.operators.series import by_arrival, score
+from millwatch.schemas import SPIKE
 from millwatch.settings import DEFAULTS, DetectorSettings
 
 
@@ -19,7 +22,10 @@ def detect_patterns(
     patterns: Sequence[str] = READING_PATTERNS,
 ) -> DataFrame:
     """OVERHEAT, FLATLINE and SPIKE alerts, each with the ``seq`` of the reading that raised it."""
-    return reading_alerts(score(by_arrival(readings), settings), settings, patterns)
+    # Only SPIKE looks at every window; the others just report the mean where they fire.
+    conditions = firing_conditions(settings)
+    only = None if SPIKE in patterns else reduce(or_, (conditions[name] for name in patterns))
+    return reading_alerts(score(by_arrival(readings), settings, only), settings, patterns)
 
 
 def detect(readings: DataFrame, now: Instant, settings: DetectorSettings = DEFAULTS) -> DataFrame:

@@ -15,7 +15,7 @@ from millwatch.functions import moments
 from millwatch.functions.numbers import is_identical
 from millwatch.primitives import scans
 from millwatch.primitives.slices import Census, Slices, in_slices
-from millwatch.primitives.trailing import with_trailing_window
+from millwatch.primitives.trailing import trailing_window_where, with_trailing_window
 from millwatch.schemas import SERIES
 from millwatch.settings import DEFAULTS, DetectorSettings
 
@@ -75,10 +75,17 @@ def with_fault_runs(series: Slices, settings: DetectorSettings) -> Slices:
     return with_run_lengths(series, breach_run=breaches, repeat_run=repeats_previous())
 
 
-def score(series: Slices, settings: DetectorSettings, **more: scans.Scan) -> DataFrame:
-    """Every reading with all that the alert rules look at: both run lengths and its window."""
+def score(
+    series: Slices, settings: DetectorSettings, only: Column | None = None, **more: scans.Scan
+) -> DataFrame:
+    """Every reading with all that the alert rules look at: both run lengths and its window.
+
+    ``only`` picks readings by their run lengths, and spares all others their window.
+    """
     with_runs = with_fault_runs(with_history(series, **more), settings)
-    return with_trailing_window(with_runs, settings.window_millis)
+    if only is None:
+        return with_trailing_window(with_runs, settings.window_millis)
+    return trailing_window_where(with_runs, settings.window_millis, only)
 
 
 def rolling_windows(readings: DataFrame, window_millis: int = DEFAULTS.window_millis) -> DataFrame:

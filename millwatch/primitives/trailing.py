@@ -12,7 +12,7 @@ is and even if its clock stands still.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions import moments
@@ -59,6 +59,29 @@ def with_trailing_window(
     return rows.select(*series.rows.columns, "window").drop(SLICE)
 
 
+def trailing_window_where(series: Slices, window_millis: int, wanted: Column) -> DataFrame:
+    """`with_trailing_window` for the ``wanted`` rows alone, which pays off if they are few.
+
+    The rows that are in none of their windows are shed first, in the order they already have. The
+    last window of a cut slice stays, since a wanted row of a later slice may reach into it.
+    """
+    in_order = series.window()
+    ends = [F.col("window_end"), F.expr("lead(window_end) IGNORE NULLS").over(in_order)]
+    if series.cuts:
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ends.append(F.when(series.is_cut, F.max("clock").over(whole)))
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("window_end", F.when(wanted, F.col("clock")))
+            .withColumn("window_end", F.coalesce(*ends))
+            .where(F.col("clock") >= F.col("window_end") - window_millis)
+            .drop("window_end")
+        )
+
+    return with_trailing_window(series.transform(within_reach), window_millis).where(wanted)
+
+
 def _lend_ticks(series: Slices, ticks: DataFrame, window_millis: int) -> DataFrame:
     """Ticks as lent rows. Each holds itself and all later ticks, so the last one passed counts."""
     newest_first = Window.partitionBy(*series.partition).orderBy(F.desc("clock"))

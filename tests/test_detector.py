@@ -92,6 +92,26 @@ def test_worked_examples_of_each_rule(spark, any_slicing):
     )
 
 
+def test_run_alerts_report_their_whole_window_though_other_readings_are_shed(spark, any_slicing):
+    readings = frames.readings(
+        spark,
+        twice=[*wobble(30), 101, 102, 103, *wobble(30), 104, 105, 106, *wobble(30)],
+        on_the_edge=[(7, 999), (10, 1_000), (101, 5_000), (102, 2), (103, 6_000), (8, 6_000)],
+        stuck=[*wobble(9), *[(42, 10_000)] * 11, 0],
+        quiet=wobble(40),
+    )
+    fired = detect_patterns(readings, DetectorSettings(5_000), ["OVERHEAT", "FLATLINE"])
+    assert_same_rows(
+        fired.select("device_id", "pattern", "window_mean", "ts"),
+        [
+            ("twice", "OVERHEAT", 76.17, 33_000),
+            ("twice", "OVERHEAT", 77.67, 66_000),
+            ("on_the_edge", "OVERHEAT", 79.0, 6_000),
+            ("stuck", "FLATLINE", 44.69, 10_000),
+        ],
+    )
+
+
 def test_values_near_the_largest_double_raise_no_error(spark):
     readings = frames.readings(spark, wild=[*wobble(20), 1e308, 1e308, 1e308, -1e308])
     overheat = detect_patterns(readings).where("pattern = 'OVERHEAT'").collect()
