@@ -37,9 +37,11 @@ def load_messages(
     readings, rejects = readings_table(spark, output), quarantine_table(spark, quarantine)
     if readings.last_commit() is not None or rejects.last_commit() is not None:
         raise FileExistsError(f"messages have already been loaded into {output} or {quarantine}")
-    decoded = decode_once(spark, source, topic_filter)
-    rejects.append(decoding.rejected(decoded))
-    readings.append(decoding.accepted(decoded))
+    readings.append_where(
+        _decoded(spark, source, topic_filter),
+        F.col("reason").isNull(),
+        take_rest=lambda rest: rejects.append(decoding.rejected(rest)),
+    )
     return readings.read().select(*READING_COLUMNS)
 
 
@@ -64,7 +66,12 @@ def replay_quarantine(spark: SparkSession, quarantine: str, output: str, topic_f
 
 def decode_once(spark: SparkSession, source: str, topic_filter: str) -> DataFrame:
     """Decode landed messages into a work table, since parsing costs more than rereading it."""
+    return as_work_table(_decoded(spark, source, topic_filter))
+
+
+def _decoded(spark: SparkSession, source: str, topic_filter: str) -> DataFrame:
+    """The decoded messages, of which only the rejected ones keep their topic and payload."""
     check_filter(topic_filter)
     decoded = decoding.decode(read_table(spark, source, MESSAGES), topic_filter)
     if_rejected = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("topic", "payload")}
-    return as_work_table(decoded.withColumns(if_rejected))
+    return decoded.withColumns(if_rejected)

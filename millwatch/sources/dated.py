@@ -7,6 +7,7 @@ what they replace, so readers see the table either before or after, and writers
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
@@ -75,6 +76,24 @@ class DatedTable:
         if merged is not None:
             own.discard([older for older in own.commits() if older <= merged])
 
+    def append_where(
+        self, rows: DataFrame, condition: Column, take_rest: Callable[[DataFrame], None]
+    ) -> None:
+        """Add the ``rows`` that meet ``condition``, once ``take_rest`` has stored the others.
+
+        One write sorts them apart, and the table's share is renamed into place. Its files keep any
+        further columns of ``rows``, which readers ignore.
+        """
+        own = Folder(self._spark, self._folder / f"writer={self._writer}")
+        staged, last = f"_staged-{uuid.uuid4().hex}", self.last_commit()
+        layout = {"ours": condition.eqNullSafe(True), self._date: utc_date(F.col(self._instant))}
+        ours, rest = f"{staged}/ours=true", f"{staged}/ours=false"
+        with own.holding(staged, rows.withColumns(layout), list(layout)):
+            reader = self._spark.read.schema(rows.schema)
+            take_rest(reader.parquet(own / rest) if own.has(rest) else rows.limit(0))
+            Folder(self._spark, own / ours).create()
+            own.publish(ours, f"{COMMIT}={0 if last is None else last + 1}")
+
     def read(self) -> DataFrame:
         """The rows of all writers, with their date."""
         return self.read_with_writer().drop("writer")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The folders that this run has written and published. Nothing else is ever deleted.
 _published: set[str] = set()
@@ -56,6 +58,18 @@ class Folder:
             self._files.delete(self._at(name), True)
             _published.discard(path)
 
+    @contextmanager
+    def holding(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> Iterator[None]:
+        """Write ``rows`` as Parquet under a free name, for as long as the block lasts."""
+        rows.write.parquet(self / name, partitionBy=list(partition_by))
+        _published.add(self / name)
+        try:
+            yield
+        finally:
+            self.discard(name)
+
     def remember(self, name: str, text: str) -> str:
         """The content of a small file, which is ``text`` if the file did not exist."""
         if not self.has(name):
