@@ -18,6 +18,7 @@ from millwatch.settings import DetectorSettings
 from millwatch.sources.tables import write_table
 from millwatch.streaming import detector, ingest, live_alerts, live_readings, service, silence
 from millwatch.streaming.feed import Feed
+from millwatch.workspace import freeing_work_tables
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -82,6 +83,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             check_filter(arguments["topic_filter"])
     except ValueError as problem:
         parser.error(str(problem))
+    with freeing_work_tables():
+        _run(command, arguments)
+
+
+def _run(command: Callable, arguments: dict) -> None:
     result = command(build_session(), **arguments)
     if isinstance(result, (StreamingQuery, service.Service)):
         result.awaitTermination()

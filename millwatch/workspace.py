@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.sources.folders import Folder
+
+_held_tables: ContextVar[ExitStack | None] = ContextVar("held_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -40,6 +47,21 @@ def as_work_table(rows: DataFrame) -> DataFrame:
 
     Loops need this form. A checkpoint inherits its size estimate, which every join multiplies.
     """
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    path, held = work_folder(rows.sparkSession, "table"), _held_tables.get()
+    if held is None:
+        rows.write.parquet(path)
+    else:
+        parent, _, name = path.rpartition("/")
+        held.enter_context(Folder(rows.sparkSession, parent).holding(name, rows))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def freeing_work_tables() -> Iterator[None]:
+    """Delete, as the block ends, the tables that `as_work_table` wrote in it on this thread.
+
+    Operators' results read those tables, so they must be stored or consumed inside the block.
+    """
+    with ExitStack() as held:
+        held.callback(_held_tables.reset, _held_tables.set(held))
+        yield
