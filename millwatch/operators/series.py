@@ -82,7 +82,7 @@ def score(
 
     ``only`` picks readings by their run lengths, and spares all others their window.
     """
-    with_runs = with_fault_runs(with_history(series, **more), settings)
+    with_runs = with_fault_runs(with_history(series.set_aside(), **more), settings)
     if only is None:
         return with_trailing_window(with_runs, settings.window_millis)
     return trailing_window_where(with_runs, settings.window_millis, only)

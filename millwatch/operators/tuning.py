@@ -61,7 +61,7 @@ def backtest(readings: DataFrame, now: Instant, candidates: Candidates) -> DataF
     )
     tallies = [nothing]
     if candidates:
-        series = with_history(by_arrival(readings))
+        series = with_history(by_arrival(readings).set_aside())
         tallies.append(_run_tallies(series, candidates))
         for shared in _alike(candidates, "window_millis"):
             tallies.append(_spike_tallies(series, shared))

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from millwatch.primitives.lookup import SortedLookup
 from millwatch.primitives.scans import Scan
 from millwatch.settings import LONG_MAX
-from millwatch.workspace import materialize
+from millwatch.workspace import as_work_table, materialize
 
 SLICE = "slice"
+# The slice of every whole group, once the hot ones have been set aside.
+_UNCUT = -1
 
 # Session setting: groups with more rows than this are cut, however large the input is.
 MAX_GROUP_ROWS = "spark.millwatch.maxGroupRows"
@@ -48,6 +50,7 @@ class Slices:
             a group have consecutive numbers, and rows that tie in ``order`` share a slice.
         tasks: the number of tasks to spread the slices over, unless that is left to the session.
         is_distributed: whether the rows have been spread over those tasks yet.
+        is_set_aside: whether the cut groups are read from a table of their own.
         summaries: for each scanned column, the table of per-slice summaries behind it.
     """
 
@@ -57,6 +60,7 @@ class Slices:
     cuts: SortedLookup | None = None
     tasks: int | None = None
     is_distributed: bool = False
+    is_set_aside: bool = False
     summaries: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
@@ -72,6 +76,10 @@ class Slices:
     @property
     def is_cut(self) -> Column:
         """Whether a row's group was cut. One that shares the hash passes as a single slice."""
+        return F.col(SLICE) != _UNCUT if self.is_set_aside else self._has_hot_hash
+
+    @property
+    def _has_hot_hash(self) -> Column:
         hashes = ", ".join(map(str, sorted({cut["group_hash"] for cut in self.cuts.records})))
         return F.expr(f"{_group_hash(self.keys)} IN ({hashes})")
 
@@ -88,7 +96,21 @@ class Slices:
         """Place ``rows``, which have the key and order columns, in these slices."""
         if not self.cuts:
             return rows
-        return self.cuts.with_rank(rows, SLICE, [F.col(name) for name in self.cuts.by.names])
+        rows = self.cuts.with_rank(rows, SLICE, [F.col(name) for name in self.cuts.by.names])
+        if not self.is_set_aside:
+            return rows
+        return rows.withColumn(SLICE, F.when(self._has_hot_hash, F.col(SLICE)).otherwise(_UNCUT))
+
+    def set_aside(self) -> Slices:
+        """Store the cut groups ahead of several scans, whose summaries then skip the source.
+
+        The slice of all other rows is a constant, so the optimizer drops them from such a plan.
+        """
+        if not self.cuts or self.is_set_aside:
+            return self
+        hot = as_work_table(self.rows.where(self.is_cut))
+        others = self.rows.where(~self.is_cut).withColumn(SLICE, F.lit(_UNCUT))
+        return replace(self, rows=others.unionByName(hot), is_distributed=False, is_set_aside=True)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Send ``rows`` to the tasks of their slices."""

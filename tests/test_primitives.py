@@ -6,7 +6,9 @@ import math
 import random
 from dataclasses import replace
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -22,6 +24,7 @@ from millwatch.primitives.components import connected_components
 from millwatch.primitives.recurrence import Recurrence, latch, with_linear, with_state
 from millwatch.primitives.slices import SLICE, in_slices
 from millwatch.primitives.spans import join_within
+from millwatch.sources.tables import write_table
 from tests import brute_force, frames
 from tests.checking import assert_same_rows, assert_same_table, stated, tuples
 from tests.frames import groups_cut_above
@@ -44,6 +47,33 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_its_clock_is_stuck
     assert sum(key >= 0 for key, _, _ in sizes) == 200
 
 
+def test_hot_groups_that_are_set_aside_are_summarised_without_their_source(spark, tmp_path):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 30)
+    source = write_table(spark.range(900).withColumn("key", key), f"{tmp_path}/source")
+    with groups_cut_above(spark, 100):
+        slices = in_slices(source, ["key"], ["id"]).set_aside()
+    assert_same_rows(slices.with_slice(source), tuples(slices.rows))
+    numbered = slices.scan(position=scans.row_number())
+    hot = numbered.rows.where(numbered.is_cut)
+    assert hot.inputFiles() and set(hot.inputFiles()).isdisjoint(source.inputFiles())
+    assert_same_rows(hot.select("id", "position"), [(3 * n, n + 1) for n in range(300)])
+
+
+def test_work_tables_are_freed_with_their_block_and_no_others(spark):
+    def is_stored(rows):
+        return all(Path(urlparse(name).path).exists() for name in rows.inputFiles())
+
+    before = workspace.as_work_table(spark.range(3))
+    with pytest.raises(InterruptedError), workspace.freeing_work_tables():
+        outer = workspace.as_work_table(before)
+        with workspace.freeing_work_tables():
+            inner = workspace.as_work_table(outer)
+            result = write_table(inner, workspace.work_folder(spark, "result"))
+        assert is_stored(outer) and not is_stored(inner)
+        raise InterruptedError
+    assert not is_stored(outer) and before.count() == result.count() == 3
+
+
 def test_scans_see_whole_groups(spark, any_slicing):
     dice = random.Random(5)
     rows = [
