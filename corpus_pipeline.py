@@ -18,7 +18,8 @@ from millwatch.llm.frames import where_judged
 from millwatch.llm.near_dedup import drop_near_duplicates
 from millwatch.llm.quality_rules import apply_rules
 from millwatch.llm.toxicity import fit_toxicity, score_toxicity
-from millwatch.workspace import as_work_table
+from millwatch.sources.tables import write_table
+from millwatch.workspace import freeing_work_tables, work_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    The results lie in work folders named after their stages. What a stage stored on the way there,
+    such as sketches and shingle sets, is freed as soon as it has finished.
+    """
     docs = queries.table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_work_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with freeing_work_tables():
+            docs = write_table(stage(spark, docs, sf_dir), work_folder(spark, name))
     return docs
