@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from millwatch.plans.dataset import table_path
-from millwatch.workspace import as_work_table
+from millwatch.sources.folders import Folder
+from millwatch.workspace import as_work_table, shared_folder
 from tests.awkward import arrow_table
 from tests.llm import corpora
 from tests.llm.corpora import DOCUMENTS, LABELS, edited, prose
@@ -51,5 +52,9 @@ def test_a_filter_judges_each_text_once_and_without_a_shuffle(spark, tmp_path, c
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_empty_tables_give_no_sequences(spark, tmp_path):
+def test_empty_tables_give_no_sequences_and_leave_only_the_results_of_stages(spark, tmp_path):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
     assert corpus_pipeline.run(spark, folder_of(tmp_path, [])).collect() == []
+    left = sorted(name.split("-")[1] for name in set(shared.names()) - before)
+    assert left == sorted(name for name, _ in corpus_pipeline.STAGES)
