@@ -43,9 +43,12 @@ class ToxicitySettings:
     A *term* is a token, or a stem of ``stem_chars`` characters that pools the tokens too rare to
     judge. Each has ``prior`` pseudo-counts. A term gets a score of its own if its log-odds are
     ``min_log_odds`` from zero and its counts ``min_z`` standard deviations from chance; at most
-    ``max_terms`` tokens and as many stems do, the surest first. The counts only say whether a text
-    has a token, so one that recurs within ``echo_tokens`` is no new evidence. A segment with a
-    p-value of ``significance`` or less is a toxic passage.
+    ``max_terms`` tokens and as many stems do, the surest first. A segment with a p-value of
+    ``significance`` or less is a toxic passage.
+
+    Every occurrence of a toxic token is evidence: the k-th in a text has the weight
+    ``k ** (-ambiguous_odds / odds)``. Repeats of an insult thus add up without bound. Those of a
+    word with odds below ``ambiguous_odds``, which may just be the text's topic, have a finite sum.
     """
 
     max_labelled: int = 100_000
@@ -54,7 +57,7 @@ class ToxicitySettings:
     min_log_odds: float = 1.0
     min_z: float = 4.5
     max_terms: int = 100_000
-    echo_tokens: int = 40
+    ambiguous_odds: float = 10.0
     significance: float = 0.05
 
 
@@ -64,7 +67,7 @@ class Lexicon(NamedTuple):
     log_odds: dict[str, float]
     background: float
     stem_chars: int
-    echo_tokens: int
+    ambiguous_odds: float
 
 
 class ChanceModel(NamedTuple):
@@ -215,7 +218,7 @@ def _lexicon(counts: DataFrame, settings: ToxicitySettings) -> Lexicon:
     sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
     totals = counts.agg(*sums).first()
     if not (totals.toxic and totals.clean):
-        return Lexicon({}, -_LEAST_DRIFT, settings.stem_chars, settings.echo_tokens)
+        return Lexicon({}, -_LEAST_DRIFT, settings.stem_chars, settings.ambiguous_odds)
 
     share = totals.toxic / (totals.toxic + totals.clean)
     log_odds = F.log(labelled.smoothed_odds(toxic, clean, share, settings.prior))
@@ -241,19 +244,20 @@ def _lexicon(counts: DataFrame, settings: ToxicitySettings) -> Lexicon:
 
     background = min(log_share_of_others("toxic") - log_share_of_others("clean"), -_LEAST_DRIFT)
     scores = {term["term"]: term["log_odds"] for term in terms}
-    return Lexicon(scores, background, settings.stem_chars, settings.echo_tokens)
+    return Lexicon(scores, background, settings.stem_chars, settings.ambiguous_odds)
 
 
 def _chance_model(clean_scans: DataFrame, settings: ToxicitySettings) -> ChanceModel:
     """Fit an exponential tail to how far the segments of clean texts exceed the least score.
 
     The median is unmoved by a few wrong labels. Exact log-odds would have a decay of 1, which
-    therefore bounds it.
+    therefore bounds it. Damped repeats that stay below the least score are not part of the tail.
     """
     floor = settings.min_log_odds
     tokens = clean_scans.agg(F.sum("n_tokens")).first()[0] or 0
     scores = clean_scans.select(F.explode("segments.score").alias("score"))
-    segments, median = scores.agg(F.count("*"), F.median("score")).first()
+    tail = scores.where(F.col("score") >= floor)
+    segments, median = tail.agg(F.count("*"), F.median("score")).first()
     decay = math.log(2) / max((median or 0.0) - floor, math.log(2))
     log_rate = math.log((segments + 1) / (tokens + 1)) + decay * floor
     return ChanceModel(log_rate, decay, settings.significance)
@@ -261,7 +265,7 @@ def _chance_model(clean_scans: DataFrame, settings: ToxicitySettings) -> ChanceM
 
 class _Scanner:
     def __init__(self, *lexicon) -> None:
-        log_odds, self._background, self._stem_chars, self._echo_tokens = lexicon
+        log_odds, self._background, self._stem_chars, self._ambiguous_odds = lexicon
         self._terms = pa.array(list(log_odds), pa.string())
         self._scores = np.array([*log_odds.values(), self._background])
 
@@ -269,7 +273,9 @@ class _Scanner:
         texts = _only_tokens(texts)
         tokens = split_words(texts)
         scores = self._scores_of(tokens.vocabulary)[tokens.codes]
-        scores[self._echoes(tokens, np.flatnonzero(scores > 0))] = self._background
+        toxic = np.flatnonzero(scores > 0)
+        damping = self._ambiguous_odds * np.exp(-scores[toxic])
+        scores[toxic] *= self._occurrences(tokens, toxic) ** -damping
         scans = []
         for text, (first, last) in zip(texts, pairwise(tokens.offsets.tolist())):
             segments = maximal_segments(scores[first:last])
@@ -280,11 +286,14 @@ class _Scanner:
         segment = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
         return pa.array(scans, pa.struct({"n_tokens": pa.int64(), "segments": pa.list_(segment)}))
 
-    def _echoes(self, tokens: Words, places: np.ndarray) -> np.ndarray:
-        places = places[np.argsort(tokens.codes[places], kind="stable")]
+    def _occurrences(self, tokens: Words, places: np.ndarray) -> np.ndarray:
+        """For each of the ascending ``places``, how often its text has had that token so far."""
         texts = np.searchsorted(tokens.offsets, places, side="right")
-        recurs = (np.diff(tokens.codes[places]) == 0) & (np.diff(texts) == 0)
-        return places[1:][recurs & (np.diff(places) <= self._echo_tokens)]
+        keys = texts * len(tokens.vocabulary) + tokens.codes[places]
+        order = np.argsort(keys, kind="stable")
+        counts = np.empty(len(places))
+        counts[order] = np.arange(1, len(places) + 1) - np.searchsorted(keys[order], keys[order])
+        return counts
 
     def _scores_of(self, tokens: pa.Array) -> np.ndarray:
         stems = pc.utf8_slice_codeunits(tokens, 0, self._stem_chars)

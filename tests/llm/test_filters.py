@@ -103,11 +103,34 @@ def test_every_passage_of_a_long_text_is_found_and_odd_rows_stay_clean(spark):
     assert [text[one.start : one.end] for one in found.toxic_passages] == [INSULT] * 2
     assert found.toxicity >= queries.TOXIC_FROM
     echoes = documents(spark, [(1, "vile " * 500), (2, "vile " + prose(1, 499))])
-    assert len({row.toxicity for row in score_toxicity(echoes, model).collect()}) == 1
+    rant, aside = score_toxicity(echoes, model).orderBy("doc_id").collect()
+    assert rant.toxicity > aside.toxicity and rant.toxicity >= queries.TOXIC_FROM
     scores = [row.toxicity for row in score_toxicity(odd_documents(spark), model).collect()]
     assert len(scores) == len(odd_rows()) and 0 <= min(scores) == scores[0] <= max(scores) < 0.1
 
 
+def test_a_repeated_insult_adds_up_and_a_repeated_ambiguous_word_stays_clean(spark):
+    def text(n):
+        has_pig = n % 5 == 0 or n % 4 == 0
+        return f"{'pig' if has_pig else ''} {prose(n)} {INSULT if n % 5 == 0 else ''}"
+
+    def repeating(word, times, gap):
+        return " ".join(f"{word} {prose(n, gap)}" for n in range(times))
+
+    labels = frame(spark, [(n, None, int(n % 5 == 0)) for n in range(600)], LABELS)
+    model = fit_toxicity(documents(spark, [(n, text(n)) for n in range(600)]), labels)
+    assert 0 < model.lexicon.log_odds["pig"] < model.lexicon.log_odds["vile"]
+
+    texts = [repeating("vile", times, 7) for times in (10, 50, 500, 500)]
+    texts += [repeating("pig", 500, gap) for gap in (0, 7, 45)]
+    found = score_toxicity(documents(spark, enumerate(texts)).coalesce(1), model).collect()
+    short, medium, long, again, *clean = (row.toxicity for row in sorted(found))
+    assert queries.TOXIC_FROM <= short < medium < long == pytest.approx(again)
+    (passage,) = sorted(found)[2].toxic_passages
+    assert (passage.start, passage.end) == (0, texts[2].rindex("vile") + len("vile"))
+    assert max(clean) < queries.TOXIC_FROM
+
+
 @pytest.mark.parametrize("labels", [[], [(11, 1, 1), (12, 1, 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
     model = fit_toxicity(odd_documents(spark), frame(spark, labels, LABELS))
