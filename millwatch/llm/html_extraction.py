@@ -5,8 +5,8 @@ longest common subsequence, and the shared ones are deleted. Differencing alone
 and menus that rotate, and would delete a paragraph that two articles really share, so the markup
 has the last word on what it declares: furniture goes, and the prose of an ``<article>`` stays.
 
-Pairing sorts URLs only, over all tasks, so one host may hold any share of the pages. A partner
-travels as line hashes, and a page is shuffled once, as compressed lines.
+Pairing sorts URLs only, over all tasks, so one host may hold any share of the pages. The search
+for a partner works on line hashes and lengths, and a page is shuffled once, as compressed lines.
 """
 
 from __future__ import annotations
@@ -19,27 +19,33 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.alignment import common_subsequence
 from millwatch.llm.batches import prefer_small_batches
 from millwatch.llm.frames import numbered, text_or_empty
 from millwatch.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, page_lines
+from millwatch.workspace import as_work_table
 
 # The host and then the path with its query, after any scheme and user.
 _URL = r"(?s)^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#]*@)?([^/?#]*)([^#]*)"
 # A partner with the same title that leaves less than this share of the text is the same article.
 _LEFT_BY_A_COPY = 0.2
+# Each further search for a partner reaches this many times as far.
+_WIDENING = 4
+# One URL may have been fetched several times, with different html.
+_PAGE = ["host", "path", "version"]
 
 
 def extract_main_text(pages: DataFrame, neighbours: int = 1) -> DataFrame:
     """For each ``page_id, url, html`` row: ``page_id, url, text, partner_path, n_shared_lines``.
 
     ``text`` is the page's blocks in order, with character references decoded and single spaces. The
-    partner is the nearest by path, among ``neighbours`` other URLs of the host on either side, that
-    is not a copy of the page. Without one, as for a null URL or a host's only page, the markup
-    alone decides. Null or empty html gives an empty text, and pages of any length count in full.
+    partner is the nearest by path, among all other URLs of the host, that is neither empty nor a
+    copy of the page. The search starts with ``neighbours`` pages on either side and widens as far
+    as it must. Without a partner, as for a null URL or a host's only article, the markup alone
+    decides. Null or empty html gives an empty text, and pages of any length count in full.
     Null ids and repeated rows are treated like any other, and other columns are ignored.
     """
     prefer_small_batches(pages.sparkSession)
@@ -50,14 +56,17 @@ def extract_main_text(pages: DataFrame, neighbours: int = 1) -> DataFrame:
         text_or_empty("html").alias("html"),
         host.alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
-    )
-    pack = F.udf(_pack, "BINARY", useArrow=True)
+    ).withColumn("version", F.xxhash64("html"))
+    pack = F.udf(lambda html: _pack(_read(html)[1]), "BINARY", useArrow=True)
     packed = located.withColumn("page", pack("html")).drop("html")
     partners = _partners(located.where("host IS NOT NULL"), neighbours)
-    paired = packed.join(partners, ["host", "path"], "left")
-    returns = "text STRING, partner_path STRING, n_shared_lines BIGINT"
-    found = F.udf(_extract, returns, useArrow=True)("page", "path", "partners")
-    return paired.withColumn("found", found).select("page_id", "url", "found.*")
+    return packed.join(partners, _PAGE, "left").select(
+        "page_id",
+        "url",
+        F.udf(_extract, "STRING", useArrow=True)("page", "shared").alias("text"),
+        "partner_path",
+        F.zeroifnull(F.array_size("shared")).cast("long").alias("n_shared_lines"),
+    )
 
 
 def main_lines(lines: Sequence[Line], shared: Sequence[int]) -> list[Line]:
@@ -101,23 +110,84 @@ def _fullest_box(lines: Iterable[Line]) -> tuple[int, int]:
     return max(sizes, key=sizes.get)
 
 
-def _partners(pages: DataFrame, neighbours: int) -> DataFrame:
-    """For each ``host`` and ``path``, the paths next to it with the outlines of their pages."""
-    addresses = numbered(pages.select("host", "path").distinct(), "host", "path")
-    outline = F.udf(lambda html: _outline(*page_lines(html)).tobytes(), "BINARY", useArrow=True)
-    outlines = pages.select("host", "path", outline("html").alias("outline"))
-    outlines = outlines.groupBy("host", "path").agg(F.min("outline").alias("outline"))
-    step = F.col("step")
-    return (
-        outlines.join(addresses, ["host", "path"])
-        .withColumn("step", F.explode(F.sequence(F.lit(-neighbours), F.lit(neighbours))))
-        .groupBy("host", F.col("position") + step)
-        .agg(
-            F.max(F.when(step == 0, F.col("path"))).alias("path"),
-            F.collect_list(F.when(step != 0, F.struct("path", "outline"))).alias("partners"),
-        )
-        .select("host", "path", "partners")
+def _partners(pages: DataFrame, reach: int) -> DataFrame:
+    """For each distinct page, its ``partner_path`` and the places of the lines ``shared``."""
+    sketch = F.udf(_sketch, "outline BINARY, shape BINARY", useArrow=True)
+    sketches = as_work_table(pages.withColumn("sketch", sketch("html")).select(*_PAGE, "sketch.*"))
+    sketches = sketches.where("outline IS NOT NULL").dropDuplicates(_PAGE)
+    positions = numbered(sketches.select(*_PAGE), *_PAGE)
+    placed = sketches.join(positions, _PAGE)
+    found = latest = _search(placed.where("shape IS NOT NULL"), placed, reach)
+    collapsed = None
+    while not (unsettled := latest.where("NOT is_settled")).isEmpty():
+        if collapsed is None:
+            of_hosts = sketches.join(unsettled.select("host").distinct(), "host", "semi")
+            collapsed = as_work_table(of_hosts.join(_collapse_copies(positions, found), _PAGE))
+        reach *= _WIDENING
+        seekers = collapsed.join(unsettled, _PAGE, "semi")
+        latest = _search(seekers, collapsed.where("NOT is_repeat"), reach)
+        found = found.unionByName(latest)
+    return found.where("is_settled").select(*_PAGE, "partner_path", "shared")
+
+
+def _search(pages: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
+    """Each page's nearest partner among the candidates up to ``reach`` positions away.
+
+    Paths only get less alike with distance. A page ``is_settled`` unless a candidate at the edge
+    of its reach is nearer than its partner, for then a better one may lie beyond.
+    """
+    block = F.expr(f"position DIV {reach}")
+    offers = candidates.select(
+        "host",
+        F.explode(F.sequence(block - 1, block + 1)).alias("block"),
+        F.struct("position", "path", "outline").alias("other"),
+    )
+    steps = F.abs(F.col("other.position") - F.col("position"))
+    pairs = pages.withColumn("block", block).join(offers, ["host", "block"])
+    compare = F.udf(_compare, "distance INT, partner_path STRING, shared ARRAY<INT>", useArrow=True)
+    pairs = pairs.where(steps.between(1, reach)).withColumn(
+        "match", compare("path", "outline", "shape", "other.path", "other.outline")
+    )
+    match = F.col("match")
+    nearest = pairs.groupBy(*_PAGE, "position").agg(
+        F.min(F.when(match["shared"].isNotNull(), match)).alias("best"),
+        F.min(F.when(steps == reach, match["distance"])).alias("edge"),
     )
+    is_settled = F.expr("edge IS NULL OR (best.distance <= edge) IS TRUE").alias("is_settled")
+    return as_work_table(nearest.select(*_PAGE, "position", "best.*", is_settled))
+
+
+def _collapse_copies(positions: DataFrame, found: DataFrame) -> DataFrame:
+    """Give one position to adjacent pages that refused each other; all but the first are repeats.
+
+    A search then steps over a run of copies at once, however long it is.
+    """
+    position, key = F.col("position"), ["host", "position"]
+    unpaired = found.where("partner_path IS NULL").select(*key)
+    repeats = unpaired.join(unpaired.withColumn("position", position + 1), key, "semi")
+    marked = positions.join(repeats.withColumn("is_repeat", F.lit(True)), key, "left")
+    marked = marked.fillna({"is_repeat": False}).withColumnRenamed("position", "place")
+    # Repeats are numbered first, so that the number of each says how many lie before it.
+    of_repeat, of_first = F.col("place") - position - 1, position - repeats.count()
+    return numbered(marked, F.desc("is_repeat"), "place").withColumn(
+        "position", F.when(F.col("is_repeat"), of_repeat).otherwise(of_first)
+    )
+
+
+def _read(html: str) -> tuple[str, list[Line]]:
+    title, lines = page_lines(html)
+    if all(line.zone == FURNITURE for line in lines) and any(line.tag == "h1" for line in lines):
+        # One form or misleadingly named element wraps the whole page.
+        lines = [line._replace(zone=UNMARKED) for line in lines]
+    return title, lines
+
+
+def _sketch(html: str) -> tuple[bytes | None, bytes | None]:
+    """A page's outline if it has lines, and those lines blanked out if it has a main text."""
+    title, lines = _read(html)
+    blanked = [Line(" " * len(line.text), *line[1:]) for line in lines]
+    outline = _outline(title, lines).tobytes() if lines else None
+    return outline, _pack(blanked) if main_lines(lines, []) else None
 
 
 def _outline(title: str, lines: Sequence[Line]) -> np.ndarray:
@@ -126,29 +196,31 @@ def _outline(title: str, lines: Sequence[Line]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(text.encode()) for text in texts], "<u8")
 
 
-def _pack(html: str) -> bytes:
-    return zlib.compress(json.dumps(page_lines(html), ensure_ascii=False).encode())
+def _pack(lines: Sequence[Line]) -> bytes:
+    return zlib.compress(json.dumps(lines, ensure_ascii=False).encode())
 
 
-def _extract(page: bytes, path: str, partners: list[Row] | None) -> tuple[str, str | None, int]:
-    title, lines = json.loads(zlib.decompress(page))
-    lines = [Line(*line) for line in lines]
-    if all(line.zone == FURNITURE for line in lines) and any(line.tag == "h1" for line in lines):
-        # One form or misleadingly named element wraps the whole page.
-        lines = [line._replace(zone=UNMARKED) for line in lines]
-    ours, undiffed = _outline(title, lines), _text_of(main_lines(lines, []))
-
-    def distance(partner: Row) -> tuple[int, str]:
-        return -len(os.path.commonprefix([path, partner["path"]])), partner["path"]
-
-    for partner in sorted(partners or [], key=distance):
-        theirs = np.frombuffer(partner["outline"], "<u8")
-        shared = common_subsequence(ours[1:], theirs[1:])
-        text = _text_of(main_lines(lines, shared))
-        least = _LEFT_BY_A_COPY * len(undiffed) if title and ours[0] == theirs[0] else 0
-        if len(theirs) > 1 and len(text) > least:
-            return text, partner["path"], len(shared)
-    return undiffed, None, 0
+def _unpack(packed: bytes) -> list[Line]:
+    return [Line(*line) for line in json.loads(zlib.decompress(packed))]
+
+
+def _compare(
+    path: str, outline: bytes, shape: bytes, other_path: str, other_outline: bytes
+) -> tuple[int, str, list[int] | None]:
+    """The other page's distance and path and, unless it is a copy, the shared lines' places."""
+    distance = -len(os.path.commonprefix([path, other_path]))
+    if path == other_path:
+        return distance, other_path, None
+    ours, theirs = np.frombuffer(outline, "<u8"), np.frombuffer(other_outline, "<u8")
+    lines, shared = _unpack(shape), common_subsequence(ours[1:], theirs[1:])
+    has_same_title = ours[0] == theirs[0] != _outline("", [])[0]
+    least = _LEFT_BY_A_COPY * len(_text_of(main_lines(lines, []))) if has_same_title else 0
+    is_copy = len(_text_of(main_lines(lines, shared))) <= least
+    return distance, other_path, None if is_copy else shared
+
+
+def _extract(page: bytes, shared: list[int] | None) -> str:
+    return _text_of(main_lines(_unpack(page), [] if shared is None else shared))
 
 
 def _text_of(lines: Sequence[Line]) -> str:

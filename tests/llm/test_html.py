@@ -102,6 +102,36 @@ def test_pages_are_differenced_with_the_nearest_other_article_of_their_host(spar
     )
 
 
+def test_the_search_passes_any_number_of_copies_and_empty_pages(spark):
+    rows = [(n, f"//a/news/1?utm={n:02}", unmarked("cats")) for n in range(40)]
+    rows += [(50, f"//a/news/1?void={n}", "") for n in range(9)]
+    rows += [(51, "//a/news/2", unmarked("dogs")), (52, "//a/arts", unmarked("jazz", "Arts"))]
+    rows += [(60 + n, f"//b/{n}", "<p>Only this.") for n in range(3)]
+    found = extract_main_text(frame(spark, rows, PAGES)).where("page_id != 52")
+    assert_same_rows(
+        found.select("page_id", "text", "partner_path"),
+        [
+            *[(n, article("cats"), "/news/2") for n in range(40)],
+            *[(50, "", None)] * 9,
+            (51, article("dogs"), "/news/1?utm=39"),
+            *[(60 + n, "Only this.", None) for n in range(3)],
+        ],
+    )
+
+
+def test_the_search_passes_inexact_copies_and_pages_that_quote_the_whole_article(spark):
+    story = "cats" * 50
+    copy = unmarked(story).replace("Print this", "Print this<p>Visit {}")
+    rows = [(n, f"//a/1?utm={n}", copy.format(n)) for n in range(9)]
+    rows += [(10, "//b/1", unmarked("cats"))]
+    rows += [(None, f"//b/1/{n}", unmarked(f"reply {n}") + unmarked("cats")) for n in range(6)]
+    rows += [(None, f"//{host}/2", unmarked("dogs")) for host in "ab"]
+    found = extract_main_text(frame(spark, rows, PAGES)).where("page_id IS NOT NULL")
+    expected = [(n, f"All about {story}. Visit {n} The end of {story}.", "/2") for n in range(9)]
+    expected.append((10, article("cats"), "/2"))
+    assert_same_rows(found.select("page_id", "text", "partner_path"), expected)
+
+
 def test_in_a_declared_article_shared_widgets_go_and_shared_prose_stays(spark):
     page = "<article><h1>Page {}</h1><div>Print this</div><p>A saying.</p></article>"
     rows = [(n, f"//h/{n}", page.format(n)) for n in (1, 2)]
