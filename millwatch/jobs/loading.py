@@ -61,7 +61,7 @@ def replay_quarantine(spark: SparkSession, quarantine: str, output: str, topic_f
         readings.append(decoding.accepted(decoded))
         return decoding.rejected(decoded)
 
-    quarantine_table(spark, quarantine).merge(recover, revisit=F.lit(True))
+    quarantine_table(spark, quarantine).merge(recover, every_date=True)
 
 
 def decode_once(spark: SparkSession, source: str, topic_filter: str) -> DataFrame:

@@ -1,15 +1,11 @@
-"""Answering questions from the stored alert history."""
+"""Answering questions from an alert store of either kind, also while a job writes to it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millwatch.operators import alert_feed
-from millwatch.settings import LONG_MAX
-from millwatch.sources.history import AlertHistory
-
-_WIDENING = 4
+from millwatch.sources.alert_stores import open_store
 
 
 def alert_page(
@@ -19,23 +15,10 @@ def alert_page(
     severity: str | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """The newest stored alerts, of one device and one severity or of all.
-
-    Only the newest date is read at first, and ever more dates while the page is not full.
-    """
-    history, count = AlertHistory(spark, store), alert_feed.page_size(limit)
-    alerts, dates = alert_feed.matching(history.read(), device_id, severity), history.dates()
-    day, span = F.col("alert_date"), 1
-    while span < len(dates):
-        # Alerts without a date lie either beyond the calendar's end or before its start.
-        newest = alerts.where(day.isNull() | (day >= dates[-span]))
-        if newest.where(day.isNotNull() | (F.col("ts") > 0)).limit(count).count() == count:
-            return alert_feed.newest(newest, count)
-        span *= _WIDENING
-    return alert_feed.newest(alerts, count)
+    """The newest stored alerts, of one device and one severity or of all."""
+    return open_store(spark, store).page(device_id, severity, limit)
 
 
 def alert_pages(spark: SparkSession, store: str, requests: DataFrame) -> DataFrame:
-    """The `alert_page` of each row of ``requests``, from the history as it stands now."""
-    asked_now = requests.withColumn("request_ts", F.lit(LONG_MAX))
-    return alert_feed.answer_alert_requests(asked_now, AlertHistory(spark, store).read())
+    """The `alert_page` of each row of ``requests``, from the store as it stands now."""
+    return alert_feed.newest_pages(requests, open_store(spark, store).read())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.text import ascii_upper, is_blank_argument, or_default
 from millwatch.primitives import scans
+from millwatch.primitives.joins import prefilter
 from millwatch.primitives.slices import in_slices
 from millwatch.schemas import ALERT_COLUMNS
 from millwatch.workspace import materialize
@@ -69,6 +70,22 @@ def recent(
     return newest(matching(alerts, device_id, severity), page_size(limit))
 
 
+def newest_pages(requests: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Answer each request with the page that `recent` gives now, whatever its ``request_ts``.
+
+    Alerts are read once and enter only the feeds that are asked for. Each task keeps a feed's
+    newest 500 before the shuffle, and requests meet them position by position, which spreads a
+    popular feed over many tasks.
+    """
+    asked = _feeds_of(requests)
+    listed = prefilter(_with_scopes(alerts), asked, _SCOPE)
+    position = F.row_number().over(Window.partitionBy(*_SCOPE).orderBy(*newest_first()))
+    feeds = listed.withColumn("position", position).where(F.col("position") <= MAX_LIMIT)
+    wanted = asked.select("request_id", *_SCOPE, _page_positions())
+    pages = wanted.join(feeds, [*_SCOPE, "position"])
+    return pages.select("request_id", "position", *ALERT_COLUMNS)
+
+
 def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     """Answer each request with the page that `recent` would have given at ``request_ts``.
 
@@ -76,14 +93,8 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     feed, where a running count tells the rank at which their page starts, and each then fetches
     just its own ranks. No request is compared with alerts that it does not return.
     """
-    limit = F.expr(f"least(greatest(coalesce(max_rows, {DEFAULT_LIMIT}), 1), {MAX_LIMIT})")
-    asked = requests.select(
-        "request_id",
-        F.col("request_ts").alias("ts"),
-        or_default(F.col("device_id"), _ANY).alias("device_scope"),
-        ascii_upper(or_default(F.col("severity"), _ANY)).alias("severity_scope"),
-        limit.alias("limit"),
-        F.lit(False).alias("is_alert"),
+    asked = _feeds_of(requests).select(
+        "request_id", F.expr("request_ts AS ts"), *_SCOPE, "limit", F.lit(False).alias("is_alert")
     )
     timeline = _in_every_feed(alerts).unionByName(asked, allowMissingColumns=True)
     timeline = timeline.withColumn("age", F.bitwise_not("ts"))
@@ -97,24 +108,42 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     served = materialize(ranked.rows.where(rank <= F.col("wanted_through")))
     pages = (
         served.where(~F.col("is_alert"))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), "limit")))
+        .withColumn("position", _page_positions())
         .select("request_id", "position", *_SCOPE, (rank + F.col("position")).alias("rank"))
     )
     entries = served.where("is_alert").select(*_SCOPE, "rank", *ALERT_COLUMNS)
     return pages.join(entries, [*_SCOPE, "rank"]).select("request_id", "position", *ALERT_COLUMNS)
 
 
+def _feeds_of(requests: DataFrame) -> DataFrame:
+    """The requests with the scope of their feed, and their ``limit`` as `page_size` has it."""
+    return requests.withColumns(
+        {
+            "device_scope": or_default(F.col("device_id"), _ANY),
+            "severity_scope": ascii_upper(or_default(F.col("severity"), _ANY)),
+            "limit": F.expr(f"least(greatest(nvl(max_rows, {DEFAULT_LIMIT}), 1), {MAX_LIMIT})"),
+        }
+    )
+
+
+def _page_positions() -> Column:
+    return F.explode(F.sequence(F.lit(1), "limit")).alias("position")
+
+
+def _with_scopes(alerts: DataFrame) -> DataFrame:
+    """Each alert under each scope that shows it: with and without either filter."""
+    for scope, value in zip(_SCOPE, (F.col("device_id"), ascii_upper(F.col("severity")))):
+        alerts = alerts.withColumn(scope, F.explode(F.array_distinct(F.array(value, F.lit(_ANY)))))
+    return alerts
+
+
 def _tie_breakers(leading: Sequence[str]) -> list[str]:
     return [*leading, *(name for name in ALERT_COLUMNS if name not in (*leading, "ts"))]
 
 
 def _in_every_feed(alerts: DataFrame) -> DataFrame:
-    """Each alert under each scope that shows it. Equal rows are numbered, up to a full page."""
+    """The alerts `_with_scopes`. Equal rows are numbered, up to a full page."""
     copies = F.sequence(F.lit(1), F.least("count", F.lit(MAX_LIMIT)))
-
-    def with_and_without(value: Column) -> Column:
-        return F.explode(F.array_distinct(F.array(value, F.lit(_ANY))))
-
     # Grouping turns -0.0 into 0.0, so the signs join the key and the doubles travel beside it.
     signs = F.concat(*((F.pow(name, -1) < 0).cast("string") for name in _DOUBLES))
     originals = (F.first(name).alias(f"original_{name}") for name in _DOUBLES)
@@ -124,6 +153,5 @@ def _in_every_feed(alerts: DataFrame) -> DataFrame:
         materialize(distinct.withColumns({name: F.col(f"original_{name}") for name in _DOUBLES}))
         .select(*ALERT_COLUMNS, "signs", F.explode(copies).alias("copy"))
         .withColumn("is_alert", F.lit(True))
-        .withColumn("severity_scope", with_and_without(ascii_upper(F.col("severity"))))
-        .withColumn("device_scope", with_and_without(F.col("device_id")))
+        .transform(_with_scopes)
     )

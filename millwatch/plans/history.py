@@ -40,7 +40,7 @@ def alert_retention(
 ) -> DataFrame:
     """A live store that took in the alert log and was trimmed to its newest ``capacity``."""
     store = work_folder(spark, "live-alerts")
-    LiveAlerts(spark, store, capacity).add(table(spark, data_dir, "alert_log"))
+    LiveAlerts(spark, store, capacity).append(table(spark, data_dir, "alert_log"))
     return upkeep.trim_live_alerts(spark, store, capacity)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,12 +30,18 @@ class _Commits:
     """A folder of commits, each with an optional note such as the writer's progress."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partition_by = list(partition_by)
+        self._write_options = dict(write_options or {})
 
     def commits(self) -> list[int]:
         """The numbers of the commits, ascending."""
@@ -67,7 +73,8 @@ class _Commits:
         if self._folder.has(f"{COMMIT}={number}"):
             return
         staged = f"_staged-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder / staged, partitionBy=self._partition_by)
+        writer = rows.write.options(**self._write_options)
+        writer.parquet(self._folder / staged, partitionBy=self._partition_by)
         if note:
             self._folder.write_text(f"{staged}/{_NOTE}", json.dumps(note))
         self._folder.publish(staged, f"{COMMIT}={number}")

@@ -1,79 +1,78 @@
-"""Append-only tables that several jobs share, laid out by UTC date.
+"""Parquet tables that several jobs append to, laid out by UTC date.
 
-Each job names itself as a *writer* and numbers its own commits, so none can take another's number.
-Upkeep merges commits date by date. One rename publishes the merged files together with a note of
-what they replace, so readers see the table either before or after, and writers never wait.
+A write is staged and then renamed to ``writer=<name>/commit=<number>``, where Spark's partition
+discovery finds it. A merge is one more such write, with a note of what it replaces. Readers turn
+that note into a partition filter, so they see the table either before or after, never both.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from millwatch.functions.times import utc_date
 from millwatch.sources.committed import COMMIT, AppendTable
 from millwatch.sources.folders import Folder
+from millwatch.sources.sinks import batch_number, file_sink, read_sink
 from millwatch.sources.tables import empty_table
 
 # What Spark calls the folder of rows without a date.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-_UPKEEP = "merged"
+_MERGES, _STREAMS = "merged", "_streams"
 
 
-class _Contents(NamedTuple):
-    """Where a table's rows are at one moment.
+class Replaced(NamedTuple):
+    """The note of the last merge.
 
     Attributes:
-        appended: the folders of the commits that have not been merged.
-        merged: the folder of each merged date.
-        last_merge: the folder whose note says all this, even if it has no rows.
-        last_commits: each writer's highest number, merged or not.
-        rows_merged: how many rows of each writer have ever been merged.
+        writers: for each writer, the number through which its commits are replaced.
+        dates: for each merged date, the number of the one merge whose rows count.
+        expired: how many rows all merges together have let go of.
     """
 
-    appended: list[str]
-    merged: dict[str, str]
-    last_merge: str
-    last_commits: dict[str, int]
-    rows_merged: dict[str, int]
+    writers: dict[str, int]
+    dates: dict[str, int]
+    expired: int
 
 
 class DatedTable:
     """Rows of ``schema``, with the UTC date of their column ``instant`` in the column ``date``."""
 
+    _WRITE_OPTIONS: dict[str, str] = {}
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, instant: str, date: str, writer: str
     ) -> None:
-        if writer == _UPKEEP:
-            raise ValueError(f"the writer name {_UPKEEP!r} is reserved for upkeep")
+        if writer == _MERGES:
+            raise ValueError(f"the writer name {_MERGES!r} is reserved for upkeep")
         self._spark, self._folder = spark, Folder(spark, path)
-        self._columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, {date} DATE"
-        self._instant, self._date, self._writer = instant, date, writer
+        self._schema, self._columns = schema, StructType.fromDDL(schema).names
+        self._date, self._writer = date, writer
+        self._layout = {date: utc_date(F.col(instant))}
 
     def last_commit(self) -> int | None:
         """The number of this writer's latest write, or None if there has been none."""
-        numbers = self._part(self._writer).last_commit(), self._merged_through()
+        numbers = self._part(self._writer).last_commit(), self._replaced().writers.get(self._writer)
         return max((number for number in numbers if number is not None), default=None)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add ``rows`` all at once, unless this writer has already reached that ``number``.
+        """Add ``rows`` all at once, unless this writer has already written that ``number``.
 
-        This is also when a running job frees its own commits that upkeep has merged meanwhile.
+        This is also when a running job frees its own commits that have been merged meanwhile.
         """
-        own, last, merged = self._part(self._writer), self.last_commit(), self._merged_through()
-        if number is None:
-            number = 0 if last is None else last + 1
-        if last is None or number > last:
-            own.append(self._arranged(self._dated(rows), is_merged=False), number)
-        if merged is not None:
+        own, merged = self._part(self._writer), self._replaced().writers.get(self._writer)
+        number = self._next_commit() if number is None else number
+        if merged is None or number > merged:
+            own.append(self._arranged(rows.select(*self._columns), is_merged=False), number)
+        if self._folder.is_ours(f"writer={self._writer}/{COMMIT}={merged}"):
             own.discard([older for older in own.commits() if older <= merged])
 
     def append_where(
@@ -85,14 +84,23 @@ class DatedTable:
         further columns of ``rows``, which readers ignore.
         """
         own = Folder(self._spark, self._folder / f"writer={self._writer}")
-        staged, last = f"_staged-{uuid.uuid4().hex}", self.last_commit()
-        layout = {"ours": condition.eqNullSafe(True), self._date: utc_date(F.col(self._instant))}
+        staged, number = f"_staged-{uuid.uuid4().hex}", self._next_commit()
+        layout = {"ours": condition.eqNullSafe(True), **self._layout}
         ours, rest = f"{staged}/ours=true", f"{staged}/ours=false"
         with own.holding(staged, rows.withColumns(layout), list(layout)):
             reader = self._spark.read.schema(rows.schema)
             take_rest(reader.parquet(own / rest) if own.has(rest) else rows.limit(0))
             Folder(self._spark, own / ours).create()
-            own.publish(ours, f"{COMMIT}={0 if last is None else last + 1}")
+            own.publish(ours, f"{COMMIT}={number}")
+
+    def sink(self, rows: DataFrame, mergeable: bool = False) -> DataStreamWriter:
+        """Spark's file sink for a stream of ``rows``, in a folder of this writer's own.
+
+        Only ``mergeable`` rows, which carry their micro-batch's number, take part in a `merge`.
+        """
+        numbered = {COMMIT: batch_number()} if mergeable else {}
+        rows = rows.select(*self._columns).withColumns(self._layout | numbered)
+        return file_sink(rows, self._folder / f"{_STREAMS}/{self._writer}", *self._layout)
 
     def read(self) -> DataFrame:
         """The rows of all writers, with their date."""
@@ -100,45 +108,42 @@ class DatedTable:
 
     def read_with_writer(self) -> DataFrame:
         """Like `read`, with each row's ``writer`` for as long as the row has not been merged."""
-        contents = self._contents()
-        return self._scan([*contents.appended, *contents.merged.values()])
-
-    def rows_written(self) -> Counter[str]:
-        """How many rows each writer has ever appended, whatever upkeep did with them."""
-        return self._rows_written(self._contents())
-
-    def dates(self) -> list[str]:
-        """The dates that have rows, ascending."""
-        contents = self._contents()
-        return sorted({*contents.merged, *self._dates_in(contents.appended)} - {UNDATED})
+        return self._stored(self._schema)[0].select(*self._columns, self._date, "writer")
 
     def merge(
         self,
         change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        revisit: Column | None = None,
+        expire: Column | None = None,
+        every_date: bool = False,
     ) -> None:
         """Replace the rows of each date that has new commits by their ``change``, in few files.
 
-        Dates with a row for which ``revisit`` holds take part too; the files of all others are left
-        alone. Only one upkeep may run at a time, and a read from before it must be planned anew.
+        Rows for which ``expire`` holds are let go of. Other dates are left alone, unless
+        ``every_date`` is asked for. All stored columns are kept, also those of other writers. Only
+        one merge may run at a time, and a read from before it must be planned anew.
         """
-        contents = self._contents()
-        dates = set(self._dates_in(contents.appended))
-        if revisit is not None:
-            name = F.coalesce(F.col(self._date).cast("string"), F.lit(UNDATED))
-            found = self._scan(contents.merged.values()).where(revisit).select(name).distinct()
-            dates |= {date for (date,) in found.collect()}
-        if contents.appended or dates:
-            untouched = {date: at for date, at in contents.merged.items() if date not in dates}
-            touched = [at for date, at in contents.merged.items() if date in dates]
-            rows = change(self._scan([*contents.appended, *touched]).select(*self._columns))
-            note = {
-                "untouched": untouched,
-                "last_commits": contents.last_commits,
-                "rows_merged": self._rows_written(contents),
-            }
-            upkeep, rows = self._part(_UPKEEP), self._arranged(self._dated(rows), is_merged=True)
-            upkeep.append(rows, upkeep.next_commit(), note)
+        schema, day, writer = self._stored_schema(), self._date_name(), F.col("writer")
+        stored, before = self._stored(schema)
+        stored = stored.where(F.col(COMMIT).isNotNull())
+        expire = F.lit(False) if expire is None else expire
+        due = (
+            stored.where((writer != _MERGES) | expire | F.lit(every_date))
+            .groupBy(day.alias("day"), writer)
+            .agg(F.max(COMMIT).alias("last"), F.count_if(expire).alias("expired"))
+            .orderBy("last")
+            .collect()
+        )
+        if due:
+            merges = self._part(_MERGES)
+            number, dates = merges.next_commit(), {part.day for part in due}
+            note = Replaced(
+                before.writers | {part.writer: part.last for part in due if part.writer != _MERGES},
+                before.dates | dict.fromkeys(dates, number),
+                before.expired + sum(part.expired for part in due),
+            )
+            kept = stored.where(day.isin(*dates) & ~expire.eqNullSafe(True))
+            rows = change(kept.select(*StructType.fromDDL(schema).names))
+            merges.append(self._arranged(rows, is_merged=True), number, note._asdict())
         for name in self._superseded():
             self._folder.discard(name)
 
@@ -147,62 +152,70 @@ class DatedTable:
         return [self._folder / name for name in self._superseded()]
 
     def _arranged(self, rows: DataFrame, is_merged: bool) -> DataFrame:
-        return rows.hint("rebalance", self._date) if is_merged else rows
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns, utc_date(F.col(self._instant)).alias(self._date))
+        rows = rows.withColumns(self._layout)
+        return rows.hint("rebalance", *self._layout) if is_merged else rows
 
     def _part(self, writer: str) -> AppendTable:
         path = self._folder / f"writer={writer}"
-        return AppendTable(self._spark, path, self._schema, [self._date])
-
-    def _merged_through(self) -> int | None:
-        return self._part(_UPKEEP).note().get("last_commits", {}).get(self._writer)
-
-    def _commits(self) -> dict[str, tuple[str, int]]:
-        """The writer and number of every commit's folder."""
-        return {
-            f"writer={writer}/{COMMIT}={number}": (writer, number)
-            for writer in sorted(self._folder.values_of("writer"))
-            for number in self._part(writer).commits()
-        }
-
-    def _contents(self) -> _Contents:
-        # Commits are listed first: one that upkeep frees meanwhile is then in the note read below.
-        commits, upkeep = self._commits(), self._part(_UPKEEP)
-        newest = upkeep.last_commit()
-        note, last_merge = upkeep.note_of(newest), f"writer={_UPKEEP}/{COMMIT}={newest}"
-        merged = note.get("untouched", {}) | self._dates_in([last_merge])
-        appended, last_commits = [], note.get("last_commits", {})
-        for name, (writer, number) in commits.items():
-            if writer != _UPKEEP and number > last_commits.get(writer, number - 1):
-                appended.append(name)
-                last_commits[writer] = number
-        return _Contents(appended, merged, last_merge, last_commits, note.get("rows_merged", {}))
-
-    def _dates_in(self, commits: Iterable[str]) -> dict[str, str]:
-        return {
-            date: f"{commit}/{self._date}={date}"
-            for commit in commits
-            for date in Folder(self._spark, self._folder / commit).values_of(self._date)
-        }
+        return AppendTable(self._spark, path, self._schema, list(self._layout), self._WRITE_OPTIONS)
+
+    def _next_commit(self) -> int:
+        last = self.last_commit()
+        return 0 if last is None else last + 1
+
+    def _date_name(self) -> Column:
+        return F.coalesce(F.col(self._date).cast("string"), F.lit(UNDATED))
+
+    def _replaced(self) -> Replaced:
+        note = self._part(_MERGES).note()
+        return Replaced(**note) if note else Replaced({}, {}, 0)
+
+    def _stored(self, schema: str) -> tuple[DataFrame, Replaced]:
+        """The rows that count, with their partition columns, and the note that says so."""
+        note = self._replaced()
+        rows = self._all_files(schema)
+        if note != self._replaced():
+            return self._stored(schema)
+        writers, dates = (
+            F.from_json(F.lit(json.dumps(numbers)), "MAP<STRING, BIGINT>")
+            for numbers in (note.writers, note.dates)
+        )
+        writer, number = F.col("writer"), F.col(COMMIT)
+        is_replaced = F.when(writer == _MERGES, number < dates[self._date_name()])
+        is_replaced = is_replaced.otherwise(number <= writers[writer])
+        return rows.where(~is_replaced.eqNullSafe(True)), note
+
+    def _all_files(self, schema: str) -> DataFrame:
+        layout = (f"{name} {'DATE' if name == self._date else 'STRING'}" for name in self._layout)
+        schema = ", ".join([schema, "writer STRING", f"{COMMIT} BIGINT", *layout])
+        if not self._folder.has(""):
+            return empty_table(self._spark, schema)
+        rows = self._spark.read.schema(schema).parquet(self._folder.path)
+        streams = Folder(self._spark, self._folder / _STREAMS)
+        for writer in streams.names():
+            streamed = read_sink(self._spark, streams / writer, schema)
+            rows = rows.unionByName(streamed.withColumn("writer", F.lit(writer)))
+        return rows
+
+    def _stored_schema(self) -> str:
+        """This table's columns, and any others that its files hold."""
+        if not self._folder.has_any(f"writer=*/{COMMIT}=*/{self._date}=*"):
+            return self._schema
+        found = self._spark.read.option("mergeSchema", True).parquet(self._folder.path)
+        others = found.drop(*self._columns, *self._layout, "writer", COMMIT).dtypes
+        return ", ".join([self._schema, *(f"`{name}` {kind}" for name, kind in others)])
 
     def _superseded(self) -> list[str]:
-        commits, contents = self._commits(), self._contents()
-        live = set(contents.merged.values())
-        partly_live = {name.rpartition("/")[0] for name in live} | {contents.last_merge}
-        whole = commits.keys() - partly_live - set(contents.appended)
-        dates = {name for commit in partly_live for name in self._dates_in([commit]).values()}
-        return sorted(whole | dates - live)
-
-    def _rows_written(self, contents: _Contents) -> Counter[str]:
-        appended = self._scan(contents.appended).groupBy("writer").count().collect()
-        return Counter(contents.rows_merged) + Counter(dict(appended))
-
-    def _scan(self, names: Iterable[str]) -> DataFrame:
-        schema = f"{self._schema}, writer STRING"
-        paths = [self._folder / name for name in names]
-        if not paths:
-            return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*self._columns, self._date, "writer")
+        note = self._replaced()
+        names = [
+            f"writer={writer}/{COMMIT}={number}"
+            for writer, last in note.writers.items()
+            for number in self._part(writer).commits()
+            if number <= last
+        ]
+        for number in self._part(_MERGES).commits()[:-1]:
+            merge = f"writer={_MERGES}/{COMMIT}={number}"
+            dates = self._folder.values_of(self._date, under=merge)
+            stale = [f"{merge}/{self._date}={date}" for date in dates if note.dates[date] > number]
+            names += stale if len(stale) < len(dates) else [merge]
+        return sorted(names)

@@ -1,4 +1,4 @@
-"""The saved state of `millwatch.operators.incremental`."""
+"""What the scheduled detector saves between its batch runs. Streams use Spark's state instead."""
 
 from __future__ import annotations
 
@@ -33,41 +33,29 @@ class DetectorState:
         """The number of the last step saved, or None before the first."""
         return self._series.last_commit()
 
-    def has_reached(self, number: int) -> bool:
-        """Whether the step of that number has been saved."""
-        return self._series.has_reached(number)
-
-    def note(self) -> dict:
-        """What was noted with the last step."""
-        return self._series.note()
-
     def series(self) -> DataFrame:
         """One row per series ever seen."""
         return self._series.read()
 
-    def series_of(self, readings: DataFrame) -> DataFrame:
-        """The rows of the series that ``readings`` belong to."""
-        return self._series.read_keys(readings)
-
     def advance(self, readings: DataFrame) -> Step:
         """The step that clean ``readings`` make from this state."""
-        series, ticks = self.series_of(readings), self._saved_ticks()
+        series, ticks = self._series.read_keys(readings), self._saved_ticks()
         if self.mark() is not None:
             series = materialize(series)
             side = F.broadcast(series) if is_small(series) else series
             ticks = incremental.open_ticks(ticks, side, self._settings.window_millis)
         return incremental.advance(readings, series, ticks, self._settings)
 
-    def save(self, step: Step, number: int, note: dict | None = None) -> None:
+    def save(self, step: Step, number: int) -> None:
         """Make ``step`` the state, under a number above the mark."""
-        ticks, kept, replaced = step.ticks, self.note().get("ticks", []), []
+        ticks, kept, replaced = step.ticks, self._series.note().get("ticks", []), []
         if len(kept) >= self._max_changes:
             window_millis = self._settings.window_millis
             still_open = incremental.open_ticks(self._saved_ticks(), self.series(), window_millis)
             ticks, kept, replaced = ticks.unionByName(still_open), [], kept
         self._ticks.append(ticks, number)
-        self._series.upsert(step.series, number, {**(note or {}), "ticks": [*kept, number]})
+        self._series.upsert(step.series, number, {"ticks": [*kept, number]})
         self._ticks.discard(replaced)
 
     def _saved_ticks(self) -> DataFrame:
-        return self._ticks.read_commits(self.note().get("ticks", [])).drop(COMMIT)
+        return self._ticks.read_commits(self._series.note().get("ticks", [])).drop(COMMIT)

@@ -31,15 +31,23 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._at(name))
 
+    def has_any(self, pattern: str) -> bool:
+        """Whether any entry matches a glob ``pattern``."""
+        return bool(self._files.globStatus(self._at(pattern)))
+
+    def is_ours(self, name: str) -> bool:
+        """Whether this run has published the entry, and not discarded it."""
+        return self / name in _published
+
     def names(self) -> list[str]:
         """The folder's entries; none if it does not exist."""
         entries = self._files.listStatus(self._at("")) if self.has("") else []
         return [entry.getPath().getName() for entry in entries]
 
-    def values_of(self, key: str) -> list[str]:
-        """The values of the entries that are named ``key=value``."""
-        entries = (name.partition("=") for name in self.names())
-        return [value for kind, _, value in entries if kind == key]
+    def values_of(self, key: str, under: str = ".") -> list[str]:
+        """The values of the entries named ``key=value``, here or ``under`` a glob pattern."""
+        entries = self._files.globStatus(self._at(f"{under}/{key}=*")) or []
+        return [entry.getPath().getName().partition("=")[2] for entry in entries]
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, in one step where the file system can; the new name must be free."""

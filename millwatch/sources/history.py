@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwatch.functions.text import ascii_upper, is_blank_argument
 from millwatch.functions.times import utc_date
-from millwatch.schemas import ALERTS, READINGS, REJECTS
-from millwatch.sources.dated import DatedTable
+from millwatch.operators import alert_feed
+from millwatch.schemas import ALERTS, READINGS, REJECTS, SEVERITY_OF
+from millwatch.sources.committed import COMMIT
+from millwatch.sources.dated import UNDATED, DatedTable
+
+# Each further look for a page's alerts goes back this many times as many dates.
+_WIDENING = 4
 
 
 class AlertHistory(DatedTable):
-    """The alerts of all jobs, by ``alert_date``.
+    """The alerts of all jobs, by ``alert_date``. Nothing is de-duplicated or respelled.
 
-    Within a write, each device's alerts lie together, newest first, so Parquet's statistics let a
-    read by device skip most files. Nothing is de-duplicated: different alerts can share an id.
+    Within a date, alerts are partitioned by the canonical form of their severity. Within a file,
+    each device's lie together, newest first. Bloom filters, dictionaries and page statistics then
+    let a read by device skip nearly all other devices' rows, and all of them for an unknown one.
     """
 
     NAME = "parquet"
+    _WRITE_OPTIONS = {
+        "parquet.bloom.filter.enabled#device_id": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        # A page of the file is the least that a read by device has to decode.
+        "parquet.page.row.count.limit": "1000",
+    }
 
     def __init__(
         self, spark: SparkSession, path: str, writer: str = "batch", schema: str = ALERTS
     ) -> None:
         super().__init__(spark, path, schema, "ts", "alert_date", writer)
+        self._layout["severity_key"] = _severity_key(F.col("severity"))
 
     def add_missing(self, alerts: DataFrame) -> None:
         """Append those of ``alerts`` that are not stored yet, comparing whole rows and counts.
@@ -36,22 +50,51 @@ class AlertHistory(DatedTable):
 
     def compact(self, expire_before: int | None = None) -> None:
         """Merge the small appends, and let go of the alerts from before ``expire_before``."""
-        if expire_before is None:
-            self.merge()
-        else:
-            has_expired = F.col("ts") < expire_before
-            self.merge(lambda alerts: alerts.where(~has_expired), revisit=has_expired)
+        self.merge(expire=None if expire_before is None else F.col("ts") < expire_before)
 
     def alerts_fired(self) -> int:
         """The number of alerts ever appended, expired ones included."""
-        return self.rows_written().total()
+        alerts, note = self._stored(self._schema)
+        return alerts.count() + note.expired
+
+    def read_through(self, number: int) -> DataFrame | None:
+        """The alerts without this writer's commits after ``number``; None once those are merged."""
+        alerts, note = self._stored(self._schema)
+        if note.writers.get(self._writer, number) > number:
+            return None
+        is_later = (F.col("writer") == self._writer) & (F.col(COMMIT) > number)
+        return alerts.where(~is_later).select(*self._columns)
+
+    def matching(self, device_id: str | None = None, severity: str | None = None) -> DataFrame:
+        """`read` for one device, and one severity in any case, with both filters at the scan."""
+        alerts, _ = self._stored(self._schema)
+        if not is_blank_argument(severity):
+            alerts = alerts.where(F.col("severity_key") == _severity_key(F.lit(severity)))
+        return alert_feed.matching(alerts, device_id, severity).select(*self._columns, "alert_date")
+
+    def page(self, device_id: str | None, severity: str | None, limit: int | None) -> DataFrame:
+        """The newest `matching` alerts. Older dates are read only while the page is not full."""
+        alerts, day = self.matching(device_id, severity), F.col("alert_date")
+        stored = self._folder.values_of("alert_date", under=f"writer=*/{COMMIT}=*")
+        dates = sorted(set(stored) - {UNDATED}, reverse=True)
+        count = missing = alert_feed.page_size(limit)
+        # Alerts without a date lie either beyond the calendar's end or before its start.
+        beyond, counted, span = day.isNull() & (F.col("ts") > 0), 0, 1
+        while span < len(dates):
+            uncounted = day.between(dates[span - 1], dates[counted]) | beyond & F.lit(not counted)
+            missing -= alerts.where(uncounted).limit(missing).count()
+            if not missing:
+                alerts = alerts.where(day.isNull() | (day >= dates[span - 1]))
+                break
+            counted, span = span, span * _WIDENING
+        return alert_feed.newest(alerts, count)
 
     def _arranged(self, rows: DataFrame, is_merged: bool) -> DataFrame:
-        layout = ["alert_date", "device_id", F.desc("ts")]
+        layout = [*self._layout, "device_id", F.desc("ts")]
         # Ranges rather than hashes, so that a noisy device spreads over several files; the task
         # that rows come from parts even those of one instant.
         return (
-            rows.withColumn("origin", F.spark_partition_id())
+            rows.withColumns({**self._layout, "origin": F.spark_partition_id()})
             .repartitionByRange(*layout, "origin")
             .drop("origin")
             .sortWithinPartitions(*layout)
@@ -66,3 +109,15 @@ def readings_table(spark: SparkSession, path: str, writer: str = "batch") -> Dat
 def quarantine_table(spark: SparkSession, path: str, writer: str = "batch") -> DatedTable:
     """Rejected messages with their reason and payload, by ``arrival_date``."""
     return DatedTable(spark, path, REJECTS, "arrival_ts", "arrival_date", writer)
+
+
+def unusable_table(spark: SparkSession, path: str, writer: str = "batch") -> DatedTable:
+    """The quarantine of a feed of raw readings: those set aside, with their ``reason``."""
+    schema = f"{READINGS}, reason STRING"
+    return DatedTable(spark, path, schema, "arrival_ts", "arrival_date", writer)
+
+
+def _severity_key(severity: Column) -> Column:
+    """A severity that rules raise, in upper case; all others share one key."""
+    level = ascii_upper(severity)
+    return F.when(level.isin(*set(SEVERITY_OF.values())), level).otherwise("OTHER")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.operators.alert_feed import newest
+from millwatch.operators.alert_feed import newest, recent
 from millwatch.schemas import ALERT_COLUMNS, ALERTS
 from millwatch.sources.committed import SnapshotTable
 
@@ -18,20 +18,28 @@ class LiveAlerts:
     Alerts are trimmed before they are written, so no snapshot is larger than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, capacity: int = DEFAULT_CAPACITY) -> None:
+    NAME = "bounded"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        capacity: int = DEFAULT_CAPACITY,
+        writer: str = "batch",
+    ) -> None:
         self._table = SnapshotTable(spark, path, f"position INT, {ALERTS}, alerts_fired BIGINT")
-        self._capacity = max(capacity, 1)
+        self._capacity, self._writer = max(capacity, 1), writer
 
-    def add(self, alerts: DataFrame, number: int | None = None, writer: str = "batch") -> None:
-        """Take in ``alerts``, unless that ``writer`` has already reached that ``number``."""
+    def append(self, alerts: DataFrame, number: int | None = None) -> None:
+        """Take in ``alerts``, unless this writer has already reached that ``number``."""
         note = self._table.note()
         reached = note.get("reached", {})
         if number is not None:
-            if number <= reached.get(writer, number - 1):
+            if number <= reached.get(self._writer, number - 1):
                 return
-            reached[writer] = number
+            reached[self._writer] = number
         fired = note.get("alerts_fired", 0) + alerts.count()
-        kept = newest(self.read().select(*ALERT_COLUMNS).unionByName(alerts), self._capacity)
+        kept = newest(self.read().unionByName(alerts, allowMissingColumns=True), self._capacity)
         self._table.replace(
             kept.withColumn("alerts_fired", F.lit(fired).cast("long")),
             self._table.next_commit(),
@@ -40,8 +48,26 @@ class LiveAlerts:
 
     def trim(self) -> None:
         """Cut a store that was written with a larger capacity down to this one."""
-        self.add(self.read().select(*ALERT_COLUMNS).limit(0))
+        self.append(self.read().select(*ALERT_COLUMNS).limit(0))
 
     def read(self) -> DataFrame:
         """The kept alerts with their ``position``, newest first, and ``alerts_fired``."""
         return self._table.read()
+
+    def read_through(self, number: int) -> DataFrame | None:
+        """The alerts kept before this writer went past ``number``; None once they are gone."""
+        snapshots = self._table.commits()
+        for snapshot in range(max(snapshots, default=-1), -1, -1):
+            if not (note := self._table.note_of(snapshot)):
+                return None
+            if note["reached"].get(self._writer, number) <= number:
+                return self._table.read_commits([snapshot]).select(*ALERT_COLUMNS)
+        return self._table.read_commits([]).select(*ALERT_COLUMNS)
+
+    def alerts_fired(self) -> int:
+        """The number of alerts ever appended, trimmed ones included."""
+        return self._table.note().get("alerts_fired", 0)
+
+    def page(self, device_id: str | None, severity: str | None, limit: int | None) -> DataFrame:
+        """The newest kept alerts, of one device and one severity or of all."""
+        return recent(self.read(), device_id, severity, limit)

@@ -7,11 +7,15 @@ from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The declared columns of a table. Others are ignored; missing or mistyped ones are refused.
+    """The `declared_columns` of a table."""
+    return declared_columns(spark.read.parquet(path), schema, path)
+
+
+def declared_columns(table: DataFrame, schema: str, origin: str) -> DataFrame:
+    """The columns of ``schema``. Others are ignored; missing or mistyped ones are refused.
 
     Spark alone would read a missing column as nulls, which cleaning would then paper over.
     """
-    table = spark.read.parquet(path)
     found = dict(table.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     problems = [
@@ -20,7 +24,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if found.get(name) != kind
     ]
     if problems:
-        raise ValueError(f"{path}: {'; '.join(problems)}")
+        raise ValueError(f"{origin}: {'; '.join(problems)}")
     return table.select(*declared)
 
 

@@ -63,7 +63,7 @@ def test_history_files_hold_one_date_by_device_newest_first(spark, tmp_path):
     day = 86_400_000
     rows = [frames.alert(device, ts) for ts in (5, day + 1, 7, day, 6) for device in "ba"]
     AlertHistory(spark, tmp_path).append(frames.alerts(spark, rows))
-    first_day = sorted(tmp_path.glob("**/alert_date=1970-01-01/*.parquet"))
+    first_day = sorted(tmp_path.glob("**/alert_date=1970-01-01/*/*.parquet"))
     stored = [
         row
         for file in first_day
