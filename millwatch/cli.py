@@ -16,8 +16,16 @@ from millwatch.plans.catalog import QUERIES
 from millwatch.session import build_session
 from millwatch.settings import DetectorSettings
 from millwatch.sources.tables import write_table
-from millwatch.streaming import detector, ingest, live_alerts, live_readings, service, silence
-from millwatch.streaming.feed import Feed
+from millwatch.streaming import (
+    detector,
+    ingest,
+    live_alerts,
+    live_readings,
+    monitor,
+    service,
+    silence,
+)
+from millwatch.streaming.feed import Feed, Job
 from millwatch.workspace import freeing_work_tables
 
 
@@ -33,9 +41,11 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 # These commands only read, and their rows are shown.
 _READERS: dict[str, Callable] = {
     "alerts": serving.alert_page,
-    "status": service.read_status,
-    "devices": service.read_devices,
-    "series": service.read_series,
+    "dashboard": monitor.read_dashboard,
+    "status": monitor.read_status,
+    "devices": monitor.read_devices,
+    "series": monitor.read_series,
+    "counters": detector.read_counters,
 }
 COMMANDS: dict[str, Callable] = {
     "query": run_query,
@@ -89,13 +99,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(command: Callable, arguments: dict) -> None:
     result = command(build_session(), **arguments)
-    if isinstance(result, (StreamingQuery, service.Service)):
+    if isinstance(result, (StreamingQuery, Job)):
         result.awaitTermination()
     elif isinstance(result, list):
         print(*result, sep="\n")
     elif command in _READERS.values():
-        ordered = result.orderBy("position") if "position" in result.columns else result
-        ordered.show(_SHOWN_ROWS, truncate=False)
+        order = [name for name in ("section", "position") if name in result.columns]
+        (result.orderBy(*order) if order else result).show(_SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,6 +132,8 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
                 default=parameter.default,
                 help="sweep by the feed's arrival times alone, not by the wall clock",
             )
+        elif parameter.annotation == "bool":
+            parser.add_argument(f"--{name.replace('_', '-')}", action="store_true")
         elif name != "spark":
             required = parameter.default is parameter.empty
             parser.add_argument(

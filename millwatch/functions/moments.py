@@ -86,11 +86,6 @@ _OF_PARTS = _Aggregation(
 )
 
 
-def of_value(value: str) -> Column:
-    """The summary of one value."""
-    return F.expr(f"struct(1L AS count, {value} AS mean, 0D AS m2, {value} AS min, {value} AS max)")
-
-
 def summarize(value: str) -> Column:
     """Aggregate a group's values into a summary. Nulls are skipped."""
     return _OF_VALUES.per_group(value)

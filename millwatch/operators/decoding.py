@@ -18,6 +18,13 @@ DEFAULT_TOPIC_FILTER = "telemetry/+/+/+"
 _NAME_SOURCES = {"site": ("site", 1), "device_id": ("deviceId", 2), "metric": ("metric", 3)}
 _PAYLOAD_FIELDS = ("deviceId", "site", "metric", "value", "ts")
 
+# The payload that nearly all devices send: an object of simple names and short plain numbers.
+_PLAIN_MEMBER = (
+    r'(?:"(?:deviceId|site|metric)": ?"[ !#-\[\]-~]{0,999}+"'
+    r'|"(?:value|ts)": ?-?(?:0|[1-9]\d{0,18}+)(?:\.\d{1,19}+)?)'
+)
+_PLAIN_PAYLOAD = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER}){{0,4}}\}}\z"
+
 
 def decode(messages: DataFrame, topic_filter: str = DEFAULT_TOPIC_FILTER) -> DataFrame:
     """Every message with the columns of a reading and a ``reason``, null if it is accepted.
@@ -61,6 +68,13 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return sized.where(F.col("reason").isNotNull()).select(*column_names(REJECTS))
 
 
+def only_rejected(messages: DataFrame, topic_filter: str = DEFAULT_TOPIC_FILTER) -> DataFrame:
+    """`rejected` for a job that needs no readings. Plainly acceptable messages are not parsed."""
+    is_plain = F.col("payload").cast("string").rlike(_PLAIN_PAYLOAD)
+    doubtful = ~(is_plain & topics.matches(F.col("topic"), topic_filter)).eqNullSafe(True)
+    return rejected(decode(messages.where(doubtful), topic_filter))
+
+
 def topic_conflicts(decoded: DataFrame) -> DataFrame:
     """Count the messages whose payload names another site, device or metric than their topic.
 

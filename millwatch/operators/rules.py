@@ -58,6 +58,11 @@ def reading_alerts(
     scored: DataFrame, settings: DetectorSettings, patterns: Sequence[str] = READING_PATTERNS
 ) -> DataFrame:
     """The alerts that scored readings raise, each with the ``seq`` of its reading."""
+    return fired_alerts(firings(scored, settings, patterns), settings)
+
+
+def fired_alerts(fired: DataFrame, settings: DetectorSettings) -> DataFrame:
+    """The alert and ``seq`` of each reading that has a ``window`` and a ``pattern`` that fired."""
     pattern, window = F.col("pattern"), F.col("window")
     threshold = (
         F.when(pattern == OVERHEAT, float(settings.overheat_threshold))
@@ -70,7 +75,7 @@ def reading_alerts(
         .otherwise(1)
     )
     fields = _alert_fields(pattern, F.col("value"), threshold, consecutive_count, window["mean"])
-    return firings(scored, settings, patterns).withColumns(fields).select(*ALERT_COLUMNS, "seq")
+    return fired.withColumns(fields).select(*ALERT_COLUMNS, "seq")
 
 
 def silence_alerts(silent: DataFrame, settings: DetectorSettings) -> DataFrame:

@@ -92,7 +92,7 @@ def dashboard(
         plain_decimal(F.col("threshold")),
         F.when(run > 1, F.format_string(" · %d consecutive", run)).otherwise(""),
     )
-    feed = newest(alerts, alert_rows, ties=(*FEED_TIES, "threshold")).drop("site")
+    feed = dashboard_alerts(alerts, alert_rows).drop("site")
     feed = feed.withColumns({"time_of_day": time_of_day(F.col("ts")), "detail": detail})
     tiles = device_list(stats).withColumnRenamed("last_seen_ts", "ts")
     return (
@@ -103,6 +103,11 @@ def dashboard(
     )
 
 
+def dashboard_alerts(alerts: DataFrame, count: int) -> DataFrame:
+    """The newest ``count`` alerts, in the order in which the `dashboard` shows them."""
+    return newest(alerts, count, ties=(*FEED_TIES, "threshold"))
+
+
 def rate(count: Column, millis: Column) -> Column:
     """Readings per second, to one decimal."""
     return round_half_up(count / (millis / SECOND), places=1)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +15,28 @@ from millwatch.functions.times import MINUTE, SECOND
 from millwatch.jobs import serving
 from millwatch.operators import devices
 from millwatch.plans.dataset import table
+from millwatch.schemas import READINGS
 from millwatch.settings import DEFAULTS, LONG_MAX, DetectorSettings
+from millwatch.sources.alert_stores import HISTORY, KINDS, open_store
 from millwatch.sources.history import AlertHistory, readings_table
 from millwatch.sources.live_store import DEFAULT_CAPACITY, LiveAlerts
-from millwatch.streaming import detector, ingest, live_alerts, live_readings, service, silence
-from millwatch.streaming.feed import Feed
+from millwatch.streaming import (
+    detector,
+    ingest,
+    live_alerts,
+    live_readings,
+    monitor,
+    service,
+    silence,
+)
+from millwatch.streaming.feed import Job, Stream
+from millwatch.streaming.processors import Clock
 from millwatch.streaming.replay import Replay
 from millwatch.workspace import work_folder
 
 _INSTALMENTS = 2
+# How often a service that is left running looks for more input.
+_BRISKLY = "200 milliseconds"
 
 
 def stream_messages_to_alerts(
@@ -40,14 +55,14 @@ def service_dead_feed_alerts(
 ) -> DataFrame:
     """The service's history after its feed has died and its clock has run on, with a restart."""
     replay = Replay.in_arrival_order(table(spark, data_dir, "messages"), instalments)
+    last, end = max(replay.numbers, default=0), replay.ends_at or 0
     # While the clock is behind the feed, sweeps follow the arrival times.
-    now = -LONG_MAX
-    start = _service_of(replay, clock=lambda: now)
-    store = replay.through(start)
-    for elapsed in (silence_millis // 2, silence_millis):
-        now = (replay.ends_at or 0) + elapsed
-        replay.restart(start)
-    return AlertHistory(spark, store).read()
+    times = [-LONG_MAX] * max(last, 1) + [end + silence_millis // 2, end + silence_millis]
+    for number, now in enumerate(times):
+        replay.land(number)
+        with _running_service(replay, clock=_stopped_at(now)) as running:
+            service.await_sweeps(running)
+    return AlertHistory(spark, replay.work / "output").read()
 
 
 def service_status(
@@ -55,9 +70,12 @@ def service_status(
 ) -> DataFrame:
     """What the service has published by the end of the feed: its 'status' and its 'devices'."""
     replay = Replay.in_arrival_order(table(spark, data_dir, "messages"), instalments)
-    replay.through(_service_of(replay))
-    status = service.read_status(spark, replay.work / "checkpoint")
-    listed = devices.as_served(service.read_devices(spark, replay.work / "checkpoint"))
+    for number in replay.numbers or [0]:
+        replay.land(number)
+        with _running_service(replay) as running:
+            running.processAllAvailable()
+    status = monitor.read_status(spark, replay.work / "checkpoint")
+    listed = devices.as_served(monitor.read_devices(spark, replay.work / "checkpoint"))
     return status.selectExpr("'status' AS section", "1L AS position", "*").unionByName(
         listed.withColumn("section", F.lit("devices")), allowMissingColumns=True
     )
@@ -73,6 +91,54 @@ def service_alert_pages(
     return serving.alert_pages(spark, store, table(spark, data_dir, "alert_requests"))
 
 
+def service_alert_stores(
+    spark: SparkSession,
+    data_dir: str,
+    instalments: int = _INSTALMENTS,
+    capacity: int = DEFAULT_CAPACITY,
+) -> DataFrame:
+    """The answers to all feed requests from either kind of ``store``, with its ``alerts_fired``.
+
+    Each store starts with the old alerts, and is then fed by a service on a stream of readings.
+    """
+    replay = Replay.in_arrival_order(table(spark, data_dir, "readings"), instalments)
+    readings = Stream(replay.feed().read(spark, READINGS), whole_instants=True)
+    paths = {kind: replay.work / f"{kind}/store" for kind in KINDS}
+    for kind, path in paths.items():
+        open_store(spark, path, kind, capacity=capacity).append(table(spark, data_dir, "alert_log"))
+    start = partial(service.start_service, spark, readings, clock=None, capacity=capacity)
+    for number in replay.numbers:
+        replay.land(number)
+        for kind, path in paths.items():
+            others = (replay.work / f"{kind}/{name}" for name in ("quarantine", "checkpoint"))
+            start(path, *others, sink=kind).awaitTermination()
+
+    def answers(kind: str, path: str) -> DataFrame:
+        pages = serving.alert_pages(spark, path, table(spark, data_dir, "alert_requests"))
+        fired = F.lit(open_store(spark, path).alerts_fired()).cast("long")
+        return pages.select(F.lit(kind).alias("store"), "*", fired.alias("alerts_fired"))
+
+    return reduce(DataFrame.union, (answers(kind, path) for kind, path in paths.items()))
+
+
+def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard at two ``poll``s of the running service: after half its messages, and all.
+
+    The service has been stopped and restarted once, after a quarter of them.
+    """
+    replay, polls = Replay.by_shares(table(spark, data_dir, "messages"), [0.25, 0.5]), []
+    replay.land(0)
+    with _running_service(replay) as running:
+        running.processAllAvailable()
+    with _running_service(replay) as running:
+        for poll in (1, 2):
+            replay.land(poll)
+            running.processAllAvailable()
+            shown = devices.as_served(monitor.read_dashboard(spark, replay.work / "checkpoint"))
+            polls.append(shown.select(F.lit(poll).alias("poll"), "*"))
+    return reduce(DataFrame.union, polls)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, instalments: int = _INSTALMENTS) -> DataFrame:
     """The readings table that the message feed grows into."""
     replay = Replay.in_seq_order(table(spark, data_dir, "messages"), instalments)
@@ -102,7 +168,10 @@ def stream_counters(
 ) -> DataFrame:
     """The running totals at the end of the feed."""
     replay = Replay.in_arrival_order(table(spark, data_dir, "readings"), instalments)
-    return detector.read_counters(spark, replay.through(detector.start_counters))
+    for number in replay.numbers:
+        replay.land(number)
+        detector.start_counters(spark, replay.feed(), replay.work / "checkpoint").awaitTermination()
+    return detector.read_counters(spark, replay.work / "checkpoint")
 
 
 def stream_device_stats(
@@ -128,7 +197,7 @@ def stream_heat_with_vibration(
     """High temperatures paired with strong vibration of the same machine."""
     replay = Replay.in_seq_order(table(spark, data_dir, "readings"), instalments)
     path = replay.through(live_readings.start_confirmations)
-    return live_readings.confirmations_table(spark, path).read()
+    return live_readings.read_confirmations(spark, path)
 
 
 def stream_alert_incidents(
@@ -174,8 +243,26 @@ def live_dropout_watch(
     return silence.read_dropouts(spark, store)
 
 
-def _service_of(replay: Replay, clock: service.Clock | None = None) -> partial:
-    return partial(service.start_service, quarantine=replay.work / "quarantine", clock=clock)
+def _service_of(replay: Replay, clock: Clock | None = None) -> partial:
+    quarantine = replay.work / "quarantine"
+    return partial(service.start_service, quarantine=quarantine, clock=clock, sink=HISTORY)
+
+
+@contextmanager
+def _running_service(replay: Replay, clock: Clock | None = None) -> Iterator[Job]:
+    """The service on what lands during the block, which ends once the quarantine has caught up."""
+    spark, work = replay.recording.sparkSession, replay.work
+    start = _service_of(replay, clock)
+    running = start(spark, replay.feed(_BRISKLY), work / "output", checkpoint=work / "checkpoint")
+    try:
+        yield running
+        running.queries[-1].processAllAvailable()
+    finally:
+        running.stop()
+
+
+def _stopped_at(now: int) -> Clock:
+    return lambda wall_time: now
 
 
 def _await_sweeps(query: StreamingQuery, sweeps: int, period_millis: int) -> None:

@@ -6,7 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Streaming state has no watermark to expire it, so it belongs on disk and not on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -22,9 +28,7 @@ def build_session(
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         # A stream would otherwise leave every micro-batch's intermediate results behind.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Streaming state has no watermark to expire it, so it belongs on disk and not on the heap.
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        .config(map=STATE_STORE)
         .config(map=dict(config or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

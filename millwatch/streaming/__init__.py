@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over a folder in which the feed lands as files.
+"""Structured Streaming jobs over a folder in which a feed lands, or over any other stream.
 
 Every job returns its started query, can be stopped at any point and resumes from its checkpoint
 without losing or doubling a row. None drops a reading because the device's timestamp is old.

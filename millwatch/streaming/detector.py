@@ -1,27 +1,24 @@
-"""The detector on a live feed.
-
-Spark's keyed state would put all of a series' readings through one task, which caps the whole job
-at the speed of its hottest machine. So each micro-batch runs through the sliced batch operators
-instead, against state tables kept beside the query's checkpoint. Batch and stream thereby share
-one statement of the rules.
-"""
+"""The detector on a live feed of readings: its alerts, and its running totals."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.operators import cleaning, incremental
-from millwatch.schemas import ALERTS, DROPOUT, READINGS, SERIES, column_names
+from millwatch.functions.numbers import floor_div
+from millwatch.operators.dropouts import sweep_alerts
+from millwatch.operators.incremental import ALERT_COUNTERS
+from millwatch.operators.rules import fired_alerts
+from millwatch.schemas import ALERTS, DROPOUT, READINGS, column_names
 from millwatch.settings import DEFAULTS, DetectorSettings
-from millwatch.sources.committed import SnapshotTable
-from millwatch.sources.detector_state import DetectorState
+from millwatch.sources.alert_stores import AlertStore
 from millwatch.sources.history import AlertHistory
-from millwatch.streaming.checkpoints import claim, writer_name
-from millwatch.streaming.feed import Feed
+from millwatch.sources.tables import empty_table
+from millwatch.streaming import keyed
+from millwatch.streaming.checkpoints import writer_name
+from millwatch.streaming.feed import Source, computed_once
+from millwatch.streaming.processors import HEARD, PatternProcessor, SweepProcessor
 
 READING_ALERTS = f"{ALERTS}, seq BIGINT"
 COUNTERS = (
@@ -30,101 +27,74 @@ COUNTERS = (
 )
 
 
-class LiveDetector:
-    """The detector between micro-batches. Use it from any `foreachBatch`, whatever the source."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str, settings: DetectorSettings) -> None:
-        self.state = DetectorState(spark, f"{checkpoint}/detector", settings)
-        self._settings = settings
-
-    def step(
-        self,
-        readings: DataFrame,
-        number: int,
-        publish: Callable[[DataFrame, int], None],
-        sweep_through: int | None = None,
-        note: dict | None = None,
-    ) -> None:
-        """Evaluate the clean ``readings`` of one micro-batch, and any sweeps that have fallen due.
-
-        ``publish`` gets the alerts and the batch's number before the state moves on. After a
-        failure it may get both again, so it must ignore a number that it already has. ``note`` is
-        saved with the state.
-        """
-        if self.state.has_reached(number):
-            return
-        series, swept = self.state.series(), self.state.note().get("swept_through")
-        step = self.state.advance(readings)
-        alerts = step.alerts
-        if sweep_through is not None and (swept is None or sweep_through > swept):
-            silent = incremental.sweep_between(
-                readings, series, swept, sweep_through, self._settings
-            )
-            alerts, swept = alerts.unionByName(silent, allowMissingColumns=True), sweep_through
-        publish(alerts, number)
-        self.state.save(step, number, {**(note or {}), "swept_through": swept})
-
-
 def start_pattern_detection(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     store: str,
     checkpoint: str,
     settings: DetectorSettings = DEFAULTS,
 ) -> StreamingQuery:
     """Store the OVERHEAT, FLATLINE and SPIKE alerts of a readings feed, each with its seq."""
-    detector = LiveDetector(spark, checkpoint, settings)
     history = AlertHistory(spark, store, writer_name(spark, checkpoint, "patterns"), READING_ALERTS)
+    events = PatternProcessor(settings).events(keyed.raw_by_series(feed.read(spark, READINGS)))
+    return store_alerts(events, feed, history, checkpoint, settings)
 
-    def handle(readings: DataFrame, number: int) -> None:
-        detector.step(readings, number, history.append)
-
-    return feed.for_each_batch(cleaning.normalize(feed.read(spark, READINGS)), checkpoint, handle)
 
-
-def start_counters(
-    spark: SparkSession,
-    feed: Feed,
-    table: str,
-    checkpoint: str,
-    settings: DetectorSettings = DEFAULTS,
+def store_alerts(
+    events: DataFrame, feed: Source, store: AlertStore, checkpoint: str, settings: DetectorSettings
 ) -> StreamingQuery:
-    """Publish running totals of readings, series and alerts after every micro-batch."""
-    detector = LiveDetector(spark, checkpoint, settings)
-    totals = SnapshotTable(spark, claim(spark, table, checkpoint), COUNTERS)
-    counters = {**incremental.ALERT_COUNTERS, DROPOUT: "dropouts"}
-
-    def handle(raw: DataFrame, number: int) -> None:
-        readings, usable = cleaning.normalize(raw), cleaning.is_usable()
-        intake = F.count_if(usable).alias("processed"), F.count_if(~usable).alias("rejected")
-        heard = readings.select(*SERIES).distinct()
-        new_series = heard.join(detector.state.series_of(readings), list(SERIES), "anti")
-
-        def publish(alerts: DataFrame, number: int) -> None:
-            fired = (F.count_if(F.col("pattern") == p).alias(name) for p, name in counters.items())
-            increments = [
-                raw.agg(*intake),
-                new_series.agg(F.count("*").alias("active_keys")),
-                alerts.agg(*fired, F.count("*").alias("alerts_fired")),
-            ]
-            totals.replace(_add_up(totals.read(), *increments), number)
-
-        detector.step(readings, number, publish, _feed_time(feed, raw))
-
-    return feed.for_each_batch(feed.read(spark, READINGS), checkpoint, handle)
+    """Start a query that appends the alerts among a processor's ``events`` to ``store``."""
 
+    def append(fired: DataFrame, number: int) -> None:
+        is_silence = F.col("kind") == DROPOUT
+        first = floor_div(F.col("ts"), settings.dropout_sweep_millis)
+        sweeps = {"first_sweep": first, "last_sweep": first + F.col("amount") - 1}
+        silent = sweep_alerts(fired.where(is_silence).withColumns(sweeps), settings)
+        raised = fired.where(~is_silence).withColumnRenamed("kind", "pattern")
+        store.append(fired_alerts(raised, settings).unionByName(silent, True), number)
 
-def read_counters(spark: SparkSession, table: str) -> DataFrame:
-    """The one row of totals last published; all zero before the first micro-batch."""
-    return _add_up(SnapshotTable(spark, table, COUNTERS).read())
+    with keyed.state_on_disk(events.sparkSession):
+        alerts = events.where(F.col("kind") != HEARD)
+        return feed.for_each_batch(alerts, checkpoint, computed_once(append))
 
 
-def _add_up(totals: DataFrame, *increments: DataFrame) -> DataFrame:
-    for increment in increments:
-        totals = totals.unionByName(increment, allowMissingColumns=True)
-    return totals.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in column_names(COUNTERS)))
-
-
-def _feed_time(feed: Feed, batch: DataFrame) -> int | None:
-    latest = batch.agg(F.max("arrival_ts")).first()[0]
-    return None if latest is None else feed.complete_through(latest)
+def start_counters(
+    spark: SparkSession, feed: Source, checkpoint: str, settings: DetectorSettings = DEFAULTS
+) -> StreamingQuery:
+    """Keep running totals of readings, series and alerts.
+
+    They are a streaming aggregate of the detector's events, so Spark's state carries them across
+    restarts. Every micro-batch publishes them: to `read_counters`, and to listeners as the observed
+    metric 'totals' of the query's progress.
+    """
+    processor = SweepProcessor(settings, feed.complete_through)
+    events = processor.events(keyed.raw_by_series(feed.read(spark, READINGS)))
+    kind, is_named = F.col("kind"), F.col("device_id") != keyed.NAMELESS
+
+    def total(counted: Column) -> Column:
+        return F.sum(F.when(counted, F.col("amount")).otherwise(0))
+
+    totals = events.agg(
+        total((kind == HEARD) & is_named),
+        total(~is_named),
+        F.count_if(F.col("is_new") & is_named),
+        *(total(kind == pattern) for pattern in (*ALERT_COUNTERS, DROPOUT)),
+        total(kind != HEARD),
+    ).toDF(*column_names(COUNTERS))
+    writer = totals.observe("totals", *_one_row()).writeStream
+    with keyed.state_on_disk(events.sparkSession):
+        return feed.start(writer.outputMode("complete").format("noop"), checkpoint)
+
+
+def read_counters(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The totals of the last micro-batch of `start_counters`; all zero before the first."""
+    batch, totals = keyed.last_batch(spark, checkpoint), empty_table(spark, COUNTERS)
+    if batch >= 0:
+        # Operators are numbered from the sink, and an aggregate's state has one field per total.
+        state = keyed.read_state(spark, checkpoint, batch, operatorId=0)
+        totals = state.select(F.col("value").cast(totals.schema)).select("value.*")
+    return totals.agg(*_one_row())
+
+
+def _one_row() -> list[Column]:
+    return [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in column_names(COUNTERS)]

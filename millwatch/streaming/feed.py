@@ -1,53 +1,58 @@
-"""The landed feed as a stream."""
+"""Where a job's stream comes from, and how its queries are run."""
 
 from __future__ import annotations
 
+import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millwatch.schemas import column_names
+from millwatch.sources.tables import declared_columns
+
 BatchHandler = Callable[[DataFrame, int], None]
 
+_POLL_SECONDS = 0.1
 
-@dataclass(frozen=True)
-class Feed:
-    """Where a feed lands and how to take it in.
 
-    The detectors expect files to land in arrival order; within a micro-batch, order is free.
+@dataclass(frozen=True, kw_only=True)
+class Source(ABC):
+    """A stream, and the pace at which to take it in.
+
+    The detectors expect micro-batches to follow in arrival order; within one, order is free.
 
     Attributes:
-        folder: holds the files, at any depth.
         every: the time between micro-batches, such as "10 seconds". Without it, a job takes in
-            what has landed and stops.
-        max_files: the most files in one micro-batch.
-        ends_at: the last arrival time of a feed that is known to be complete.
-        format: any of Spark's file formats, such as "json", where payloads are Base64.
+            what is there and stops.
+        ends_at: the last arrival time of a stream that is known to be complete.
+        whole_instants: whether the rows of one arrival time always share a micro-batch.
     """
 
-    folder: str
     every: str | None = None
-    max_files: int | None = None
     ends_at: int | None = None
-    format: str = "parquet"
+    whole_instants: bool = False
 
+    @abstractmethod
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The feed as a stream with the declared schema."""
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        if self.max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.format(self.format).load(self.folder)
+        """The stream, with the declared schema."""
 
-    def complete_through(self, latest_arrival: int) -> int:
-        """The last instant at which nothing more can arrive: the latest may still be going on."""
-        has_ended = self.ends_at is not None and latest_arrival >= self.ends_at
-        return latest_arrival if has_ended else latest_arrival - 1
+    def offers(self, schema: str) -> bool:
+        """Whether `read` accepts that schema."""
+        return True
+
+    @property
+    def complete_through(self) -> Callable[[int], int]:
+        """From the latest arrival time to the last instant at which nothing more can arrive."""
+        whole, end = self.whole_instants, self.ends_at
+        return lambda latest: latest if whole or end is not None and latest >= end else latest - 1
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        """Start a query at this feed's pace."""
+        """Start a query at this source's pace."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{checkpoint}/query").trigger(**pace).start()
+        return writer.option("checkpointLocation", query_folder(checkpoint)).trigger(**pace).start()
 
     def for_each_batch(
         self, rows: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append"
@@ -56,8 +61,85 @@ class Feed:
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
 
 
+@dataclass(frozen=True)
+class Feed(Source):
+    """A feed that lands as files.
+
+    Attributes:
+        folder: holds the files, at any depth.
+        max_files: the most files in one micro-batch.
+        format: any of Spark's file formats, such as "json", where payloads are Base64.
+    """
+
+    folder: str
+    max_files: int | None = None
+    format: str = "parquet"
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The files as a stream with the declared schema."""
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if self.max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        return reader.format(self.format).load(self.folder)
+
+
+@dataclass(frozen=True)
+class Stream(Source):
+    """Any streaming DataFrame that Spark can replay, such as one read from Kafka or a table."""
+
+    rows: DataFrame
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The declared columns of the rows; missing or mistyped ones are refused."""
+        return declared_columns(self.rows, schema, "the stream")
+
+    def offers(self, schema: str) -> bool:
+        """Whether the rows have the columns of that schema."""
+        return set(column_names(schema)) <= set(self.rows.columns)
+
+
+class Job:
+    """Streaming queries that run and end together. It is used like a single one."""
+
+    def __init__(self, *starts: Callable[[], StreamingQuery]) -> None:
+        self.queries: list[StreamingQuery] = []
+        try:
+            for start in starts:
+                self.queries.append(start())
+        except BaseException:
+            self.stop()
+            raise
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Whether all queries ended in time. One that fails stops the others, and is raised."""
+        started = time.monotonic()
+        try:
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                if timeout is not None and time.monotonic() - started >= timeout:
+                    return False
+        except BaseException:
+            self.stop()
+            raise
+        return True
+
+    def processAllAvailable(self) -> None:
+        """Wait until every query has dealt with all that has arrived."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all queries."""
+        for query in self.queries:
+            query.stop()
+
+
+def query_folder(checkpoint: str) -> str:
+    """Where Spark keeps the offsets, commits and state of a job's query."""
+    return f"{checkpoint}/query"
+
+
 def computed_once(handle: BatchHandler) -> BatchHandler:
-    """``handle`` on a cached batch, for streams that are costly or stateful.
+    """``handle`` on each cached batch that has rows, for streams that are costly or stateful.
 
     A stateful operator must run exactly once per batch, even for one that ``handle`` skips because
     it has had it before.
@@ -66,8 +148,8 @@ def computed_once(handle: BatchHandler) -> BatchHandler:
     def handle_cached(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            batch.count()
-            handle(batch, number)
+            if batch.count():
+                handle(batch, number)
         finally:
             batch.unpersist()
 

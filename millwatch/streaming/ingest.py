@@ -1,36 +1,49 @@
-"""The message feed as a growing readings table."""
+"""The message feed as a growing readings table, and the quarantine of any feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.topics import check_filter
-from millwatch.operators import decoding
+from millwatch.operators import cleaning, decoding
 from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
-from millwatch.schemas import MESSAGES
-from millwatch.sources.history import quarantine_table, readings_table
+from millwatch.schemas import MESSAGES, READINGS
+from millwatch.sources.history import quarantine_table, readings_table, unusable_table
 from millwatch.streaming.checkpoints import writer_name
-from millwatch.streaming.feed import Feed, computed_once
+from millwatch.streaming.feed import Job, Source
 
 
 def start_ingest(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     output: str,
     quarantine: str,
     checkpoint: str,
     topic_filter: str = DEFAULT_TOPIC_FILTER,
-) -> StreamingQuery:
-    """Put every message exactly once into either the readings table or the quarantine."""
+) -> Job:
+    """Put every message exactly once into either the readings table or the quarantine.
+
+    Both are written by Spark's file sink, in a folder that belongs to the checkpoint.
+    """
     check_filter(topic_filter)
-    writer = writer_name(spark, checkpoint, "ingest")
-    readings = readings_table(spark, output, writer)
-    rejects = quarantine_table(spark, quarantine, writer)
+    table = readings_table(spark, output, writer_name(spark, checkpoint, "ingest"))
+    readings = decoding.accepted(decoding.decode(feed.read(spark, MESSAGES), topic_filter))
+    return Job(
+        lambda: feed.start(table.sink(readings), checkpoint),
+        lambda: start_quarantine(spark, feed, quarantine, checkpoint, topic_filter),
+    )
 
-    def handle(decoded: DataFrame, number: int) -> None:
-        readings.append(decoding.accepted(decoded), number)
-        rejects.append(decoding.rejected(decoded), number)
 
-    decoded = decoding.decode(feed.read(spark, MESSAGES), topic_filter)
-    return feed.for_each_batch(decoded, checkpoint, computed_once(handle))
+def start_quarantine(
+    spark: SparkSession, feed: Source, quarantine: str, checkpoint: str, topic_filter: str
+) -> StreamingQuery:
+    """Beside a job's own query, set aside the messages or raw readings that it cannot use."""
+    writer = writer_name(spark, checkpoint, "stream")
+    if feed.offers(MESSAGES):
+        table = quarantine_table(spark, quarantine, writer)
+        rejects = decoding.only_rejected(feed.read(spark, MESSAGES), topic_filter)
+    else:
+        table = unusable_table(spark, quarantine, writer)
+        rejects = cleaning.unusable(feed.read(spark, READINGS))
+    return feed.start(table.sink(rejects, mergeable=True), f"{checkpoint}/quarantine")

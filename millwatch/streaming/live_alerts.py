@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from millwatch.schemas import ALERTS
 from millwatch.sources.committed import UpsertTable
 from millwatch.sources.live_store import DEFAULT_CAPACITY, LiveAlerts
 from millwatch.streaming.checkpoints import claim, writer_name
-from millwatch.streaming.feed import Feed
+from millwatch.streaming.feed import Source
 from millwatch.workspace import materialize
 
 _INCIDENT = ["device_id", "start_ts"]
@@ -27,7 +25,7 @@ def incidents_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def start_incidents(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     table: str,
     checkpoint: str,
     gap_millis: int = INCIDENT_GAP_MILLIS,
@@ -57,7 +55,7 @@ def device_feeds_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def start_device_feeds(
-    spark: SparkSession, feed: Feed, table: str, checkpoint: str, count: int = DEFAULT_LIMIT
+    spark: SparkSession, feed: Source, table: str, checkpoint: str, count: int = DEFAULT_LIMIT
 ) -> StreamingQuery:
     """Keep each device's newest ``count`` alerts. The table itself is the only state."""
     published = device_feeds_table(spark, claim(spark, table, checkpoint))
@@ -70,9 +68,8 @@ def start_device_feeds(
 
 
 def start_retention(
-    spark: SparkSession, feed: Feed, store: str, checkpoint: str, capacity: int = DEFAULT_CAPACITY
+    spark: SparkSession, feed: Source, store: str, checkpoint: str, capacity: int = DEFAULT_CAPACITY
 ) -> StreamingQuery:
     """Keep the fleet's newest ``capacity`` alerts, together with the count of all ever fired."""
-    live = LiveAlerts(spark, store, capacity)
-    handle = partial(live.add, writer=writer_name(spark, checkpoint, "retention"))
-    return feed.for_each_batch(feed.read(spark, ALERTS), checkpoint, handle)
+    live = LiveAlerts(spark, store, capacity, writer_name(spark, checkpoint, "retention"))
+    return feed.for_each_batch(feed.read(spark, ALERTS), checkpoint, live.append)

@@ -8,14 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions import moments
 from millwatch.functions.numbers import floor_div
-from millwatch.functions.times import MINUTE, SECOND, floor_to
+from millwatch.functions.times import MINUTE, SECOND, floor_to, utc_date
 from millwatch.operators import cleaning, devices, incremental
 from millwatch.schemas import DEVICE_STATS, READINGS, SERIES, TEMPERATURE, VIBRATION, column_names
 from millwatch.settings import DEFAULTS, DetectorSettings
-from millwatch.sources.committed import AppendTable, UpsertTable
+from millwatch.sources.committed import UpsertTable
 from millwatch.sources.dated import DatedTable
+from millwatch.sources.sinks import file_sink, read_sink
+from millwatch.streaming import keyed
 from millwatch.streaming.checkpoints import claim
-from millwatch.streaming.feed import Feed, computed_once
+from millwatch.streaming.feed import Source, computed_once
+from millwatch.streaming.processors import WindowProcessor, read_series_state
 
 CONFIRMATIONS = (
     "heat_seq BIGINT, vibration_seq BIGINT, device_id STRING, heat_ts BIGINT, vibration_ts BIGINT, "
@@ -28,25 +31,41 @@ _BATCHES_PER_MERGE = 100
 
 def start_device_stats(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     table: str,
     checkpoint: str,
     settings: DetectorSettings = DEFAULTS,
 ) -> StreamingQuery:
-    """Upsert the window statistics of each series that a micro-batch hears from."""
-    windows = UpsertTable(spark, f"{checkpoint}/windows", incremental.WINDOW_STATE, SERIES)
+    """Upsert the window statistics of each series that a micro-batch hears from.
+
+    The windows are Spark's keyed state, whose output in update mode is one row per changed series.
+    """
     published = UpsertTable(spark, claim(spark, table, checkpoint), DEVICE_STATS, SERIES)
 
-    def handle(raw: DataFrame, number: int) -> None:
+    def handle(changed: DataFrame, number: int) -> None:
         before = F.lit(published.note().get("now"))
-        now = raw.agg(F.greatest(F.max("arrival_ts"), before)).first()[0]
-        readings = cleaning.normalize(raw)
-        saved = windows.read_keys(readings)
-        windows.upsert(incremental.advance_windows(readings, saved, settings.window_millis), number)
-        changed = devices.pool_windows(windows.read_keys(readings))
-        published.upsert(devices.as_stats(changed, now, settings), number, {"now": now})
+        now = changed.agg(F.greatest(F.max("arrival_ts"), before)).first()[0]
+        stats = devices.as_stats(changed.where(F.col("device_id") != keyed.NAMELESS), now, settings)
+        published.upsert(stats, number, {"now": now})
+
+    series = keyed.raw_by_series(feed.read(spark, READINGS))
+    changes = WindowProcessor(settings).events(series, "update")
+    with keyed.state_on_disk(changes.sparkSession):
+        return feed.for_each_batch(changes, checkpoint, computed_once(handle), "update")
+
 
-    return feed.for_each_batch(feed.read(spark, READINGS), checkpoint, handle)
+def look_up_series(
+    spark: SparkSession,
+    checkpoint: str,
+    device_id: str,
+    metric: str = TEMPERATURE,
+    settings: DetectorSettings = DEFAULTS,
+) -> DataFrame:
+    """One series' statistics straight from the state of `start_device_stats`: one row, or none."""
+    state = read_series_state(spark, checkpoint, keyed.last_batch(spark, checkpoint))
+    is_wanted = (F.col("device_id") == device_id) & (F.col("metric") == metric)
+    windows = incremental.last_windows(state.where(is_wanted & (F.col("window_count") > 0)))
+    return devices.as_stats(windows, state.agg(F.max("last_arrival")).scalar(), settings)
 
 
 def read_device_stats(
@@ -66,7 +85,7 @@ def read_site_windows(spark: SparkSession, table: str) -> DataFrame:
 
 def start_site_windows(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     table: str,
     checkpoint: str,
     length_millis: int = MINUTE,
@@ -96,14 +115,14 @@ def start_site_windows(
     return feed.for_each_batch(cleaning.normalize(feed.read(spark, READINGS)), checkpoint, handle)
 
 
-def confirmations_table(spark: SparkSession, path: str) -> AppendTable:
-    """What `start_confirmations` publishes."""
-    return AppendTable(spark, path, CONFIRMATIONS)
+def read_confirmations(spark: SparkSession, table: str) -> DataFrame:
+    """The pairs that `start_confirmations` has published."""
+    return read_sink(spark, table, CONFIRMATIONS)
 
 
 def start_confirmations(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     table: str,
     checkpoint: str,
     heat_above: float = DEFAULTS.overheat_threshold,
@@ -115,8 +134,7 @@ def start_confirmations(
 
     The stream-stream join is keyed by machine, cell of time and one of ``salts`` shares, so a hot
     machine spreads over many tasks and a reading meets only its neighbours. Either side may come
-    arbitrarily late, so the state keeps all readings above the limits, and no others. Use a session
-    that keeps state in RocksDB, as `millwatch.session.build_session` does.
+    arbitrarily late, so the state keeps all readings above the limits, and no others.
     """
     readings = cleaning.normalize(feed.read(spark, READINGS))
 
@@ -141,8 +159,10 @@ def start_confirmations(
         .where(F.abs(F.col("heat_ts") - F.col("vibration_ts")) <= within_millis)
         .select(*column_names(CONFIRMATIONS))
     )
-    published = confirmations_table(spark, claim(spark, table, checkpoint))
-    return feed.for_each_batch(pairs, checkpoint, computed_once(published.append))
+    dated = pairs.withColumn("heat_date", utc_date(F.col("heat_ts")))
+    writer = file_sink(dated, claim(spark, table, checkpoint), "heat_date")
+    with keyed.state_on_disk(pairs.sparkSession):
+        return feed.start(writer, checkpoint)
 
 
 def _site_window_parts(spark: SparkSession, path: str) -> DatedTable:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,7 +23,10 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Replay:
-    """A recording, the number of the ``instalment`` in which each row lands, and when it ends."""
+    """A recording, and the number of the ``instalment`` in which each row lands.
+
+    ``ends_at`` is the last arrival time, if the instalments ascend in it.
+    """
 
     recording: DataFrame
     instalment: Column
@@ -45,19 +48,11 @@ class Replay:
 
         Every instant is examined for a break. If there are too few, a warning says so.
         """
-        arrival = F.col("arrival_ts")
-        bounds = F.min("seq").alias("least"), F.max("seq").alias("greatest")
-        instants = materialize(recording.groupBy(arrival).agg(*bounds))
+        arrival, instants = F.col("arrival_ts"), _instants(recording)
         first, last = instants.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return cls(recording, F.lit(0))
-        breaks = (
-            in_slices(instants, [], ["arrival_ts"])
-            .scan(before=scans.running_max(F.col("greatest")), next=scans.following(F.col("least")))
-            .scan(after=scans.remaining_min(F.col("next")))
-            .rows.where(F.col("before") < F.col("after"))
-        )
-        cuts = []
+        breaks, cuts = _breaks(instants), []
         for number in range(1, instalments):
             distance = F.abs(arrival - (first + (last - first) * number / instalments))
             nearest = breaks.where(~arrival.isin(cuts)).orderBy(distance, arrival).first()
@@ -67,11 +62,43 @@ class Replay:
             cuts.append(nearest.arrival_ts)
         return cls(recording, _count_below(arrival, cuts), last)
 
+    @classmethod
+    def by_shares(cls, recording: DataFrame, shares: Sequence[float]) -> Replay:
+        """Like `in_arrival_order`, with instalment n ending at the last break within ``shares[n]``.
+
+        Shares are of all rows, and ascend. An instalment may be empty; one more holds the rest.
+        """
+        arrival, instants = F.col("arrival_ts"), _instants(recording)
+        rows, last = instants.agg(F.sum("rows"), F.max(arrival)).first()
+        if last is None:
+            return cls(recording, F.lit(0))
+        ends = (F.max(F.when(F.col("rows_so_far") <= share * rows, arrival)) for share in shares)
+        cuts = [cut for cut in _breaks(instants).agg(*ends).first() if cut is not None]
+        return cls(recording, _count_below(arrival, cuts) + len(shares) - len(cuts), last)
+
     @cached_property
     def work(self) -> Folder:
         """A new folder for the job's ``landed`` files, its ``output`` and its ``checkpoint``."""
         spark = self.recording.sparkSession
-        return Folder(spark, work_folder(spark, "replay"))
+        work = Folder(spark, work_folder(spark, "replay"))
+        Folder(spark, work / "landed").create()
+        return work
+
+    @cached_property
+    def numbers(self) -> list[int]:
+        """The instalments that have rows, which are now ready to `land`."""
+        numbered = over_all_cores(self.recording).withColumn("instalment", self.instalment)
+        numbered.write.parquet(self.work / "staged", partitionBy="instalment")
+        return sorted(map(int, self.work.values_of("instalment", under="staged")))
+
+    def land(self, number: int) -> None:
+        """Let an instalment appear in the `feed`, all at once."""
+        if number in self.numbers:
+            self.work.rename(f"staged/instalment={number}", f"landed/{number}")
+
+    def feed(self, every: str | None = None) -> Feed:
+        """What has landed, as the source of a job."""
+        return Feed(self.work / "landed", every=every, whole_instants=self.ends_at is not None)
 
     def through(self, start: Callable, **arguments) -> str:
         """Land the instalments one by one, running a job on each and stopping it in between.
@@ -79,21 +106,31 @@ class Replay:
         ``start`` is one of this package's jobs, and ``arguments`` are any that it needs beyond its
         feed, output and checkpoint. Returns the output's path.
         """
-        spark, work = self.recording.sparkSession, self.work
-        numbered = over_all_cores(self.recording).withColumn("instalment", self.instalment)
-        numbered.write.parquet(work / "staged", partitionBy="instalment")
-        Folder(spark, work / "landed").create()
-        for number in sorted(map(int, Folder(spark, work / "staged").values_of("instalment"))):
-            work.rename(f"staged/instalment={number}", f"landed/{number}")
-            self.restart(start, **arguments)
-        return work / "output"
-
-    def restart(self, start: Callable, **arguments) -> None:
-        """Run the job from its checkpoint until it has taken in what has landed."""
-        spark, work = self.recording.sparkSession, self.work
-        feed = Feed(work / "landed", ends_at=self.ends_at)
-        job = start(spark, feed, work / "output", checkpoint=work / "checkpoint", **arguments)
-        job.awaitTermination()
+        spark = self.recording.sparkSession
+        output, checkpoint = self.work / "output", self.work / "checkpoint"
+        for number in self.numbers:
+            self.land(number)
+            start(spark, self.feed(), output, checkpoint=checkpoint, **arguments).awaitTermination()
+        return output
+
+
+def _instants(recording: DataFrame) -> DataFrame:
+    bounds = F.min("seq").alias("least"), F.max("seq").alias("greatest")
+    return materialize(recording.groupBy("arrival_ts").agg(*bounds, F.count("*").alias("rows")))
+
+
+def _breaks(instants: DataFrame) -> DataFrame:
+    """The instants up to which all rows precede all later ones in seq too."""
+    return (
+        in_slices(instants, [], ["arrival_ts"])
+        .scan(
+            before=scans.running_max(F.col("greatest")),
+            next=scans.following(F.col("least")),
+            rows_so_far=scans.running_sum(F.col("rows")),
+        )
+        .scan(after=scans.remaining_min(F.col("next")))
+        .rows.where(F.col("before") < F.col("after"))
+    )
 
 
 def _count_below(value: Column, cuts: list[int]) -> Column:

@@ -1,176 +1,101 @@
-"""The whole live service, and what can be read from it while it runs.
+"""The whole live service: any stream in, all four patterns evaluated, only alerts stored.
 
 Sweeps follow the feed's arrival times while messages come, so a backlog raises the alerts that it
-would have raised live. Whenever all that has landed is taken in, they go on by the service's clock.
-They are stored under the instant they reach rather than under a micro-batch number, so the history
-itself says which sweep is next, whatever raised the last and wherever the service stopped.
+would have raised live. When the feed is dead they go on by the service's clock, from Spark's
+timers. `millwatch.streaming.monitor` reads what the service knows, also while it runs.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
-from threading import Event, Lock, Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.topics import check_filter
-from millwatch.operators import decoding, devices, incremental, status
+from millwatch.operators import decoding
 from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
-from millwatch.schemas import MESSAGES, READINGS, TEMPERATURE
+from millwatch.schemas import MESSAGES, READINGS
 from millwatch.settings import DEFAULTS, DetectorSettings
+from millwatch.sources.alert_stores import BOUNDED, open_store
 from millwatch.sources.folders import Folder
-from millwatch.sources.history import AlertHistory, quarantine_table
-from millwatch.sources.tables import empty_table
+from millwatch.sources.live_store import DEFAULT_CAPACITY
+from millwatch.streaming import keyed
 from millwatch.streaming.checkpoints import writer_name
-from millwatch.streaming.detector import LiveDetector
-from millwatch.streaming.feed import Feed, computed_once
+from millwatch.streaming.detector import store_alerts
+from millwatch.streaming.feed import Job, Source
+from millwatch.streaming.ingest import start_quarantine
+from millwatch.streaming.monitor import Setup
+from millwatch.streaming.processors import Clock, ClockProcessor, SweepProcessor, wall_clock
 
-Clock = Callable[[], int]
-
-
-def wall_clock() -> int:
-    """The time now, in epoch milliseconds."""
-    return time.time_ns() // 1_000_000
-
-
-class Service:
-    """A streaming query, and a task to run each time that it finds no new input."""
-
-    def __init__(self, query: StreamingQuery, when_idle: Callable[[], None]) -> None:
-        self.query = query
-        self._stopping, self._failure = Event(), None
-        self._thread = Thread(target=self._attend, args=[when_idle], daemon=True)
-        self._thread.start()
-
-    def awaitTermination(self, timeout: float | None = None) -> bool:
-        """Wait as for a streaming query: raises what ended the service, or says if it has ended."""
-        self._thread.join(timeout)
-        if self._failure:
-            raise self._failure
-        return not self._thread.is_alive()
-
-    def stop(self) -> None:
-        """Stop the query, and wait for any sweep under way."""
-        self._stopping.set()
-        self.query.stop()
-        self._thread.join()
-
-    def _attend(self, when_idle: Callable[[], None]) -> None:
-        try:
-            while True:
-                self.query.processAllAvailable()
-                if not self._stopping.is_set():
-                    when_idle()
-                if self.query.awaitTermination(0.05):
-                    return
-        except Exception as failure:
-            self._failure = failure
-            self.query.stop()
+# One empty micro-batch reads the clock, and the next knows that nothing was waiting then.
+_IDLE_BATCHES_TO_SWEEP = 2
 
 
 def start_service(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     store: str,
     quarantine: str,
     checkpoint: str,
     topic_filter: str = DEFAULT_TOPIC_FILTER,
     settings: DetectorSettings = DEFAULTS,
     clock: Clock | None = wall_clock,
-) -> Service:
-    """The whole service: broker messages in, all four patterns evaluated, only alerts stored.
-
-    When the feed is dead, sweeps go on by ``clock``. Those missed while the service was down are
-    made up for, but none from before its first start. Without a clock, time is the feed's alone,
-    as a replay needs it; rejected messages move it on too.
+    sink: str = BOUNDED,
+    capacity: int = DEFAULT_CAPACITY,
+) -> Job:
+    """The whole service: messages or readings in, all four patterns evaluated, only alerts stored.
+
+    ``feed`` is a folder of messages, or a `Stream` of messages or of raw readings. With the
+    ``sink`` 'bounded', ``store`` keeps the newest ``capacity`` alerts; with 'history', all of them.
+
+    When the feed is dead, sweeps go on by ``clock``, so the service runs until it is stopped.
+    Sweeps missed while it was down are made up for, but none from before its first start. Without a
+    clock, time is the feed's alone, as a replay needs it; rejected rows move it on too. A
+    checkpoint stays with its first choice between the two.
     """
     check_filter(topic_filter)
-    detector, turn = LiveDetector(spark, checkpoint, settings), Lock()
-    writers = [writer_name(spark, checkpoint, role) for role in ("service", "sweeps")]
-    patterns, sweeps = (AlertHistory(spark, store, writer) for writer in writers)
-    rejects = quarantine_table(spark, quarantine, writers[0])
-    first_start = clock and int(Folder(spark, checkpoint).remember("first_start", str(clock())))
-
-    def sweep(readings: DataFrame, after: int | None, through: int) -> None:
-        due = through - through % settings.dropout_sweep_millis
-        if after is None or due > after:
-            series = detector.state.series()
-            sweeps.append(incremental.sweep_between(readings, series, after, due, settings), due)
-
-    def sweep_by_the_clock() -> None:
-        with turn:
-            if clock and detector.state.mark() is not None:
-                after = max(sweeps.last_commit(), first_start - 1)
-                sweep(empty_table(spark, READINGS), after, clock())
-
-    def handle(decoded: DataFrame, number: int) -> None:
-        rejects.append(decoding.rejected(decoded), number)
-        first, last = decoded.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
-        if last is None or detector.state.has_reached(number):
-            return
-        readings, before = decoding.accepted(decoded), detector.state.note()
-        note = {
-            "first_arrival": min(first, before.get("first_arrival", first)),
-            "last_arrival": max(last, before.get("last_arrival", last)),
-            "store": str(store),
-            "writers": writers,
-            "settings": vars(settings),
-        }
-        with turn:
-            sweep(readings, sweeps.last_commit(), feed.complete_through(last))
-            detector.step(readings, number, patterns.append, note=note)
-
-    decoded = decoding.decode(feed.read(spark, MESSAGES), topic_filter)
-    query = feed.for_each_batch(decoded, checkpoint, computed_once(handle))
-    return Service(query, sweep_by_the_clock)
-
-
-def read_status(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The service's one row of counters: readings, alerts, lifetime rate, series, sink, window."""
-    published = _Published(spark, checkpoint)
-    processed = F.zeroifnull(F.sum("readings"))
-    return published.series.agg(
-        processed.alias("processed"),
-        F.lit(published.alerts_fired()).cast("long").alias("alerts_fired"),
-        status.rate(processed, F.lit(float(published.uptime))).alias("readings_per_second"),
-        F.count("*").alias("active_keys"),
-        F.lit(AlertHistory.NAME).alias("sink"),
-        F.lit(published.settings.window_millis).cast("long").alias("window_millis"),
+    if clock and feed.every is None:
+        raise ValueError("a service with a clock never ends, so its feed needs an interval")
+    writer = writer_name(spark, checkpoint, "service")
+    alerts = open_store(spark, store, sink, writer, capacity)
+    rows = feed.read(spark, MESSAGES if feed.offers(MESSAGES) else READINGS)
+    Setup(str(store), sink, writer, settings).save(spark, checkpoint)
+
+    processor = SweepProcessor(settings, feed.complete_through)
+    if clock:
+        now = clock(time.time_ns() // 1_000_000)
+        first_start = int(Folder(spark, checkpoint).remember("first_start", str(now)))
+        processor = ClockProcessor(settings, feed.complete_through, clock, first_start)
+        rows = _never_waiting(rows)
+    if feed.offers(MESSAGES):
+        series = keyed.by_series(decoding.decode(rows, topic_filter), F.col("reason").isNull())
+    else:
+        series = keyed.raw_by_series(rows)
+    return Job(
+        lambda: store_alerts(processor.events(series), feed, alerts, checkpoint, settings),
+        lambda: start_quarantine(spark, feed, quarantine, checkpoint, topic_filter),
     )
 
 
-def read_devices(spark: SparkSession, checkpoint: str, site: str | None = None) -> DataFrame:
-    """The service's ordered device list with current statistics, of one site or of all."""
-    return devices.device_list(_Published(spark, checkpoint).stats(), site)
-
-
-def read_series(
-    spark: SparkSession, checkpoint: str, device_id: str, metric: str = TEMPERATURE
-) -> DataFrame:
-    """The service's current statistics of one series: one row, or none if it never reported."""
-    is_wanted = (F.col("device_id") == device_id) & (F.col("metric") == metric)
-    return _Published(spark, checkpoint).stats().where(is_wanted)
-
-
-class _Published:
-    """The series table that every micro-batch upserts, and the progress noted with it."""
+def await_sweeps(service: Job) -> None:
+    """Wait until a service with a clock has taken in all input and swept up to the time now."""
+    detector, first = service.queries[0], None
+    while not service.awaitTermination(0):
+        batches = [batch for batch in detector.recentProgress if "addBatch" in batch.durationMs]
+        if first is None:
+            # The batch now under way may have read the clock earlier, even before a restart.
+            first = batches[-1].batchId + 2 if batches else 0
+        last = batches[1:][-_IDLE_BATCHES_TO_SWEEP:]
+        is_idle = not any(source.numInputRows for batch in last for source in batch.sources[:-1])
+        if len(last) == _IDLE_BATCHES_TO_SWEEP and last[0].batchId >= first and is_idle:
+            return
 
-    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
-        state = LiveDetector(spark, checkpoint, DEFAULTS).state
-        self.series, self._note = state.series(), state.note()
-        self.settings = DetectorSettings(**self._note.get("settings", {}))
-        self.now, self.uptime = None, 1
-        if self._note:
-            self._sweeps = AlertHistory(spark, self._note["store"], self._note["writers"][1])
-            self.now = max(self._note["last_arrival"], self._sweeps.last_commit())
-            self.uptime = max(self.now - self._note["first_arrival"], 1)
 
-    def alerts_fired(self) -> int:
-        written = self._sweeps.rows_written() if self._note else {}
-        return sum(written[writer] for writer in self._note.get("writers", []))
+def _never_waiting(rows: DataFrame) -> DataFrame:
+    """The same rows, from one more source that always has a new offset but gives no row.
 
-    def stats(self) -> DataFrame:
-        return devices.as_stats(incremental.last_windows(self.series), self.now, self.settings)
+    A restarted query runs no micro-batch, and so fires no timer, until some offset has moved.
+    """
+    nothing = rows.sparkSession.readStream.format("rate").load().where(F.lit(False)).select()
+    return rows.unionByName(nothing, allowMissingColumns=True)

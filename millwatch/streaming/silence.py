@@ -22,7 +22,7 @@ from millwatch.schemas import ALERT_COLUMNS, DROPOUT, READINGS, SERIES, column_n
 from millwatch.settings import DEFAULTS, LONG_MAX, DetectorSettings
 from millwatch.sources.history import AlertHistory
 from millwatch.streaming.checkpoints import writer_name
-from millwatch.streaming.feed import Feed, computed_once
+from millwatch.streaming.feed import Source, computed_once
 
 _WATCH = "seq BIGINT, site STRING, ts BIGINT, next_sweep BIGINT"
 _SILENCES = "device_id STRING, metric STRING, site STRING, first_sweep BIGINT, last_sweep BIGINT"
@@ -52,7 +52,7 @@ class _Watch(NamedTuple):
 
 def start_sweeps(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     store: str,
     checkpoint: str,
     settings: DetectorSettings = DEFAULTS,
@@ -61,6 +61,7 @@ def start_sweeps(
 
     The watermark follows the receiver's clock, so micro-batches must ascend in arrival_ts.
     """
+    complete_through = feed.complete_through
 
     def sweep(series: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         watch, silences = _Watch(*state.get) if state.exists else None, []
@@ -72,7 +73,7 @@ def start_sweeps(
             return
         # The watermark trails the latest arrival by a millisecond, and timers trail it by another.
         watermark = state.getCurrentWatermarkMs()
-        swept = feed.complete_through(watermark + 1) // settings.dropout_sweep_millis
+        swept = complete_through(watermark + 1) // settings.dropout_sweep_millis
         silences.append((watch.site, watch.next_alert(settings), swept))
         watch = watch.moved_on_to(swept + 1)
         state.update(tuple(watch))
@@ -93,7 +94,7 @@ def start_sweeps(
 
 def start_wall_clock_watch(
     spark: SparkSession,
-    feed: Feed,
+    feed: Source,
     store: str,
     checkpoint: str,
     settings: DetectorSettings = DEFAULTS,
@@ -138,7 +139,7 @@ def read_dropouts(spark: SparkSession, store: str) -> DataFrame:
     return alerts.where(F.col("pattern") == DROPOUT).select(*ALERT_COLUMNS)
 
 
-def _heard(spark: SparkSession, feed: Feed, sweep_millis: int) -> DataFrame:
+def _heard(spark: SparkSession, feed: Source, sweep_millis: int) -> DataFrame:
     """The readings that can matter to a sweep. Unusable ones stay, nameless, to move time on."""
 
     def last_per_sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,12 +172,7 @@ def _as_frame(series: tuple, silences: list[tuple]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=column_names(_SILENCES))
 
 
-def _store(alerts: DataFrame, feed: Feed, store: str, checkpoint: str) -> StreamingQuery:
+def _store(alerts: DataFrame, feed: Source, store: str, checkpoint: str) -> StreamingQuery:
     spark = alerts.sparkSession
     history = AlertHistory(spark, store, writer_name(spark, checkpoint, "watch"))
-
-    def handle(batch: DataFrame, number: int) -> None:
-        if not batch.isEmpty():
-            history.append(batch, number)
-
-    return feed.for_each_batch(alerts, checkpoint, computed_once(handle))
+    return feed.for_each_batch(alerts, checkpoint, computed_once(history.append))

@@ -56,6 +56,12 @@ def test_all_other_messages_are_quarantined_with_their_reason(spark, data_dir):
     assert_same_rows(ingestion.quarantine_messages(spark, data_dir), expected)
 
 
+def test_passing_over_plain_payloads_loses_no_rejected_message(spark, data_dir):
+    messages = spark.read.parquet(f"{data_dir}/messages.parquet")
+    expected = [(m.seq, reason) for m, reason in decoded(data_dir) if isinstance(reason, str)]
+    assert_same_rows(decoding.only_rejected(messages).select("seq", "reason"), expected)
+
+
 def test_conflicts_between_topic_and_payload(spark, data_dir):
     conflicts = [
         ((m.topic, field, getattr(reading, field)), m.seq)
@@ -98,6 +104,19 @@ def test_the_service_publishes_the_status_and_devices_of_its_messages(spark, awk
         assert_same_table(rows.select(expected.column_names), expected)
 
 
+def test_each_poll_of_the_dashboard_shows_just_the_messages_so_far(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    rows = sorted(tuples(readings_of_messages(data_dir)))[:-1]
+    arrivals = [row[-1] for row in rows]
+    half = max(n for n in range(1, len(rows) // 2 + 1) if max(arrivals[:n]) < min(arrivals[n:]))
+    polls = replays.service_dashboard(spark, data_dir)
+    for poll, size in [(1, half), (2, len(rows))]:
+        expected = stated("dashboard_snapshot", data_dir, readings=arrow_table(rows[:size], READINGS))
+        shown = polls.where(F.col("poll") == poll)
+        assert_same_table(shown.drop("poll", "as_of"), expected.select(shown.columns[2:]))
+        assert tuples(shown.select("as_of").distinct()) == [(max(arrivals[:size]),)]
+
+
 def test_pages_span_the_old_alerts_and_those_of_the_service(spark, awkward_dir):
     old, asked = (brute_force.records(awkward_dir, f"alert_{name}") for name in ("log", "requests"))
     alerts = arrow_table([*old, *tuples(alerts_of_messages(awkward_dir))], ALERTS)

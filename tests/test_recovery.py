@@ -80,16 +80,15 @@ def test_service_survives_a_crash_and_leaves_nothing_to_backfill(spark, tmp_path
     store, quarantine, landed = f"{tmp_path}/store", f"{tmp_path}/quarantine", tmp_path / "in"
 
     def run():
-        query = service.start_service(
-            spark, Feed(str(landed)), store, quarantine, f"{tmp_path}/state", clock=None
-        )
-        query.awaitTermination()
+        paths = store, quarantine, f"{tmp_path}/state"
+        job = service.start_service(spark, Feed(str(landed)), *paths, clock=None, sink="history")
+        job.awaitTermination()
 
     land(landed, map(as_message, ROWS[:5]), MESSAGES)
     run()
     # The broken payload is made up.
     land(landed, [*map(as_message, ROWS[5:]), (99, "telemetry/a/b/c", b"{bad", NOW)], MESSAGES)
-    with crash_at_last_write():
+    with crash_at_last_write(DatedTable.append, DatedTable, after=True):
         run()
     run()
     expected = tuples(detect(frames.frame(spark, ROWS, READINGS), NOW))
@@ -118,15 +117,16 @@ def test_a_sweep_waits_for_readings_of_its_own_instant_in_the_next_batch(spark,
     for batch in batches:
         land(tmp_path / "in", batch)
         silence.start_sweeps(spark, feed, f"{tmp_path}/swept", f"{tmp_path}/a").awaitTermination()
-        query = detector.start_counters(spark, feed, f"{tmp_path}/totals", f"{tmp_path}/b")
+        query = detector.start_counters(spark, feed, f"{tmp_path}/b")
         query.awaitTermination()
-        counted += tuples(detector.read_counters(spark, f"{tmp_path}/totals"))
+        counted += tuples(detector.read_counters(spark, f"{tmp_path}/b"))
+        assert tuple(query.lastProgress.observedMetrics["totals"]) == counted[-1]
     swept = silence.read_dropouts(spark, f"{tmp_path}/swept").select("device_id", "ts")
     assert_same_rows(swept, [("gone", 40_000), ("gone", 50_000)])
     assert counted == [(2, 1, 2, 0, 0, 0, 0, 0), (3, 2, 2, 0, 0, 0, 2, 2)]
 
 
-def test_device_stats_survive_a_crash_between_their_two_writes(spark, tmp_path):
+def test_device_stats_survive_a_crash_between_their_state_and_their_table(spark, tmp_path):
     feed, table = Feed(land(tmp_path / "in", ROWS[:9])), f"{tmp_path}/table"
     start = partial(live_readings.start_device_stats, spark, feed, table, f"{tmp_path}/state")
     start().awaitTermination()
@@ -204,7 +204,7 @@ def test_loading_a_range_twice_leaves_the_rollup_unchanged(spark, tmp_path):
 def test_trimming_keeps_the_newest_alerts_and_the_lifetime_count(spark, tmp_path):
     trim = partial(upkeep.trim_live_alerts, spark, f"{tmp_path}/live")
     alerts = frames.alerts(spark, [frames.alert("pump", 1_000 * n) for n in range(1, 11)])
-    LiveAlerts(spark, f"{tmp_path}/live").add(alerts)
+    LiveAlerts(spark, f"{tmp_path}/live").append(alerts)
     kept = tuples(trim(capacity=3))
     assert [(row[0], *row[-2:]) for row in kept] == [
         (1, 10_000, 10), (2, 9_000, 10), (3, 8_000, 10)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from functools import partial
 from unittest.mock import Mock
 
@@ -18,7 +17,7 @@ from millwatch.sources import folders
 from millwatch.sources.detector_state import DetectorState
 from millwatch.sources.history import AlertHistory, quarantine_table, readings_table
 from millwatch.sources.live_store import LiveAlerts
-from millwatch.streaming import live_alerts, service
+from millwatch.streaming import live_alerts, monitor, service
 from millwatch.streaming.feed import Feed
 from millwatch.streaming.replay import Replay
 from tests import frames
@@ -41,7 +40,8 @@ def broken(seq, arrival_ts):
 
 def run_service(spark, folder, checkpoint="state", landed="in"):
     paths = (f"{folder}/{name}" for name in ("store", "quarantine", checkpoint))
-    service.start_service(spark, Feed(f"{folder}/{landed}"), *paths, clock=None).awaitTermination()
+    feed = Feed(f"{folder}/{landed}")
+    service.start_service(spark, feed, *paths, clock=None, sink="history").awaitTermination()
 
 
 def rows_on_disk(folder):
@@ -77,18 +77,18 @@ def test_a_new_checkpoint_is_refused_a_table_that_another_has_written(spark, tmp
 
 
 def test_the_clock_sweeps_a_dead_feed_and_the_status_shows_it_meanwhile(spark, tmp_path):
-    store, state, clock = f"{tmp_path}/store", f"{tmp_path}/state", Mock(return_value=0)
+    store, state, dial = f"{tmp_path}/store", f"{tmp_path}/state", tmp_path / "later"
     feed = Feed(land(tmp_path / "in", overheating("pump", 0, 1_000), MESSAGES), every="1 second")
-    running = service.start_service(spark, feed, store, f"{tmp_path}/rejects", state, clock=clock)
+    start = partial(service.start_service, spark, feed, store, f"{tmp_path}/rejects", state)
+    running = start(clock=lambda wall_time: 50_000 if dial.exists() else 0, sink="history")
     try:
-        clock.return_value, deadline = 50_000, time.monotonic() + 120
-        while time.monotonic() < deadline and AlertHistory(spark, store).alerts_fired() < 3:
-            running.awaitTermination(0.5)
-        assert tuples(service.read_status(spark, state)) == [(3, 3, 0.1, 1, "parquet", 60_000)]
+        dial.touch()
+        service.await_sweeps(running)
+        assert tuples(monitor.read_status(spark, state)) == [(3, 3, 0.1, 1, "parquet", 60_000)]
         stats = ("pump", "north", "rpm", 3, 121.0, 120.0, 122.0, 0.82, 60_000, 3_000, True)
-        assert tuples(service.read_series(spark, state, "pump", "rpm")) == [stats]
-        assert tuples(service.read_devices(spark, state, "north")) == [(*stats, 1)]
-        assert service.read_devices(spark, state, "south").isEmpty()
+        assert tuples(monitor.read_series(spark, state, "pump", "rpm")) == [stats]
+        assert tuples(monitor.read_devices(spark, state, "north")) == [(*stats, 1)]
+        assert monitor.read_devices(spark, state, "south").isEmpty()
     finally:
         running.stop()
     stored = AlertHistory(spark, store).read().select("pattern", "ts")
@@ -123,9 +123,9 @@ def test_a_streamed_store_stays_bounded_and_a_repeated_batch_doubles_nothing(spa
     feed, store = Feed(f"{tmp_path}/in", max_files=1), tmp_path / "store"
     for _ in range(2):
         live_alerts.start_retention(spark, feed, store, f"{tmp_path}/state", 2).awaitTermination()
-    live = LiveAlerts(spark, store, 2)
+    live = LiveAlerts(spark, store, 2, "other")
     for _ in range(2):
-        live.add(frames.alerts(spark, [frames.alert("old", 3)]), 0, "other")
+        live.append(frames.alerts(spark, [frames.alert("old", 3)]), 0)
     kept = live.read().select("position", "ts", "alerts_fired")
     assert_same_rows(kept, [(1, 29, 31), (2, 28, 31)])
     assert rows_on_disk(store) == 6
@@ -141,7 +141,7 @@ def test_upkeep_merges_expires_and_frees_without_disturbing_writers(spark, tmp_p
         upkeep.compact_history(spark, tmp_path)
     assert_same_rows(history.read().drop("alert_date"), sum(writes, []))
 
-    last_day = list(tmp_path.glob("writer=merged/*/alert_date=1970-01-03/*.parquet"))
+    last_day = list(tmp_path.glob("writer=merged/*/alert_date=1970-01-03/*/*.parquet"))
     late = frames.alert("late", DAY + 5)
     history.append(frames.alerts(spark, [late]), 2)
     for _ in range(2):
