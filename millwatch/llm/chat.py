@@ -11,7 +11,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwatch.llm import chat_markup
@@ -35,34 +35,51 @@ class Span(NamedTuple):
     text_end: int
 
 
+class LocalTemplate(NamedTuple):
+    """A template whose owner declares that a long conversation may be rendered in parts.
+
+    That holds if it never changes what it has written, and if what it adds for a turn depends on
+    no more than the ``context_turns`` first turns and as many preceding ones. A template that
+    numbers its turns, or strips the thoughts from earlier ones, is not local.
+    """
+
+    render: Template
+    context_turns: int = 4
+
+    def __call__(self, turns: Turns) -> str:
+        return self.render(turns)
+
+
 def format_conversations(
     turns: DataFrame,
-    template: Template = chat_markup.render,
+    template: Template = LocalTemplate(chat_markup.render),
     loss_roles: Sequence[str] = ("assistant",),
     part_turns: int = 128,
-    context_turns: int = 4,
 ) -> DataFrame:
     """Render ``conv_id, turn, role, text`` rows as one row per conversation.
 
     The result has ``conv_id, part, is_split, text, spans, rewrites_history``. There is one span per
     turn: its ``role``, the fields of `Span`, and ``has_loss`` if its text is under the loss mask.
 
-    A conversation of more than ``part_turns`` turns gives one row per part of that many, so that no
-    task holds it whole. Each part is rendered after the ``context_turns`` first turns and as many
-    preceding ones. The parts then add up to the whole text, unless the template looks further back
-    or rewrites history.
+    Any template is given the true prefixes of a whole conversation, which one task must then hold.
+    Only with a `LocalTemplate`, as the built-in one is, does a conversation of more than
+    ``part_turns`` turns give one row per part of that many; the parts add up to the whole text. If
+    such a template is caught rewriting history, the job fails rather than return a wrong text.
 
     Turns are ordered by number, null last, then by role and text; repeated rows are all rendered. A
     null role or text is empty, texts of any length count in full, and rows without ``conv_id`` form
-    one conversation. Other columns are ignored.
+    one conversation. Other columns are ignored, and an empty table gives an empty one.
     """
-    if not 1 <= context_turns <= part_turns:
+    is_local = isinstance(template, LocalTemplate)
+    if is_local and not 1 <= template.context_turns <= part_turns:
         raise ValueError("context_turns must be from 1 to part_turns")
 
     @F.udf(_FORMATTED, useArrow=True)
     def format_part(rows: list[Row], n_context: int) -> tuple:
         shown = [(row["role"], row["text"]) for row in rows]
         text, spans, rewrites = locate_turns(template, shown)
+        if rewrites and is_local:
+            raise ValueError("the template is declared local, but it rewrites history")
         skipped = spans[n_context].start
         own = [
             (role, *(place - skipped for place in span), role in loss_roles)
@@ -70,7 +87,13 @@ def format_conversations(
         ]
         return text[skipped:], own, rewrites
 
-    parts = _parts(turns, part_turns, context_turns)
+    rows = turns.select(
+        "conv_id",
+        F.col("turn").isNull().alias("is_unnumbered"),
+        "turn",
+        *(text_or_empty(name).alias(name) for name in ("role", "text")),
+    )
+    parts = _parts(rows, part_turns, template.context_turns) if is_local else _whole(rows)
     formatted = parts.withColumn("formatted", format_part("turns", "n_context"))
     return formatted.select("conv_id", "part", "is_split", "formatted.*")
 
@@ -104,20 +127,23 @@ def _common_prefix(one: str, other: str) -> int:
     return bisect_left(range(len(one)), True, key=lambda n: not other.startswith(one[: n + 1]))
 
 
-def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
+def _in_order() -> Column:
+    turn = F.struct("is_unnumbered", "turn", "role", "text")
+    return F.sort_array(F.collect_list(turn)).alias("turns")
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    """Each conversation as its only part."""
+    whole = rows.groupBy("conv_id").agg(_in_order())
+    return whole.selectExpr("*", "0L AS part", "0 AS n_context", "false AS is_split")
+
+
+def _parts(rows: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
     """The ordered ``turns`` of each part; the first ``n_context`` belong to earlier parts."""
-    rows = turns.select(
-        "conv_id",
-        F.col("turn").isNull().alias("is_unnumbered"),
-        "turn",
-        *(text_or_empty(name).alias(name) for name in ("role", "text")),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(*rows.columns[1:]))).alias("turns")
     long_ones = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ones = join_side(long_ones.where(F.col("count") > part_turns).select("long_id"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    whole = rows.join(long_ones, is_long, "anti").groupBy("conv_id").agg(in_order)
-    whole = whole.selectExpr("*", "0L AS part", "0 AS n_context", "false AS is_split")
+    whole = _whole(rows.join(long_ones, is_long, "anti"))
     if long_ones.isEmpty():
         return whole
 
@@ -135,6 +161,6 @@ def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
     shown = ranked.join(join_side(extents, values_per_row=3), is_long)
     shown = shown.withColumn("part", F.explode(F.sequence(own_part, last_shown_in)))
     split = shown.groupBy("conv_id", "part").agg(
-        in_order, F.count_if(own_part < F.col("part")).cast("int").alias("n_context")
+        _in_order(), F.count_if(own_part < F.col("part")).cast("int").alias("n_context")
     )
     return whole.unionByName(split.withColumn("is_split", F.lit(True)))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from millwatch.llm import chat_markup, queries
-from millwatch.llm.chat import format_conversations, locate_turns
+from millwatch.llm.chat import LocalTemplate, format_conversations, locate_turns
 from tests.checking import assert_same_rows
 from tests.frames import frame
 from tests.llm.corpora import prose, with_clashing_columns
@@ -28,6 +30,10 @@ def forgetting_thoughts(turns):
     return with_preamble([*((role, text.rpartition("</think>")[2]) for role, text in past), last])
 
 
+def numbering(turns):
+    return "".join(f"Round {n}, {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+
 def texts_in(text, spans):
     return [text[span.text_start : span.text_end] for span in spans]
 
@@ -58,7 +64,7 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_whole_rendering(spark):
     said = [("system", "rules"), *((("user", "assistant")[n % 2], f"t{n}") for n in range(40))]
     rows = [(key, n**3, *turn) for key in (None, 1) for n, turn in enumerate(said)]
     turns = frame(spark, [*reversed(rows), (2, 0, "user", "short")], TURNS)
-    formatted = format_conversations(turns, with_preamble, part_turns=8, context_turns=2).collect()
+    formatted = format_conversations(turns, LocalTemplate(with_preamble, 2), part_turns=8).collect()
     assert [row.is_split for row in formatted if row.conv_id == 2] == [False]
     for key in (None, 1):
         parts = sorted((row for row in formatted if row.conv_id == key), key=lambda row: row.part)
@@ -68,6 +74,26 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_whole_rendering(spark):
         assert sum(masked, []) == [text for role, text in said if role == "assistant"]
 
 
+@pytest.mark.parametrize("template", [numbering, forgetting_thoughts])
+def test_a_template_that_looks_far_back_gets_the_true_prefixes_of_long_talks(spark, template):
+    said = [(("user", "assistant")[n % 2], f"<think>hm</think>t{n}") for n in range(1_000)]
+    rows = [(length, n, *turn) for length in (130, 1_000) for n, turn in enumerate(said[:length])]
+    formatted = format_conversations(frame(spark, rows, TURNS), template).collect()
+    assert sorted(row.conv_id for row in formatted) == [130, 1_000]
+    for row in formatted:
+        *past, last = (text for _, text in said[: row.conv_id])
+        assert row.text == template(said[: row.conv_id])
+        assert row.rewrites_history == (template is forgetting_thoughts)
+        shown = [text.rpartition(">")[2] for text in past] if row.rewrites_history else past
+        assert texts_in(row.text, row.spans) == [*shown, last]
+
+
+def test_a_template_that_is_wrongly_declared_local_is_refused(spark):
+    turns = frame(spark, [(1, n, *turn) for n, turn in enumerate(TALK)], TURNS)
+    with pytest.raises(PythonException, match="declared local"):
+        format_conversations(turns, LocalTemplate(forgetting_thoughts)).collect()
+
+
 def test_digests_of_odd_rows(spark):
     long_text = prose(1, 60_000)
     rows = [(1, None, "assistant", "last"), (1, 5, "user", None), (1, 5, None, "🙂")]
