@@ -20,13 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwatch.llm import labelled
 from millwatch.llm.batches import PerWorker, Words, split_words, text_function
 from millwatch.llm.frames import text_or_empty, with_derived
-from millwatch.llm.minhash import shingle_sets
+from millwatch.llm.near_dedup import NearDedupSettings, near_duplicate_classes
 from millwatch.workspace import as_work_table
 
 # However rare toxic tokens are, two that lie thousands of tokens apart must not form one passage.
@@ -42,9 +42,9 @@ class ToxicitySettings:
 
     A *term* is a token, or a stem of ``stem_chars`` characters that pools the tokens too rare to
     judge. Each has ``prior`` pseudo-counts. A term gets a score of its own if its log-odds are
-    ``min_log_odds`` from zero and its counts ``min_z`` standard deviations from chance; at most
-    ``max_terms`` tokens and as many stems do, the surest first. A segment with a p-value of
-    ``significance`` or less is a toxic passage.
+    ``min_log_odds`` from zero and its counts ``min_z`` standard deviations from chance. A segment
+    with a p-value of ``significance`` or less is a toxic passage. Every labelled text is learned
+    from, but n texts that are confirmed ``copies`` of one another weigh 1/n each.
 
     Every occurrence of a toxic token is evidence: the k-th in a text has the weight
     ``k ** (-ambiguous_odds / odds)``. Repeats of an insult thus add up without bound. Those of a
@@ -56,9 +56,9 @@ class ToxicitySettings:
     prior: float = 2.0
     min_log_odds: float = 1.0
     min_z: float = 4.5
-    max_terms: int = 100_000
     ambiguous_odds: float = 10.0
     significance: float = 0.05
+    copies: NearDedupSettings = NearDedupSettings()
 
 
 class Lexicon(NamedTuple):
@@ -113,14 +113,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks 0 or 1.
 
-    Other labels and null ids are ignored, and copies of a text count once. Without examples of both
-    labels no token is toxic, and the model flags nothing.
+    Other labels and null ids are ignored, and copies of a text together count once. Without
+    examples of both labels, as in an empty table, no token is toxic and the model flags nothing.
     """
-    examples = _examples(docs, labelled.bounded_labels(labels, label, settings.max_labelled))
+    labels = labelled.bounded_labels(labels, label, settings.max_labelled)
+    examples = _examples(docs, labels, settings.copies)
     counts = _token_counts(examples)
     scan_of = _scanner(docs.sparkSession, _lexicon(counts.where("NOT withheld"), settings))
-    withheld = examples.where("withheld").select("label", scan_of("text").alias("scan"))
-    withheld = as_work_table(withheld)
+    withheld = examples.where("withheld AND is_original")
+    withheld = as_work_table(withheld.select("label", scan_of("text").alias("scan")))
 
     chance = _chance_model(withheld.where("label = 0").select("scan.*"), settings)
     evidence = chance.evidence(chance.surprises(F.col("scan")))
@@ -137,7 +138,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has its ``start`` and ``end`` in code points, its ``score`` and its ``surprise``,
     which is minus the log of its p-value. Each row is scored by its whole text alone, without a
     shuffle, so nulls in other columns and repeated rows make no difference. Null and empty texts
-    get the lowest score. Columns that already have one of the two names are replaced.
+    get the lowest score. Columns that already have one of the two names are replaced, and an empty
+    table gives an empty one.
     """
     scan = _scanner(docs.sparkSession, model.lexicon)(text_or_empty())
 
@@ -184,31 +186,35 @@ def _only_tokens(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]", " ")
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One labelled text per family of near copies, which mostly share their least shingle.
+def _examples(docs: DataFrame, labels: DataFrame, copies: NearDedupSettings) -> DataFrame:
+    """Every labelled text, with a ``weight`` by which the copies of one share a single vote.
 
-    Otherwise all the rare words of a much-copied toxic text would look toxic.
+    Otherwise all the rare words of a much-copied toxic text would look toxic. Copies are
+    ``withheld`` for calibration together, where only the one that ``is_original`` counts.
     """
-
-    def least_shingle(texts: pa.Array) -> pa.Array:
-        least = [hashes[:1].view(np.int64).sum() for hashes in shingle_sets(texts, 3)]
-        return pa.array(least, pa.int64())
-
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(labels, "doc_id")
-    texts = texts.withColumn("family", text_function(least_shingle, "BIGINT")("text"))
-    firsts = texts.groupBy("family", "label").agg(F.min("text").alias("text"))
-    tokens = text_function(_only_tokens, "STRING")("text")
-    withheld = labelled.is_for_calibration("family")
-    return as_work_table(firsts.select("label", withheld.alias("withheld"), tokens.alias("text")))
+    texts = as_work_table(texts)
+    classes = near_duplicate_classes(texts, copies).join(labels, "doc_id")
+    # One row per labelled document, so no larger than the labels, which are bounded.
+    alike = Window.partitionBy("component_id", "label")
+    shares = classes.groupBy("doc_id", "component_id", "label").count()
+    shares = shares.select(
+        "doc_id",
+        (1 / F.sum("count").over(alike)).alias("weight"),
+        (F.col("doc_id") == F.min("doc_id").over(alike)).alias("is_original"),
+        labelled.is_for_calibration("component_id").alias("withheld"),
+    )
+    return texts.join(F.broadcast(as_work_table(shares)), "doc_id")
 
 
 def _token_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each token, as ``term``, occurs."""
-    tokens = F.array_distinct(F.array_remove(F.split("text", " "), ""))
-    terms = examples.select("label", "withheld", F.explode(tokens).alias("term"))
+    """The weight of the ``toxic`` and of the ``clean`` examples that have each ``term``."""
+    only_tokens = text_function(_only_tokens, "STRING")("text")
+    tokens = F.array_distinct(F.array_remove(F.split(only_tokens, " "), ""))
+    terms = examples.select("label", "withheld", "weight", F.explode(tokens).alias("term"))
     return as_work_table(
         terms.groupBy("term", "withheld").agg(
-            F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+            F.expr("sum(weight * label) AS toxic"), F.expr("sum(weight * (1 - label)) AS clean")
         )
     )
 
@@ -231,7 +237,7 @@ def _lexicon(counts: DataFrame, settings: ToxicitySettings) -> Lexicon:
     def telling(terms: DataFrame) -> DataFrame:
         pooled = terms.groupBy("term").agg(*sums).withColumn("log_odds", log_odds)
         is_sure = (F.abs(log_odds) >= settings.min_log_odds) & (deviance >= settings.min_z**2)
-        return pooled.where(is_sure).orderBy(deviance.desc(), "term").limit(settings.max_terms)
+        return pooled.where(is_sure)
 
     tokens = telling(counts).toArrow()
     listed = F.broadcast(counts.sparkSession.createDataFrame(tokens.select(["term"])))

@@ -16,7 +16,7 @@ from millwatch.llm.quality_rules import STANDARD_RULES, Measures, RuleProfile, a
 from millwatch.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
 from tests.checking import assert_same_rows, tuples
 from tests.frames import frame
-from tests.llm.corpora import LABELS, documents, odd_documents, odd_rows, prose
+from tests.llm.corpora import LABELS, documents, edited, odd_documents, odd_rows, prose
 
 INSULT = "Grobnak, you vile ZILTCH"
 
@@ -131,6 +131,17 @@ def test_a_repeated_insult_adds_up_and_a_repeated_ambiguous_word_stays_clean(spa
     assert max(clean) < queries.TOXIC_FROM
 
 
+def test_texts_that_share_a_passage_all_train_and_copies_count_once(spark):
+    passage, copied = prose(1, 150), f"{prose(2, 400)} harmless {INSULT}"
+    rows = [(n, passage + prose(n, 50) + f"rude{n % 6}" * (n % 5 == 0)) for n in range(10, 400)]
+    rows += [(5 * n, edited(copied, 1, n)) for n in range(100, 140)]
+    labels = frame(spark, [(n, None, int(n % 5 == 0)) for n, _ in rows], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+    toxic = {term for term, log_odds in model.lexicon.log_odds.items() if log_odds > 0}
+    assert toxic == {f"rude{n}" for n in range(6)}
+    assert score_toxicity(documents(spark, []), model).collect() == []
+
+
 @pytest.mark.parametrize("labels", [[], [(11, 1, 1), (12, 1, 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
     model = fit_toxicity(odd_documents(spark), frame(spark, labels, LABELS))
