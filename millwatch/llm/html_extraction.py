@@ -2,226 +2,114 @@
 
 Pages of a host with similar paths come from the same template. Their text lines are aligned by
 longest common subsequence, and the shared ones are deleted. Differencing alone would keep adverts
-and menus that rotate, and would delete a paragraph that two articles really share, so the markup
-has the last word on what it declares: furniture goes, and the prose of an ``<article>`` stays.
+and menus that rotate, and would delete a paragraph that two articles really share. So declared
+furniture goes first, and the prose of an ``<article>`` goes only if nearly all pairs of its host
+share it.
 
-Pairing sorts URLs only, over all tasks, so one host may hold any share of the pages. The search
-for a partner works on line hashes and lengths, and a page is shuffled once, as compressed lines.
+Each page is parsed once, into a work table of compressed lines. `millwatch.llm.page_pairing` then
+works on hashes, and only pages whose text a partner could change are shuffled to meet its verdict.
 """
 
 from __future__ import annotations
 
 import json
-import os.path
 import zlib
-from collections import Counter
-from collections.abc import Iterable, Sequence
 
-import numpy as np
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.alignment import common_subsequence
-from millwatch.llm.batches import prefer_small_batches
-from millwatch.llm.frames import numbered, text_or_empty
-from millwatch.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, page_lines
+from millwatch.llm.batches import text_function
+from millwatch.llm.frames import join_side, text_or_empty
+from millwatch.llm.html_content import content_lines, depends_on_partner, main_lines
+from millwatch.llm.html_lines import Line, page_lines
+from millwatch.llm.page_pairing import PAGE, mark_of, nearest_partners, outline_of
+from millwatch.primitives.joins import join_back
 from millwatch.workspace import as_work_table
 
 # The host and then the path with its query, after any scheme and user.
 _URL = r"(?s)^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#]*@)?([^/?#]*)([^#]*)"
-# A partner with the same title that leaves less than this share of the text is the same article.
-_LEFT_BY_A_COPY = 0.2
-# Each further search for a partner reaches this many times as far.
-_WIDENING = 4
-# One URL may have been fetched several times, with different html.
-_PAGE = ["host", "path", "version"]
+# A line is part of a host's template if this share of its articles, and at least this many, have it
+# in common with their partners.
+_TEMPLATE_SHARE, _TEMPLATE_ARTICLES = 0.9, 3
 
+_PARSED = "lines BINARY, needs_partner BOOLEAN, name BIGINT, outline BINARY"
+_PARSED_TYPE = pa.struct(
+    {"lines": pa.binary(), "needs_partner": pa.bool_(), "name": pa.int64(), "outline": pa.binary()}
+)
 
-def extract_main_text(pages: DataFrame, neighbours: int = 1) -> DataFrame:
-    """For each ``page_id, url, html`` row: ``page_id, url, text, partner_path, n_shared_lines``.
+
+def extract_main_text(pages: DataFrame, neighbours: int = 1, explain: bool = False) -> DataFrame:
+    """For each ``page_id, url, html`` row: ``page_id, url, text``.
 
     ``text`` is the page's blocks in order, with character references decoded and single spaces. The
     partner is the nearest by path, among all other URLs of the host, that is neither empty nor a
     copy of the page. The search starts with ``neighbours`` pages on either side and widens as far
-    as it must. Without a partner, as for a null URL or a host's only article, the markup alone
-    decides. Null or empty html gives an empty text, and pages of any length count in full.
-    Null ids and repeated rows are treated like any other, and other columns are ignored.
-    """
-    prefer_small_batches(pages.sparkSession)
-    host = F.nullif(F.lower(F.regexp_extract("url", _URL, 1)), F.lit(""))
-    located = pages.select(
-        "page_id",
-        "url",
-        text_or_empty("html").alias("html"),
-        host.alias("host"),
-        F.regexp_extract("url", _URL, 2).alias("path"),
-    ).withColumn("version", F.xxhash64("html"))
-    pack = F.udf(lambda html: _pack(_read(html)[1]), "BINARY", useArrow=True)
-    packed = located.withColumn("page", pack("html")).drop("html")
-    partners = _partners(located.where("host IS NOT NULL"), neighbours)
-    return packed.join(partners, _PAGE, "left").select(
-        "page_id",
-        "url",
-        F.udf(_extract, "STRING", useArrow=True)("page", "shared").alias("text"),
-        "partner_path",
-        F.zeroifnull(F.array_size("shared")).cast("long").alias("n_shared_lines"),
-    )
+    as it must; of equally near pages that it reaches, the least path is taken. ``explain`` adds
+    ``partner_path`` and ``n_shared_lines``, at the cost of shuffling all pages.
 
-
-def main_lines(lines: Sequence[Line], shared: Sequence[int]) -> list[Line]:
-    """What is left of a page once the lines at the places ``shared`` and its furniture are gone.
-
-    Of several kinds of declared article, that with the headline counts. If the page declares none,
-    the article is the container with the most text of its own, with those directly in and around
-    it, widened in both directions up to the nearest deleted line. This also sheds comments and
-    teasers, which differ between pages but stand under a shared heading.
-    """
-    zone = max([UNMARKED, *(line.zone for line in lines if not line.is_link)])
-    deleted = set(shared)
-    if zone == ARTICLE:
-        declared = {place: line for place, line in enumerate(lines) if line.zone == ARTICLE}
-        headlines = [line for line in declared.values() if line.tag == "h1" and not line.is_link]
-        box, _ = _fullest_box(headlines or declared.values())
-        in_article = ((place, line) for place, line in declared.items() if line.box == box)
-        return [line for place, line in in_article if line.is_prose or place not in deleted]
-
-    own = {
-        place: line
-        for place, line in enumerate(lines)
-        if line.zone == zone and place not in deleted and (line.tag == "h1" or not line.is_link)
-    }
-    if not own:
-        return []
-    box, outer = _fullest_box(own.values())
-    places = [at for at, line in own.items() if line.box in (box, outer) or line.outer_box == box]
-    first, last = places[0], places[-1]
-    while first - 1 in own:
-        first -= 1
-    while last + 1 in own:
-        last += 1
-    return [line for place, line in own.items() if first <= place <= last or line.tag == "h1"]
-
-
-def _fullest_box(lines: Iterable[Line]) -> tuple[int, int]:
-    sizes = Counter()
-    for line in lines:
-        sizes[line.box, line.outer_box] += len(line.text)
-    return max(sizes, key=sizes.get)
-
-
-def _partners(pages: DataFrame, reach: int) -> DataFrame:
-    """For each distinct page, its ``partner_path`` and the places of the lines ``shared``."""
-    sketch = F.udf(_sketch, "outline BINARY, shape BINARY", useArrow=True)
-    sketches = as_work_table(pages.withColumn("sketch", sketch("html")).select(*_PAGE, "sketch.*"))
-    sketches = sketches.where("outline IS NOT NULL").dropDuplicates(_PAGE)
-    positions = numbered(sketches.select(*_PAGE), *_PAGE)
-    placed = sketches.join(positions, _PAGE)
-    found = latest = _search(placed.where("shape IS NOT NULL"), placed, reach)
-    collapsed = None
-    while not (unsettled := latest.where("NOT is_settled")).isEmpty():
-        if collapsed is None:
-            of_hosts = sketches.join(unsettled.select("host").distinct(), "host", "semi")
-            collapsed = as_work_table(of_hosts.join(_collapse_copies(positions, found), _PAGE))
-        reach *= _WIDENING
-        seekers = collapsed.join(unsettled, _PAGE, "semi")
-        latest = _search(seekers, collapsed.where("NOT is_repeat"), reach)
-        found = found.unionByName(latest)
-    return found.where("is_settled").select(*_PAGE, "partner_path", "shared")
-
-
-def _search(pages: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
-    """Each page's nearest partner among the candidates up to ``reach`` positions away.
-
-    Paths only get less alike with distance. A page ``is_settled`` unless a candidate at the edge
-    of its reach is nearer than its partner, for then a better one may lie beyond.
+    Without a partner, as for a null URL or a host's only article, the markup alone decides. Null or
+    empty html gives an empty text, and pages of any length count in full. Null ids and repeated
+    rows are treated like any other, other columns are ignored, and no pages give no rows.
     """
-    block = F.expr(f"position DIV {reach}")
-    offers = candidates.select(
-        "host",
-        F.explode(F.sequence(block - 1, block + 1)).alias("block"),
-        F.struct("position", "path", "outline").alias("other"),
+    parsed = as_work_table(
+        pages.select(
+            "page_id",
+            "url",
+            F.nullif(F.lower(F.regexp_extract("url", _URL, 1)), F.lit("")).alias("host"),
+            text_function(_parse_all, _PARSED)(text_or_empty("html")).alias("page"),
+        ).select("page_id", "url", "host", "page.*")
+    ).withColumns({"key": F.xxhash64("outline"), "path": F.regexp_extract("url", _URL, 2)})
+    partners = nearest_partners(parsed.dropna(subset=["host", "outline"]), neighbours)
+
+    needs_partner = F.col("needs_partner") | F.lit(explain)
+    verdicts = partners.select(*PAGE, "partner_path", "shared")
+    judged = (
+        join_back(parsed.where(needs_partner), verdicts, PAGE, "left")
+        .unionByName(parsed.where(~needs_partner), allowMissingColumns=True)
+        .join(_templates(partners), "host", "left")
     )
-    steps = F.abs(F.col("other.position") - F.col("position"))
-    pairs = pages.withColumn("block", block).join(offers, ["host", "block"])
-    compare = F.udf(_compare, "distance INT, partner_path STRING, shared ARRAY<INT>", useArrow=True)
-    pairs = pairs.where(steps.between(1, reach)).withColumn(
-        "match", compare("path", "outline", "shape", "other.path", "other.outline")
-    )
-    match = F.col("match")
-    nearest = pairs.groupBy(*_PAGE, "position").agg(
-        F.min(F.when(match["shared"].isNotNull(), match)).alias("best"),
-        F.min(F.when(steps == reach, match["distance"])).alias("edge"),
-    )
-    is_settled = F.expr("edge IS NULL OR (best.distance <= edge) IS TRUE").alias("is_settled")
-    return as_work_table(nearest.select(*_PAGE, "position", "best.*", is_settled))
+    text = F.arrow_udf(_extract_all, "STRING")("lines", "shared", "template").alias("text")
+    n_shared = F.zeroifnull(F.array_size("shared")).cast("long").alias("n_shared_lines")
+    return judged.select("page_id", "url", text, *(["partner_path", n_shared] if explain else []))
 
 
-def _collapse_copies(positions: DataFrame, found: DataFrame) -> DataFrame:
-    """Give one position to adjacent pages that refused each other; all but the first are repeats.
+def _templates(partners: DataFrame) -> DataFrame:
+    """The marks of the lines in each host's ``template``, which is no longer than its pages are."""
+    # Versions of an article that were not taken for copies still have its name.
+    article = F.coalesce(F.nullif(F.col("name"), F.lit(0)), F.col("key"))
+    paired = partners.where("NOT is_covered").select("host", article.alias("article"), "marks")
+    n_articles = F.count_distinct("article")
+    hosts = paired.groupBy("host").agg(n_articles.alias("of_host"))
+    lines = paired.withColumn("mark", F.explode("marks"))
+    lines = lines.groupBy("host", "mark").agg(n_articles.alias("n"))
+    common = join_back(lines.where(F.col("n") >= _TEMPLATE_ARTICLES), hosts, ["host"])
+    common = common.where(F.col("n") >= _TEMPLATE_SHARE * F.col("of_host"))
+    templates = common.groupBy("host").agg(F.collect_list("mark").alias("template"))
+    return join_side(templates, F.size("template") + F.octet_length("host") / 8)
 
-    A search then steps over a run of copies at once, however long it is.
-    """
-    position, key = F.col("position"), ["host", "position"]
-    unpaired = found.where("partner_path IS NULL").select(*key)
-    repeats = unpaired.join(unpaired.withColumn("position", position + 1), key, "semi")
-    marked = positions.join(repeats.withColumn("is_repeat", F.lit(True)), key, "left")
-    marked = marked.fillna({"is_repeat": False}).withColumnRenamed("position", "place")
-    # Repeats are numbered first, so that the number of each says how many lie before it.
-    of_repeat, of_first = F.col("place") - position - 1, position - repeats.count()
-    return numbered(marked, F.desc("is_repeat"), "place").withColumn(
-        "position", F.when(F.col("is_repeat"), of_repeat).otherwise(of_first)
-    )
 
+def _parse_all(pages: pa.Array) -> pa.Array:
+    return pa.array(map(_parse, pages.to_pylist()), _PARSED_TYPE)
 
-def _read(html: str) -> tuple[str, list[Line]]:
-    title, lines = page_lines(html)
-    if all(line.zone == FURNITURE for line in lines) and any(line.tag == "h1" for line in lines):
-        # One form or misleadingly named element wraps the whole page.
-        lines = [line._replace(zone=UNMARKED) for line in lines]
-    return title, lines
 
-
-def _sketch(html: str) -> tuple[bytes | None, bytes | None]:
-    """A page's outline if it has lines, and those lines blanked out if it has a main text."""
-    title, lines = _read(html)
-    blanked = [Line(" " * len(line.text), *line[1:]) for line in lines]
-    outline = _outline(title, lines).tobytes() if lines else None
-    return outline, _pack(blanked) if main_lines(lines, []) else None
-
-
-def _outline(title: str, lines: Sequence[Line]) -> np.ndarray:
-    """The hashes of the title and of each line."""
-    texts = [title, *(line.text for line in lines)]
-    return np.array([xxhash.xxh3_64_intdigest(text.encode()) for text in texts], "<u8")
-
-
-def _pack(lines: Sequence[Line]) -> bytes:
-    return zlib.compress(json.dumps(lines, ensure_ascii=False).encode())
-
-
-def _unpack(packed: bytes) -> list[Line]:
-    return [Line(*line) for line in json.loads(zlib.decompress(packed))]
-
-
-def _compare(
-    path: str, outline: bytes, shape: bytes, other_path: str, other_outline: bytes
-) -> tuple[int, str, list[int] | None]:
-    """The other page's distance and path and, unless it is a copy, the shared lines' places."""
-    distance = -len(os.path.commonprefix([path, other_path]))
-    if path == other_path:
-        return distance, other_path, None
-    ours, theirs = np.frombuffer(outline, "<u8"), np.frombuffer(other_outline, "<u8")
-    lines, shared = _unpack(shape), common_subsequence(ours[1:], theirs[1:])
-    has_same_title = ours[0] == theirs[0] != _outline("", [])[0]
-    least = _LEFT_BY_A_COPY * len(_text_of(main_lines(lines, []))) if has_same_title else 0
-    is_copy = len(_text_of(main_lines(lines, shared))) <= least
-    return distance, other_path, None if is_copy else shared
+def _parse(html: str) -> tuple:
+    """A `_PARSED` page. One without any main text has no outline, and takes no part in pairing."""
+    title, lines = page_lines(html)
+    content = content_lines(lines)
+    packed = zlib.compress(json.dumps(content, ensure_ascii=False).encode())
+    if not main_lines(content):
+        return packed, False, None, None
+    return packed, depends_on_partner(content), *outline_of(title, content)
 
 
-def _extract(page: bytes, shared: list[int] | None) -> str:
-    return _text_of(main_lines(_unpack(page), [] if shared is None else shared))
+def _extract_all(pages: pa.Array, shared: pa.Array, templates: pa.Array) -> pa.Array:
+    columns = (column.to_pylist() for column in (pages, shared, templates))
+    return pa.array(map(_extract, *columns), pa.string())
 
 
-def _text_of(lines: Sequence[Line]) -> str:
-    return " ".join(line.text for line in lines)
+def _extract(packed: bytes, shared: list[int] | None, template: list[int] | None) -> str:
+    content = [Line(*line) for line in json.loads(zlib.decompress(packed))]
+    marks = set(template or ())
+    templated = [at for at, line in enumerate(content) if marks and mark_of(line.text) in marks]
+    return " ".join(line.text for line in main_lines(content, shared or (), templated))

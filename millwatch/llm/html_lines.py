@@ -9,8 +9,8 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Where a line stands, from declared page furniture up to the declared article.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# What the markup declares a line to be part of.
+UNMARKED, MAIN, ARTICLE = range(3)
 
 # HTML elements by what they mean for the text.
 _UNSEEN = {"noscript", "template", "svg", "iframe", "object", "canvas", "button", "select"}
@@ -20,16 +20,26 @@ _BOXES = {"body", "div", "section", "article", "main", "center"}
 _FURNITURE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 _BLOCKS = _PROSE | _BOXES | _FURNITURE_TAGS
 _BLOCKS |= set("html ul ol dl table tr hr figure address details summary fieldset".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
-# ARIA roles, and words in a class or id, that name page furniture.
-_FURNITURE_NAMES = set(
+# ARIA roles of page furniture.
+_FURNITURE_ROLES = set(
+    "alertdialog banner complementary contentinfo dialog menu navigation search".split()
+)
+# Words in a class that name adverts and reader comments.
+_ASIDE_NAMES = set("ad ads advert advertisement adverts comment comments sponsored".split())
+# Words in a class or id that suggest page furniture, but may be a topic or describe the layout.
+_FURNITURE_NAMES = _ASIDE_NAMES | set(
     """
-    ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related share sidebar social
-    sponsored subscribe
+    banner breadcrumb breadcrumbs consent cookie cookies dialog footer header masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo related share sidebar social
+    subscribe
     """.split()
 )
+# How notices and calls to action begin.
+_NOTICE = re.compile(
+    r"(?i)(?:advertisement|sponsored|subscribe|sign up|follow us|share this|we use cookies)\b"
+)
 # Words that make a header the article's own.
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # Classes such as has-sidebar or tag-social describe a page's layout or topic, not the element.
@@ -55,14 +65,26 @@ class Line(NamedTuple):
 
     ``box`` stands for its container, or for its article if one is declared, and ``outer_box`` for
     the one around that. Containers with the same markup, in the same place, are the same box.
+
+    ``wrapper`` stands for the innermost element around it that looks like furniture, or is 0, and
+    ``is_aside`` says that one of those is declared as such. Within declared content, a name or a
+    wording that suggests furniture only makes a line ``is_suspect``.
     """
 
     text: str
-    zone: int
-    tag: str
-    box: int
-    outer_box: int
-    is_link: bool
+    zone: int = UNMARKED
+    tag: str = ""
+    box: int = 0
+    outer_box: int = 0
+    is_link: bool = False
+    is_suspect: bool = False
+    wrapper: int = 0
+    is_aside: bool = False
+
+    @property
+    def is_headline(self) -> bool:
+        """Whether the block is a top heading that does not lead elsewhere."""
+        return self.tag == "h1" and not self.is_link
 
     @property
     def is_prose(self) -> bool:
@@ -97,6 +119,10 @@ class _Element(NamedTuple):
     boxes: tuple[int, int] = (0, 0)
     is_link: bool = False
     is_seen: bool = True
+    is_suspect: bool = False
+    wrapper: int = 0
+    is_aside: bool = False
+    n_wrappers: int = 0
 
 
 class _Reader:
@@ -132,48 +158,59 @@ class _Reader:
 
     def end_line(self) -> None:
         parts, self._parts = self._parts, []
-        if not parts:
+        worded = [element for data, element in parts if data.strip()]
+        if not worded:
             return
-        content = [part for part in parts if part[1].zone != FURNITURE]
-        if any(data.strip() for data, _ in content):
-            parts = content
-        if text := " ".join("".join(data for data, _ in parts).split()):
-            first = next(element for data, element in parts if data.strip())
-            linked = sum(len(data.strip()) for data, element in parts if element.is_link)
-            line = Line(text, first.zone, first.block, *first.boxes, 2 * linked > len(text))
-            self.lines.append(line)
+        # Furniture within a block, such as an inline advert, is left out of its text.
+        own = min(worded, key=lambda element: (element.n_wrappers, element.is_suspect))
+        parts = [part for part in parts if part[1].n_wrappers <= own.n_wrappers]
+        text = " ".join("".join(data for data, _ in parts).split())
+        linked = sum(len(data.strip()) for data, element in parts if element.is_link)
+        flags = 2 * linked > len(text), own.is_suspect or bool(_NOTICE.match(text))
+        place = own.zone, own.block, *own.boxes
+        self.lines.append(Line(text, *place, *flags, own.wrapper, own.is_aside))
 
 
 def _inside(parent: _Element, tag: str, written: str) -> _Element:
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(written.lower())}
-    names, is_hidden = set(), tag in _UNSEEN
-    if attributes.keys() - {"href"}:
-        given = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        names = set(re.findall("[a-z0-9]+", _DESCRIPTIVE_CLASS.sub("", given)))
-        style = attributes.get("style", "").replace(" ", "")
-        is_hidden = is_hidden or "hidden" in attributes or "display:none" in style
+    style = attributes.get("style", "").replace(" ", "")
+    is_hidden = tag in _UNSEEN or "hidden" in attributes or "display:none" in style
     boxes = parent.boxes
     if tag in _BOXES and parent.zone != ARTICLE:
         boxes = zlib.crc32(ascii((tag, attributes.get("class"))).encode(), boxes[0]), boxes[0]
-    return _Element(
-        tag,
-        _zone(parent.zone, tag, names),
-        tag if tag in _BLOCKS else parent.block,
-        boxes,
-        parent.is_link or tag == "a" and "href" in attributes,
-        parent.is_seen and not is_hidden,
+    element = parent._replace(
+        tag=tag,
+        zone=ARTICLE if tag == "article" else parent.zone,
+        block=tag if tag in _BLOCKS else parent.block,
+        boxes=boxes,
+        is_link=parent.is_link or tag == "a" and "href" in attributes,
+        is_seen=parent.is_seen and not is_hidden,
     )
-
-
-def _zone(outer: int, tag: str, names: set[str]) -> int:
     if tag == "main":
-        return max(outer, MAIN)
-    if outer == FURNITURE or tag in ("html", "body"):
-        return outer
-    signs = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
+        return element._replace(zone=max(parent.zone, MAIN), wrapper=0, is_aside=False)
+    is_declared, is_suggested = _signs_of_furniture(parent.zone, tag, attributes)
+    if is_declared or tag == "form" or is_suggested and parent.zone == UNMARKED:
+        return element._replace(
+            zone=ARTICLE if tag == "article" else UNMARKED,
+            wrapper=zlib.crc32(f"{tag}{written}".encode(), parent.wrapper) | 1,
+            is_aside=parent.is_aside or is_declared,
+            n_wrappers=parent.n_wrappers + 1,
+        )
+    is_suspect = tag != "article" and (parent.is_suspect or is_suggested)
+    return element._replace(is_suspect=is_suspect) if is_suspect or parent.is_suspect else element
+
+
+def _signs_of_furniture(outer: int, tag: str, attributes: dict[str, str]) -> tuple[bool, bool]:
+    """Whether an element is declared to be furniture, and whether a name suggests that it is."""
+    if tag in ("html", "body"):
+        return False, False
+    classes = set(re.findall("[a-z0-9]+", _DESCRIPTIVE_CLASS.sub("", attributes.get("class", ""))))
+    # The id of a heading is made from its words.
+    own_id = "" if tag in _HEADINGS else attributes.get("id", "")
+    names = classes.union(re.findall("[a-z0-9]+", own_id))
+    tags, suggesting = {tag} & _FURNITURE_TAGS - {"form"}, names & _FURNITURE_NAMES
     if outer != UNMARKED or names & _ARTICLE_NAMES:
-        signs.discard("header")
+        tags, suggesting = tags - {"header"}, suggesting - {"header"}
     # An article within an article is, by the HTML standard, a comment on it.
-    if signs or tag == "article" and outer == ARTICLE:
-        return FURNITURE
-    return ARTICLE if tag == "article" else outer
+    is_aside = tag == "article" and outer == ARTICLE or (classes | {own_id}) & _ASIDE_NAMES
+    return bool(tags or is_aside or attributes.get("role") in _FURNITURE_ROLES), bool(suggesting)

@@ -6,12 +6,14 @@ import html
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from millwatch.llm import queries
+from millwatch.llm import page_pairing, queries
 from millwatch.llm.alignment import common_subsequence
-from millwatch.llm.html_extraction import extract_main_text, main_lines
+from millwatch.llm.html_content import content_lines, main_lines
+from millwatch.llm.html_extraction import extract_main_text
 from millwatch.llm.html_lines import page_lines
 from tests.checking import assert_same_rows, tuples
 from tests.frames import frame
@@ -34,7 +36,7 @@ def article(story):
 
 
 def text_of(page):
-    return " ".join(line.text for line in main_lines(page_lines(page)[1], []))
+    return " ".join(line.text for line in main_lines(content_lines(page_lines(page)[1])))
 
 
 @given(*[st.lists(st.integers(0, 5), max_size=40)] * 2)
@@ -70,6 +72,30 @@ def test_wrappers_and_teasers_do_not_hide_the_article():
         assert text_of(page) == "Title Story"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<a href=#c>Skip to content</a><div class=content-sidebar-wrap><article><p>One<p>Two",
+        "<a href=#c>Skip to content</a><div class=content-sidebar-wrap><h1>One</h1><p>Two<nav>Up",
+        "<div>Loading</div><form><article><p>One<p>Two</article><footer>End</footer></form>",
+        "<article><h2 id=market-share>One</h2><section id=related-work><p>Two</section></article>",
+        "<main><h2 id=comments>One</h2><section id=ad-hoc-networks><p>Two</section></main>",
+        "<article><p>One<div class=related><h3>More</h3><p><a href=/>Another story</a></div><p>Two",
+        "<p>Welcome</p><div class=ad-free><article class=comments-open><h1>One</h1><p>Two",
+        "<h1>One</h1><p>Two</p><aside><article><p>A teaser that is longer than the story",
+        "<div id=masthead><h1>The name of the site</h1></div><div>One</div><div>Two</div>",
+        "<div><a href=/>Home</a></div><p>One Two</p><p><a href=/>Imprint</a>",
+    ],
+)
+def test_a_word_in_a_class_or_id_does_not_delete_the_article(page):
+    assert text_of(page) == "One Two"
+
+
+def test_a_link_between_paragraphs_stays():
+    page = "<div><p>It was decided.<p>See <a href=/r>the full court ruling here</a>.<p>It stands."
+    assert text_of(page) == "It was decided. See the full court ruling here. It stands."
+
+
 @given(st.lists(st.sampled_from([*"<>/&#;\"= x9", "<![", "<!--", "<p", "<script>", "</p>", "&#x"])))
 def test_no_markup_makes_the_reader_fail(parts):
     text_of("".join(parts)).encode()
@@ -88,7 +114,7 @@ def test_pages_are_differenced_with_the_nearest_other_article_of_their_host(spar
         (5, "https://a.example/sport/2", unmarked("judo", "Sport")),
         (6, "https://b.example/news/1", "<p>All about cats.</p>"),
     ]
-    found = extract_main_text(frame(spark, rows, PAGES), neighbours=2)
+    found = extract_main_text(frame(spark, rows, PAGES), neighbours=2, explain=True)
     assert_same_rows(
         found.drop("url"),
         [
@@ -107,13 +133,13 @@ def test_the_search_passes_any_number_of_copies_and_empty_pages(spark):
     rows += [(50, f"//a/news/1?void={n}", "") for n in range(9)]
     rows += [(51, "//a/news/2", unmarked("dogs")), (52, "//a/arts", unmarked("jazz", "Arts"))]
     rows += [(60 + n, f"//b/{n}", "<p>Only this.") for n in range(3)]
-    found = extract_main_text(frame(spark, rows, PAGES)).where("page_id != 52")
+    found = extract_main_text(frame(spark, rows, PAGES), explain=True).where("page_id != 52")
     assert_same_rows(
         found.select("page_id", "text", "partner_path"),
         [
             *[(n, article("cats"), "/news/2") for n in range(40)],
             *[(50, "", None)] * 9,
-            (51, article("dogs"), "/news/1?utm=39"),
+            (51, article("dogs"), "/news/1?utm=00"),
             *[(60 + n, "Only this.", None) for n in range(3)],
         ],
     )
@@ -126,7 +152,7 @@ def test_the_search_passes_inexact_copies_and_pages_that_quote_the_whole_article
     rows += [(10, "//b/1", unmarked("cats"))]
     rows += [(None, f"//b/1/{n}", unmarked(f"reply {n}") + unmarked("cats")) for n in range(6)]
     rows += [(None, f"//{host}/2", unmarked("dogs")) for host in "ab"]
-    found = extract_main_text(frame(spark, rows, PAGES)).where("page_id IS NOT NULL")
+    found = extract_main_text(frame(spark, rows, PAGES), explain=True).where("page_id IS NOT NULL")
     expected = [(n, f"All about {story}. Visit {n} The end of {story}.", "/2") for n in range(9)]
     expected.append((10, article("cats"), "/2"))
     assert_same_rows(found.select("page_id", "text", "partner_path"), expected)
@@ -139,12 +165,42 @@ def test_in_a_declared_article_shared_widgets_go_and_shared_prose_stays(spark):
     assert_same_rows(found.select("text"), [("Page 1 A saying.",), ("Page 2 A saying.",)])
 
 
+def test_copies_cost_a_page_nothing_and_notices_go_once_other_articles_have_them(spark):
+    def page(story, more="", outside=""):
+        return f"{outside}<article><h1>{story}</h1><div>All about {story}.</div>{more}</article>"
+
+    pages = {"//copy/1": page("cats"), "//copy/1?utm=x": page("cats", outside="<nav>Other</nav>")}
+    pages["//copy/1?utm=y"] = page("cats", "<div class=share><a href=/>Share</a></div>")
+    for story in ("cats", "dogs"):
+        pages[f"//pair/{story}"] = page(story, "<p>Subscribe to our newsletter!</p>")
+    for story in ("cats", "dogs", "mice"):
+        pages[f"//site/{story}"] = page(story, "<p>Ours is the best paper in town.</p>")
+    found = extract_main_text(frame(spark, [(0, *one) for one in pages.items()], PAGES))
+    stories = {url: "cats" if "copy" in url else url[-4:] for url in pages}
+    assert_same_rows(found, [(0, url, f"{s} All about {s}.") for url, s in stories.items()])
+
+
+def test_a_host_of_empty_listings_costs_a_bounded_number_of_comparisons_a_page(spark, monkeypatch):
+    calls, compare = spark.sparkContext.accumulator(0), page_pairing._compare
+    monkeypatch.setattr(page_pairing, "_compare", lambda *pair: calls.add(1) or compare(*pair))
+    rows, template = [], [f"<div>Part {part} of the template</div>" for part in range(200)]
+    for n in range(200):
+        # One host's listings are all the bare template; each of the other's lacks another part.
+        for host, listing in [("same", template), ("varied", template[:n] + template[n + 1 :])]:
+            rows.append((None, f"//{host}/{n:03}/list", "".join(listing)))
+            rows.append((n, f"//{host}/{n:03}/story", f"<p>Story {n}</p>{''.join(template)}"))
+    found = extract_main_text(frame(spark, rows, PAGES))
+    assert_same_rows(found, [(n, url, "" if n is None else f"Story {n}") for n, url, _ in rows])
+    assert len(rows) <= calls.value <= 4 * len(rows)
+
+
 def test_every_page_of_a_host_that_spans_many_tasks_gets_its_nearest_partner(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     paths = [f"/{n // 2:03}/{n % 2}" for n in range(202)]
     rows = [(n, f"//hot.example{path}", unmarked(n)) for n, path in enumerate(paths)]
-    found = extract_main_text(frame(session, rows, PAGES)).select("page_id", "text", "partner_path")
+    found = extract_main_text(frame(session, rows, PAGES), explain=True)
+    found = found.select("page_id", "text", "partner_path")
     assert_same_rows(found, [(n, article(n), paths[n ^ 1]) for n in range(202)])
 
 
