@@ -21,7 +21,8 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 <
 def prefer_small_batches(spark: SparkSession) -> None:
     """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
 
-    Each batch is held several times over, all of them outside the executor's heap.
+    Each batch is held several times over, all of them outside the executor's heap. Operators leave
+    the session alone, so an application that is short of memory calls this once.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
@@ -41,7 +42,6 @@ def runs(texts: pa.Array, run_bytes: int = _RUN_BYTES) -> Iterator[pa.Array]:
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``compute`` to the `runs` of a text column."""
-    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -13,7 +13,7 @@ Queries report digests of bulky outputs, so that two runs can be compared withou
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -23,15 +23,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millwatch.llm import byte_bpe, chat_markup
+from millwatch.llm.batches import prefer_small_batches
 from millwatch.llm.chat import format_conversations
 from millwatch.llm.exact_dedup import exact_copy_groups, lower_ascii
 from millwatch.llm.frames import text_or_empty, type_of
 from millwatch.llm.html_extraction import extract_main_text
 from millwatch.llm.line_dedup import remove_lines, widespread_lines
+from millwatch.llm.manifest import Manifest, ManifestLayout, folded_root, proof_siblings
 from millwatch.llm.near_dedup import NearDedupSettings, near_duplicate_classes
 from millwatch.llm.packing import pack_pieces
+from millwatch.llm.prefix_trie import prefix_trie
 from millwatch.llm.quality_classifier import fit_quality, score_quality
 from millwatch.llm.quality_rules import apply_rules
+from millwatch.llm.secret_scan import NOVEL, SHAPES, scan_secrets
 from millwatch.llm.tokenizing import ID_TYPE, token_pieces, tokenizer_file
 from millwatch.llm.toxicity import fit_toxicity, score_toxicity
 from millwatch.plans.dataset import table_path
@@ -41,9 +45,13 @@ GOOD_FROM = 0.5
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
+# Ids that differ only in this many last bits are gathered in one list.
+_RANGE_BITS = 10
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables, in a session that is set to `prefer_small_batches`."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -116,8 +124,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     extracted = extract_main_text(table(spark, data_dir, "pages"))
-    n_chars = F.length("text").cast("long").alias("n_chars")
-    return extracted.select("page_id", "url", "text", n_chars, "partner_path", "n_shared_lines")
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +145,76 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_lines(docs, widespread_lines(docs)).select("doc_id", "text", "n_removed_lines")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with the count and digest of the known shapes."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
+        F.sha2(listed(of_kind(*SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kind(NOVEL)).cast("long").alias("n_novel"),
+    )
+
+
+def manifest_audit(docs: DataFrame, presented: Column) -> DataFrame:
+    """Each document's entry in the manifest of ``docs``, and whether a text passes as its own.
+
+    ``presented`` is the text to be checked. It is ``verified`` if its leaf and the document's proof
+    fold to the root.
+    """
+    layout = ManifestLayout()
+    claimed = docs.select(*layout.fields, layout.leaf(text=presented).alias("presented_leaf"))
+    manifest = Manifest(claimed, layout, keep=["doc_id", "presented_leaf"])
+    audit = manifest.entries().select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root()).cast("string").alias("root"),
+        F.sha2(proof_siblings(F.col("proof")), 256).alias("proof_sha256"),
+        folded_root(F.col("presented_leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return audit.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, with a digest of those that end at each.
+
+    Their ids are digested ascending and joined by commas. That is done for bounded ranges of ids
+    first; a digest cannot be merged, so a node's ranges then stream through one task, in order.
+    """
+
+    def digest_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = (one for batch in batches for one in batch.to_pylist())
+        rows = (
+            {"node": node, "ends_sha256": _joined_digest(one["ids"] for one in own)}
+            for node, own in groupby(ranges, lambda one: one["node"])
+        )
+        while some := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    trie = prefix_trie(turns, conversations)
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    digests = (
+        trie.endings.where("conv_id IS NOT NULL")
+        .groupBy("node", F.shiftright("conv_id", _RANGE_BITS).alias("range"))
+        .agg(ids.alias("ids"))
+        .repartition("node")
+        .sortWithinPartitions("node", "range")
+        .mapInArrow(digest_ranges, "node BIGINT, ends_sha256 STRING")
+    )
+    nodes = trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": _joined_digest([])})
+    counts = "depth parent_conv_id n_convs n_children n_leaves saved_tokens".split()
+    return nodes.select("conv_id", *counts, "ends_sha256")
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Tokenize and pack ``docs``, with a checksum in place of each piece's ids."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
@@ -170,6 +247,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return formatted.where("NOT is_split").mapInArrow(read_back, schema).union(split)
 
 
+def _joined_digest(texts: Iterable[str]) -> str:
+    digest = hashlib.sha256()
+    for number, text in enumerate(texts):
+        digest.update(f",{text}".encode() if number else text.encode())
+    return digest.hexdigest()
+
+
 def _digests(parts: Iterator[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0

@@ -20,7 +20,6 @@ from millwatch.llm.batches import (
     PerWorker,
     offsets_of,
     owners_of,
-    prefer_small_batches,
     runs,
     split_words,
 )
@@ -52,7 +51,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    prefer_small_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = PerWorker(docs.sparkSession, _Encoder, definition)
 
