@@ -111,7 +111,8 @@ def test_each_poll_of_the_dashboard_shows_just_the_messages_so_far(spark, data_r
     half = max(n for n in range(1, len(rows) // 2 + 1) if max(arrivals[:n]) < min(arrivals[n:]))
     polls = replays.service_dashboard(spark, data_dir)
     for poll, size in [(1, half), (2, len(rows))]:
-        expected = stated("dashboard_snapshot", data_dir, readings=arrow_table(rows[:size], READINGS))
+        so_far = arrow_table(rows[:size], READINGS)
+        expected = stated("dashboard_snapshot", data_dir, readings=so_far)
         shown = polls.where(F.col("poll") == poll)
         assert_same_table(shown.drop("poll", "as_of"), expected.select(shown.columns[2:]))
         assert tuples(shown.select("as_of").distinct()) == [(max(arrivals[:size]),)]
