@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: filtering, de-duplication and tokenizing.
+"""Preparing text corpora for language-model training: filtering, de-duplicating and auditing.
 
 Operators take a DataFrame with ``doc_id`` and ``text`` unless they say otherwise, and treat a null
 text as empty. The rest of the library does not depend on this package.

@@ -50,8 +50,8 @@ def encode(
 
     ``ranks_path`` is a tiktoken rank file, and ``pattern`` must match every character and not look
     behind. There are no special tokens. A null or empty text has no ids, and the chunk sizes never
-    change the result. Null ids and repeated rows are encoded like any other row, and other columns
-    are ignored.
+    change the result. Null ids and repeated rows are encoded like any other row, other columns
+    are ignored, and an empty table gives an empty one.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunk_chars must be positive, and overlap_chars not negative")

@@ -38,11 +38,10 @@ def exact_copy_groups(
     Rows with the same bytes form a group, and ``keep`` picks its id. Null and empty texts are one
     group, and texts of any length count in full. A null id is picked only if the group has no
     other. Repeated rows each count towards ``group_size`` and share their verdict. Columns that
-    already have one of the three names are replaced.
+    already have one of the three names are replaced, and an empty table gives an empty one.
     """
     content = text_or_empty()
-    carried = F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != "text"))
-    rows = docs.select(carried, "doc_id", content, hash_of(content))
+    rows = docs.select(_without_text(docs), "doc_id", content, hash_of(content))
     rows = rows.toDF("row", "doc_id", "content", "hash")
 
     def groups_by_bytes(texts: DataFrame) -> DataFrame:
@@ -75,13 +74,14 @@ def drop_exact_copies(
 ) -> DataFrame:
     """One row of ``docs``, unchanged, for each distinct text: that with the smallest id.
 
-    Null and empty texts are equal, null ids come last, and of repeated rows exactly one stays.
+    Null and empty texts are equal, null ids come last, and of repeated rows exactly one stays. Rows
+    that tie in text and id go by their other columns, as JSON. An empty table gives an empty one.
     """
     content, id_hash = text_or_empty(), F.xxhash64(docs["doc_id"])
     hashed = as_work_table(docs.select(id_hash.alias("id_hash"), hash_of(content).alias("hash")))
     suspects = join_side(_sharing_a_hash(hashed).select("id_hash").distinct())
     is_suspect = id_hash == suspects["id_hash"]
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.to_json(_without_text(docs)))
     compared = docs.join(suspects, is_suspect, "semi")
     compared = compared.select(hash_of(content), content, F.struct("*"), rank)
     firsts = compared.toDF("hash", "content", "row", "rank").groupBy("hash", "content")
@@ -89,6 +89,10 @@ def drop_exact_copies(
     return docs.join(suspects, is_suspect, "anti").union(firsts)
 
 
+def _without_text(docs: DataFrame) -> Column:
+    return F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != "text"))
+
+
 def _repeated_hashes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hash").count().where("count > 1").select("hash")
 

@@ -51,7 +51,7 @@ def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     All other lines stay as they are, in order, however long the text. A null text becomes empty,
     as does one of boilerplate alone. Null ids and repeated rows are treated like any other. A
-    column that is already named ``n_removed_lines`` is replaced.
+    column that is already named ``n_removed_lines`` is replaced, and an empty table stays empty.
     """
     text, text_hash = text_or_empty(), F.xxhash64(docs["text"])
     places = _lines(docs, F.col("doc_id"), text_hash.alias("text_hash"))

@@ -72,7 +72,7 @@ def near_duplicate_classes(
     ``component_id`` is the least id that links lead to, and ``kept`` says that it is the row's own.
     Texts without words (null and empty ones too) and rows without an id are linked with nothing and
     kept. Rows that share an id are one document, with the links of all its texts. Texts of any
-    length count in full, and other columns are ignored.
+    length count in full, other columns are ignored, and an empty table gives an empty one.
     """
     sketches = as_work_table(_sketches(docs, settings))
     distinct = sketches.where(F.col("digest").isNotNull()).groupBy("digest")

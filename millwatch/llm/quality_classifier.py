@@ -81,7 +81,7 @@ def fit_quality(
     """Learn from all of ``docs``, of which ``labels`` marks some as good (1) or bad (0).
 
     Documents with another label, no label or no id are the unlabelled ones. Repeated rows each
-    count. Without any label every document scores 0.5.
+    count. Without any label, as from an empty table, every document scores 0.5.
     """
     features = docs.select(
         "doc_id",
@@ -116,7 +116,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Each is a probability of being good. Rows are scored one by one over their whole text, without
     a shuffle, so repeated rows score alike. A null text is empty, and null is a metadata value like
-    any other. Columns that already have one of the three names are replaced.
+    any other. Columns that already have one of the three names are replaced, and an empty table
+    gives an empty one.
     """
 
     def scores(means: Column) -> dict[str, Column]:

@@ -153,7 +153,7 @@ def apply_rules(
     Each row is judged by its whole text alone, without a shuffle, so nulls in other columns and
     repeated rows make no difference. A null or empty text has no words. ``rejected_by`` names the
     rule that stopped the cascade; if several apply, which one may differ between runs. Columns that
-    already have one of these names are replaced.
+    already have one of these names are replaced, and an empty table gives an empty one.
     """
     order = profile_rules(docs, rules, sample_rows).cascade_order()
 

@@ -66,7 +66,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, by co-training, and that of either view."""
+    """Each document's probability of being good, by co-training, and that of either view.
+
+    A score of exactly `GOOD_FROM` counts as good.
+    """
     docs = table(spark, data_dir, "documents")
     scored = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir)))
     is_good = F.col("quality_score") >= GOOD_FROM

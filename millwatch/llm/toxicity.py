@@ -120,7 +120,8 @@ def fit_toxicity(
     examples = _examples(docs, labels, settings.copies)
     counts = _token_counts(examples)
     scan_of = _scanner(docs.sparkSession, _lexicon(counts.where("NOT withheld"), settings))
-    withheld = examples.where("withheld AND is_original")
+    withheld = examples.where("withheld AND is_original").groupBy("doc_id", "label")
+    withheld = withheld.agg(F.min("text").alias("text"))
     withheld = as_work_table(withheld.select("label", scan_of("text").alias("scan")))
 
     chance = _chance_model(withheld.where("label = 0").select("scan.*"), settings)

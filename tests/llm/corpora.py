@@ -21,7 +21,8 @@ CLASHING = """
     row hash content verdict keep_id kept id_hash rank count node size digest component component_id
     label family withheld computed toxicity quality_score metadata rejected_by n_words site place
     line line_hash cut n_removed_lines key length piece offset sequence_id ids position part host
-    path page partners found long_id
+    path page partners found long_id lines outline name group order tree index leaf subroot proof
+    prefix depth n_tokens weight
 """.split()
 
 AWKWARD_TEXTS = [

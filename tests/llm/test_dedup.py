@@ -156,3 +156,8 @@ def test_line_removal_leaves_odd_rows_as_they_are(spark):
         cleaned.select("doc_id", "text", "n_removed_lines", "cut"),
         [(doc_id, text or "", 0, "extra") for doc_id, text in odd_rows()],
     )
+
+
+def test_rows_that_tie_in_text_and_id_go_by_their_other_columns(spark):
+    rows = [(1, "same", "en", source) for source in "cab"]
+    assert [row.source for row in drop_exact_copies(documents(spark, rows)).collect()] == ["a"]

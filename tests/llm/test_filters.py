@@ -173,6 +173,10 @@ def test_the_metadata_view_teaches_the_content_view_a_kind_of_junk_that_has_no_l
         model = fit_quality(documents(spark, rows), labels, settings=settings)
         scores.append(score_quality(unseen, model).first().content_score)
     assert scores[0] > 0.25 and scores[1] < 0.1
+    odd = tuples(score_quality(odd_documents(spark), model).select("text", "quality_score"))
+    by_text = {text or "": score for text, score in odd}
+    assert len(odd) == len(odd_rows())
+    assert all(0 < score == by_text[text or ""] < 1 for text, score in odd)
 
 
 @pytest.mark.parametrize("rows", [0, 99])
