@@ -119,8 +119,8 @@ class DatedTable:
         """Replace the rows of each date that has new commits by their ``change``, in few files.
 
         Rows for which ``expire`` holds are let go of. Other dates are left alone, unless
-        ``every_date`` is asked for. All stored columns are kept, also those of other writers. Only
-        one merge may run at a time, and a read from before it must be planned anew.
+        ``every_date`` is asked for. All stored columns are kept, also those of other writers. Of
+        two merges at once only one takes effect, and a read from before it must be planned anew.
         """
         schema, day, writer = self._stored_schema(), self._date_name(), F.col("writer")
         stored, before = self._stored(schema)
@@ -134,8 +134,7 @@ class DatedTable:
             .collect()
         )
         if due:
-            merges = self._part(_MERGES)
-            number, dates = merges.next_commit(), {part.day for part in due}
+            number, dates = max(before.dates.values(), default=-1) + 1, {part.day for part in due}
             note = Replaced(
                 before.writers | {part.writer: part.last for part in due if part.writer != _MERGES},
                 before.dates | dict.fromkeys(dates, number),
@@ -143,7 +142,7 @@ class DatedTable:
             )
             kept = stored.where(day.isin(*dates) & ~expire.eqNullSafe(True))
             rows = change(kept.select(*StructType.fromDDL(schema).names))
-            merges.append(self._arranged(rows, is_merged=True), number, note._asdict())
+            self._part(_MERGES).append(self._arranged(rows, is_merged=True), number, note._asdict())
         for name in self._superseded():
             self._folder.discard(name)
 
