@@ -29,7 +29,7 @@ from millwatch.streaming import (
     service,
     silence,
 )
-from millwatch.streaming.feed import Job, Stream
+from millwatch.streaming.feed import Feed, Job, Stream
 from millwatch.streaming.processors import Clock
 from millwatch.streaming.replay import Replay
 from millwatch.workspace import work_folder

@@ -153,6 +153,20 @@ def test_upkeep_merges_expires_and_frees_without_disturbing_writers(spark, tmp_p
     assert len(last_day) == 1 and last_day[0].exists()
 
 
+def test_a_merge_that_another_overtakes_loses_and_doubles_nothing(spark, tmp_path):
+    history, rows = AlertHistory(spark, tmp_path), [frames.alert("pump", ts) for ts in (1, DAY)]
+
+    def overtaken(alerts):
+        merged = frames.alerts(spark, tuples(alerts))
+        history.append(frames.alerts(spark, rows))
+        history.compact()
+        return merged
+
+    history.append(frames.alerts(spark, rows[:1]))
+    history.merge(overtaken)
+    assert_same_rows(history.read().drop("alert_date"), [rows[0], *rows])
+
+
 def test_a_history_that_has_expired_whole_keeps_its_count_and_its_commit_numbers(spark, tmp_path):
     history, alerts = AlertHistory(spark, tmp_path), frames.alerts(spark, [frames.alert("pump", 1)])
     history.append(alerts, 5)
