@@ -52,6 +52,8 @@ _CANDIDATE = "|".join(
     ]
 )
 _ANYTHING = "|".join([*(pattern for pattern, _ in SHAPES.values()), _CANDIDATE])
+_ASSIGNED = 1
+_CALL = re.compile(r"""(?<!["'])[A-Za-z0-9]*[._][\w.]+\(""", re.ASCII)
 _WORD = re.compile(r"[A-Z]?[a-z]{3,16}(?![a-z])|[A-Z]{3,16}(?![A-Za-z])")
 
 # Words that identifiers and placeholders are commonly made of, whatever the corpus.
@@ -71,9 +73,13 @@ COMMON_WORDS = tuple(
 )
 
 _ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
-_HEXADECIMAL = re.compile(r"[0-9a-f-]+|[0-9A-F-]+")
+_HEXADECIMAL = re.compile(r"(?:[0-9a-f]{2,}+-?)++|(?:[0-9A-F]{2,}+-?)++")
+_HEXADECIMAL_CLASSES = (string.digits, "abcdef", "ABCDEF", "-")
 _LEVEL = 19
 _LEAD_LETTERS = 400
+# Sizes come in whole bytes, which is coarse for a short candidate. It is measured again, after
+# another lead and against another random string, until this many characters have been weighed.
+_CHARS_WEIGHED, _MAX_TRIALS = 144, 12
 # The compressor looks for no match in the last bytes of its input.
 _TAIL = "\n" * 16
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, novelty: DOUBLE>>"
@@ -169,16 +175,20 @@ class NoveltyMeter:
         self._compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
         # A short input would be stored as it is. After these letters, even a word that nobody has
         # used is entropy-coded, and by the letter frequencies of those that are known.
-        self._lead = "".join(random.Random(0).choices("_".join(known), k=_LEAD_LETTERS))
+        dice, letters = random.Random(0), "_".join(known)
+        self._leads = ["".join(dice.choices(letters, k=_LEAD_LETTERS)) for _ in range(_MAX_TRIALS)]
         self._context_chars = context_chars
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """What ``text[start:end]`` adds to the compressed size, over what a random string adds."""
-        candidate = text[start:end]
-        chance = "".join(random.Random(0).choices(_alphabet(candidate), k=len(candidate)))
-        known = f"{self._lead}\n{_surroundings(text, start, end, self._context_chars)}"
-        bare, real, control = (self._size(known + more) for more in ("", candidate, chance))
-        return max(real - bare, 0) / max(control - bare, 1)
+        candidate, dice = text[start:end], random.Random(0)
+        around = _surroundings(text, start, end, self._context_chars)
+        added = by_chance = 0
+        for lead in self._leads[: -(-_CHARS_WEIGHED // len(candidate))]:
+            known, chance = f"{lead}\n{around}", _random_like(candidate, dice)
+            bare, real, control = (self._size(known + more) for more in ("", candidate, chance))
+            added, by_chance = added + real - bare, by_chance + control - bare
+        return max(added, 0) / max(by_chance, 1)
 
     def _size(self, text: str) -> int:
         # How the words of a name are joined is nothing new.
@@ -212,7 +222,11 @@ def _suspects(texts: pa.Array) -> list[str | None]:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    return (match.span(match.lastindex) for match in re.finditer(_CANDIDATE, text, re.ASCII))
+    """The strings in sensitive places, but for the names of functions whose result is assigned."""
+    for match in re.finditer(_CANDIDATE, text, re.ASCII):
+        start, end = match.span(match.lastindex)
+        if match.lastindex != _ASSIGNED or not _CALL.fullmatch(text, start, end + 1):
+            yield start, end
 
 
 def _surroundings(text: str, start: int, end: int, reach: int) -> str:
@@ -238,9 +252,15 @@ def _words_around(text: str, reach: int) -> list[str]:
     return list({word.lower() for piece in near for word in _WORD.findall(piece)})
 
 
-def _alphabet(candidate: str) -> list[str]:
-    """The candidate's characters, and all others of their classes."""
+def _random_like(candidate: str, dice: random.Random) -> str:
+    """As many random characters, from the candidate's own and all others of their classes.
+
+    Digits cost more than letters, and a hexadecimal key must not pass for having drawn few of them,
+    so it is compared with one that has its digits in the same places.
+    """
     used = set(candidate)
     if _HEXADECIMAL.fullmatch(candidate):
-        return sorted(used | set(string.digits))
-    return sorted(used.union(*(letters for letters in _ALPHABETS if not used.isdisjoint(letters))))
+        classes = {one: kind for kind in _HEXADECIMAL_CLASSES for one in kind}
+        return "".join(dice.choice(classes[one]) for one in candidate)
+    alphabets = [kind for kind in _ALPHABETS if not used.isdisjoint(kind)] or [string.punctuation]
+    return "".join(dice.choices(sorted(used.union(*alphabets)), k=len(candidate)))

@@ -84,6 +84,25 @@ def test_fresh_random_keys_are_told_from_fresh_identifiers():
     assert caught >= 297 and flagged <= 3
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, "0123456789abcdef"])
+def test_the_shortest_keys_are_found_whatever_text_surrounds_them(alphabet):
+    dice = random.Random(6)
+    keys = ["".join(dice.choices(alphabet, k=dice.randint(12, 16))) for _ in range(200)]
+    texts = (f"{prose(n, 70)} auth = '{key}' {prose(-n, 70)}" for n, key in enumerate(keys))
+    assert sum(len(novel_in(text)) for text in texts) >= 197
+
+
+@pytest.mark.parametrize("filler", ["-" * 20, "*" * 20, "0" * 12, "00000000-0000-0000", "ab" * 9])
+def test_a_masked_or_blank_value_is_no_secret(filler):
+    assert novel_in(f"auth = '{filler}'") == []
+
+
+def test_a_function_that_is_called_is_no_secret_but_a_key_before_a_bracket_is():
+    assert novel_in("cache_key = zq7.xKw9_LmB4v(path)") == []
+    assert novel_in("cache_key = 'zq7.xKw9_LmB4v(path)'") == ["zq7.xKw9_LmB4v"]
+    assert novel_in(f"auth={KEY}(expired)") == [KEY]
+
+
 def test_the_corpus_teaches_its_identifiers_but_never_its_secrets(spark):
     jargon = "XKCDQZWV_JQPFZXKB"
     rows = [(n, f"{jargon.lower()}() auth={KEY} auth=mnbvcxzqwertyp") for n in range(20)]
