@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.frames import join_side, numbered
-from millwatch.llm.time_forward import HashForest
+from millwatch.llm.time_forward import DIGEST_CHARS, HashForest
 from millwatch.workspace import as_work_table
 
 
@@ -114,6 +114,40 @@ class Manifest:
         return proven.select(entry.alias("entry")).select("entry.*")
 
 
+def check_copy(
+    docs: DataFrame, entries: DataFrame, root: str | None, layout: ManifestLayout = ManifestLayout()
+) -> DataFrame:
+    """How a copy of a dataset compares with stored `Manifest.entries`, trusting only ``root``.
+
+    There is a row for each value of the layout's ``order`` on either side, null included, which the
+    entries must have kept. It counts the rows that are ``n_verified``, ``n_missing`` from the copy
+    and ``n_unlisted`` in the manifest. Its ``status`` is 'verified', 'missing' or 'unlisted', or
+    'altered' if it is both of the latter.
+
+    An entry counts only if its proof leads to the root, and once however often it is repeated, so
+    a repeated row needs a proof for each copy. Other columns are ignored, and two empty tables give
+    an empty one. A row that is gone together with its entry shows only in a new manifest's root.
+    Only digests are shuffled, and only by aggregates, so one id may have any share of the rows.
+    """
+    key, leaf, proof = F.col(layout.order).alias("key"), F.col("leaf"), F.col("proof")
+    place = F.unhex(F.sha2(F.to_json(F.transform(proof, _place_in_run)), 256))
+    genuine = entries.where((folded_root(leaf, proof) == root) & F.forall(proof, _is_whole_step))
+    listed = genuine.select(key, leaf, place).distinct().select("key", leaf, F.lit(True))
+    both = listed.union(docs.select(key, layout.leaf(), F.lit(False))).toDF("key", "leaf", "listed")
+    per_leaf = both.groupBy("key", "leaf").agg(
+        F.expr("count_if(listed) AS listed"), F.expr("count_if(NOT listed) AS present")
+    )
+    per_key = per_leaf.groupBy("key").agg(
+        F.expr("sum(least(listed, present)) AS n_verified"),
+        F.expr("sum(greatest(listed - present, 0)) AS n_missing"),
+        F.expr("sum(greatest(present - listed, 0)) AS n_unlisted"),
+    )
+    lacks, exceeds = F.col("n_missing") > 0, F.col("n_unlisted") > 0
+    status = F.when(lacks & exceeds, "altered").when(lacks, "missing").when(exceeds, "unlisted")
+    checked = per_key.withColumn("status", status.otherwise("verified"))
+    return checked.withColumnRenamed("key", layout.order)
+
+
 def folded_root(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and a proof lead to. It is the manifest's only if both are genuine."""
 
@@ -126,3 +160,11 @@ def folded_root(leaf: Column, proof: Column) -> Column:
 def proof_siblings(proof: Column) -> Column:
     """All digests of a proof as one text, level by level and from left to right."""
     return F.array_join(F.transform(proof, lambda step: F.concat(step.before, step.after)), "")
+
+
+def _place_in_run(step: Column) -> Column:
+    return F.length(step["before"]) / DIGEST_CHARS
+
+
+def _is_whole_step(step: Column) -> Column:
+    return _place_in_run(step) % 1 == 0

@@ -30,6 +30,7 @@ from millwatch.workspace import as_work_table
 
 # A proof has a step per level, from the leaf up: the digests of the siblings to either side.
 PROOF = "ARRAY<STRUCT<before: STRING, after: STRING>>"
+DIGEST_CHARS = 64
 
 _LABEL = ["tree", "block", "level", "index"]
 _NODES = (
@@ -39,7 +40,6 @@ _NODES = (
 _NODE = pa.struct(
     dict.fromkeys([*_LABEL, "width"], pa.int64()) | {"children": pa.string(), "digest": pa.string()}
 )
-_DIGEST_CHARS = 64
 _ROWS_PER_BATCH = 2_000
 
 
@@ -185,8 +185,8 @@ def _sweep_down(arity: int, run: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                     roots.append(root)
                     proofs.append(steps)
                     continue
-                for place, at in enumerate(range(0, len(children), _DIGEST_CHARS)):
-                    step = children[:at], children[at + _DIGEST_CHARS :]
+                for place, at in enumerate(range(0, len(children), DIGEST_CHARS)):
+                    step = children[:at], children[at + DIGEST_CHARS :]
                     heappush(queue, (1 - level, -index * arity - place, root, [step, *steps]))
             is_recipient = pc.and_(pc.equal(batch["level"], 0), batch["root"].is_null())
             rows = batch["row"].filter(is_recipient)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwatch.llm import frames, queries
-from millwatch.llm.manifest import Manifest, ManifestLayout, folded_root, proof_siblings
+from millwatch.llm.manifest import Manifest, ManifestLayout, check_copy, folded_root, proof_siblings
 from tests.checking import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
@@ -44,6 +44,34 @@ def test_odd_rows_verify_unless_their_text_has_changed(spark, monkeypatch):
     assert_same_rows(queries.manifest_audit(docs, F.replace("text", F.lit("\n"))), expected)
 
 
+def test_a_copy_is_checked_against_stored_entries_by_the_root_alone(spark, tmp_path):
+    kept = [(1, "same"), (None, None), (2, "twice"), (2, "twice"), (3, "once"), (4, "halved")]
+    manifest = Manifest(documents(spark, [*kept, (4, "halved"), (5, ""), (6, "gone")]))
+    manifest.entries().write.parquet(f"{tmp_path}/entries")
+    entries = spark.read.parquet(f"{tmp_path}/entries")
+    copy = documents(spark, [*kept, (3, "once"), (5, None), (7, "smuggled")])
+    # Whoever changed the copy has also repeated one entry and invented another.
+    repeated = entries.where("doc_id = 3")
+    smuggled = copy.where("doc_id = 7").select(ManifestLayout().leaf()).first()[0]
+    invented = repeated.withColumns({"doc_id": F.lit(7), "leaf": F.lit(smuggled)})
+    claimed = entries.union(repeated).union(invented)
+    copy = with_clashing_columns(copy).withColumns({"leaf": F.lit(0), "key": F.lit(0)})
+    assert_same_rows(
+        check_copy(copy, claimed, manifest.root()),
+        [
+            (None, 1, 0, 0, "verified"),
+            (1, 1, 0, 0, "verified"),
+            (2, 2, 0, 0, "verified"),
+            (3, 1, 0, 1, "unlisted"),
+            (4, 1, 1, 0, "missing"),
+            (5, 0, 1, 1, "altered"),
+            (6, 0, 1, 0, "missing"),
+            (7, 0, 0, 1, "unlisted"),
+        ],
+    )
+    assert check_copy(copy.limit(0), entries.limit(0), None).collect() == []
+
+
 def test_an_empty_table_has_no_root_and_no_entries(spark):
     manifest = Manifest(documents(spark, []))
     assert manifest.root() is None and manifest.entries().collect() == []
