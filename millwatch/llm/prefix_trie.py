@@ -36,10 +36,13 @@ class Trie(NamedTuple):
             members; ``n_children``; ``n_tokens`` of the last turn; and, over the subtree with its
             top, the childless nodes ``n_leaves`` and the ``saved_tokens``.
         endings: for each ``conv_id``, the ``node`` that is the whole conversation.
+        turns: for each ``node`` but the root, its ``parent`` and the ``role`` and ``text`` of its
+            last turn. With ``endings``, that is all conversations with each opening stored once.
     """
 
     nodes: DataFrame
     endings: DataFrame
+    turns: DataFrame
 
 
 def word_count(text: Column) -> Column:
@@ -61,7 +64,8 @@ def prefix_trie(
     without ``conv_id`` form one conversation, which names a node only if it is the sole member.
     Other columns are ignored. Without any conversation there is no node, not even a root.
     """
-    prefixes = reached = as_work_table(_prefixes(turns, n_tokens))
+    digested = _digested(turns, n_tokens)
+    prefixes = reached = as_work_table(_prefixes(digested))
     if conversations is not None:
         reached = reached.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
     no_turns = _identity([F.lit(0)] * _LANES)
@@ -81,21 +85,39 @@ def prefix_trie(
     }
     totals = subtree_totals(linked.withColumns(weights), list(weights))
     endings = join_back(ends, nodes.select("prefix", "node"), ["prefix"]).drop("prefix")
-    return Trie(linked.join(totals, "node"), endings)
+    return Trie(linked.join(totals, "node"), endings, _last_turns(linked, digested, turns))
 
 
-def _prefixes(turns: DataFrame, n_tokens: Column | None) -> DataFrame:
-    """For each turn, the identity of the ``prefix`` that it ends and of the one ``shorter``."""
+def _turn_digest() -> Column:
     role, text = text_or_empty("role"), text_or_empty()
+    return F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)).alias("digest")
+
+
+def _digested(turns: DataFrame, n_tokens: Column | None) -> DataFrame:
+    """The turns without their texts, each with an id. A node takes the least of those ending it."""
+    n_tokens = word_count(text_or_empty()) if n_tokens is None else n_tokens
     digested = turns.select(
         "conv_id",
         "turn",
-        F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)).alias("digest"),
-        (word_count(text) if n_tokens is None else n_tokens).cast("long").alias("n_tokens"),
+        _turn_digest(),
+        n_tokens.cast("long").alias("n_tokens"),
         F.monotonically_increasing_id().alias("node"),
     )
-    # Once stored, the ids are fixed. A node takes the least id of the turns that end it.
-    digested = as_work_table(digested).withColumn("conversation", F.struct("conv_id"))
+    # Once stored, the ids are fixed.
+    return as_work_table(digested)
+
+
+def _last_turns(nodes: DataFrame, digested: DataFrame, turns: DataFrame) -> DataFrame:
+    """The nodes with their role and text. Equal turns are reduced to one before they are joined."""
+    said = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    texts = turns.select(*said).distinct().select("*", _turn_digest())
+    wanted = nodes.select("node", "parent").join(digested.select("node", "digest"), "node")
+    return join_back(wanted, texts, ["digest"]).drop("digest")
+
+
+def _prefixes(digested: DataFrame) -> DataFrame:
+    """For each turn, the identity of the ``prefix`` that it ends and of the one ``shorter``."""
+    digested = digested.withColumn("conversation", F.struct("conv_id"))
     census = Census.of(digested, ["conversation"])
     placed = census.cut(digested, ["turn", "digest", "node"]).scan(depth=scans.row_number())
 

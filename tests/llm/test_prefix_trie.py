@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from millwatch.llm import queries, tree_contraction
+from millwatch.llm.prefix_trie import prefix_trie
 from millwatch.llm.tree_contraction import subtree_totals
 from tests.checking import assert_same_rows
 from tests.frames import frame, groups_cut_above
@@ -62,5 +63,25 @@ def test_the_trie_of_odd_rows_with_long_conversations_cut_into_slices(spark):
     assert {kind for _, kind in report.dtypes[:-1]} == {"bigint"}
 
 
+def test_conversations_are_read_back_from_the_trie_that_holds_each_opening_once(spark):
+    hi, ok, blank = ("user", "hi"), ("assistant", "ok"), ("", "")
+    talks = {1: [hi, ok], 2: [hi, ok, hi], 3: [hi, blank], 4: [], 5: [hi, ok], None: [ok]}
+    rows = [
+        (conv_id, at, role or None, text or None)
+        for conv_id, turns in talks.items()
+        for at, (role, text) in enumerate(turns)
+    ]
+    turns = frame(spark, rows, TURNS).selectExpr("*", "0 AS digest", "0 AS node")
+    trie = prefix_trie(turns, frame(spark, [(4,)], "conv_id BIGINT"))
+    stored = trie.turns.collect()
+
+    def spelled(node):
+        last = [turn for turn in stored if turn.node == node]
+        return [*spelled(last[0].parent), (last[0].role, last[0].text)] if last else []
+
+    assert {end.conv_id: spelled(end.node) for end in trie.endings.collect()} == talks
+    assert len(stored) == 5
+
+
 def test_without_conversations_there_is_no_node(spark):
     assert queries.trie_report(frame(spark, [], TURNS)).collect() == []
