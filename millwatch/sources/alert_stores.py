@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from millwatch.sources.committed import COMMIT
 from millwatch.sources.folders import Folder
-from millwatch.sources.history import AlertHistory
+from millwatch.sources.history import AlertHistory, StreamedHistory
 from millwatch.sources.live_store import DEFAULT_CAPACITY, LiveAlerts
 
 BOUNDED, HISTORY = KINDS = ("bounded", "history")
@@ -20,10 +20,12 @@ def open_store(
     kind: str | None = None,
     writer: str = "batch",
     capacity: int = DEFAULT_CAPACITY,
+    merge_after: int | None = None,
 ) -> AlertStore:
     """The store at ``path``, which must be empty or of that ``kind`` if one is named.
 
-    'bounded' keeps the newest ``capacity`` alerts, and 'history' keeps all.
+    'bounded' keeps the newest ``capacity`` alerts, and 'history' keeps all. With ``merge_after``,
+    a history compacts itself each time this writer has made that many appends.
     """
     if kind not in (*KINDS, None):
         raise ValueError(f"an alert store is {BOUNDED!r} or {HISTORY!r}, not {kind!r}")
@@ -35,4 +37,6 @@ def open_store(
             kind = found
     if kind == BOUNDED:
         return LiveAlerts(spark, path, capacity, writer)
-    return AlertHistory(spark, path, writer)
+    if merge_after is None:
+        return AlertHistory(spark, path, writer)
+    return StreamedHistory(spark, path, writer, merge_after=merge_after)

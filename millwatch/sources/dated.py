@@ -72,8 +72,7 @@ class DatedTable:
         number = self._next_commit() if number is None else number
         if merged is None or number > merged:
             own.append(self._arranged(rows.select(*self._columns), is_merged=False), number)
-        if self._folder.is_ours(f"writer={self._writer}/{COMMIT}={merged}"):
-            own.discard([older for older in own.commits() if older <= merged])
+        self._free_own_through(merged)
 
     def append_where(
         self, rows: DataFrame, condition: Column, take_rest: Callable[[DataFrame], None]
@@ -122,6 +121,17 @@ class DatedTable:
         ``every_date`` is asked for. All stored columns are kept, also those of other writers. Of
         two merges at once only one takes effect, and a read from before it must be planned anew.
         """
+        self._rewrite(change, expire, every_date)
+        for name in self._superseded():
+            self._folder.discard(name)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier runs that no reader uses any more, and that may be deleted."""
+        return [self._folder / name for name in self._superseded()]
+
+    def _rewrite(
+        self, change: Callable[[DataFrame], DataFrame], expire: Column | None, every_date: bool
+    ) -> None:
         schema, day, writer = self._stored_schema(), self._date_name(), F.col("writer")
         stored, before = self._stored(schema)
         stored = stored.where(F.col(COMMIT).isNotNull())
@@ -143,12 +153,11 @@ class DatedTable:
             kept = stored.where(day.isin(*dates) & ~expire.eqNullSafe(True))
             rows = change(kept.select(*StructType.fromDDL(schema).names))
             self._part(_MERGES).append(self._arranged(rows, is_merged=True), number, note._asdict())
-        for name in self._superseded():
-            self._folder.discard(name)
 
-    def superseded(self) -> list[str]:
-        """The folders of earlier runs that no reader uses any more, and that may be deleted."""
-        return [self._folder / name for name in self._superseded()]
+    def _free_own_through(self, merged: int | None) -> None:
+        if self._folder.is_ours(f"writer={self._writer}/{COMMIT}={merged}"):
+            own = self._part(self._writer)
+            own.discard([older for older in own.commits() if older <= merged])
 
     def _arranged(self, rows: DataFrame, is_merged: bool) -> DataFrame:
         rows = rows.withColumns(self._layout)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,10 @@ from millwatch.sources.dated import UNDATED, DatedTable
 # Each further look for a page's alerts goes back this many times as many dates.
 _WIDENING = 4
 
+DEFAULT_MERGE_AFTER = 200
+
+_log = logging.getLogger(__name__)
+
 
 class AlertHistory(DatedTable):
     """The alerts of all jobs, by ``alert_date``. Nothing is de-duplicated or respelled.
@@ -101,6 +109,54 @@ class AlertHistory(DatedTable):
         )
 
 
+class StreamedHistory(AlertHistory):
+    """The history as a stream writes it: compacted once it has ``merge_after`` new appends.
+
+    What one merge replaces is deleted only at the next, so reads that are under way can finish.
+    However long it lasts, a run thus leaves readers at most twice that many appends to list. A
+    merge rewrites the dates that have new alerts, so a higher number means less writing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        writer: str,
+        schema: str = ALERTS,
+        merge_after: int = DEFAULT_MERGE_AFTER,
+    ) -> None:
+        if merge_after < 1:
+            raise ValueError("merge_after must be at least 1")
+        super().__init__(spark, path, writer, schema)
+        self._merge_after = merge_after
+        self._retired: set[str] = set()
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add a micro-batch's ``rows``, unless this writer has already written that ``number``.
+
+        A merge comes only before a new batch, so it takes in none that the stream may repeat.
+        """
+        commits = self._part(self._writer).commits()
+        pending = {f"writer={self._writer}/{COMMIT}={older}" for older in commits} - self._retired
+        if len(pending) >= self._merge_after and number not in commits:
+            self._tend()
+        super().append(rows, number)
+
+    def _free_own_through(self, merged: int | None) -> None:
+        """Merged appends stay until the next merge."""
+
+    def _tend(self) -> None:
+        for name in self._retired:
+            self._folder.discard(name)
+        try:
+            self._rewrite(lambda rows: rows, expire=None, every_date=False)
+        except (OSError, Py4JJavaError, PySparkException):
+            # Another job's merge may have come between. Nothing is lost, and alerts must go on.
+            _log.exception("merging %s failed; the next append tries again", self._folder.path)
+        else:
+            self._retired = set(self._superseded())
+
+
 def readings_table(spark: SparkSession, path: str, writer: str = "batch") -> DatedTable:
     """Clean readings, by ``arrival_date``."""
     return DatedTable(spark, path, READINGS, "arrival_ts", "arrival_date", writer)

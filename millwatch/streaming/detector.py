@@ -13,7 +13,7 @@ from millwatch.operators.rules import fired_alerts
 from millwatch.schemas import ALERTS, DROPOUT, READINGS, column_names
 from millwatch.settings import DEFAULTS, DetectorSettings
 from millwatch.sources.alert_stores import AlertStore
-from millwatch.sources.history import AlertHistory
+from millwatch.sources.history import DEFAULT_MERGE_AFTER, StreamedHistory
 from millwatch.sources.tables import empty_table
 from millwatch.streaming import keyed
 from millwatch.streaming.checkpoints import writer_name
@@ -33,9 +33,14 @@ def start_pattern_detection(
     store: str,
     checkpoint: str,
     settings: DetectorSettings = DEFAULTS,
+    merge_after: int = DEFAULT_MERGE_AFTER,
 ) -> StreamingQuery:
-    """Store the OVERHEAT, FLATLINE and SPIKE alerts of a readings feed, each with its seq."""
-    history = AlertHistory(spark, store, writer_name(spark, checkpoint, "patterns"), READING_ALERTS)
+    """Store the OVERHEAT, FLATLINE and SPIKE alerts of a readings feed, each with its seq.
+
+    The history is compacted after every ``merge_after`` micro-batches with alerts.
+    """
+    writer = writer_name(spark, checkpoint, "patterns")
+    history = StreamedHistory(spark, store, writer, READING_ALERTS, merge_after)
     events = PatternProcessor(settings).events(keyed.raw_by_series(feed.read(spark, READINGS)))
     return store_alerts(events, feed, history, checkpoint, settings)
 

@@ -7,6 +7,7 @@ reading. Bound the micro-batch at the source, and that bounds what a series' tas
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -92,6 +93,24 @@ def read_state(spark: SparkSession, checkpoint: str, batch: int, **options: obje
     return reader.load(query_folder(checkpoint))
 
 
+def feed_time(spark: SparkSession, checkpoint: str, batch: int) -> int:
+    """The last arrival that a job had seen by the end of that micro-batch: its next watermark."""
+    commit = Folder(spark, f"{query_folder(checkpoint)}/commits").read_text(str(batch))
+    return json.loads(commit.splitlines()[-1])["nextBatchWatermarkMs"]
+
+
+def one_series(state: DataFrame, device_id: str, metric: str) -> DataFrame:
+    """The row of one series, or none, from an unshuffled `read_state` with the key's columns.
+
+    Spark's source takes no filter, and would load every partition's store to find it. State is
+    partitioned by the hash of its key, so only the one task that can hold the series is run.
+    """
+    spark, key = state.sparkSession, [F.lit(device_id), F.lit(metric)]
+    found = state.where((F.col("device_id") == device_id) & (F.col("metric") == metric)).rdd
+    home = spark.range(1).select(F.pmod(F.hash(*key), F.lit(found.getNumPartitions()))).first()[0]
+    return spark.createDataFrame(spark.sparkContext.runJob(found, list, [home]), state.schema)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:

@@ -61,11 +61,19 @@ def look_up_series(
     metric: str = TEMPERATURE,
     settings: DetectorSettings = DEFAULTS,
 ) -> DataFrame:
-    """One series' statistics straight from the state of `start_device_stats`: one row, or none."""
-    state = read_series_state(spark, checkpoint, keyed.last_batch(spark, checkpoint))
-    is_wanted = (F.col("device_id") == device_id) & (F.col("metric") == metric)
-    windows = incremental.last_windows(state.where(is_wanted & (F.col("window_count") > 0)))
-    return devices.as_stats(windows, state.agg(F.max("last_arrival")).scalar(), settings)
+    """One series' statistics from the state of a job that keeps windows: one row, or none.
+
+    Only the series' own partition of the state is read. It is stale by the feed's time or, on a
+    dead feed, once a sweep has found it silent.
+    """
+    batch = keyed.last_batch(spark, checkpoint)
+    state, now = read_series_state(spark, checkpoint, batch), None
+    if batch >= 0:
+        state = keyed.one_series(state, device_id, metric)
+        feed_time = F.lit(keyed.feed_time(spark, checkpoint, batch))
+        now = state.agg(F.max(F.greatest("last_dropout", feed_time))).scalar()
+    windows = incremental.last_windows(state.where(F.col("window_count") > 0))
+    return devices.as_stats(windows, now, settings)
 
 
 def read_device_stats(

@@ -17,6 +17,7 @@ from millwatch.settings import DetectorSettings
 from millwatch.sources.alert_stores import open_store
 from millwatch.sources.folders import Folder
 from millwatch.streaming.keyed import NAMELESS, last_batch
+from millwatch.streaming.live_readings import look_up_series
 from millwatch.streaming.processors import read_series_state
 from millwatch.workspace import materialize
 
@@ -61,8 +62,8 @@ def read_series(
     spark: SparkSession, checkpoint: str, device_id: str, metric: str = TEMPERATURE
 ) -> DataFrame:
     """The service's current statistics of one series: one row, or none if it never reported."""
-    is_wanted = (F.col("device_id") == device_id) & (F.col("metric") == metric)
-    return _Snapshot(spark, checkpoint).stats().where(is_wanted)
+    settings = Setup.load(spark, checkpoint).settings
+    return look_up_series(spark, checkpoint, device_id, metric, settings)
 
 
 def read_dashboard(spark: SparkSession, checkpoint: str, alert_rows: int = 25) -> DataFrame:

@@ -19,6 +19,7 @@ from millwatch.schemas import MESSAGES, READINGS
 from millwatch.settings import DEFAULTS, DetectorSettings
 from millwatch.sources.alert_stores import BOUNDED, open_store
 from millwatch.sources.folders import Folder
+from millwatch.sources.history import DEFAULT_MERGE_AFTER
 from millwatch.sources.live_store import DEFAULT_CAPACITY
 from millwatch.streaming import keyed
 from millwatch.streaming.checkpoints import writer_name
@@ -43,11 +44,13 @@ def start_service(
     clock: Clock | None = wall_clock,
     sink: str = BOUNDED,
     capacity: int = DEFAULT_CAPACITY,
+    merge_after: int = DEFAULT_MERGE_AFTER,
 ) -> Job:
     """The whole service: messages or readings in, all four patterns evaluated, only alerts stored.
 
     ``feed`` is a folder of messages, or a `Stream` of messages or of raw readings. With the
-    ``sink`` 'bounded', ``store`` keeps the newest ``capacity`` alerts; with 'history', all of them.
+    ``sink`` 'bounded', ``store`` keeps the newest ``capacity`` alerts; with 'history', all of them,
+    and the service compacts it after every ``merge_after`` micro-batches with alerts.
 
     When the feed is dead, sweeps go on by ``clock``, so the service runs until it is stopped.
     Sweeps missed while it was down are made up for, but none from before its first start. Without a
@@ -58,7 +61,7 @@ def start_service(
     if clock and feed.every is None:
         raise ValueError("a service with a clock never ends, so its feed needs an interval")
     writer = writer_name(spark, checkpoint, "service")
-    alerts = open_store(spark, store, sink, writer, capacity)
+    alerts = open_store(spark, store, sink, writer, capacity, merge_after)
     rows = feed.read(spark, MESSAGES if feed.offers(MESSAGES) else READINGS)
     Setup(str(store), sink, writer, settings).save(spark, checkpoint)
 

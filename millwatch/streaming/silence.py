@@ -20,7 +20,7 @@ from millwatch.operators import cleaning
 from millwatch.operators.dropouts import sweep_alerts
 from millwatch.schemas import ALERT_COLUMNS, DROPOUT, READINGS, SERIES, column_names
 from millwatch.settings import DEFAULTS, LONG_MAX, DetectorSettings
-from millwatch.sources.history import AlertHistory
+from millwatch.sources.history import AlertHistory, StreamedHistory
 from millwatch.streaming.checkpoints import writer_name
 from millwatch.streaming.feed import Source, computed_once
 
@@ -174,5 +174,5 @@ def _as_frame(series: tuple, silences: list[tuple]) -> Iterator[pd.DataFrame]:
 
 def _store(alerts: DataFrame, feed: Source, store: str, checkpoint: str) -> StreamingQuery:
     spark = alerts.sparkSession
-    history = AlertHistory(spark, store, writer_name(spark, checkpoint, "watch"))
+    history = StreamedHistory(spark, store, writer_name(spark, checkpoint, "watch"))
     return feed.for_each_batch(alerts, checkpoint, computed_once(history.append))
