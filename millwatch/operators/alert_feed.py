@@ -89,14 +89,16 @@ def newest_pages(requests: DataFrame, alerts: DataFrame) -> DataFrame:
 def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     """Answer each request with the page that `recent` would have given at ``request_ts``.
 
-    An alert appears in four feeds: with or without each filter. Requests are sorted into their
-    feed, where a running count tells the rank at which their page starts, and each then fetches
-    just its own ranks. No request is compared with alerts that it does not return.
+    An alert belongs to four feeds, with or without each filter, and enters those that are asked
+    for. Requests are sorted into their feed, where a running count tells the rank at which their
+    page starts, and each then fetches just its own ranks. No request is compared with alerts that
+    it does not return.
     """
     asked = _feeds_of(requests).select(
         "request_id", F.expr("request_ts AS ts"), *_SCOPE, "limit", F.lit(False).alias("is_alert")
     )
-    timeline = _in_every_feed(alerts).unionByName(asked, allowMissingColumns=True)
+    listed = prefilter(_in_every_feed(alerts), asked, _SCOPE)
+    timeline = listed.unionByName(asked, allowMissingColumns=True)
     timeline = timeline.withColumn("age", F.bitwise_not("ts"))
     rank = F.col("rank")
     order = ["age", "is_alert", "request_id", *_tie_breakers(FEED_TIES), "signs", "copy"]

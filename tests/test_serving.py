@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -97,3 +98,13 @@ def test_only_the_top_of_each_requested_feed_is_shuffled(spark, store):
     ]
     assert_same_rows(pages, expected)
     assert {repr(row.trigger_value) for row in pages.collect()} == {"-0.0"}
+
+
+def test_pages_of_the_past_sort_only_the_feeds_that_are_asked_for(spark, store, monkeypatch):
+    sort = Mock(wraps=alert_feed.in_slices)
+    monkeypatch.setattr(alert_feed, "in_slices", sort)
+    alerts = AlertHistory(spark, store).read().where("ts < 4000000")
+    requests = frames.frame(spark, [(0, 900_000, "m1", None, 2)], ALERT_REQUESTS)
+    pages = alert_feed.answer_alert_requests(requests, alerts)
+    assert_same_rows(pages.select("position", "alert_id"), [(1, "1001"), (2, "501")])
+    assert sort.call_args.args[0].where("is_alert").count() == 10
