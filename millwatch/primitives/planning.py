@@ -16,8 +16,14 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table that is too small to give each core a task, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    """Spread a table that is too small to give each core a task, ahead of costly work per row.
+
+    Spark cuts a small input into one split per core, but a Parquet row group goes whole to one of
+    them. So until there are more splits than cores, only a file counts as work for a task.
+    """
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if tasks <= cores:
+        tasks = min(tasks, len(rows.inputFiles()) or tasks)
+    return rows if 2 * tasks > cores else rows.repartition(cores)

@@ -21,6 +21,7 @@ from millwatch.operators import alert_feed, causes
 from millwatch.plans import detection, fleet, history
 from millwatch.primitives import joins, neighbours, scans
 from millwatch.primitives.components import connected_components
+from millwatch.primitives.planning import over_all_cores
 from millwatch.primitives.recurrence import Recurrence, latch, with_linear, with_state
 from millwatch.primitives.slices import SLICE, in_slices
 from millwatch.primitives.spans import join_within
@@ -296,3 +297,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_one_row_group_is_spread_over_all_cores_however_many_splits_its_file_has(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.range(0, 50_000, numPartitions=1).write.parquet(f"{tmp_path}/table")
+    rows = session.read.parquet(f"{tmp_path}/table")
+    assert over_all_cores(rows).select(F.spark_partition_id()).distinct().count() == cores
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    large = session.read.parquet(f"{tmp_path}/table")
+    assert over_all_cores(large) is large
