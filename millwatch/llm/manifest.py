@@ -126,13 +126,12 @@ def check_copy(
 
     An entry counts only if its proof leads to the root, and once however often it is repeated, so
     a repeated row needs a proof for each copy. Other columns are ignored, and two empty tables give
-    an empty one. A row that is gone together with its entry shows only in a new manifest's root.
+    an empty one. A row that is gone together with its entry shows in `gaps_in_entries`.
     Only digests are shuffled, and only by aggregates, so one id may have any share of the rows.
     """
-    key, leaf, proof = F.col(layout.order).alias("key"), F.col("leaf"), F.col("proof")
-    place = F.unhex(F.sha2(F.to_json(F.transform(proof, _place_in_run)), 256))
-    genuine = entries.where((folded_root(leaf, proof) == root) & F.forall(proof, _is_whole_step))
-    listed = genuine.select(key, leaf, place).distinct().select("key", leaf, F.lit(True))
+    key, places = F.col(layout.order).alias("key"), F.transform("proof", _place_in_run)
+    listed = _genuine(entries, root).select(key, "leaf", places).distinct()
+    listed = listed.select("key", "leaf", F.lit(True))
     both = listed.union(docs.select(key, layout.leaf(), F.lit(False))).toDF("key", "leaf", "listed")
     per_leaf = both.groupBy("key", "leaf").agg(
         F.expr("count_if(listed) AS listed"), F.expr("count_if(NOT listed) AS present")
@@ -148,6 +147,40 @@ def check_copy(
     return checked.withColumnRenamed("key", layout.order)
 
 
+def gaps_in_entries(
+    entries: DataFrame, root: str | None, layout: ManifestLayout = ManifestLayout()
+) -> DataFrame:
+    """One row for each run of leaves under ``root`` that the stored ``entries`` lack.
+
+    A copy is complete if this is empty and `check_copy` has verified all of it. ``after`` is the
+    layout's ``order`` of the entry before the gap, and ``after_leaf`` its digest; both are null for
+    a gap at the very start. Forged and repeated entries are ignored, and no root means no gap.
+
+    A proof shows where its leaf lies, and also where the next one must. Matching those two places
+    is one aggregate over two short rows per entry, and no tree is built again.
+    """
+    proof, places = F.col("proof"), F.transform("proof", _place_in_run)
+
+    def subtree(branches: Column, offset: int) -> Column:
+        """The way up from the lowest level that ``branches``; it names a subtree's first leaf."""
+        level = F.array_position(branches, True).cast("int")
+        above = F.slice(places, level + 1, F.size(proof))
+        return F.when(level > 0, F.array_prepend(above, F.element_at(places, level) + offset))
+
+    first = F.array().cast("ARRAY<INT>")
+    own = F.coalesce(subtree(F.transform(proof, lambda step: step["before"] != ""), 0), first)
+    following = subtree(F.transform(proof, lambda step: step["after"] != ""), 1)
+    claims = _genuine(entries, root).select(
+        F.posexplode(F.array(own, following)).alias("is_next", "place"),
+        F.struct(F.col(layout.order).alias("after"), F.col("leaf").alias("after_leaf")).alias("by"),
+    )
+    start = entries.sparkSession.range(int(root is not None))
+    start = start.select(F.lit(1).alias("is_next"), first.alias("place"))
+    claims = claims.where("place IS NOT NULL").unionByName(start, allowMissingColumns=True)
+    met = claims.groupBy("place").agg(F.min("is_next").alias("is_gap"), F.min("by").alias("by"))
+    return met.where("is_gap = 1").select("by.*")
+
+
 def folded_root(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and a proof lead to. It is the manifest's only if both are genuine."""
 
@@ -162,9 +195,17 @@ def proof_siblings(proof: Column) -> Column:
     return F.array_join(F.transform(proof, lambda step: F.concat(step.before, step.after)), "")
 
 
+def _genuine(entries: DataFrame, root: str | None) -> DataFrame:
+    leaf, proof = F.col("leaf"), F.col("proof")
+    is_well_formed = (F.length(leaf) == DIGEST_CHARS) & F.forall(proof, _has_only_digests)
+    return entries.where(is_well_formed & (folded_root(leaf, proof) == root))
+
+
 def _place_in_run(step: Column) -> Column:
-    return F.length(step["before"]) / DIGEST_CHARS
+    return (F.length(step["before"]) / DIGEST_CHARS).cast("int")
 
 
-def _is_whole_step(step: Column) -> Column:
-    return _place_in_run(step) % 1 == 0
+def _has_only_digests(step: Column) -> Column:
+    """Framed fields are never all hexadecimal, so a row that quotes a digest is not its parent."""
+    is_hexadecimal = ~F.concat(step["before"], step["after"]).rlike("[^0-9a-f]")
+    return is_hexadecimal & (F.length(step["before"]) % DIGEST_CHARS == 0)

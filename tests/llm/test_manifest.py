@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from millwatch.llm import frames, queries
-from millwatch.llm.manifest import Manifest, ManifestLayout, check_copy, folded_root, proof_siblings
+from millwatch.llm.manifest import (
+    Manifest,
+    ManifestLayout,
+    check_copy,
+    folded_root,
+    gaps_in_entries,
+    proof_siblings,
+)
 from tests.checking import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
@@ -72,6 +81,31 @@ def test_a_copy_is_checked_against_stored_entries_by_the_root_alone(spark, tmp_p
     assert check_copy(copy.limit(0), entries.limit(0), None).collect() == []
 
 
+def test_entries_that_were_deleted_with_their_rows_leave_gaps(spark):
+    rows = sources_of_sizes(1, 4, 1, 28, 10)
+    manifest, dice = Manifest(documents(spark, rows)), random.Random(4)
+    entries, root = manifest.entries().checkpoint(), manifest.root()
+    ids = [row[0] for row in sorted(rows, key=lambda row: (row[3], row[0]))]
+    for gone in ([], ids[:1], ids[-1:], ids[1:6], dice.sample(ids, 20), ids):
+        lost = F.col("doc_id").isin(gone)
+        forged = entries.where(lost).withColumn("leaf", F.sha2("leaf", 256))
+        left = entries.union(entries).where(~lost).union(forged)
+        ends = [(one,) for one, then in zip([None, *ids], ids) if then in gone and one not in gone]
+        assert_same_rows(gaps_in_entries(left, root).select("after"), ends)
+    assert gaps_in_entries(entries.limit(0), None).collect() == []
+
+
+def test_a_text_that_quotes_a_digest_proves_nothing_about_it(spark):
+    layout, smuggled = ManifestLayout(fields=("text",)), documents(spark, [(2, "smuggled")])
+    leaf, padding = smuggled.select(layout.leaf()).first()[0], "0" * 60
+    manifest = Manifest(documents(spark, [(1, padding + leaf)]), layout)
+    step = F.struct(F.lit(f"124:{padding}").alias("before"), F.lit("").alias("after"))
+    forged = smuggled.select("doc_id", F.lit(leaf).alias("leaf"), F.array(step).alias("proof"))
+    assert forged.select(folded_root(F.col("leaf"), F.col("proof"))).first()[0] == manifest.root()
+    checked = check_copy(smuggled, forged, manifest.root(), layout)
+    assert_same_rows(checked, [(2, 0, 0, 1, "unlisted")])
+
+
 def test_an_empty_table_has_no_root_and_no_entries(spark):
     manifest = Manifest(documents(spark, []))
     assert manifest.root() is None and manifest.entries().collect() == []
