@@ -17,6 +17,7 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -53,6 +54,7 @@ _CANDIDATE = "|".join(
 )
 _ANYTHING = "|".join([*(pattern for pattern, _ in SHAPES.values()), _CANDIDATE])
 _ASSIGNED = 1
+_MIN_COPY_CHARS = 12
 _CALL = re.compile(r"""(?<!["'])[A-Za-z0-9]*[._][\w.]+\(""", re.ASCII)
 _WORD = re.compile(r"[A-Z]?[a-z]{3,16}(?![a-z])|[A-Z]{3,16}(?![A-Za-z])")
 
@@ -144,21 +146,32 @@ def scan_secrets(
     return docs.withColumn("secrets", text_function(scan, _SPANS)(text_or_empty()))
 
 
-def redacted(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
-    """``text`` with one ``marker`` in place of each stretch that its ``secrets`` cover."""
+def redacted(
+    text: Column, secrets: Column, marker: str = "[SECRET]", settings: ScanSettings = ScanSettings()
+) -> Column:
+    """``text`` with one ``marker`` in place of each stretch that its ``secrets`` cover.
+
+    A key is often used again where nothing announces it, such as in a URL or a log line. So every
+    copy in the text goes too, if the secret is novel and has 12 or more characters; a mere word
+    that was assigned to a password does not. A null text stays null, and null secrets are none.
+    """
 
     def redact(whole: str, spans: list[dict]) -> str:
+        places = [(span["start"], span["end"]) for span in spans]
+        novel = (span for span in spans if span["novelty"] >= settings.min_novelty)
+        places += _copies(whole, {whole[span["start"] : span["end"]] for span in novel})
         parts, done = [], 0
-        for span in spans:
-            if span["start"] >= done:
-                parts += [whole[done : span["start"]], marker]
-            done = max(done, span["end"])
+        for start, end in sorted(places):
+            if start >= done:
+                parts += [whole[done:start], marker]
+            done = max(done, end)
         return "".join([*parts, whole[done:]])
 
     @F.arrow_udf("STRING")
     def over_rows(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), found.to_pylist())
-        return pa.array((whole and redact(whole, spans) for whole, spans in rows), pa.string())
+        clean = (redact(whole, spans) if whole and spans else whole for whole, spans in rows)
+        return pa.array(clean, pa.string())
 
     return over_rows(text, secrets)
 
@@ -229,6 +242,17 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def _copies(text: str, secrets: set[str]) -> list[tuple[int, int]]:
+    """Every place of any of the longer ``secrets``, in one pass however many there are."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for secret in secrets:
+        if len(secret) >= _MIN_COPY_CHARS:
+            automaton.add_word(secret)
+    automaton.make_automaton()
+    found = automaton.iter(text) if len(automaton) else []
+    return [(last + 1 - length, last + 1) for last, length in found]
+
+
 def _surroundings(text: str, start: int, end: int, reach: int) -> str:
     """What follows a candidate and what leads up to it. A copy of it does not explain it."""
     candidate = text[start:end]

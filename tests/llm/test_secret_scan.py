@@ -125,6 +125,15 @@ def test_odd_rows_are_scanned_whole_and_redacted(spark):
     assert scan_secrets(docs.limit(0)).collect() == []
 
 
+def test_redaction_takes_the_unannounced_copies_of_a_key_but_not_those_of_a_word(spark):
+    leaky = "🙂 GET /v1/{0}/all\napi_key = '{0}'\npassword = production_server, production_server"
+    scanned = scan_secrets(documents(spark, [(1, leaky.format(KEY))]), words=[])
+    text, secrets = F.col("text"), F.col("secrets")
+    both = scanned.select(redacted(text, secrets), redacted(text, F.when(F.lit(False), secrets)))
+    clean = leaky.format("[SECRET]").replace("= production_server", "= [SECRET]")
+    assert tuples(both) == [(clean, leaky.format(KEY))]
+
+
 def test_the_query_lists_the_known_shapes_of_recorded_documents_and_little_else(spark, data_root):
     found = {row.doc_id: row for row in queries.secret_spans(spark, data_root / "sf0.01").collect()}
     for doc in records(data_root / "sf0.01", "documents"):
