@@ -18,6 +18,7 @@ from millwatch.settings import DetectorSettings
 from millwatch.sources.tables import write_table
 from millwatch.streaming import (
     detector,
+    handover,
     ingest,
     live_alerts,
     live_readings,
@@ -60,6 +61,8 @@ COMMANDS: dict[str, Callable] = {
     "roll-up": upkeep.roll_up_minutes,
     "trim": upkeep.trim_live_alerts,
     "compact": upkeep.compact_history,
+    "hand-over": handover.hand_over,
+    "go-live": handover.go_live,
     "stream-service": service.start_service,
     "stream-ingest": ingest.start_ingest,
     "stream-patterns": detector.start_pattern_detection,

@@ -12,9 +12,10 @@ from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
 from millwatch.operators.detection import detect
 from millwatch.schemas import READINGS
 from millwatch.settings import DEFAULTS, DetectorSettings
-from millwatch.sources.detector_state import DetectorState
+from millwatch.sources.detector_state import SCHEDULED_WRITER, DetectorState
 from millwatch.sources.history import AlertHistory, quarantine_table
 from millwatch.sources.tables import read_table, write_table
+from millwatch.streaming.inheritance import check_not_retired
 from millwatch.workspace import materialize
 
 
@@ -64,11 +65,12 @@ def detect_new(
     OVERHEAT, FLATLINE and SPIKE alerts are appended to the history. Both it and the state remember
     the last seq they hold, so a repeated or interrupted run doubles nothing.
     """
+    check_not_retired(spark, state)
     saved = DetectorState(spark, state, settings)
     load, last_seq = unseen_rows(read_table(spark, source, READINGS), saved.mark(), through_seq)
     if last_seq is not None:
         step = saved.advance(cleaning.normalize(load))
-        history = AlertHistory(spark, store, writer="scheduled")
+        history = AlertHistory(spark, store, SCHEDULED_WRITER)
         stored = history.last_commit()
         if stored is None:
             history.append(step.alerts, last_seq)

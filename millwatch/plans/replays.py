@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.times import MINUTE, SECOND
-from millwatch.jobs import serving
+from millwatch.jobs import detecting, serving
+from millwatch.jobs.progress import seq_cuts
 from millwatch.operators import devices
-from millwatch.plans.dataset import table
+from millwatch.plans.dataset import table, table_path
 from millwatch.schemas import READINGS
 from millwatch.settings import DEFAULTS, LONG_MAX, DetectorSettings
 from millwatch.sources.alert_stores import HISTORY, KINDS, open_store
@@ -22,6 +23,7 @@ from millwatch.sources.history import AlertHistory, readings_table
 from millwatch.sources.live_store import DEFAULT_CAPACITY, LiveAlerts
 from millwatch.streaming import (
     detector,
+    handover,
     ingest,
     live_alerts,
     live_readings,
@@ -139,6 +141,35 @@ def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, polls)
 
 
+def service_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of a service that moves, halfway through the readings, to a new checkpoint.
+
+    The successor divides its state into one partition more, so nearly every series changes task.
+    """
+    replay = Replay.in_arrival_order(table(spark, data_dir, "readings"), _INSTALMENTS)
+    readings = Stream(replay.feed().read(spark, READINGS), whole_instants=True)
+    store, old, new = (replay.work / name for name in ("output", "checkpoint", "successor"))
+    start = partial(_service_of(replay), spark, readings, store)
+    replay.land(0)
+    start(checkpoint=old).awaitTermination()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    handover.hand_over(spark, replay.work / "quarantine", old, new, partitions)
+    replay.land(1)
+    start(checkpoint=new).awaitTermination()
+    return AlertHistory(spark, store).read().drop("alert_date")
+
+
+def scheduled_then_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of a detector that works off half the readings in batch, and then goes live."""
+    replay = Replay.in_seq_order(table(spark, data_dir, "readings"), instalments=1)
+    store, state, checkpoint = (replay.work / name for name in ("output", "state", "checkpoint"))
+    for halfway in seq_cuts(replay.recording, 2):
+        detecting.detect_new(spark, table_path(data_dir, "readings"), store, state, halfway)
+    handover.go_live(spark, store, state, checkpoint)
+    replay.through(detector.start_pattern_detection)
+    return AlertHistory(spark, store).read().drop("alert_date")
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, instalments: int = _INSTALMENTS) -> DataFrame:
     """The readings table that the message feed grows into."""
     replay = Replay.in_seq_order(table(spark, data_dir, "messages"), instalments)

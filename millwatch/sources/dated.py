@@ -101,6 +101,10 @@ class DatedTable:
         rows = rows.select(*self._columns).withColumns(self._layout | numbered)
         return file_sink(rows, self._folder / f"{_STREAMS}/{self._writer}", *self._layout)
 
+    def streamed(self) -> DataFrame:
+        """All rows that this writer's `sink` has committed, whether or not they were merged."""
+        return read_sink(self._spark, self._folder / f"{_STREAMS}/{self._writer}", self._schema)
+
     def read(self) -> DataFrame:
         """The rows of all writers, with their date."""
         return self.read_with_writer().drop("writer")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwatch.functions import moments
 from millwatch.operators import incremental
 from millwatch.operators.incremental import SERIES_STATE, TICKS, Step
 from millwatch.primitives.joins import is_small
@@ -13,6 +14,9 @@ from millwatch.settings import DetectorSettings
 from millwatch.sources.committed import COMMIT, AppendTable, UpsertTable
 from millwatch.workspace import materialize
 
+# The name under which the scheduled detector appends to the alert history.
+SCHEDULED_WRITER = "scheduled"
+
 
 class DetectorState:
     """Both state tables under one folder. A step shuffles and writes only its own series.
@@ -37,6 +41,13 @@ class DetectorState:
         """One row per series ever seen."""
         return self._series.read()
 
+    def open_windows(self) -> DataFrame:
+        """The ticks of every series' last window, with one more for its last reading."""
+        series = self.series()
+        earlier = incremental.open_ticks(self._saved_ticks(), series, self._settings.window_millis)
+        last = series.groupBy(*SERIES, "clock").agg(moments.summarize("last_value").alias("part"))
+        return earlier.unionByName(last)
+
     def advance(self, readings: DataFrame) -> Step:
         """The step that clean ``readings`` make from this state."""
         series, ticks = self._series.read_keys(readings), self._saved_ticks()

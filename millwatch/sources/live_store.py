@@ -46,6 +46,10 @@ class LiveAlerts:
             {"alerts_fired": fired, "reached": reached},
         )
 
+    def last_commit(self) -> int | None:
+        """The last number that this writer has reached, or None if it has written nothing."""
+        return self._table.note().get("reached", {}).get(self._writer)
+
     def trim(self) -> None:
         """Cut a store that was written with a larger capacity down to this one."""
         self.append(self.read().select(*ALERT_COLUMNS).limit(0))

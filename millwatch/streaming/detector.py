@@ -18,7 +18,8 @@ from millwatch.sources.tables import empty_table
 from millwatch.streaming import keyed
 from millwatch.streaming.checkpoints import writer_name
 from millwatch.streaming.feed import Source, computed_once
-from millwatch.streaming.processors import HEARD, PatternProcessor, SweepProcessor
+from millwatch.streaming.inheritance import PATTERNS, Inheritance, rows_after
+from millwatch.streaming.processors import HEARD, PatternProcessor, SweepProcessor, initial_state
 
 READING_ALERTS = f"{ALERTS}, seq BIGINT"
 COUNTERS = (
@@ -39,9 +40,11 @@ def start_pattern_detection(
 
     The history is compacted after every ``merge_after`` micro-batches with alerts.
     """
-    writer = writer_name(spark, checkpoint, "patterns")
+    inherited = Inheritance.to_start(spark, checkpoint, PATTERNS)
+    writer = writer_name(spark, checkpoint, PATTERNS)
     history = StreamedHistory(spark, store, writer, READING_ALERTS, merge_after)
-    events = PatternProcessor(settings).events(keyed.raw_by_series(feed.read(spark, READINGS)))
+    series = keyed.raw_by_series(rows_after(feed.read(spark, READINGS), inherited.last_seq))
+    events = PatternProcessor(settings).events(series, initial=initial_state(spark, checkpoint))
     return store_alerts(events, feed, history, checkpoint, settings)
 
 
@@ -58,7 +61,8 @@ def store_alerts(
         raised = fired.where(~is_silence).withColumnRenamed("kind", "pattern")
         store.append(fired_alerts(raised, settings).unionByName(silent, True), number)
 
-    with keyed.state_on_disk(events.sparkSession):
+    spark = events.sparkSession
+    with keyed.state_on_disk(spark, Inheritance.of(spark, checkpoint).partitions):
         alerts = events.where(F.col("kind") != HEARD)
         return feed.for_each_batch(alerts, checkpoint, computed_once(append))
 

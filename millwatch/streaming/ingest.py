@@ -12,6 +12,9 @@ from millwatch.schemas import MESSAGES, READINGS
 from millwatch.sources.history import quarantine_table, readings_table, unusable_table
 from millwatch.streaming.checkpoints import writer_name
 from millwatch.streaming.feed import Job, Source
+from millwatch.streaming.inheritance import Inheritance, rows_after
+
+QUARANTINE_ROLE = "stream"
 
 
 def start_ingest(
@@ -39,11 +42,12 @@ def start_quarantine(
     spark: SparkSession, feed: Source, quarantine: str, checkpoint: str, topic_filter: str
 ) -> StreamingQuery:
     """Beside a job's own query, set aside the messages or raw readings that it cannot use."""
-    writer = writer_name(spark, checkpoint, "stream")
+    writer = writer_name(spark, checkpoint, QUARANTINE_ROLE)
     if feed.offers(MESSAGES):
         table = quarantine_table(spark, quarantine, writer)
         rejects = decoding.only_rejected(feed.read(spark, MESSAGES), topic_filter)
     else:
         table = unusable_table(spark, quarantine, writer)
         rejects = cleaning.unusable(feed.read(spark, READINGS))
+    rejects = rows_after(rejects, Inheritance.of(spark, checkpoint).last_rejected)
     return feed.start(table.sink(rejects, mergeable=True), f"{checkpoint}/quarantine")

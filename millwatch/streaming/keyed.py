@@ -10,9 +10,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,12 @@ _ROWS_PER_PACK = 250_000
 _END_OF_TIME = (2**63 - 1) // 1_000
 
 
-def by_series(rows: DataFrame, is_reading: Column) -> GroupedData:
+def by_series(rows: DataFrame, is_reading: Column, after_seq: int | None = None) -> GroupedData:
     """A stream of repaired ``rows``, packed and grouped by series.
 
     Those that are no readings form the `NAMELESS` series. All move the watermark, which is the
-    feed's time. Its column is then dropped, so Spark discards no row for being late.
+    feed's time. Its column is then dropped, so Spark discards no row for being late. Rows up to
+    ``after_seq`` only move the watermark, so that passing over them does not look like a dead feed.
     """
     arrival = F.least(F.greatest("arrival_ts", F.lit(0)), F.lit(_END_OF_TIME))
     names = (F.when(is_reading, F.col(name)).otherwise(NAMELESS).alias(name) for name in _NAMES)
@@ -45,14 +48,14 @@ def by_series(rows: DataFrame, is_reading: Column) -> GroupedData:
         rows.select(*names, *_SAMPLE.names, F.timestamp_millis(arrival).alias("arrival"))
         .withWatermark("arrival", "0 seconds")
         .drop("arrival")
-        .mapInArrow(_pack, _PACKED)
+        .mapInArrow(partial(_pack, after_seq), _PACKED)
         .groupBy(*SERIES)
     )
 
 
-def raw_by_series(raw: DataFrame) -> GroupedData:
+def raw_by_series(raw: DataFrame, after_seq: int | None = None) -> GroupedData:
     """`by_series` for a stream of raw readings."""
-    return by_series(raw.withColumns(cleaning.repairs()), cleaning.is_usable())
+    return by_series(raw.withColumns(cleaning.repairs()), cleaning.is_usable(), after_seq)
 
 
 def unpack(packed: Iterable[Row]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +67,14 @@ def unpack(packed: Iterable[Row]) -> tuple[np.ndarray, np.ndarray]:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB; the session is then as it was."""
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB; the session is then as it was.
+
+    ``partitions`` divides the state of a new checkpoint. An older one keeps its own number.
+    """
+    sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
     with ExitStack() as undo:
-        for name, value in STATE_STORE.items():
+        for name, value in (STATE_STORE | sizing).items():
             before = spark.conf.get(name, None)
             if before is None:
                 undo.callback(spark.conf.unset, name)
@@ -111,7 +118,9 @@ def one_series(state: DataFrame, device_id: str, metric: str) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.runJob(found, list, [home]), state.schema)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(after_seq: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if after_seq is not None:
+        batches = (batch.filter(pc.greater(batch["seq"], after_seq)) for batch in batches)
     held, size = [], 0
     for batch in batches:
         held.append(batch)

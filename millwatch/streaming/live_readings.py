@@ -18,6 +18,7 @@ from millwatch.sources.sinks import file_sink, read_sink
 from millwatch.streaming import keyed
 from millwatch.streaming.checkpoints import claim
 from millwatch.streaming.feed import Source, computed_once
+from millwatch.streaming.inheritance import Inheritance
 from millwatch.streaming.processors import WindowProcessor, read_series_state
 
 CONFIRMATIONS = (
@@ -67,11 +68,14 @@ def look_up_series(
     dead feed, once a sweep has found it silent.
     """
     batch = keyed.last_batch(spark, checkpoint)
-    state, now = read_series_state(spark, checkpoint, batch), None
+    state = read_series_state(spark, checkpoint, batch)
+    feed_times = [Inheritance.of(spark, checkpoint).feed_time]
     if batch >= 0:
         state = keyed.one_series(state, device_id, metric)
-        feed_time = F.lit(keyed.feed_time(spark, checkpoint, batch))
-        now = state.agg(F.max(F.greatest("last_dropout", feed_time))).scalar()
+        feed_times.append(keyed.feed_time(spark, checkpoint, batch))
+    else:
+        state = state.where((F.col("device_id") == device_id) & (F.col("metric") == metric))
+    now = state.agg(F.max(F.greatest("last_dropout", *map(F.lit, feed_times)))).scalar()
     windows = incremental.last_windows(state.where(F.col("window_count") > 0))
     return devices.as_stats(windows, now, settings)
 

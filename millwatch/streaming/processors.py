@@ -21,7 +21,8 @@ from millwatch.operators.rules import SPIKE_MIN_READINGS
 from millwatch.schemas import DROPOUT, FLATLINE, OVERHEAT, SERIES, SPIKE
 from millwatch.settings import LONG_MAX, DetectorSettings
 from millwatch.sources.tables import empty_table
-from millwatch.streaming.keyed import NAMELESS, read_state, unpack
+from millwatch.streaming.inheritance import inherited_state
+from millwatch.streaming.keyed import NAMELESS, last_batch, read_state, unpack
 from millwatch.streaming.open_window import STORED, OpenWindow
 
 Clock = Callable[[int], int]
@@ -39,8 +40,10 @@ _SERIES_STATE = (
     "readings BIGINT, first_arrival BIGINT, last_arrival BIGINT, site STRING, last_ts BIGINT, "
     "window_count BIGINT, window_mean DOUBLE, window_m2 DOUBLE, window_min DOUBLE, "
     "window_max DOUBLE, last_value DOUBLE, breach_run BIGINT, repeat_run BIGINT, alerts BIGINT, "
-    "next_sweep BIGINT, last_dropout BIGINT, timer BIGINT, feed_seen BIGINT, clock_seen BIGINT"
+    "next_sweep BIGINT, last_dropout BIGINT, timer BIGINT, feed_seen BIGINT, clock_seen BIGINT, "
+    "last_seq BIGINT"
 )
+_WHOLE_STATE = f"device_id STRING, metric STRING, {_SERIES_STATE}, {STORED}"
 
 
 @dataclass
@@ -66,6 +69,7 @@ class _Series:
     timer: int | None = None
     feed_seen: int | None = None
     clock_seen: int | None = None
+    last_seq: int = -LONG_MAX
 
 
 def wall_clock(wall_time: int) -> int:
@@ -76,10 +80,27 @@ def wall_clock(wall_time: int) -> int:
 def read_series_state(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
     """One row per series that a job had seen by that micro-batch, the `NAMELESS` one included."""
     if batch < 0:
-        return empty_table(spark, f"device_id STRING, metric STRING, {_SERIES_STATE}")
+        return read_whole_state(spark, checkpoint, batch).drop("clocks", "parts")
     return read_state(spark, checkpoint, batch, stateVarName="series").select("key.*", "value.*")
 
 
+def read_whole_state(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
+    """`read_series_state` with the open windows. Before the first batch, what was inherited."""
+    if batch < 0:
+        inherited = inherited_state(spark, checkpoint, _WHOLE_STATE)
+        return empty_table(spark, _WHOLE_STATE) if inherited is None else inherited
+    windows = read_state(spark, checkpoint, batch, stateVarName="window").select("key.*", "value.*")
+    return read_series_state(spark, checkpoint, batch).join(windows, list(SERIES), "left")
+
+
+def initial_state(spark: SparkSession, checkpoint: str) -> GroupedData | None:
+    """The series that a checkpoint has inherited, until its first micro-batch has taken them in."""
+    if last_batch(spark, checkpoint) >= 0:
+        return None
+    inherited = inherited_state(spark, checkpoint, _WHOLE_STATE)
+    return None if inherited is None else inherited.groupBy(*SERIES)
+
+
 class WindowProcessor(StatefulProcessor):
     """Keeps each series' trailing window, and reports it whenever the series is `HEARD` from."""
 
@@ -88,9 +109,11 @@ class WindowProcessor(StatefulProcessor):
     def __init__(self, settings: DetectorSettings) -> None:
         self._settings = settings
 
-    def events(self, series: GroupedData, mode: str = "append") -> DataFrame:
+    def events(
+        self, series: GroupedData, mode: str = "append", initial: GroupedData | None = None
+    ) -> DataFrame:
         """The stream of `EVENTS` of a stream from `millwatch.streaming.keyed.by_series`."""
-        return series.transformWithState(self, EVENTS, mode, self._TIME_MODE)
+        return series.transformWithState(self, EVENTS, mode, self._TIME_MODE, initial)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         """Declare the state. Timers need only the small first variable."""
@@ -98,6 +121,17 @@ class WindowProcessor(StatefulProcessor):
         self._series = handle.getValueState("series", _SERIES_STATE)
         self._window = handle.getValueState("window", STORED)
 
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        """Adopt a series from an earlier detector. Timers do not travel, so it gets a new one."""
+        known, series = initialState.asDict(), _Series()
+        vars(series).update({name: known[name] for name in vars(series) if known[name] is not None})
+        series.timer = series.feed_seen = None
+        if key[0] != NAMELESS:
+            self._window.update((known["clocks"], known["parts"]))
+            # No time has passed before the first batch, so this sets the timer and fires nothing.
+            self._catch_up(series, timerValues)
+        self._save(key, series, [])
+
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
@@ -107,6 +141,7 @@ class WindowProcessor(StatefulProcessor):
         series.readings += len(samples)
         series.first_arrival = min(series.first_arrival, int(samples["arrival_ts"].min()))
         series.last_arrival = max(series.last_arrival, int(samples["arrival_ts"].max()))
+        series.last_seq = max(series.last_seq, int(samples["seq"][-1]))
         heard["arrival_ts"], alerts = series.last_arrival, []
         if key[0] != NAMELESS:
             stored = self._window.get()

@@ -26,8 +26,18 @@ from millwatch.streaming.checkpoints import writer_name
 from millwatch.streaming.detector import store_alerts
 from millwatch.streaming.feed import Job, Source
 from millwatch.streaming.ingest import start_quarantine
+from millwatch.streaming.inheritance import SERVICE, Inheritance, rows_after
 from millwatch.streaming.monitor import Setup
-from millwatch.streaming.processors import Clock, ClockProcessor, SweepProcessor, wall_clock
+from millwatch.streaming.processors import (
+    Clock,
+    ClockProcessor,
+    SweepProcessor,
+    initial_state,
+    wall_clock,
+)
+
+# The file of a checkpoint with the time from which its clock makes sweeps.
+FIRST_START = "first_start"
 
 # One empty micro-batch reads the clock, and the next knows that nothing was waiting then.
 _IDLE_BATCHES_TO_SWEEP = 2
@@ -55,28 +65,33 @@ def start_service(
     When the feed is dead, sweeps go on by ``clock``, so the service runs until it is stopped.
     Sweeps missed while it was down are made up for, but none from before its first start. Without a
     clock, time is the feed's alone, as a replay needs it; rejected rows move it on too. A
-    checkpoint stays with its first choice between the two.
+    checkpoint stays with its first choice between the two; `handover.hand_over` moves to a new one.
     """
     check_filter(topic_filter)
     if clock and feed.every is None:
         raise ValueError("a service with a clock never ends, so its feed needs an interval")
-    writer = writer_name(spark, checkpoint, "service")
+    inherited = Inheritance.to_start(spark, checkpoint, SERVICE)
+    writer, seen = writer_name(spark, checkpoint, SERVICE), inherited.last_seq
     alerts = open_store(spark, store, sink, writer, capacity, merge_after)
     rows = feed.read(spark, MESSAGES if feed.offers(MESSAGES) else READINGS)
     Setup(str(store), sink, writer, settings).save(spark, checkpoint)
 
     processor = SweepProcessor(settings, feed.complete_through)
     if clock:
-        now = clock(time.time_ns() // 1_000_000)
-        first_start = int(Folder(spark, checkpoint).remember("first_start", str(now)))
+        since = inherited.first_start or clock(time.time_ns() // 1_000_000)
+        first_start = int(Folder(spark, checkpoint).remember(FIRST_START, str(since)))
         processor = ClockProcessor(settings, feed.complete_through, clock, first_start)
         rows = _never_waiting(rows)
+    else:
+        rows = rows_after(rows, seen)
     if feed.offers(MESSAGES):
-        series = keyed.by_series(decoding.decode(rows, topic_filter), F.col("reason").isNull())
+        decoded = decoding.decode(rows, topic_filter)
+        series = keyed.by_series(decoded, F.col("reason").isNull(), seen)
     else:
-        series = keyed.raw_by_series(rows)
+        series = keyed.raw_by_series(rows, seen)
+    events = processor.events(series, initial=initial_state(spark, checkpoint))
     return Job(
-        lambda: store_alerts(processor.events(series), feed, alerts, checkpoint, settings),
+        lambda: store_alerts(events, feed, alerts, checkpoint, settings),
         lambda: start_quarantine(spark, feed, quarantine, checkpoint, topic_filter),
     )
 
