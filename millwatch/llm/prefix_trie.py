@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.frames import text_or_empty
-from millwatch.llm.tree_contraction import subtree_totals
+from millwatch.llm.tree_contraction import halving_rank, subtree_totals
 from millwatch.primitives import scans
 from millwatch.primitives.joins import join_back
 from millwatch.primitives.slices import Census
@@ -25,6 +25,8 @@ from millwatch.workspace import as_work_table
 
 _ROOT = -1
 _LANES, _LANE_DIGITS = 4, 15
+# A node's id is that of a turn, followed by this many bits with the rank of its depth.
+_RANK_BITS = 6
 
 
 class Trie(NamedTuple):
@@ -83,11 +85,15 @@ def prefix_trie(
         "n_leaves": (F.col("n_children") == 0).cast("long"),
         "saved_tokens": (F.col("n_convs") - 1) * F.col("n_tokens"),
     }
-    totals = subtree_totals(linked.withColumns(weights), list(weights))
+    totals = subtree_totals(linked.withColumns(weights), list(weights), _rank_of)
     endings = join_back(ends, nodes.select("prefix", "node"), ["prefix"]).drop("prefix")
     return Trie(linked.join(totals, "node"), endings, _last_turns(linked, digested, turns))
 
 
+def _rank_of(node: Column) -> Column:
+    return node.bitwiseAND(2**_RANK_BITS - 1)
+
+
 def _turn_digest() -> Column:
     role, text = text_or_empty("role"), text_or_empty()
     return F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)).alias("digest")
@@ -101,7 +107,7 @@ def _digested(turns: DataFrame, n_tokens: Column | None) -> DataFrame:
         "turn",
         _turn_digest(),
         n_tokens.cast("long").alias("n_tokens"),
-        F.monotonically_increasing_id().alias("node"),
+        F.monotonically_increasing_id().alias("turn_id"),
     )
     # Once stored, the ids are fixed.
     return as_work_table(digested)
@@ -111,15 +117,16 @@ def _last_turns(nodes: DataFrame, digested: DataFrame, turns: DataFrame) -> Data
     """The nodes with their role and text. Equal turns are reduced to one before they are joined."""
     said = (text_or_empty(name).alias(name) for name in ("role", "text"))
     texts = turns.select(*said).distinct().select("*", _turn_digest())
-    wanted = nodes.select("node", "parent").join(digested.select("node", "digest"), "node")
-    return join_back(wanted, texts, ["digest"]).drop("digest")
+    wanted = nodes.select("node", "parent", F.shiftright("node", _RANK_BITS).alias("turn_id"))
+    wanted = wanted.join(digested.select("turn_id", "digest"), "turn_id")
+    return join_back(wanted, texts, ["digest"]).drop("turn_id", "digest")
 
 
 def _prefixes(digested: DataFrame) -> DataFrame:
     """For each turn, the identity of the ``prefix`` that it ends and of the one ``shorter``."""
     digested = digested.withColumn("conversation", F.struct("conv_id"))
     census = Census.of(digested, ["conversation"])
-    placed = census.cut(digested, ["turn", "digest", "node"]).scan(depth=scans.row_number())
+    placed = census.cut(digested, ["turn", "digest", "turn_id"]).scan(depth=scans.row_number())
 
     placed_hash = F.sha2(F.concat_ws(":", "depth", F.hex("digest")), 256)
     starts = range(1, _LANES * _LANE_DIGITS, _LANE_DIGITS)
@@ -129,7 +136,7 @@ def _prefixes(digested: DataFrame) -> DataFrame:
     summed = summed.scan(**{f"sum_of_{name}": scans.running_sum(F.col(name)) for name in own})
     return summed.rows.select(
         "conv_id",
-        "node",
+        (F.shiftleft("turn_id", _RANK_BITS) + halving_rank(F.col("depth"))).alias("node"),
         "depth",
         "n_tokens",
         _identity([F.col(f"sum_of_{name}") for name in own]).alias("prefix"),

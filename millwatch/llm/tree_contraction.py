@@ -13,7 +13,7 @@ the id of the last one once the others are gone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +23,28 @@ from millwatch.workspace import as_work_table
 # Undoing rounds only lengthens one plan, whose lineage is cut this often.
 _EXPANSIONS_PER_TABLE = 4
 
+Rank = Callable[[Column], Column]
+"""From a node's id to the round, counted from 0, in which it goes before its neighbours."""
 
-def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
+
+def halving_rank(depth: Column) -> Column:
+    """The number of trailing zero bits, by which every round splices out half of a chain."""
+    return F.bit_count(depth.bitwiseXOR(depth - 1)) - 1
+
+
+def subtree_totals(
+    nodes: DataFrame, weights: Sequence[str], rank: Rank = lambda node: F.lit(0)
+) -> DataFrame:
     """Each ``node`` with the sum of each of its ``weights`` over its subtree, itself included.
 
     ``nodes`` is a forest: a unique BIGINT ``node``, its ``parent`` or null, and whole numbers as
     weights, of which a null counts as 0. A cycle is refused, and an empty table gives an empty one.
+
+    ``rank`` changes only the number of rounds. Without it, nodes draw lots, which takes a third of
+    a chain per round; ids that tell the `halving_rank` of their depth take half.
     """
     sums = _Sums(weights)
-    rounds = _contract(nodes, sums)
+    rounds = _contract(nodes, sums, rank)
     totals = rounds.pop().select("node", F.col("own").alias("total"))
     for undone, before in enumerate(reversed(rounds), 1):
         totals = _expand(before, totals, sums)
@@ -59,7 +72,7 @@ class _Sums:
         return F.struct(*(F.sum(term[name]).alias(name) for name in self._names))
 
 
-def _contract(nodes: DataFrame, sums: _Sums) -> list[DataFrame]:
+def _contract(nodes: DataFrame, sums: _Sums, rank: Rank) -> list[DataFrame]:
     """The forest after each rake, with the nodes marked that are then spliced out.
 
     A node's ``own`` is its weight and all that has been raked into it. ``above`` is that of the
@@ -71,7 +84,8 @@ def _contract(nodes: DataFrame, sums: _Sums) -> list[DataFrame]:
     forest = nodes.select("node", "parent", sums.of_row().alias("own"), sums.add().alias("above"))
     forest, rounds = forest.join(children, "node", "left").fillna(0, ["n_children", "child"]), []
     while True:
-        rounds.append(as_work_table(forest.withColumn("is_spliced", _is_spliced(len(rounds)))))
+        marked = forest.withColumn("is_spliced", _is_spliced(rank, len(rounds)))
+        rounds.append(as_work_table(marked))
         fewest, most = rounds[-1].agg(F.min("n_children"), F.max("n_children")).first()
         if not most:
             return rounds
@@ -80,9 +94,14 @@ def _contract(nodes: DataFrame, sums: _Sums) -> list[DataFrame]:
         forest = _rake(_compress(rounds[-1], sums), sums)
 
 
-def _is_spliced(seed: int) -> Column:
-    """Whether a node has one child and draws a lower lot than both neighbours: one in three do."""
-    lot, *others = (F.xxhash64(F.lit(seed), name) for name in ("node", "parent", "child"))
+def _is_spliced(rank: Rank, number: int) -> Column:
+    """Whether a node has one child and, in that round, goes before both of its neighbours."""
+
+    def lot_of(name: str) -> Column:
+        can_wait = rank(F.col(name)) != number
+        return F.struct(can_wait.alias("can_wait"), F.xxhash64(F.lit(number), name).alias("drawn"))
+
+    lot, *others = map(lot_of, ("node", "parent", "child"))
     return (F.col("n_children") == 1) & F.col("parent").isNotNull() & (lot < F.least(*others))
 
 

@@ -36,6 +36,16 @@ def test_a_deep_and_bushy_forest_contracts_in_few_rounds(spark, monkeypatch):
     assert rake.call_count <= 16
 
 
+def test_each_round_halves_long_conversations_that_fork(spark, monkeypatch):
+    opening = [("user", f"turn {n}") for n in range(250)]
+    talks = {1: opening, 2: opening[:201], 3: [*opening[:77], *opening[:100]]}
+    rows = [(key, at, *turn) for key, turns in talks.items() for at, turn in enumerate(turns)]
+    rake = Mock(wraps=tree_contraction._rake)
+    monkeypatch.setattr(tree_contraction, "_rake", rake)
+    assert_same_rows(queries.trie_report(frame(spark, rows, TURNS)), brute_force.trie_report(talks))
+    assert rake.call_count <= 8
+
+
 def test_a_cycle_is_refused(spark):
     with pytest.raises(ValueError, match="cycle"):
         subtree_totals(frame(spark, [(1, 2, 0), (2, 1, 0), (3, 1, 0)], FOREST), ["weight"])
