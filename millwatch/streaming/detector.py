@@ -18,7 +18,7 @@ from millwatch.sources.tables import empty_table
 from millwatch.streaming import keyed
 from millwatch.streaming.checkpoints import writer_name
 from millwatch.streaming.feed import Source, computed_once
-from millwatch.streaming.inheritance import PATTERNS, Inheritance, rows_after
+from millwatch.streaming.inheritance import PATTERNS, Inheritance, check_not_retired, rows_after
 from millwatch.streaming.processors import HEARD, PatternProcessor, SweepProcessor, initial_state
 
 READING_ALERTS = f"{ALERTS}, seq BIGINT"
@@ -51,9 +51,14 @@ def start_pattern_detection(
 def store_alerts(
     events: DataFrame, feed: Source, store: AlertStore, checkpoint: str, settings: DetectorSettings
 ) -> StreamingQuery:
-    """Start a query that appends the alerts among a processor's ``events`` to ``store``."""
+    """Start a query that appends the alerts among a processor's ``events`` to ``store``.
+
+    If its checkpoint is handed over while it runs, it fails rather than store further alerts.
+    """
+    spark = events.sparkSession
 
     def append(fired: DataFrame, number: int) -> None:
+        check_not_retired(spark, checkpoint)
         is_silence = F.col("kind") == DROPOUT
         first = floor_div(F.col("ts"), settings.dropout_sweep_millis)
         sweeps = {"first_sweep": first, "last_sweep": first + F.col("amount") - 1}
@@ -61,7 +66,6 @@ def store_alerts(
         raised = fired.where(~is_silence).withColumnRenamed("kind", "pattern")
         store.append(fired_alerts(raised, settings).unionByName(silent, True), number)
 
-    spark = events.sparkSession
     with keyed.state_on_disk(spark, Inheritance.of(spark, checkpoint).partitions):
         alerts = events.where(F.col("kind") != HEARD)
         return feed.for_each_batch(alerts, checkpoint, computed_once(append))

@@ -63,6 +63,8 @@ def hand_over(
     old = Folder(spark, checkpoint)
     first_start = int(old.read_text(FIRST_START)) if old.has(FIRST_START) else before.first_start
     note = Inheritance(SERVICE, last_seq, rejected.first()[0], feed_time, first_start, partitions)
+    if last_batch(spark, checkpoint) != batch:
+        raise ValueError(f"the service of {checkpoint} is still running: stop it first")
     note.leave(state, checkpoint, successor)
     replace(setup, writer=writer_name(spark, successor, SERVICE)).save(spark, successor)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millwatch.cli import main
 from millwatch.jobs import detecting
@@ -62,6 +63,24 @@ def test_a_service_that_died_within_a_batch_is_not_handed_over(spark, tmp_path):
         handover.hand_over(spark, quarantine, old, new)
 
 
+def test_a_predecessor_that_was_left_running_stores_no_further_alert(spark, tmp_path):
+    store, quarantine, old, new = (f"{tmp_path}/{name}" for name in ("store", "bad", "old", "new"))
+    feed = Feed(land(tmp_path / "in", overheating("pump", 0, 1_000), MESSAGES), every="1 second")
+    running = service.start_service(spark, feed, store, quarantine, old, clock=None)
+    try:
+        running.processAllAvailable()
+        handover.hand_over(spark, quarantine, old, new)
+        land(tmp_path / "in", overheating("fan", 3, 4_000), MESSAGES)
+        with pytest.raises(StreamingQueryException, match="handed over"):
+            running.awaitTermination(120)
+    finally:
+        running.stop()
+    assert_same_rows(
+        monitor.read_dashboard(spark, new).select("section", "alerts_fired", "device_id"),
+        [("summary", 1, None), ("devices", None, "pump"), ("alerts", None, "pump")],
+    )
+
+
 def test_the_live_detector_continues_the_runs_and_windows_of_the_scheduled_one(spark, tmp_path):
     store, state, checkpoint = (f"{tmp_path}/{name}" for name in ("store", "state", "live"))
     # Readings share their instants in threes, so the window is handed over in pooled ticks.
