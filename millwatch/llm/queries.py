@@ -35,7 +35,7 @@ from millwatch.llm.packing import pack_pieces
 from millwatch.llm.prefix_trie import prefix_trie
 from millwatch.llm.quality_classifier import fit_quality, score_quality
 from millwatch.llm.quality_rules import apply_rules
-from millwatch.llm.secret_scan import NOVEL, SHAPES, scan_secrets
+from millwatch.llm.secret_scan import NOVEL, SHAPES, ScanSettings, scan_secrets
 from millwatch.llm.tokenizing import ID_TYPE, token_pieces, tokenizer_file
 from millwatch.llm.toxicity import fit_toxicity, score_toxicity
 from millwatch.plans.dataset import table_path
@@ -149,7 +149,10 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with the count and digest of the known shapes."""
+    """Each document's secrets as kind:start:end, with the count and digest of the known shapes.
+
+    The span of a known shape is its whole match, so that of an assignment includes its name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -158,7 +161,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
-    return scan_secrets(table(spark, data_dir, "documents")).select(
+    docs = table(spark, data_dir, "documents")
+    return scan_secrets(docs, settings=ScanSettings(whole_matches=True)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(listed(of_kind(*SHAPES)), 256).alias("base_sha256"),

@@ -92,16 +92,20 @@ _SPAN = pa.struct(
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """How candidates are judged.
+    """How candidates are judged and reported.
 
     A candidate's *novelty* is its marginal compressed size over that of a random string of its
     length and alphabet; it is a secret from ``min_novelty``. The compressor has seen
     ``context_chars`` on either side, and the corpus' ``dictionary_words`` commonest words.
+
+    A span is the secret alone, as `redacted` needs it. With ``whole_matches``, that of a known
+    shape is all that its pattern matches, so an assignment starts at its name.
     """
 
     min_novelty: float = 0.8
     context_chars: int = 400
     dictionary_words: int = 2_000
+    whole_matches: bool = False
 
 
 def identifier_words(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> list[str]:
@@ -214,17 +218,17 @@ def find_secrets(
 ) -> list[tuple[str, int, int, float]]:
     """The secrets of one text, as `scan_secrets` lists them."""
     spans = [
-        (kind, match.span(1))
+        (kind, match.span(0 if settings.whole_matches else 1), match.span(1))
         for kind, (pattern, least) in SHAPES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
     ]
-    spans += [(NOVEL, span) for span in _candidates(text)]
-    novelties = {span: meter.novelty(text, *span) for span in {span for _, span in spans}}
+    spans += [(NOVEL, span, span) for span in _candidates(text)]
+    novelties = {value: meter.novelty(text, *value) for value in {value for *_, value in spans}}
     return [
-        (kind, *span, novelties[span])
-        for kind, span in sorted(spans, key=lambda found: found[1][0])
-        if kind != NOVEL or novelties[span] >= settings.min_novelty
+        (kind, *span, novelties[value])
+        for kind, span, value in sorted(spans, key=lambda found: found[1][0])
+        if kind != NOVEL or novelties[value] >= settings.min_novelty
     ]
 
 

@@ -31,9 +31,9 @@ KEY = "q7ZfT2xKw9LmB4vRs8NcY1pH"
 PIECES = ["Token", "API_KEY", "ſecret", "AKIA", "0A1B2C3D", "0a1b2c3d4e5f", *"=: \"'é🙂x"]
 
 
-def known_shapes(text):
+def known_shapes(text, part=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(*m.span(2), "assign") for m in re.finditer(assign, text, re.A | re.I) if m[2][5:]]
+    found = [(*m.span(part), "assign") for m in re.finditer(assign, text, re.A | re.I) if m[2][5:]]
     found += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if m[0][19:]]
     found += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if m[0][23:]]
     return [(kind, start, end) for start, end, kind in sorted(found, key=lambda one: one[0])]
@@ -137,7 +137,7 @@ def test_redaction_takes_the_unannounced_copies_of_a_key_but_not_those_of_a_word
 def test_the_query_lists_the_known_shapes_of_recorded_documents_and_little_else(spark, data_root):
     found = {row.doc_id: row for row in queries.secret_spans(spark, data_root / "sf0.01").collect()}
     for doc in records(data_root / "sf0.01", "documents"):
-        row, shapes = found.pop(doc.doc_id), known_shapes(doc.text)
+        row, shapes = found.pop(doc.doc_id), known_shapes(doc.text, part=0)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in shapes]
         kinds = [kind for kind, *_ in shapes]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
@@ -145,3 +145,18 @@ def test_the_query_lists_the_known_shapes_of_recorded_documents_and_little_else(
         assert [span for span in row.spans.split(",") if span and NOVEL not in span] == listed
         assert row.n_novel == row.n_assign
     assert not found
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"🙂 Token = '{'0' * 24}'", f"{'0' * 23}api_key=AKIA{'A' * 16}", "token=short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (0, 1, 0, 1, "assign:2:35,hex:11:35"),
+        (1, 1, 1, 1, "hex:0:24,assign:23:51,access:31:51"),
+        (2, 0, 0, 0, ""),
+        (3, 0, 0, 0, ""),
+    ]
+    assert_same_rows(
+        queries.secret_spans(spark, tmp_path).drop("n_novel"),
+        [(*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected],
+    )
