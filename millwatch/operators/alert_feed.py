@@ -82,8 +82,7 @@ def newest_pages(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*_SCOPE).orderBy(*newest_first()))
     feeds = listed.withColumn("position", position).where(F.col("position") <= MAX_LIMIT)
     wanted = asked.select("request_id", *_SCOPE, _page_positions())
-    pages = wanted.join(feeds, [*_SCOPE, "position"])
-    return pages.select("request_id", "position", *ALERT_COLUMNS)
+    return _filled(wanted, feeds, "position")
 
 
 def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -114,7 +113,15 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
         .select("request_id", "position", *_SCOPE, (rank + F.col("position")).alias("rank"))
     )
     entries = served.where("is_alert").select(*_SCOPE, "rank", *ALERT_COLUMNS)
-    return pages.join(entries, [*_SCOPE, "rank"]).select("request_id", "position", *ALERT_COLUMNS)
+    return _filled(pages, entries, "rank")
+
+
+def _filled(pages: DataFrame, feeds: DataFrame, place: str) -> DataFrame:
+    """Each position of the ``pages`` with the alert at its ``place`` in its feed."""
+    # Spark sizes exploded rows like the table they came from, so it would broadcast the pages of a
+    # small table of requests, though they have up to 500 times its rows.
+    filled = pages.hint("merge").join(feeds, [*_SCOPE, place])
+    return filled.select("request_id", "position", *ALERT_COLUMNS)
 
 
 def _feeds_of(requests: DataFrame) -> DataFrame:

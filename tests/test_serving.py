@@ -12,6 +12,7 @@ from millwatch.jobs import serving
 from millwatch.operators import alert_feed
 from millwatch.schemas import ALERT_REQUESTS
 from millwatch.sources.history import AlertHistory
+from millwatch.sources.tables import write_table
 from tests import frames
 from tests.checking import assert_same_rows, tuples
 
@@ -108,3 +109,14 @@ def test_pages_of_the_past_sort_only_the_feeds_that_are_asked_for(spark, store,
     pages = alert_feed.answer_alert_requests(requests, alerts)
     assert_same_rows(pages.select("position", "alert_id"), [(1, "1001"), (2, "501")])
     assert sort.call_args.args[0].where("is_alert").count() == 10
+
+
+def full_page_requests(spark, folder, count: int) -> DataFrame:
+    asked = [(n, 10**9, f"m{n % 5}", None, 500) for n in range(count)]
+    return write_table(frames.frame(spark, asked, ALERT_REQUESTS).coalesce(1), f"{folder}/requests")
+
+
+def test_the_pages_of_many_requests_do_not_pass_through_the_driver(spark, store, tmp_path):
+    pages = serving.alert_pages(spark, store, full_page_requests(spark, tmp_path, 100))
+    assert max(measured(pages, "BroadcastExchangeExec", "numOutputRows")) == 5
+    assert pages.count() == 100 * 400
