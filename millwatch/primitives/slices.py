@@ -1,10 +1,11 @@
 """Ordered groups, cut so that no task has to hold a hot one.
 
 ``Window.partitionBy(key)`` sends a whole key to one task, and one machine can send a third of a
-feed. Here a group with well over a task's fair share of rows is cut into consecutive slices.
-Windows run per slice, and each slice inherits what it needs from a one-row summary of every other
-slice, so the results are those of the uncut group. Other groups stay whole, and if none is hot the
-plan is an ordinary window.
+feed. Here a group with well over a task's fair share of rows, or with more than a task can sort in
+memory, is cut into consecutive slices. Windows run per slice, and each slice inherits what it needs
+from a one-row summary of every other slice, so the results are those of the uncut group. Other
+groups stay whole, and if none is hot the plan is an ordinary window. A larger input gets more
+tasks, not larger ones.
 
 As in Spark's range partitioning, a sample decides only where the cuts fall. Every row is
 processed, and any cuts give the same result.
@@ -27,9 +28,11 @@ SLICE = "slice"
 # The slice of every whole group, once the hot ones have been set aside.
 _UNCUT = -1
 
-# Session setting: groups with more rows than this are cut, however large the input is.
+# Session setting: groups with more rows than this are cut, however large the input is. The sorts
+# of a trailing window together take about a kilobyte of a task's memory for each row.
 MAX_GROUP_ROWS = "spark.millwatch.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 16_000_000
+_DEFAULT_MAX_GROUP_ROWS = 750_000
+_ROWS_PER_TASK = 150_000
 # Cutting costs a few more passes, so a group is left whole while it has fewer rows than this, or
 # no more than a couple of cores would get anyway.
 _MIN_GROUP_ROWS = 100_000
@@ -245,8 +248,8 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sli
 
 
 def _tasks(rows: float, cores: int) -> int:
-    """One task per core for a modest input, then a few to even out skew, then as many as fit."""
-    return int(max(min(rows / 10_000, cores), min(rows / 150_000, 4 * cores), rows / 8_000_000, 1))
+    """One task per core for a modest input, then as many as keep each of them small."""
+    return int(max(min(rows / 10_000, cores), min(rows / _ROWS_PER_TASK, _MAX_SLICES), 1))
 
 
 def _group_hash(keys: Sequence[str]) -> str:
