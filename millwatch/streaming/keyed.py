@@ -1,8 +1,8 @@
 """Readings on their way into Spark's keyed state, and that state as a table.
 
 A series' state lives in one task. So that a hot series does not arrive there row by row, each task
-before the shuffle packs its readings into one row of arrays per series and site, 32 bytes a
-reading. Bound the micro-batch at the source, and that bounds what a series' task holds.
+before the shuffle packs its readings into rows of arrays per series and site, 32 bytes a reading.
+The series' task takes them a stretch at a time, and leaves the rest of a backlog on its local disk.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial
+from itertools import pairwise
+from tempfile import SpooledTemporaryFile
+from typing import IO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from millwatch.operators import cleaning
 from millwatch.schemas import SERIES
 from millwatch.session import STATE_STORE
+from millwatch.settings import LONG_MAX
 from millwatch.sources.folders import Folder
 from millwatch.streaming.feed import query_folder
 
@@ -30,11 +34,40 @@ NAMELESS = ""
 _NAMES = (*SERIES, "site")
 _PACKED = "device_id STRING, metric STRING, site STRING, samples BINARY"
 _SAMPLE = np.dtype([("seq", "<i8"), ("value", "<f8"), ("ts", "<i8"), ("arrival_ts", "<i8")])
-_ROWS_PER_PACK = 250_000
+_ROWS_PACKED_AT_ONCE = 250_000
+_ROWS_PER_PACK = 1_024
+# Evaluating a reading takes a few hundred bytes of arrays.
+_ROWS_PER_STRETCH = 65_536
+# Spark counts a batch for Python in rows, and ten thousand full packs are hundreds of megabytes.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # The last millisecond that a timestamp can hold.
 _END_OF_TIME = (2**63 - 1) // 1_000
 
 
+class Stretch(NamedTuple):
+    """Consecutive readings of a series.
+
+    Attributes:
+        samples: their ``seq, value, ts, arrival_ts``, in seq order.
+        sites: the site of each.
+        next_arrival: the least arrival time in the later stretches of the same micro-batch.
+    """
+
+    samples: np.ndarray
+    sites: np.ndarray
+    next_arrival: int
+
+
+class _Pack(NamedTuple):
+    """A packed row whose samples wait in a file."""
+
+    first_seq: int
+    offset: int
+    rows: int
+    first_arrival: int
+    site: str
+
+
 def by_series(rows: DataFrame, is_reading: Column, after_seq: int | None = None) -> GroupedData:
     """A stream of repaired ``rows``, packed and grouped by series.
 
@@ -58,21 +91,39 @@ def raw_by_series(raw: DataFrame, after_seq: int | None = None) -> GroupedData:
     return by_series(raw.withColumns(cleaning.repairs()), cleaning.is_usable(), after_seq)
 
 
-def unpack(packed: Iterable[Row]) -> tuple[np.ndarray, np.ndarray]:
-    """A series' samples of ``seq, value, ts, arrival_ts`` in seq order, and the site of each."""
-    sites, parts = zip(*((row.site, np.frombuffer(row.samples, _SAMPLE)) for row in packed))
-    samples = np.concatenate(parts)
-    order = np.argsort(samples["seq"], kind="stable")
-    return samples[order], np.repeat(np.array(sites, object), list(map(len, parts)))[order]
+def unpack(packed: Iterable[Row]) -> Iterator[Stretch]:
+    """A series' packed rows, which come in any order, as short stretches in seq order.
+
+    A stream cannot be sorted, so packs are opened by their first seq, and the samples that an
+    unopened pack may precede are held over.
+    """
+    with SpooledTemporaryFile(_ROWS_PER_STRETCH * _SAMPLE.itemsize) as waiting:
+        packs = sorted(_set_down(row, waiting) for row in packed)
+        arrivals = [LONG_MAX, *(pack.first_arrival for pack in reversed(packs))]
+        arrivals_from = np.minimum.accumulate(arrivals)[::-1]
+        turns = np.cumsum([pack.rows for pack in packs]) // _ROWS_PER_STRETCH
+        samples, sites = np.empty(0, _SAMPLE), np.empty(0, object)
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(turns)) + 1), len(packs)]):
+            opened = _taken_up(packs[start:stop], waiting)
+            samples, sites = map(np.concatenate, zip((samples, sites), opened))
+            order = np.argsort(samples["seq"], kind="stable")
+            samples, sites = samples[order], sites[order]
+            through = packs[stop].first_seq if stop < len(packs) else LONG_MAX
+            ready = np.searchsorted(samples["seq"], through, "right")
+            next_arrival = samples["arrival_ts"][ready:].min(initial=arrivals_from[stop])
+            yield Stretch(samples[:ready], sites[:ready], int(next_arrival))
+            samples, sites = samples[ready:], sites[ready:]
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
     """Queries started in the block keep their state in RocksDB; the session is then as it was.
 
-    ``partitions`` divides the state of a new checkpoint. An older one keeps its own number.
+    ``partitions`` divides the state of a new checkpoint. An older one keeps its own number. Rows
+    go to Python a few megabytes at a time, unless the session has chosen a size.
     """
     sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    sizing[_BATCH_SETTING] = spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES))
     with ExitStack() as undo:
         for name, value in (STATE_STORE | sizing).items():
             before = spark.conf.get(name, None)
@@ -125,17 +176,18 @@ def _pack(after_seq: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= _ROWS_PER_PACK:
-            yield _one_row_per_series(pa.concat_batches(held))
+        if size >= _ROWS_PACKED_AT_ONCE:
+            yield _packs_of(pa.concat_batches(held))
             held, size = [], 0
     if size:
-        yield _one_row_per_series(pa.concat_batches(held))
+        yield _packs_of(pa.concat_batches(held))
 
 
-def _one_row_per_series(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _packs_of(rows: pa.RecordBatch) -> pa.RecordBatch:
     codes = np.stack([rows[name].dictionary_encode().indices.to_numpy() for name in _NAMES])
-    order = np.lexsort(codes)
+    order = np.lexsort([rows["seq"].to_numpy(), *codes])
     starts = np.flatnonzero(np.diff(codes[:, order], prepend=-1).any(axis=0))
+    starts = np.union1d(starts, np.arange(0, rows.num_rows, _ROWS_PER_PACK))
     samples = np.empty(rows.num_rows, _SAMPLE)
     for name in _SAMPLE.names:
         samples[name] = rows[name].to_numpy()[order]
@@ -143,3 +195,19 @@ def _one_row_per_series(rows: pa.RecordBatch) -> pa.RecordBatch:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(samples.tobytes())]
     packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
     return rows.select(_NAMES).take(order[starts]).append_column("samples", packed)
+
+
+def _set_down(row: Row, waiting: IO[bytes]) -> _Pack:
+    samples, offset = np.frombuffer(row.samples, _SAMPLE), waiting.tell()
+    waiting.write(row.samples)
+    first_seq, first_arrival = int(samples["seq"][0]), int(samples["arrival_ts"].min())
+    return _Pack(first_seq, offset, len(samples), first_arrival, row.site)
+
+
+def _taken_up(packs: list[_Pack], waiting: IO[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    content = bytearray()
+    for pack in packs:
+        waiting.seek(pack.offset)
+        content += waiting.read(pack.rows * _SAMPLE.itemsize)
+    sites = np.array([pack.site for pack in packs], object)
+    return np.frombuffer(content, _SAMPLE), np.repeat(sites, [pack.rows for pack in packs])

@@ -22,7 +22,7 @@ from millwatch.schemas import DROPOUT, FLATLINE, OVERHEAT, SERIES, SPIKE
 from millwatch.settings import LONG_MAX, DetectorSettings
 from millwatch.sources.tables import empty_table
 from millwatch.streaming.inheritance import inherited_state
-from millwatch.streaming.keyed import NAMELESS, last_batch, read_state, unpack
+from millwatch.streaming.keyed import NAMELESS, Stretch, last_batch, read_state, unpack
 from millwatch.streaming.open_window import STORED, OpenWindow
 
 Clock = Callable[[int], int]
@@ -135,24 +135,30 @@ class WindowProcessor(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        """Take in a series' readings of one micro-batch."""
-        series, (samples, sites) = _Series(*self._series.get() or ()), unpack(rows)
-        heard = {"kind": HEARD, "amount": len(samples), "is_new": not series.readings}
-        series.readings += len(samples)
-        series.first_arrival = min(series.first_arrival, int(samples["arrival_ts"].min()))
-        series.last_arrival = max(series.last_arrival, int(samples["arrival_ts"].max()))
-        series.last_seq = max(series.last_seq, int(samples["seq"][-1]))
-        heard["arrival_ts"], alerts = series.last_arrival, []
-        if key[0] != NAMELESS:
-            stored = self._window.get()
-            window = OpenWindow.from_stored(*stored) if stored else OpenWindow()
-            window = window.extended(samples["ts"], samples["value"])
+        """Take in a series' readings of one micro-batch, a stretch at a time."""
+        series, is_named = _Series(*self._series.get() or ()), key[0] != NAMELESS
+        stored = self._window.get() if is_named else None
+        window = OpenWindow.from_stored(*stored) if stored else OpenWindow()
+        heard = {"kind": HEARD, "amount": 0, "is_new": not series.readings}
+        first_sweep, alerts = series.next_sweep, []
+        for stretch in unpack(rows):
+            samples = stretch.samples
+            heard["amount"] += len(samples)
+            series.first_arrival = min(series.first_arrival, int(samples["arrival_ts"].min()))
+            series.last_arrival = max(series.last_arrival, int(samples["arrival_ts"].max()))
+            series.last_seq = max(series.last_seq, int(samples["seq"][-1]))
+            if is_named:
+                window = window.extended(samples["ts"], samples["value"])
+                with np.errstate(all="ignore"):
+                    alerts += self._evaluate(series, stretch, window, first_sweep)
+                    window = window.still_open(self._settings.window_millis)
+                series.site, series.last_ts = stretch.sites[-1], int(samples["ts"][-1])
+        series.readings += heard["amount"]
+        heard["arrival_ts"] = series.last_arrival
+        if is_named:
             with np.errstate(all="ignore"):
-                alerts += self._evaluate(series, samples, sites, window)
-                window = window.still_open(self._settings.window_millis)
                 summary = dict(zip(moments.FIELDS, window.summary()))
             self._window.update(window.stored())
-            series.site, series.last_ts = sites[-1], int(samples["ts"][-1])
             vars(series).update({f"window_{name}": value for name, value in summary.items()})
             heard.update(site=series.site, ts=series.last_ts, window=summary)
             alerts += self._catch_up(series, timerValues)
@@ -167,9 +173,12 @@ class WindowProcessor(StatefulProcessor):
         return self._save(key, series, self._catch_up(series, timerValues))
 
     def _evaluate(
-        self, series: _Series, samples: np.ndarray, sites: np.ndarray, window: OpenWindow
+        self, series: _Series, stretch: Stretch, window: OpenWindow, first_sweep: int
     ) -> list[dict]:
-        """The alerts that the ``samples`` show, given the ``series`` as it was before them."""
+        """The alerts that a ``stretch`` shows, given the ``series`` as it was before it.
+
+        ``first_sweep`` is the first that had not looked at the series when the micro-batch began.
+        """
         return []
 
     def _catch_up(self, series: _Series, times: TimerValues) -> list[dict]:
@@ -186,8 +195,9 @@ class PatternProcessor(WindowProcessor):
     """Also fires OVERHEAT, FLATLINE and SPIKE, by the rules of `millwatch.operators.rules`."""
 
     def _evaluate(
-        self, series: _Series, samples: np.ndarray, sites: np.ndarray, window: OpenWindow
+        self, series: _Series, stretch: Stretch, window: OpenWindow, first_sweep: int
     ) -> list[dict]:
+        samples, sites, _ = stretch
         settings, values = self._settings, samples["value"]
         # Bits tell 0.0 from -0.0, and no reading repeats the NaN that stands for no value.
         bits = np.append(np.array(series.last_value, float), values).view(np.int64)
@@ -232,17 +242,19 @@ class SweepProcessor(PatternProcessor):
         self._complete_through, self._period = complete_through, settings.dropout_sweep_millis
 
     def _evaluate(
-        self, series: _Series, samples: np.ndarray, sites: np.ndarray, window: OpenWindow
+        self, series: _Series, stretch: Stretch, window: OpenWindow, first_sweep: int
     ) -> list[dict]:
+        samples, sites, next_arrival = stretch
+        arrivals = np.append(samples["arrival_ts"], next_arrival)
         # A reading is the last from the first sweep that sees it until one sees any later reading.
-        seen_from = np.maximum(-(-samples["arrival_ts"] // self._period), series.next_sweep)
-        any_from = np.minimum.accumulate(seen_from[::-1])[::-1]
+        sweeps = np.maximum(-(-arrivals // self._period), first_sweep)
+        seen_from, any_from = sweeps[:-1], np.minimum.accumulate(sweeps[::-1])[:0:-1]
         silences = self._sweep(series, int(any_from[0]) - 1) if series.site else []
         first = np.maximum(seen_from, self._overdue_from(samples["ts"]))[:-1]
         for at in np.flatnonzero(first < any_from[1:]):
             silences += self._silence(series, sites[at], int(first[at]), int(any_from[at + 1]) - 1)
         series.next_sweep, series.feed_seen = int(seen_from[-1]), None
-        return super()._evaluate(series, samples, sites, window) + silences
+        return super()._evaluate(series, stretch, window, first_sweep) + silences
 
     def _catch_up(self, series: _Series, times: TimerValues) -> list[dict]:
         feed_time = times.getCurrentWatermarkInMs()
