@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from millwatch.primitives.slices import SLICE, Slices
-from millwatch.workspace import materialize
+from millwatch.workspace import as_work_table, materialize
 
 # Runs up to this length are measured for all rows at once, and longer ones one by one.
 _SHORT_RUN = 16
 _FIRST_WINDOW, _LAST_WINDOW = 128, 8_192
+# Of the slices that can only be walked in order, one task sorts about this many rows.
+_ROWS_PER_LEG = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,7 @@ def _settle_entries(slices: Slices, recurrence: Recurrence) -> DataFrame:
     """Guess that each slice ends as it would from scratch, and check by running it from its guess.
 
     That settles a recurrence that forgets its past within a slice, with all slices in parallel.
-    From a group's first wrong guess on, one task walks the remaining slices once, in order.
+    From a group's first wrong guess on, the remaining slices are walked once, in order.
     """
     rows = materialize(_hot_rows(slices, recurrence))
     guesses = materialize(_handed_on(slices, _exits(slices, rows, recurrence)))
@@ -157,11 +159,27 @@ def _settle_entries(slices: Slices, recurrence: Recurrence) -> DataFrame:
 
     marked = slices.attach(guesses, last_right.withColumn("is_last_right", F.lit(True)))
     remaining = marked.withColumn("remains", F.max("is_last_right").over(slices.across()))
-    remaining = remaining.where("remains").select(guesses.columns)
-    in_one_go = Slices(slices.attach(rows, remaining, "inner"), slices.keys, slices.order)
-    walked = _handed_on(slices, _exits(in_one_go, in_one_go.rows, recurrence))
-    corrected = slices.attach(guesses, walked.withColumnRenamed("entry", "walked"))
-    return corrected.select(*slices.partition, F.coalesce("walked", "entry").alias("entry"))
+    remaining = remaining.where("remains").select(*slices.partition)
+    return _walk_in_legs(slices, slices.attach(rows, remaining, "inner"), guesses, recurrence)
+
+
+def _walk_in_legs(
+    slices: Slices, rows: DataFrame, entries: DataFrame, recurrence: Recurrence
+) -> DataFrame:
+    """Correct the ``entries`` of the slices of ``rows``, of which each group's first is right.
+
+    A task takes one leg of a group, a bounded run of its slices, from where the leg before ended.
+    """
+    size = F.col("count")
+    leg = F.floor((F.sum(size).over(slices.across()) - size) / _ROWS_PER_LEG).alias("leg")
+    legs = rows.groupBy(*slices.partition).count().select(*slices.partition, leg)
+    rows = as_work_table(slices.attach(rows, legs).sortWithinPartitions("leg"))
+    for (number,) in sorted(rows.select("leg").distinct().collect()):
+        own = slices.attach(rows.where(F.col("leg") == number).drop("leg"), entries)
+        exits = _exits(Slices(own, slices.keys, slices.order), own, recurrence)
+        entry = F.coalesce(F.lag("state").over(slices.across()), "entry").alias("entry")
+        entries = as_work_table(slices.attach(entries, exits).select(*slices.partition, entry))
+    return entries
 
 
 def _hot_rows(slices: Slices, recurrence: Recurrence) -> DataFrame:
