backtest_configs: find all schedules' silences in one pass

Symptom: Each distinct pair of dropout timeout and sweep period scanned, grouped, shuffled and sorted the readings again.
Evidence: On 5 million readings, four of the eight full scans were this same step, each with two shuffles of its own.
Fix: silent_stretches reduces readings to the first sweep of any schedule that sees them, sorts once, and derives every schedule's stretches from that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4053 -> 2970 s, shuffle 5.22 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.37 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 16238 -> 14385 s, shuffle 30.82 -> 18.10 GB, spill 0.00 -> 0.00 GB, read 36.33 -> 20.20 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 3556 -> 3364 s, shuffle 5.99 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 4.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 504 -> 604 MB.

@@ -29,13 +29,13 @@ def is_identical(left: Column, right: Column) -> Column:
     return (left == right) & ((left != 0) | (left.cast("string") == right.cast("string")))
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """Exact integer division by a positive ``divisor``, rounding down."""
     truncated = F.call_function("div", number, F.lit(divisor))
     return truncated - (number % divisor < 0).cast("long")
 
 
-def ceil_div(number: Column, divisor: int) -> Column:
+def ceil_div(number: Column, divisor: Column | int) -> Column:
     """Exact integer division by a positive ``divisor``, rounding up."""
     truncated = F.call_function("div", number, F.lit(divisor))
     return truncated + (number % divisor > 0).cast("long")

@@ -35,7 +35,7 @@ def floor_to(ts: Column, step: int) -> Column:
     return ts - F.pmod(ts, F.lit(step))
 
 
-def is_older_than(ts: Column, age: int, now: Instant) -> Column:
+def is_older_than(ts: Column, age: Column | int, now: Instant) -> Column:
     """Whether ``ts`` lies strictly more than ``age`` before ``now``."""
     return ts < instant(now) - age
 

@@ -6,7 +6,10 @@ one very late reading can make a live series look silent. A series that never re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import ceil_div, floor_div
@@ -38,35 +41,50 @@ def sweep_once(
 
 
 def silent_stretches(
-    readings: DataFrame, now: Instant, settings: DetectorSettings = DEFAULTS
+    readings: DataFrame,
+    now: Instant,
+    settings: DetectorSettings = DEFAULTS,
+    *alternatives: DetectorSettings,
 ) -> DataFrame:
     """The runs of sweeps, through ``now``, that find a series silent.
 
     Sweep number n falls on n times ``dropout_sweep_millis`` and sees the readings that have
-    arrived by then. Each row holds a series, its site, ``first_sweep`` and ``last_sweep``.
+    arrived by then. Each row holds a series, its site, ``first_sweep`` and ``last_sweep``. Any
+    ``alternatives`` are answered in the same pass, and a row's ``period`` and ``timeout`` tell
+    whose it is.
 
     Readings are reduced to one per series, site and sweep before the shuffle, so what a task
     holds of a series depends on the length of the recording, not on how densely it reports.
     """
-    period, timeout = settings.dropout_sweep_millis, settings.dropout_millis
-    heard = readings.groupBy(
-        *SERIES, "site", ceil_div(F.col("arrival_ts"), period).alias("sweep")
-    ).agg(F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts"))
-    in_time = Window.partitionBy(*SERIES).orderBy("sweep", "seq")
+    schedules = {(s.dropout_sweep_millis, s.dropout_millis) for s in (settings, *alternatives)}
+    seen_at = _first_sweep_time({period for period, _ in schedules})
+    heard = readings.groupBy(*SERIES, "site", seen_at.alias("seen_at")).agg(
+        F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts")
+    )
+    in_time = Window.partitionBy(*SERIES).orderBy("seen_at", "seq")
     known = heard.select(
         *SERIES,
-        "sweep",
-        F.lead("sweep").over(in_time).alias("next_sweep"),
+        "seen_at",
+        F.lead("seen_at").over(in_time).alias("next_seen_at"),
         F.max(F.struct("seq", "site", "ts")).over(in_time).alias("last"),
     )
-    first_overdue = floor_div(F.try_add("last.ts", F.lit(timeout)), period) + 1
+    each_schedule = F.stack(
+        F.lit(len(schedules)),
+        *(F.lit(millis).cast("long") for schedule in sorted(schedules) for millis in schedule),
+    )
+    period, timeout = F.col("period"), F.col("timeout")
+    sweep, next_sweep = (ceil_div(F.col(name), period) for name in ("seen_at", "next_seen_at"))
+    first_overdue = floor_div(F.try_add("last.ts", timeout), period) + 1
     return (
-        known.where(is_older_than(F.col("last.ts"), timeout, now))
+        known.select("*", each_schedule.alias("period", "timeout"))
+        .where(is_older_than(F.col("last.ts"), timeout, now))
         .select(
             *SERIES,
             "last.site",
-            F.greatest("sweep", first_overdue).alias("first_sweep"),
-            F.least(F.col("next_sweep") - 1, floor_div(instant(now), period)).alias("last_sweep"),
+            "period",
+            "timeout",
+            F.greatest(sweep, first_overdue).alias("first_sweep"),
+            F.least(next_sweep - 1, floor_div(instant(now), period)).alias("last_sweep"),
         )
         .where(F.col("first_sweep") <= F.col("last_sweep"))
     )
@@ -90,3 +108,14 @@ def sweep_alerts(stretches: DataFrame, settings: DetectorSettings) -> DataFrame:
         .withColumn("ts", F.col("sweep") * settings.dropout_sweep_millis)
     )
     return silence_alerts(sweeps, settings)
+
+
+def _first_sweep_time(periods: Iterable[int]) -> Column:
+    """When a sweep of any of the ``periods`` first sees a reading.
+
+    No sweep falls between a reading's arrival and then, so this time can stand for its arrival.
+    Where all later sweeps lie beyond 64 bits, it is the arrival itself.
+    """
+    arrival = F.col("arrival_ts")
+    times = (F.try_multiply(ceil_div(arrival, period), F.lit(period)) for period in sorted(periods))
+    return F.coalesce(reduce(F.least, times), arrival)

@@ -50,8 +50,8 @@ def parse_configs(configs: DataFrame) -> tuple[dict[int, DetectorSettings], dict
 def backtest(readings: DataFrame, now: Instant, candidates: Candidates) -> DataFrame:
     """Per candidate and pattern, the alerts it would have raised and the series they concern.
 
-    Candidates share whatever they can: all run lengths come from one pass, and there is one more
-    for each distinct window and each distinct sweep schedule.
+    Candidates share whatever they can: all run lengths come from one pass, all silences from
+    another, and there is one more for each distinct window.
     """
     ids = F.lit(sorted(candidates)).cast("ARRAY<BIGINT>")
     nothing = (
@@ -65,8 +65,7 @@ def backtest(readings: DataFrame, now: Instant, candidates: Candidates) -> DataF
         tallies.append(_run_tallies(series, candidates))
         for shared in _alike(candidates, "window_millis"):
             tallies.append(_spike_tallies(series, shared))
-        for shared in _alike(candidates, "dropout_millis", "dropout_sweep_millis"):
-            tallies.append(_dropout_tallies(readings, now, shared))
+        tallies.append(_dropout_tallies(readings, now, candidates))
     return (
         reduce(DataFrame.unionByName, tallies)
         .groupBy("config_id", "pattern")
@@ -105,9 +104,13 @@ def _spike_tallies(series: Slices, candidates: Candidates) -> DataFrame:
 
 
 def _dropout_tallies(readings: DataFrame, now: Instant, candidates: Candidates) -> DataFrame:
-    silences = silent_stretches(readings, now, next(iter(candidates.values())))
-    sweeps = F.sum(F.col("last_sweep") - F.col("first_sweep") + 1)
-    return _per_series(silences, {(config_id, DROPOUT): sweeps for config_id in candidates})
+    silences = silent_stretches(readings, now, *candidates.values())
+    sweeps, fired = F.col("last_sweep") - F.col("first_sweep") + 1, {}
+    for config_id, settings in candidates.items():
+        same_period = F.col("period") == settings.dropout_sweep_millis
+        same_timeout = F.col("timeout") == settings.dropout_millis
+        fired[config_id, DROPOUT] = F.sum(F.when(same_period & same_timeout, sweeps))
+    return _per_series(silences, fired)
 
 
 def _per_series(rows: DataFrame, alerts: Mapping[tuple[int, str], Column]) -> DataFrame:
