@@ -10,7 +10,7 @@ from millwatch.jobs.progress import unseen_rows
 from millwatch.operators import cleaning, decoding
 from millwatch.operators.decoding import DEFAULT_TOPIC_FILTER
 from millwatch.operators.detection import detect
-from millwatch.schemas import READINGS
+from millwatch.schemas import READINGS, SERIES
 from millwatch.settings import DEFAULTS, DetectorSettings
 from millwatch.sources.detector_state import SCHEDULED_WRITER, DetectorState
 from millwatch.sources.history import AlertHistory, quarantine_table
@@ -67,9 +67,11 @@ def detect_new(
     """
     check_not_retired(spark, state)
     saved = DetectorState(spark, state, settings)
-    load, last_seq = unseen_rows(read_table(spark, source, READINGS), saved.mark(), through_seq)
+    raw, repairs = read_table(spark, source, READINGS), cleaning.repairs()
+    groups = [*(repairs[name].alias(name) for name in SERIES), cleaning.is_usable().alias("usable")]
+    load, last_seq, sizes = unseen_rows(raw, saved.mark(), through_seq, per=groups)
     if last_seq is not None:
-        step = saved.advance(cleaning.normalize(load))
+        step = saved.advance(cleaning.normalize(load), sizes.where("usable"))
         history = AlertHistory(spark, store, SCHEDULED_WRITER)
         stored = history.last_commit()
         if stored is None:

@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.workspace import materialize
+
+
+class Load(NamedTuple):
+    """New ``rows``, their last seq if there are any, and ``sizes``: their ``count`` per group."""
+
+    rows: DataFrame
+    last_seq: int | None
+    sizes: DataFrame
+
 
 def unseen_rows(
-    rows: DataFrame, after_seq: int | None, through_seq: int | None
-) -> tuple[DataFrame, int | None]:
-    """The rows in a range of seq, open where a bound is None, and their last seq if there are any.
+    rows: DataFrame, after_seq: int | None, through_seq: int | None, per: Sequence[Column] = ()
+) -> Load:
+    """The rows in a range of seq, open where a bound is None.
 
-    The bounds reach the scan, so files of earlier loads are skipped.
+    The bounds reach the scan, so files of earlier loads are skipped. The pass that finds the last
+    seq also counts the rows ``per`` group.
     """
     if after_seq is not None:
         rows = rows.where(F.col("seq") > after_seq)
     if through_seq is not None:
         rows = rows.where(F.col("seq") <= through_seq)
-    return rows, rows.agg(F.max("seq")).first()[0]
+    groups = rows.groupBy(*per).agg(F.count("*").alias("count"), F.max("seq").alias("seq"))
+    if per:
+        groups = materialize(groups)
+    return Load(rows, groups.agg(F.max("seq")).first()[0], groups.drop("seq"))
 
 
 def seq_cuts(recording: DataFrame, ranges: int) -> list[int]:

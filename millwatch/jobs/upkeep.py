@@ -42,7 +42,7 @@ def roll_up_minutes(
     """
     stored = UpsertTable(spark, table, signals.MINUTE_SUMMARIES, _MINUTE_KEY)
     raw = read_table(spark, source, READINGS)
-    load, last_seq = unseen_rows(raw, stored.last_commit(), through_seq)
+    load, last_seq, _ = unseen_rows(raw, stored.last_commit(), through_seq)
     if last_seq is not None:
         fresh = signals.minute_summaries(cleaning.normalize(load))
         touched = stored.read_keys(fresh)

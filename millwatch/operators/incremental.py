@@ -42,9 +42,16 @@ class Step:
 
 
 def advance(
-    readings: DataFrame, series: DataFrame, ticks: DataFrame, settings: DetectorSettings
+    readings: DataFrame,
+    series: DataFrame,
+    ticks: DataFrame,
+    settings: DetectorSettings,
+    sizes: DataFrame | None = None,
 ) -> Step:
-    """Evaluate clean ``readings`` that arrived after all those behind ``series`` and ``ticks``."""
+    """Evaluate clean ``readings`` that arrived after all those behind ``series`` and ``ticks``.
+
+    ``sizes`` has their ``count`` per series, if that is known already.
+    """
     resumed = series.select(
         *SERIES,
         F.col("last_seq").alias("seq"),
@@ -56,7 +63,7 @@ def advance(
     )
     rows = readings.drop("arrival_ts").withColumn("is_new", F.lit(True))
     history = with_history(
-        by_arrival(rows.unionByName(resumed, allowMissingColumns=True)),
+        by_arrival(rows.unionByName(resumed, allowMissingColumns=True), sizes),
         final_clock=scans.group_max(F.col("ts")),
         final_seq=scans.group_max(F.col("seq")),
         new_readings=scans.group_sum(F.col("is_new").cast("int")),

@@ -26,9 +26,9 @@ EVENT_ORDER = ("ts", "seq")
 _WALKED_IN_SECONDS = 4_000_000
 
 
-def by_arrival(readings: DataFrame) -> Slices:
-    """Each series in the order in which its readings arrived."""
-    return in_slices(readings, SERIES, ARRIVAL_ORDER)
+def by_arrival(readings: DataFrame, sizes: DataFrame | None = None) -> Slices:
+    """Each series in the order in which its readings arrived; `Census.of` explains ``sizes``."""
+    return in_slices(readings, SERIES, ARRIVAL_ORDER, sizes)
 
 
 def by_event_time(readings: DataFrame) -> Slices:

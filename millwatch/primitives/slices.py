@@ -178,15 +178,24 @@ class Census:
     tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], min_rows: int = _MIN_GROUP_ROWS) -> Census:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        min_rows: int = _MIN_GROUP_ROWS,
+        sizes: DataFrame | None = None,
+    ) -> Census:
         """Estimate the group sizes of ``rows``, in one pass over their key columns.
 
         Groups below ``min_rows`` are not worth cutting, unless the session's limit is lower still.
+        A caller that has the ``count`` of each group passes it as ``sizes``, and no pass is made.
         """
         spark = rows.sparkSession
         most = int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-        rate = _sampling_rate(min(most, min_rows) / _SLICES_PER_GROUP)
-        sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
+        rate = 1.0
+        if sizes is None:
+            rate = _sampling_rate(min(most, min_rows) / _SLICES_PER_GROUP)
+            sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
         counted = sizes.agg(F.sum("count"), F.max("count")).first()
         total, largest = ((count or 0) / rate for count in counted)
 
@@ -242,9 +251,11 @@ class Census:
         )
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
+) -> Slices:
     """Group ``rows`` by non-null ``keys``, sort them by ``order`` and cut the hot groups."""
-    return Census.of(rows, keys).cut(rows, order)
+    return Census.of(rows, keys, sizes=sizes).cut(rows, order)
 
 
 def _tasks(rows: float, cores: int) -> int:

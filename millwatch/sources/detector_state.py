@@ -48,14 +48,18 @@ class DetectorState:
         last = series.groupBy(*SERIES, "clock").agg(moments.summarize("last_value").alias("part"))
         return earlier.unionByName(last)
 
-    def advance(self, readings: DataFrame) -> Step:
-        """The step that clean ``readings`` make from this state."""
-        series, ticks = self._series.read_keys(readings), self._saved_ticks()
+    def advance(self, readings: DataFrame, sizes: DataFrame | None = None) -> Step:
+        """The step that clean ``readings`` make from this state.
+
+        ``sizes``, their ``count`` per series, spares two passes over them.
+        """
+        series = self._series.read_keys(readings if sizes is None else sizes)
+        ticks = self._saved_ticks()
         if self.mark() is not None:
             series = materialize(series)
             side = F.broadcast(series) if is_small(series) else series
             ticks = incremental.open_ticks(ticks, side, self._settings.window_millis)
-        return incremental.advance(readings, series, ticks, self._settings)
+        return incremental.advance(readings, series, ticks, self._settings, sizes)
 
     def save(self, step: Step, number: int) -> None:
         """Make ``step`` the state, under a number above the mark."""
