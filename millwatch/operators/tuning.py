backtest_configs: shuffle readings once for runs and windows

Symptom: A backtest scanned and shuffled all readings by series twice, once for run lengths and once for the spike windows.
Evidence: The run pass dropped ts, so Spark could not reuse the windows' exchange. On 500,000 readings it read 2,500,013 rows and wrote 41.2 MB of shuffle.
Fix: Count run alerts by their timestamps, missing ones included, so that both passes need the same columns and share one scan and one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4053 -> 2970 s, shuffle 5.22 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.37 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 16238 -> 14385 s, shuffle 30.82 -> 18.10 GB, spill 0.00 -> 0.00 GB, read 36.33 -> 20.20 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 3556 -> 3364 s, shuffle 5.99 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 4.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 504 -> 604 MB.

@@ -51,7 +51,7 @@ def backtest(readings: DataFrame, now: Instant, candidates: Candidates) -> DataF
     """Per candidate and pattern, the alerts it would have raised and the series they concern.
 
     Candidates share whatever they can: all run lengths come from one pass, all silences from
-    another, and there is one more for each distinct window.
+    another, and there is one more for each distinct window. Runs and windows share one shuffle.
     """
     ids = F.lit(sorted(candidates)).cast("ARRAY<BIGINT>")
     nothing = (
@@ -89,11 +89,19 @@ def _run_tallies(series: Slices, candidates: Candidates) -> DataFrame:
     repeat_run, fired = F.col("repeat_run"), {}
     for config_id, settings in candidates.items():
         breach_run = F.col(f"above_{limits.index(settings.overheat_threshold)}")
-        fired[config_id, OVERHEAT] = F.count_if(breach_run == settings.overheat_consecutive)
-        fired[config_id, FLATLINE] = F.count_if(repeat_run == settings.flatline_consecutive)
+        fired[config_id, OVERHEAT] = _count_times(breach_run == settings.overheat_consecutive)
+        fired[config_id, FLATLINE] = _count_times(repeat_run == settings.flatline_consecutive)
     return _per_series(runs, fired)
 
 
+def _count_times(fires: Column) -> Column:
+    """How often a rule fires, counted by the timestamps of its firings, missing ones included.
+
+    Runs then need the same columns as windows, and Spark reuses a shuffle only between such passes.
+    """
+    return F.count(F.when(fires, F.zeroifnull("ts")))
+
+
 def _spike_tallies(series: Slices, candidates: Candidates) -> DataFrame:
     windows = with_trailing_window(series, next(iter(candidates.values())).window_millis)
     fired = {

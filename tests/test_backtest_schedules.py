@@ -27,6 +27,24 @@ def test_more_schedules_add_no_scan(spark, tmp_path):
     assert 0 < scans(CANDIDATES) == scans({0: CANDIDATES[0]})
 
 
+def test_runs_and_windows_share_one_shuffle_of_the_readings(spark, tmp_path):
+    frames.readings(spark, pump=range(8), fan=[1]).write.parquet(f"{tmp_path}/readings")
+    candidates = {0: DetectorSettings(), 1: DetectorSettings(window_millis=2_000)}
+    counted = tuning.backtest(spark.read.parquet(f"{tmp_path}/readings"), 9_000, candidates)
+    counted.collect()
+    plan = counted._jdf.queryExecution().executedPlan().executedPlan().toString()
+    # One scan feeds the shuffle, and the other finds the silences.
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_runs_count_resent_readings_and_those_without_a_time(spark, any_slicing):
+    # Made up: a stuck, hot sensor without a name or any time, and one of its readings resent.
+    raw = [(seq, None, None, None, 101.0, None, None) for seq in (0, 1, 1, 2)]
+    readings = cleaning.normalize(frames.frame(spark, raw, READINGS))
+    counted = tuning.backtest(readings, 0, {7: DetectorSettings(flatline_consecutive=3)})
+    assert_same_rows(counted.where("alerts > 0"), [(7, "OVERHEAT", 1, 1), (7, "FLATLINE", 1, 1)])
+
+
 def test_each_schedule_counts_its_own_sweeps(spark):
     # Made up: blank names, resends, missing and late timestamps, and arrivals out of seq order.
     arrivals = [3, 3, 14, 9, 35, 36, 77, 70, 71, 140, 154, 155]
