@@ -19,7 +19,7 @@ from millwatch.primitives import scans
 from millwatch.primitives.trailing import with_trailing_window
 from millwatch.schemas import FLATLINE, OVERHEAT, SERIES, SPIKE
 from millwatch.settings import DetectorSettings
-from millwatch.workspace import materialize
+from millwatch.workspace import freeing_work_tables, materialize
 
 SERIES_STATE = (
     "device_id STRING, metric STRING, last_seq BIGINT, site STRING, last_ts BIGINT, "
@@ -62,16 +62,19 @@ def advance(
         F.lit(False).alias("is_new"),
     )
     rows = readings.drop("arrival_ts").withColumn("is_new", F.lit(True))
-    history = with_history(
-        by_arrival(rows.unionByName(resumed, allowMissingColumns=True), sizes),
-        final_clock=scans.group_max(F.col("ts")),
-        final_seq=scans.group_max(F.col("seq")),
-        new_readings=scans.group_sum(F.col("is_new").cast("int")),
-    )
-    scored = with_trailing_window(with_fault_runs(history, settings), settings.window_millis, ticks)
+    rows = rows.unionByName(resumed, allowMissingColumns=True)
     fires = F.greatest(*rules.firing_conditions(settings).values())
     stays = F.col("clock") >= F.col("final_clock") - settings.window_millis
-    relevant = materialize(scored.where(fires | stays))
+    with freeing_work_tables():
+        history = with_history(
+            by_arrival(rows, sizes).set_aside(),
+            final_clock=scans.group_max(F.col("ts")),
+            final_seq=scans.group_max(F.col("seq")),
+            new_readings=scans.group_sum(F.col("is_new").cast("int")),
+        )
+        runs = with_fault_runs(history, settings)
+        scored = with_trailing_window(runs, settings.window_millis, ticks)
+        relevant = materialize(scored.where(fires | stays))
     new = relevant.where("is_new")
     # The last reading is saved with its series, and becomes a tick when the next one comes.
     ticks = relevant.where(stays & ~_is_last()).groupBy(*SERIES, "clock")

@@ -5,15 +5,20 @@ from __future__ import annotations
 import math
 from functools import partial
 
+import pytest
+
 from millwatch.jobs import detecting
 from millwatch.schemas import READINGS
 from millwatch.settings import DEFAULTS
 from millwatch.sources.detector_state import DetectorState
 from tests.checking import assert_same_rows
+from tests.frames import groups_cut_above
 from tests.test_recovery import ROWS, land
 
 
-def test_a_load_is_read_once_to_plan_the_run_and_once_to_evaluate_it(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def passes(spark, monkeypatch):
+    """Counts the passes that the detector makes over its source."""
     passes = spark.sparkContext.accumulator(0)
 
     def counted(rows):
@@ -23,12 +28,22 @@ def test_a_load_is_read_once_to_plan_the_run_and_once_to_evaluate_it(spark, tmp_
     source = spark.sparkContext.parallelize([tuple(row) for row in ROWS], 1).mapPartitions(counted)
     table = spark.createDataFrame(source, READINGS)
     monkeypatch.setattr(detecting, "read_table", lambda *_: table)
+    return passes
+
+
+def test_a_load_is_read_once_to_plan_the_run_and_once_to_evaluate_it(spark, tmp_path, passes):
     for through_seq in (14, None):
         passes.value = 0
         detecting.detect_new(spark, "", f"{tmp_path}/store", f"{tmp_path}/state", through_seq)
         assert passes.value == 2
 
 
+def test_a_hot_series_adds_one_pass_to_cut_it_and_one_to_set_it_aside(spark, tmp_path, passes):
+    with groups_cut_above(spark, 2):
+        detecting.detect_new(spark, "", f"{tmp_path}/store", f"{tmp_path}/state")
+    assert passes.value == 4
+
+
 def test_blank_resent_and_unusable_readings_resume_their_series(spark, tmp_path, any_slicing):
     # Made up: blank names, a resend, missing fields, and a last load without a usable reading.
     rows = [
